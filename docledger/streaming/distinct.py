@@ -1,0 +1,29 @@
+"""Let each key through a stream once."""
+
+from collections.abc import Iterator, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+# A task forgets what it has seen beyond this many keys, which only leaves more to the shuffle.
+_KEYS_PER_TASK = 1_000_000
+
+
+def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row for each key, from the batch in which it first appears. Keys are never forgotten.
+
+    Streaming deduplication has no partial step, so all copies of a key would be shuffled to one
+    task. Each task therefore drops the repeats among its own rows first.
+    """
+
+    def drop_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
+        for batch in batches:
+            if len(seen) > _KEYS_PER_TASK:
+                seen.clear()
+            values = zip(*[batch[name].to_pylist() for name in keys], strict=True)
+            unseen = {key: row for row, key in enumerate(values) if key not in seen}
+            seen.update(unseen)
+            yield batch.take(pa.array(unseen.values(), pa.int64()))
+
+    return stream.mapInArrow(drop_repeats, stream.schema).dropDuplicates(list(keys))
