@@ -14,10 +14,14 @@ def non_blank(text: Column) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+def constant_map(meanings: Mapping[str, str]) -> Column:
+    """A small fixed mapping as one constant of the plan."""
+    return F.from_json(F.lit(json.dumps(dict(meanings))), "map<string,string>")
+
+
 def translate(text: Column, meanings: Mapping[str, str]) -> Column:
-    """Look a text up in a small fixed mapping, which becomes one constant of the plan."""
-    constant = F.from_json(F.lit(json.dumps(dict(meanings))), "map<string,string>")
-    return F.try_element_at(constant, text)
+    """What a small fixed mapping holds for the text, or null."""
+    return F.try_element_at(constant_map(meanings), text)
 
 
 def letters_and_digits(text: Column | str) -> Column:
@@ -30,6 +34,11 @@ def vendor_key() -> Column:
     return F.upper("seller_name").alias("vendor_key")
 
 
+def invoice_key() -> Column:
+    """A document's invoice number, whatever its case."""
+    return F.upper("invoice_number").alias("invoice_key")
+
+
 def number_key() -> Column:
     """A document's invoice number, whatever its case and punctuation."""
     return letters_and_digits("invoice_number").alias("number_key")
@@ -40,13 +49,17 @@ def item_key() -> Column:
     return F.lower("description").alias("item")
 
 
-def order_key() -> Column:
+def order_number() -> Column:
     """The order that a document is (an order) or bills (an invoice); null for other types."""
     kind = F.col("document_type")
-    number = F.when(kind == PURCHASE_ORDER, F.col("business_document_number")).when(
+    return F.when(kind == PURCHASE_ORDER, F.col("business_document_number")).when(
         kind == INVOICE, F.col("purchase_order_number")
     )
-    return F.upper(number).alias("po_number")
+
+
+def order_key() -> Column:
+    """A document's :func:`order_number`, whatever its case."""
+    return F.upper(order_number()).alias("po_number")
 
 
 def replaced_invoice_key() -> Column:

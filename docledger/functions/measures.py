@@ -1,8 +1,12 @@
 """Arithmetic on amounts and times that does not depend on session settings."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from docledger.schema import MONEY
+
 SECONDS_PER_DAY = 86_400
 
 
@@ -38,3 +42,24 @@ def month_number(day: Column | str) -> Column:
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """The signed time from ``start`` to ``end`` in seconds, with fractions."""
     return (F.unix_micros(end) - F.unix_micros(start)) / 1e6
+
+
+def to_cents(amount: Column | str) -> Column:
+    """An amount as a whole decimal number of cents, so that products and remainders stay exact."""
+    return (_column(amount) * 100).cast("decimal(18,0)")
+
+
+def from_cents(cents: Column | str) -> Column:
+    """A whole number of cents as an amount."""
+    return (_column(cents).cast("decimal(19,0)") / 100).cast(MONEY)
+
+
+def quotient(dividend: Column, divisor: Column) -> Column:
+    """The exact whole part of a division of decimals."""
+    return F.call_function("div", dividend, divisor)
+
+
+def quantiles(value: str, percents: Sequence[int], suffix: str, accuracy: int) -> list[Column]:
+    """Aggregates named ``p<percent>_<suffix>``, all read from one mergeable sketch."""
+    sketch = F.percentile_approx(value, [percent / 100 for percent in percents], accuracy)
+    return [sketch[place].alias(f"p{percent}_{suffix}") for place, percent in enumerate(percents)]

@@ -1,5 +1,7 @@
 """Give the values of a stored answer their types, and find those that cannot be given one."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,12 +34,13 @@ def item_value(item: Column, field: Field) -> Column:
     return _typed(item, answers.item_path(field.name), field.kind, decimal_type)
 
 
-def extracted_values(extracted: DataFrame) -> DataFrame:
-    """Each stored answer as flat columns, typed but otherwise as it was extracted."""
+def extracted_values(
+    extracted: DataFrame, kept: Sequence[str] = ("document_id", "source_file_path")
+) -> DataFrame:
+    """The columns ``kept``, and the stored answer's fields, typed but otherwise as extracted."""
     items = answers.items_of(F.col(ANSWER))
     return with_answer(extracted).select(
-        "document_id",
-        "source_file_path",
+        *kept,
         *[header_value(field, MEASURE).alias(field.name) for field in HEADER_FIELDS],
         F.coalesce(F.array_size(items), F.lit(0)).alias("line_count"),
     )

@@ -1,11 +1,14 @@
 """The tables that a data folder holds, and the stages that most queries start from."""
 
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from docledger.operators import gold
 from docledger.operators.headers import normalize_headers, validate_documents
+from docledger.plans.job import DocumentJob
 from docledger.plans.target import Target
 from docledger.sources.archive import unpack_files
 from docledger.sources.datasets import Dataset
@@ -14,6 +17,7 @@ from docledger.sources.vocabulary import Vocabulary
 
 FIRST_DELIVERY = "inbox_files"
 SECOND_DELIVERY = "later_files"
+DELIVERIES = (FIRST_DELIVERY, SECOND_DELIVERY)
 PARSED = "parsed_documents"
 EXTRACTED = "extracted_documents"
 REVIEWS = "document_reviews"
@@ -27,6 +31,16 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return Dataset(data_dir, name).read(spark)
 
 
+def parsed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed files that await extraction."""
+    return read(spark, data_dir, PARSED)
+
+
+def extracted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored extractions that await validation."""
+    return read(spark, data_dir, EXTRACTED)
+
+
 def vocabulary(spark: SparkSession, data_dir: str) -> Vocabulary:
     """The labels, titles and currency names."""
     return Vocabulary.from_tables(
@@ -41,12 +55,12 @@ def labels(spark: SparkSession, data_dir: str) -> Vocabulary:
 
 def headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored extractions, cleaned and typed."""
-    return normalize_headers(read(spark, data_dir, EXTRACTED))
+    return normalize_headers(extracted(spark, data_dir))
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of ``silver_documents`` for the stored extractions."""
-    return validate_documents(read(spark, data_dir, EXTRACTED))
+    return validate_documents(extracted(spark, data_dir))
 
 
 def valid_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,3 +82,16 @@ def scratch_target(spark: SparkSession) -> Target:
 def deliver(spark: SparkSession, data_dir: str, delivery: str, target: Target) -> None:
     """Put the files of an archived delivery into the target's watched folder."""
     unpack_files(read(spark, data_dir, delivery), target.source_path)
+
+
+def run_after_each(job: DocumentJob, data_dir: str, deliveries: Sequence[str | None]) -> Column:
+    """Run the job after each delivery (``None`` for none); tell which run, from 1, ingested a row."""
+    ingested_at = F.unix_micros("ingested_at")
+    runs = []
+    for number, delivery in enumerate(deliveries, 1):
+        if delivery:
+            deliver(job.spark, data_dir, delivery, job.target)
+        job.update()
+        (latest,) = job.read("bronze_documents").agg(F.max(ingested_at)).first()
+        runs.append(F.when(ingested_at <= F.lit(latest), number))
+    return F.coalesce(*runs)

@@ -27,23 +27,11 @@ def update_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run after each delivery and once more, and show which run brought each document in."""
     job = _job_with_files(spark, data_dir, inputs.FIRST_DELIVERY)
-
-    def run() -> int | None:
-        job.update()
-        return job.read("bronze_documents").agg(F.max(F.unix_micros("ingested_at"))).first()[0]
-
-    ingested_until = [run()]
-    inputs.deliver(spark, data_dir, inputs.SECOND_DELIVERY, job.target)
-    ingested_until += [run(), run()]
-
-    runs = [
-        F.when(F.unix_micros("ingested_at") <= F.lit(until), number)
-        for number, until in enumerate(ingested_until, 1)
-    ]
+    run_number = inputs.run_after_each(job, data_dir, [*inputs.DELIVERIES, None])
     in_gold = job.read("gold_documents").groupBy("document_id").count()
     return lookup(job.read("silver_documents"), in_gold, ["document_id"]).select(
         "source_file_path",
-        F.coalesce(*runs).alias("run_number"),
+        run_number.alias("run_number"),
         *("document_id", "source_modified_at", "document_type", "business_document_number"),
         *("total_amount", "validation_status"),
         or_zero(F.array_size("line_items")).alias("line_count"),

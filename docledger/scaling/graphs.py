@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docledger.scaling.joins import lookup
-from docledger.sources.scratch import scratch_table
+from docledger.sources.scratch import checkpoint, scratch_table
 
 EDGES_PER_CHUNK = 500_000
 
@@ -25,6 +25,12 @@ def link_by_token(mentions: DataFrame) -> DataFrame:
     return edges.where(F.col("node") != F.col("neighbour"))
 
 
+def with_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Add the ``component`` of each row's ``node``. A node without edges is its own component."""
+    placed = lookup(nodes, connected_components(edges), ["node"])
+    return checkpoint(placed.withColumn("component", F.coalesce("component", "node")))
+
+
 def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
     """One row per ``node`` of ``edges``, with the member that names its ``component``.
 

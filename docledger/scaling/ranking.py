@@ -21,3 +21,8 @@ def top_per_key(
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The first row of each group, reduced before the shuffle as in :func:`top_per_key`."""
     return top_per_key(rows, keys, order, 1, "_place").drop("_place")
+
+
+def most_frequent(value: Column, count: str) -> Column:
+    """Aggregate over counted values: the non-null one with the highest count, then the smallest."""
+    return F.min(F.when(value.isNotNull(), F.struct(-F.col(count), value.alias("value"))))["value"]

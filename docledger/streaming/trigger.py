@@ -1,7 +1,12 @@
 """Run a stream as a job: take in what has arrived, then stop."""
 
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from docledger.sources.changes import ChangeTable
+
 
 def run_until_idle(writer: DataStreamWriter, progress_path: str) -> None:
     """Process everything that arrived since the last run with this ``progress_path``."""
@@ -10,3 +15,15 @@ def run_until_idle(writer: DataStreamWriter, progress_path: str) -> None:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def for_each_batch(stream: DataFrame, apply: Callable[[DataFrame, int], None], path: str) -> None:
+    """Call ``apply`` with the new or changed rows and the id of each batch, perhaps twice."""
+    run_until_idle(stream.writeStream.outputMode("update").foreachBatch(apply), f"{path}/progress")
+
+
+def keep_upserted(aggregate: DataFrame, keys: Sequence[str], path: str) -> DataFrame:
+    """Store the groups that each batch changes, and return the whole stored table."""
+    table = ChangeTable(aggregate.sparkSession, f"{path}/result", aggregate.schema, keys)
+    for_each_batch(aggregate, lambda changed, batch_id: table.upsert(batch_id, changed), path)
+    return table.read()
