@@ -33,7 +33,7 @@ def extract_fields(parsed: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     findings = F.struct(
         _document_type(_title(vocabulary), vocabulary).alias("document_type"),
         F.map_from_entries(printed).alias("fields"),
-        _item_cells(vocabulary).alias("items"),
+        item_cells(vocabulary).alias("items"),
     )
     return write_answers(computed_once(parsed, findings=findings), vocabulary)
 
@@ -103,7 +103,7 @@ def canonical_values(fields: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 def line_items(parsed: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """One typed row per item, whatever the order of the columns and across page breaks."""
     items = parsed.select(
-        *_ROW_KEYS, F.posexplode(_item_cells(vocabulary)).alias("offset", "cells")
+        *_ROW_KEYS, F.posexplode(item_cells(vocabulary)).alias("offset", "cells")
     )
     cells = F.col("cells")
     return items.select(
@@ -168,7 +168,7 @@ def _beside(keys: Column, key: Column | str, values: Column) -> Column:
     return F.get(values, F.array_position(keys, key).cast("int") - 1)
 
 
-def _item_cells(vocabulary: Vocabulary) -> Column:
+def item_cells(vocabulary: Vocabulary) -> Column:
     """The item rows of a document, each as its ``page`` and the text of every item field.
 
     A heading names the columns of the rows up to the next heading. Rows that have another number

@@ -15,9 +15,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from docledger.functions.masking import mask_card_numbers
 from docledger.operators.extract import write_answers
-from docledger.operators.parse import ELEMENTS, has_elements
+from docledger.operators.parse import ELEMENTS, readable_documents
 from docledger.scaling.joins import lookup
-from docledger.scaling.ranking import first_per_key
 from docledger.schema import ITEM_FIELDS, Field
 from docledger.sources.filesystem import FileSystem
 from docledger.sources.scratch import new_folder
@@ -85,12 +84,10 @@ class AnswerStore:
         Answers are committed in instalments, so a job that fails loses only the one under way. A
         document at which the model raises an error is logged, and asked about again next time.
         """
-        texts = parsed.where(has_elements()).select(
-            "document_id", "source_file_path", F.array_join(f"{ELEMENTS}.text", "\n").alias("text")
-        )
-        unanswered = first_per_key(texts, ["document_id"], ["source_file_path"]).join(
-            self._stored(), "document_id", "left_anti"
+        texts = readable_documents(parsed).select(
+            "document_id", F.array_join(f"{ELEMENTS}.text", "\n").alias("text")
         )
+        unanswered = texts.join(self._stored(), "document_id", "left_anti")
         queue = f"{new_folder(self.spark)}/queue"
         unanswered.withColumn("ticket", F.xxhash64("document_id")).write.parquet(queue)
         pending = self.spark.read.parquet(queue)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from docledger.decoders import TEXT_DECODERS, Decoder
+from docledger.scaling.ranking import first_per_key
 from docledger.schema import FILE_COLUMNS, PARSED_DOCUMENT, TABLE_ROW, TEXT
 
 ELEMENTS = "parsed_document.elements"
@@ -51,6 +52,11 @@ def parse_failed() -> Column:
     return F.col("parsed_document.error").isNotNull() | ~has_elements()
 
 
+def readable_documents(parsed: DataFrame) -> DataFrame:
+    """One row for each document from which anything was read: that with the smallest path."""
+    return first_per_key(parsed.where(has_elements()), ["document_id"], ["source_file_path"])
+
+
 def parse_outcomes(parsed: DataFrame) -> DataFrame:
     """Each parsed file as flat columns: whether it failed and why, its size, and its whole text."""
     elements = F.coalesce(ELEMENTS, F.array())
