@@ -11,7 +11,7 @@ from docledger.functions.measures import or_zero
 from docledger.functions.rules import first_outcome
 from docledger.operators.copies import valid_originals
 from docledger.operators.gold import of_type
-from docledger.operators.lines import explode_lines
+from docledger.operators.lines import typed_lines
 from docledger.scaling.joins import lookup
 from docledger.scaling.ranking import first_per_key
 from docledger.scaling.running import accumulate, sum_before
@@ -109,7 +109,7 @@ def line_level_match(documents: DataFrame) -> DataFrame:
     columns = ("po_number", "document_type", "line_items")
     invoices = billed_invoices(ledger).select(*columns)
     orders = current_orders(ledger).join(invoices.select("po_number").distinct(), "po_number")
-    lines = explode_lines(orders.select(*columns).union(invoices)).withColumn("item", item_key())
+    lines = typed_lines(orders.select(*columns).union(invoices)).withColumn("item", item_key())
 
     def on(document_type: str, column: str) -> Column:
         return F.when(F.col("document_type") == document_type, F.col(column))

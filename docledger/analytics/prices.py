@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from docledger.functions.keys import item_key, vendor_key
 from docledger.functions.measures import from_cents, or_zero, quotient, ratio, to_cents
 from docledger.operators.copies import valid_originals
-from docledger.operators.lines import explode_lines, judge_lines
+from docledger.operators.lines import judged_lines, typed_lines
 from docledger.scaling.joins import lookup
 from docledger.scaling.running import lower_medians
 from docledger.schema import DEFAULT_TOLERANCE, INVOICE, MONEY, MONEY_SUM, SPEND_TYPES, VALID
@@ -26,7 +26,7 @@ def priced_lines(documents: DataFrame, tolerance: Decimal = DEFAULT_TOLERANCE) -
     invoices = valid_originals(documents, INVOICE).select(
         "document_id", "document_date", vendor_key(), "currency", "line_items"
     )
-    lines = judge_lines(explode_lines(invoices), tolerance).withColumn("item", item_key())
+    lines = judged_lines(invoices, tolerance).withColumn("item", item_key())
     for key in ARTICLE_KEYS:
         lines = lines.where(F.col(key) != "")
     return lines.where((F.col("line_validation_status") == VALID) & (F.col("unit_price") > 0))
@@ -99,7 +99,7 @@ def allocate_header_charges(documents: DataFrame) -> DataFrame:
 
     The windows hold the items of one row of ``documents``, and reuse the shuffle that chose it.
     """
-    lines = explode_lines(valid_originals(documents, *SPEND_TYPES)).where(F.col("line_amount") > 0)
+    lines = typed_lines(valid_originals(documents, *SPEND_TYPES)).where(F.col("line_amount") > 0)
     document = Window.partitionBy("document_id")
     total, weight = to_cents("total_amount"), to_cents("line_amount")
     all_weights = F.sum(weight).over(document)
@@ -121,7 +121,7 @@ def frequent_line_items(documents: DataFrame, min_share: Decimal = Decimal("0.00
 
     The counts are exact. Each task counts its own lines first, so a popular item costs one row each.
     """
-    items = explode_lines(valid_originals(documents, *SPEND_TYPES)).select(item_key())
+    items = typed_lines(valid_originals(documents, *SPEND_TYPES)).select(item_key())
     counts = items.where(F.col("item") != "").groupBy("item").agg(F.count("*").alias("line_estimate"))
     counted = counts.withColumn("total_lines", counts.agg(F.sum("line_estimate")).scalar())
     return counted.where(F.col("line_estimate") >= F.col("total_lines") * min_share)

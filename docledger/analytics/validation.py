@@ -12,7 +12,7 @@ from docledger.functions.rules import all_outcomes, first_outcome
 from docledger.operators.copies import first_copies, valid_originals
 from docledger.operators.gold import valid_documents
 from docledger.operators.headers import header_rules
-from docledger.operators.lines import explode_lines, judge_lines
+from docledger.operators.lines import judged_lines
 from docledger.scaling.joins import lookup
 from docledger.scaling.ranking import most_frequent
 from docledger.schema import BUSINESS_TYPES, DEFAULT_TOLERANCE, MONEY, MONEY_SUM, VALID
@@ -44,7 +44,7 @@ def vendor_quality_scorecard(
     """Per vendor, how many documents and lines fail validation, and the commonest reason."""
     status = F.col("validation_status")
     per_status = (
-        _lines_or_none(first_copies(documents), tolerance)
+        judged_lines(first_copies(documents), tolerance, keep_empty=True)
         .groupBy(vendor_key(), "validation_status")
         .agg(F.count_if(or_zero("line_position") <= 1).alias("documents"), *_line_counts())
     )
@@ -111,7 +111,7 @@ def lines_versus_subtotal(documents: DataFrame, tolerance: Decimal = DEFAULT_TOL
         "INCOMPLETE_LINES": F.count("line_amount") < F.count("line_position"),
         "SUBTOTAL_MISMATCH": F.abs(gap) > tolerance,
     }
-    lines = _lines_or_none(valid_originals(documents, *BUSINESS_TYPES), tolerance)
+    lines = judged_lines(valid_originals(documents, *BUSINESS_TYPES), tolerance, keep_empty=True)
     return lines.groupBy("document_id", "document_type", "subtotal").agg(
         *_line_counts(),
         line_total.alias("line_total"),
@@ -120,10 +120,6 @@ def lines_versus_subtotal(documents: DataFrame, tolerance: Decimal = DEFAULT_TOL
     )
 
 
-def _lines_or_none(documents: DataFrame, tolerance: Decimal) -> DataFrame:
-    return judge_lines(explode_lines(documents, keep_empty=True), tolerance)
-
-
 def _line_counts() -> list[Column]:
     has_failed = F.isnotnull("line_position") & (F.col("line_validation_status") != VALID)
     return [

@@ -7,15 +7,14 @@ from pyspark.sql import functions as F
 
 
 def computed_once(frame: DataFrame, **columns: Column) -> DataFrame:
-    """Like ``withColumns``, but later filters read the values instead of deriving them again.
+    """Add new columns such that later filters read their values instead of deriving them again.
 
     Catalyst pushes a filter below a projection by pasting in the projected expression at each
     use, which would parse one JSON text dozens of times. It cannot do so through a generator, and
     a generator of exactly one row changes nothing else.
     """
-    kept = [name for name in frame.columns if name not in columns]
     values = F.struct(*[column.alias(name) for name, column in columns.items()])
-    return frame.select(*kept, F.inline(F.array(values)))
+    return frame.select("*", F.inline(F.array(values)))
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from docledger.functions.keys import item_key, non_blank, vendor_key
 from docledger.functions.measures import or_zero, ratio, utc_day
 from docledger.operators.copies import valid_originals
-from docledger.operators.lines import explode_lines
+from docledger.operators.lines import typed_lines
 from docledger.scaling.joins import lookup
 from docledger.scaling.running import accumulate, rows_before
 from docledger.schema import INVOICE
@@ -99,7 +99,7 @@ def _observations(invoices: DataFrame) -> DataFrame:
     )
     known = invoices.where(F.isnotnull("vendor_key"))
     return known.select("document_id", "vendor_key", F.inline(of_header)).union(
-        explode_lines(known).select("document_id", "vendor_key", F.inline(of_line))
+        typed_lines(known).select("document_id", "vendor_key", F.inline(of_line))
     )
 
 

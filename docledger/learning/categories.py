@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from docledger.functions.keys import item_key
 from docledger.learning.classifier import TRAIN, TokenClassifier, data_split, fragments, words
 from docledger.operators.copies import valid_originals
-from docledger.operators.lines import explode_lines
+from docledger.operators.lines import typed_lines
 from docledger.schema import BUSINESS_TYPES
 
 
@@ -27,7 +27,7 @@ def learn_expense_category(documents: DataFrame, line_labels: DataFrame) -> Data
         labels.where(data_split(digest, F.lit(True)) == TRAIN).select(tokens, "label")
     )
 
-    lines = explode_lines(valid_originals(documents, *BUSINESS_TYPES)).select(item_key())
+    lines = typed_lines(valid_originals(documents, *BUSINESS_TYPES)).select(item_key())
     items = (
         labels.unionByName(lines.where(item != ""), allowMissingColumns=True)
         .groupBy("item")

@@ -69,14 +69,26 @@ class TokenClassifier:
         ).fit(vectorizer.transform(counted).withColumn("label", position))
         return cls(classes, vectorizer, regression)
 
-    def predict(self, rows: DataFrame) -> DataFrame:
-        """Replace ``tokens`` by the ``predicted`` class and its probability, ``confidence``."""
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Replace ``tokens`` by ``probabilities``, an array in the order of ``classes``."""
         kept = [name for name in rows.columns if name != "tokens"]
         if self.regression is None:
-            only, certainty = (self.classes[0], 1.0) if self.classes else (None, None)
-            predicted, confidence = F.lit(only).cast("string"), F.lit(certainty).cast("double")
+            probabilities = F.array_repeat(F.lit(1.0), len(self.classes))
         else:
             rows = self.regression.transform(self.vectorizer.transform(rows))
-            predicted = F.get(F.lit(self.classes), F.col("prediction").cast("int"))
-            confidence = F.round(F.array_max(vector_to_array(F.col("probability"))), 6)
-        return rows.select(*kept, predicted.alias("predicted"), confidence.alias("confidence"))
+            probabilities = vector_to_array(F.col("probability"))
+        return rows.select(*kept, probabilities.alias("probabilities"))
+
+    def probability_of(self, label: str) -> Column:
+        """The probability of one class in scored rows; 0 if no example had it."""
+        if label not in self.classes:
+            return F.lit(0.0)
+        return F.col("probabilities")[self.classes.index(label)]
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Replace ``tokens`` by the ``predicted`` class and its probability, ``confidence``."""
+        highest = F.array_max("probabilities")
+        position = F.array_position("probabilities", highest).cast("int") - 1
+        predicted = F.get(F.lit(self.classes).cast("array<string>"), position)
+        outcome = {"predicted": predicted, "confidence": F.round(highest, 4)}
+        return self.score(rows).withColumns(outcome).drop("probabilities")

@@ -3,24 +3,24 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docledger.functions.binding import computed_once
+from docledger.functions.keys import non_blank
 from docledger.functions.printed import printed_date, printed_number
+from docledger.functions.rules import first_outcome
 from docledger.learning.classifier import TRAIN, TokenClassifier, data_split, fragments, words
 from docledger.operators.parse import ELEMENTS, readable_documents
 from docledger.schema import MONEY, TEXT
 from docledger.sources.scratch import checkpoint
 
-# The fields that are learned, and their types.
+# The fields that are learned, and how each is read from a printed value.
 LEARNED_FIELDS = {
-    "document_number": "string",
-    "document_date": "date",
-    "seller_name": "string",
-    "total_amount": MONEY,
+    "document_number": non_blank,
+    "document_date": printed_date,
+    "seller_name": non_blank,
+    "total_amount": lambda printed: printed_number(printed).try_cast(MONEY),
 }
 
 # A label ends at a colon, or at a wide gap where a scan has lost the colon.
-_LABELLED_LINE = r"(?s)\A([^:]*+(?=:)|.*?(?=  )|):?(.*)"
-_RIGHT, _WRONG = "right", "wrong"
+_LABELLED_LINE = r"(?s)\A *+([^:]*+(?=:)|.*?(?=  ++\S)|):?(.*)"
 
 
 def learn_document_type(parsed: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -31,7 +31,7 @@ def learn_document_type(parsed: DataFrame, reviews: DataFrame) -> DataFrame:
     """
 
     def tokens(line: Column) -> Column:
-        label, value = _label(line), _value(line)
+        label, value = line["label"], line["value"]
         return F.when(label == "", F.array_append(words(F.lower(value)), F.lower(value))).otherwise(
             F.array(F.concat(label, F.lit(":")), F.concat(label, F.lit(":"), _shape(value)))
         )
@@ -57,97 +57,63 @@ def learn_header_fields(
 ) -> DataFrame:
     """The :data:`LEARNED_FIELDS` of every readable document, found without a list of labels.
 
-    Every line whose value could be a field is a candidate for it, and is right if it equals what a
-    clerk recorded. A classifier learns this from the line's label, shape and place, and each
-    document then gets its likeliest candidate.
+    A line of a reviewed document is an example of the field whose recorded value it shows, or of
+    none. A classifier learns this from the line's label, shape and place. Each field is then read
+    from the document's likeliest line for it.
     """
-    recorded = F.struct(*[F.col(name).cast("string").alias(name) for name in LEARNED_FIELDS])
     documents = checkpoint(
         readable_documents(parsed)
         .select("document_id", _text_lines().alias("lines"))
-        .join(reviews.select("document_id", recorded.alias("review")), "document_id", "left")
+        .join(reviews.select("document_id", F.struct(*LEARNED_FIELDS).alias("review")), "document_id", "left")
         .withColumn("data_split", data_split(F.col("document_id"), F.isnotnull("review")))
     )
-    examples = _candidates(documents.where(F.col("data_split") == TRAIN)).dropna(subset="recorded")
-    is_right = F.col("value") == F.col("recorded")
+    shows = {
+        name: read(F.col("value")) == F.col("review")[name] for name, read in LEARNED_FIELDS.items()
+    }
+    examples = _described_lines(documents.where(F.col("data_split") == TRAIN))
     classifier = TokenClassifier.fit(
-        examples.withColumn("label", F.when(is_right, _RIGHT).otherwise(_WRONG)), penalty=0.3, steps=40
+        examples.withColumn("label", first_outcome(shows, "none")), penalty=0.3, steps=40
     )
 
-    confidence = F.col("confidence")
-    probability = F.when(F.col("predicted") == _RIGHT, confidence).otherwise(1 - confidence)
-    scored = computed_once(classifier.predict(_candidates(documents)), probability=probability)
-
     def likeliest(name: str) -> Column:
-        counts = (F.col("field_name") == name) & (F.col("probability") >= min_probability)
-        best = F.max(F.when(counts, F.struct("probability", -F.col("place"), "value")))
-        return best["value"].cast(LEARNED_FIELDS[name]).alias(name)
-
-    found = scored.groupBy("document_id").agg(*map(likeliest, LEARNED_FIELDS))
-    return documents.select("document_id", "data_split").join(found, "document_id", "left")
-
-
-def _candidates(documents: DataFrame) -> DataFrame:
-    """One row per line and field that it could hold: its ``value`` as text, and its ``tokens``."""
-    line = F.col("line")
-    lines = computed_once(
-        documents.select(
-            "document_id",
-            "review",
-            F.array_size("lines").alias("line_count"),
-            F.posexplode("lines").alias("place", "line"),
-        ),
-        label=_label(line),
-        printed=_value(line),
-    )
-    label, printed, place = F.col("label"), F.col("printed"), F.col("place")
+        probability = classifier.probability_of(name)
+        line = F.when(probability >= min_probability, F.struct(probability, -F.col("place"), "value"))
+        return F.max(line)["value"].alias(name)
+
+    lines = classifier.score(_described_lines(documents))
+    found = lines.groupBy("document_id", "data_split").agg(*map(likeliest, LEARNED_FIELDS))
+    return found.withColumns({name: read(F.col(name)) for name, read in LEARNED_FIELDS.items()})
+
+
+def _described_lines(documents: DataFrame) -> DataFrame:
+    """Each line with its ``place``, ``value`` and ``tokens``; a document without any keeps a row."""
+    label, place, shape = F.col("line.label"), F.col("place"), F.col("shape")
     traits = {
         "label": label,
-        "shape": _shape(printed),
-        "both": F.concat_ws(":", label, _shape(printed)),
+        "shape": shape,
+        "both": F.concat_ws(":", label, shape),
         "from top": F.least(place, F.lit(4)),
         "from bottom": F.least(F.col("line_count") - place, F.lit(4)),
     }
-    readings = {
-        "document_number": printed,
-        "document_date": printed_date(printed),
-        "seller_name": F.when(printed.rlike(r"\p{L}"), printed),
-        "total_amount": printed_number(printed).try_cast(MONEY),
-    }
-    described = computed_once(
-        lines,
-        traits=F.concat(
-            F.array(*[F.concat_ws("=", F.lit(name), trait) for name, trait in traits.items()]),
-            fragments(label),
-        ),
-    )
-    options = [
-        F.struct(
-            F.lit(name).alias("field_name"),
-            reading.cast("string").alias("value"),
-            F.col("review")[name].alias("recorded"),
-        )
-        for name, reading in readings.items()
-    ]
-    tokens = F.transform("traits", lambda trait: F.concat_ws("/", "field_name", trait))
+    named = F.array(*[F.concat_ws("=", F.lit(name), trait) for name, trait in traits.items()])
     return (
-        described.select("document_id", "place", "traits", F.inline(F.array(*options)))
-        .where(F.col("value") != "")
-        .withColumn("tokens", F.array_append(tokens, F.col("field_name")))
-        .drop("traits")
+        documents.withColumn("line_count", F.array_size("lines"))
+        .select("*", F.posexplode_outer("lines").alias("place", "line"))
+        .withColumns({"value": F.col("line.value"), "shape": _shape(F.col("line.value"))})
+        .withColumn("tokens", F.concat(named, F.coalesce(fragments(label), F.array())))
+        .drop("lines")
     )
 
 
 def _text_lines() -> Column:
-    return F.filter(ELEMENTS, lambda e: (e["type"] == TEXT) & (F.trim(e["text"]) != ""))["text"]
-
-
-def _label(line: Column) -> Column:
-    return F.lower(F.trim(F.regexp_extract(F.trim(line), _LABELLED_LINE, 1)))
+    """The text lines of a document as ``label``, which may be empty, and ``value``."""
 
+    def split(text: Column) -> Column:
+        label, value = (F.trim(F.regexp_extract(text, _LABELLED_LINE, part)) for part in (1, 2))
+        return F.struct(F.lower(label).alias("label"), value.alias("value"))
 
-def _value(line: Column) -> Column:
-    return F.trim(F.regexp_extract(F.trim(line), _LABELLED_LINE, 2))
+    lines = F.filter(ELEMENTS, lambda e: (e["type"] == TEXT) & (F.trim(e["text"]) != ""))
+    return F.transform(lines["text"], split)
 
 
 def _shape(value: Column) -> Column:

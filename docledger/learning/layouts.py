@@ -9,6 +9,7 @@ found by hashing each set of traits with one left out, and not by comparing them
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docledger.functions.keys import constant_map
 from docledger.functions.measures import ratio
 from docledger.operators.extract import item_cells, labelled_lines
 from docledger.operators.parse import ELEMENTS, readable_documents
@@ -26,18 +27,24 @@ _TRAITS = ("table_heading", "separator", *CORE_FIELDS)
 def document_layouts(parsed: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Each readable document with its ``layout_id``, that layout's traits and what the rules miss."""
     documents = checkpoint(_describe(readable_documents(parsed), vocabulary))
+
+    def without(left_out: str) -> Column:
+        others = [F.col("traits")[name].alias(name) for name in _TRAITS if name != left_out]
+        pattern = F.xxhash64(F.lit(left_out), F.to_json(F.struct(*others)))
+        # A variant that lacks the trait has nothing to offer in its place.
+        offer = F.when(F.col("traits")[left_out].isNotNull(), F.struct("count", "traits"))
+        return F.struct(pattern.alias("pattern"), offer.alias("offer"))
+
     variants = documents.groupBy("traits").count()
-    patterns = variants.select(
-        "*", F.explode(F.array(*[_hash_without(name) for name in _TRAITS])).alias("pattern")
-    )
-    leaders = patterns.groupBy("pattern").agg(F.max(F.struct("count", "traits")).alias("leader"))
-    leader = F.max("leader")
-    is_variant = leader["count"] >= 2 * F.col("count")
+    patterns = variants.select("*", F.inline(F.array(*map(without, _TRAITS))))
+    leaders = patterns.groupBy("pattern").agg(F.max("offer").alias("leader"))
+    is_clear = F.isnull("offer") | (F.col("leader.count") >= 2 * F.col("count"))
+    leader = F.max(F.when(is_clear & (F.col("leader.count") >= F.col("count")), F.col("leader")))
     layouts = (
         lookup(patterns, leaders, ["pattern"], "inner")
-        .groupBy("traits", "count")
-        .agg(F.when(is_variant, leader["traits"]).otherwise(F.col("traits")).alias("layout"))
-        .select("traits", "layout", F.left(F.sha2(F.to_json("layout"), 256), F.lit(16)).alias("layout_id"))
+        .groupBy("traits")
+        .agg(F.coalesce(leader["traits"], "traits").alias("layout"))
+        .withColumn("layout_id", F.substring(F.sha2(F.to_json("layout"), 256), 1, 16))
     )
     return lookup(documents, layouts, ["traits"], "inner").drop("traits")
 
@@ -77,7 +84,7 @@ def _describe(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def label_of(name: str) -> Column:
         known = [label for label, field in names.items() if field == name]
-        return F.get(F.filter("labels", lambda label: label.isin(*known)), 0).alias(name)
+        return F.get(F.array_intersect("labels", F.lit(known).cast("array<string>")), 0).alias(name)
 
     traits = F.struct(
         first_text(TABLE_ROW, "|").alias("table_heading"),
@@ -90,15 +97,10 @@ def _describe(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return described.select(
         *("document_id", "source_file_path", "traits"),
         F.array_compact(F.array(*missed, F.when(has_lost_items, "line_items"))).alias("missed"),
-        F.array_distinct(F.filter("labels", lambda label: ~label.isin(*names))).alias("unknown_labels"),
+        F.array_except("labels", F.map_keys(constant_map(names))).alias("unknown_labels"),
     )
 
 
-def _hash_without(left_out: str) -> Column:
-    others = [F.col("traits")[name].alias(name) for name in _TRAITS if name != left_out]
-    return F.xxhash64(F.lit(left_out), F.to_json(F.struct(*others)))
-
-
 def _commonest(documents: DataFrame, texts: str, count: int) -> DataFrame:
     """The ``count`` most frequent members of the array ``texts`` in each layout, joined by commas."""
     usage = documents.select("layout_id", F.explode(texts).alias("text")).groupBy("layout_id", "text")

@@ -1,6 +1,7 @@
 """Give the values of a stored answer their types, and find those that cannot be given one."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,12 +16,20 @@ ANSWER = "_answer"
 _FALLIBLE_KINDS = ("date", "number", "integer")
 
 
-def with_answer(extracted: DataFrame) -> DataFrame:
-    """Add the column :data:`ANSWER`: ``extracted_document``, JSON text or variant, parsed once."""
+def with_answer(extracted: DataFrame, strict: bool = False) -> DataFrame:
+    """Add the column :data:`ANSWER`: ``extracted_document``, JSON text or variant, parsed once.
+
+    With ``strict`` the job fails at the first of :func:`conversion_failures`, naming file and value.
+    """
     document = F.col("extracted_document")
     if isinstance(extracted.schema["extracted_document"].dataType, T.VariantType):
         document = F.to_json(document)
-    return computed_once(extracted, **{ANSWER: answers.parse_answer(document)})
+    answered = computed_once(extracted, **{ANSWER: answers.parse_answer(document)})
+    if not strict:
+        return answered
+    failure = F.to_json(F.get(_failures(), 0))
+    message = F.format_string("cannot convert a value of %s: %s", "source_file_path", failure)
+    return answered.where(F.assert_true(failure.isNull(), message).isNull())
 
 
 def header_value(field: Field, decimal_type: str = MONEY) -> Column:
@@ -56,13 +65,6 @@ def conversion_failures(extracted: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def require_convertible(answered: DataFrame) -> DataFrame:
-    """Fail the job, naming the file and the value, at the first of :func:`conversion_failures`."""
-    failure = F.to_json(F.get(_failures(), 0))
-    message = F.format_string("cannot convert a value of %s: %s", "source_file_path", failure)
-    return answered.where(F.assert_true(failure.isNull(), message).isNull())
-
-
 def _typed(node: Column, path: str, kind: str, decimal_type: str) -> Column:
     if kind == "number":
         return answers.decimal_at(node, path, decimal_type)
@@ -70,6 +72,7 @@ def _typed(node: Column, path: str, kind: str, decimal_type: str) -> Column:
     return readers.get(kind, answers.text_at)(node, path)
 
 
+@cache
 def _failures() -> Column:
     """The failing values of one row, as ``field_name``, ``line_position`` and ``raw_value``."""
     answer = F.col(ANSWER)

@@ -5,6 +5,7 @@ shuffle, no state and no Python, and works the same on a stream.
 """
 
 from collections.abc import Mapping
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,15 +28,7 @@ _ROW_KEYS = ("document_id", "source_file_path")
 
 def extract_fields(parsed: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``extracted_document``, the JSON answer with all fields and items, and ``extracted_at``."""
-    printed = F.transform(
-        _first_hits(vocabulary), lambda hit: F.struct(hit["field_name"], hit["raw_value"])
-    )
-    findings = F.struct(
-        _document_type(_title(vocabulary), vocabulary).alias("document_type"),
-        F.map_from_entries(printed).alias("fields"),
-        item_cells(vocabulary).alias("items"),
-    )
-    return write_answers(computed_once(parsed, findings=findings), vocabulary)
+    return write_answers(computed_once(parsed, findings=_findings(vocabulary)), vocabulary)
 
 
 def write_answers(found: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -45,20 +38,8 @@ def write_answers(found: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     each of the ``items``. The answer holds ISO dates, currency codes and plain numbers instead, and
     no full card number.
     """
-    items = F.transform(
-        "findings.items",
-        lambda item: F.struct(
-            *[_wrapped(f.name, _convert(item[f.name], f.kind, vocabulary)) for f in ITEM_FIELDS]
-        ),
-    )
-    fields = [_wrapped(name, value) for name, value in _header_values(vocabulary).items()]
-    response = F.struct(*fields, items.alias("line_items"))
-    answer = F.to_json(F.struct(response.alias("response")), {"ignoreNullFields": "false"})
     return found.withColumns(
-        {
-            "extracted_document": F.when(F.isnotnull("findings"), answer),
-            "extracted_at": F.current_timestamp(),
-        }
+        {"extracted_document": _answer(vocabulary), "extracted_at": F.current_timestamp()}
     ).drop("findings")
 
 
@@ -129,6 +110,32 @@ def labelled_lines() -> Column:
     return F.filter(F.transform(with_colon, split), lambda line: line["raw_value"] != "")
 
 
+@lru_cache(maxsize=8)
+def _findings(vocabulary: Vocabulary) -> Column:
+    printed = F.transform(
+        _first_hits(vocabulary), lambda hit: F.struct(hit["field_name"], hit["raw_value"])
+    )
+    return F.struct(
+        _document_type(_title(vocabulary), vocabulary).alias("document_type"),
+        F.map_from_entries(printed).alias("fields"),
+        item_cells(vocabulary).alias("items"),
+    )
+
+
+@lru_cache(maxsize=8)
+def _answer(vocabulary: Vocabulary) -> Column:
+    items = F.transform(
+        "findings.items",
+        lambda item: F.struct(
+            *[_wrapped(f.name, _convert(item[f.name], f.kind, vocabulary)) for f in ITEM_FIELDS]
+        ),
+    )
+    fields = [_wrapped(name, value) for name, value in _header_values(vocabulary).items()]
+    response = F.struct(*fields, items.alias("line_items"))
+    answer = F.to_json(F.struct(response.alias("response")), {"ignoreNullFields": "false"})
+    return F.when(F.isnotnull("findings"), answer)
+
+
 def _field_names(labels: Mapping[str, Field]) -> dict[str, str]:
     return {label: field.name for label, field in labels.items()}
 

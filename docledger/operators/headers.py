@@ -1,6 +1,7 @@
 """Silver headers: clean and type each answer, redo its arithmetic and give it a status."""
 
 from decimal import Decimal
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from docledger.functions.binding import computed_once
 from docledger.functions.masking import mask_card_numbers
 from docledger.functions.measures import or_zero
 from docledger.functions.rules import Rules, first_outcome
-from docledger.operators.conversion import ANSWER, header_value, require_convertible, with_answer
+from docledger.operators.conversion import ANSWER, header_value, with_answer
 from docledger.schema import (
     BUSINESS_TYPES,
     DEFAULT_TOLERANCE,
@@ -20,12 +21,12 @@ from docledger.schema import (
     MONEY,
     OWN_NUMBER_FIELD,
     VALID,
-    Field,
 )
 
 # The fields that can serve as a document's business number, the most trusted first.
 _NUMBER_FIELDS = ("document_number", *OWN_NUMBER_FIELD.values())
 _AMOUNT_FIELDS = tuple(field.name for field in HEADER_FIELDS if field.kind == "number")
+_JUDGED_COLUMNS = ("document_type", "business_document_number", *_AMOUNT_FIELDS)
 
 # How each field is tidied. Issuers print a discount with either sign, and it always reduces.
 _CLEANING = {
@@ -52,37 +53,24 @@ def normalize_headers(extracted: DataFrame, strict: bool = False) -> DataFrame:
     A value that cannot be typed becomes null, so that one bad answer never stops a stream. With
     ``strict`` it fails the job instead.
     """
-    answered = with_answer(extracted)
-    if strict:
-        answered = require_convertible(answered)
-    typed = answered.select(
-        *extracted.columns,
-        *[_cleaned(field) for field in HEADER_FIELDS],
-        items_of(F.col(ANSWER)).alias("line_items"),
-    )
-    return typed.withColumn("business_document_number", F.coalesce(*_NUMBER_FIELDS))
+    return with_answer(extracted, strict).withColumns(_normalized()).drop(ANSWER)
 
 
 def validate_documents(
     extracted: DataFrame, tolerance: Decimal = DEFAULT_TOLERANCE, strict: bool = False
 ) -> DataFrame:
-    """One row with all :data:`DOCUMENT_COLUMNS` per stored answer. No row is dropped."""
-    judged = ("document_type", "business_document_number", *_AMOUNT_FIELDS)
-    headers = computed_once(
-        normalize_headers(extracted, strict), **{name: F.col(name) for name in judged}
-    )
-    charged = or_zero("subtotal") + or_zero("tax_amount") + or_zero("shipping_amount")
-    calculated = (charged - or_zero("discount_amount")).try_cast(MONEY)
-    variance = F.abs(F.col("total_amount") - calculated).try_cast(MONEY)
+    """Normalize and judge each stored answer, giving all :data:`DOCUMENT_COLUMNS`. No row is dropped.
+
+    What the rules read is computed once. Any other field is read only if a later step selects it.
+    """
+    others = dict(_normalized())
+    judged = {name: others.pop(name) for name in _JUDGED_COLUMNS}
     return (
-        headers.withColumns({"calculated_total": calculated, "total_variance": variance})
-        .withColumns(
-            {
-                "validation_status": first_outcome(header_rules(tolerance), VALID),
-                "processed_at": F.current_timestamp(),
-            }
-        )
-        .select(*DOCUMENT_COLUMNS)
+        computed_once(with_answer(extracted, strict), **judged)
+        .withColumns(others | _recomputed_total())
+        .withColumn("validation_status", first_outcome(header_rules(tolerance), VALID))
+        .withColumn("processed_at", F.current_timestamp())
+        .selectExpr(*DOCUMENT_COLUMNS)
     )
 
 
@@ -112,8 +100,21 @@ def masked_payment_methods(headers: DataFrame) -> DataFrame:
     )
 
 
-def _cleaned(field: Field) -> Column:
-    value = header_value(field)
-    for step in _CLEANING.get(field.name, ()):
-        value = step(value)
-    return value.alias(field.name)
+@cache
+def _normalized() -> dict[str, Column]:
+    values = {field.name: header_value(field) for field in HEADER_FIELDS}
+    for name, steps in _CLEANING.items():
+        for step in steps:
+            values[name] = step(values[name])
+    return values | {
+        "business_document_number": F.coalesce(*[values[name] for name in _NUMBER_FIELDS]),
+        "line_items": items_of(F.col(ANSWER)),
+    }
+
+
+@cache
+def _recomputed_total() -> dict[str, Column]:
+    charged = or_zero("subtotal") + or_zero("tax_amount") + or_zero("shipping_amount")
+    calculated = (charged - or_zero("discount_amount")).try_cast(MONEY)
+    variance = F.abs(F.col("total_amount") - calculated).try_cast(MONEY)
+    return {"calculated_total": calculated, "total_variance": variance}

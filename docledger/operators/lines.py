@@ -1,8 +1,10 @@
 """Silver lines: one typed row per item, with quantity times price checked against the amount."""
 
+from collections.abc import Callable
 from decimal import Decimal
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docledger.functions.binding import computed_once
@@ -16,40 +18,33 @@ LINE_COLUMNS = (
     *("calculated_line_amount", "line_amount_variance", "line_validation_status", "currency"),
 )
 
+_JUDGED_COLUMNS = ("description", "quantity", "unit_price", "line_amount")
+
 
 def document_lines(documents: DataFrame, tolerance: Decimal = DEFAULT_TOLERANCE) -> DataFrame:
     """The :data:`LINE_COLUMNS` of every item of every document, valid or not."""
-    return judge_lines(explode_lines(documents), tolerance).select(*LINE_COLUMNS)
+    return judged_lines(documents, tolerance).select(*LINE_COLUMNS)
 
 
-def explode_lines(documents: DataFrame, keep_empty: bool = False) -> DataFrame:
+def typed_lines(documents: DataFrame) -> DataFrame:
     """One row per element of ``line_items``, with its typed fields and its document's columns.
 
-    ``line_position`` counts from 1 and stands in for a missing ``line_number``. With
-    ``keep_empty`` a document without items keeps one row, whose position is null.
+    ``line_position`` counts from 1 and stands in for a missing ``line_number``.
     """
-    explode = F.posexplode_outer if keep_empty else F.posexplode
-    carried = [name for name in documents.columns if name != "line_items"]
-    value = {field.name: item_value(F.col("_item"), field) for field in ITEM_FIELDS}
-    position = F.col("_offset") + 1
-    return documents.select(*carried, explode("line_items").alias("_offset", "_item")).select(
-        *carried,
-        position.alias("line_position"),
-        F.coalesce(value["line_number"], position).alias("line_number"),
-        F.trim(value["description"]).alias("description"),
-        value["quantity"].alias("quantity"),
-        value["unit_price"].alias("unit_price"),
-        value["amount"].alias("line_amount"),
-    )
+    return _exploded(documents, F.posexplode).withColumns(_typed()).drop("_offset", "_item")
 
 
-def judge_lines(lines: DataFrame, tolerance: Decimal = DEFAULT_TOLERANCE) -> DataFrame:
-    """Add ``calculated_line_amount``, ``line_amount_variance`` and ``line_validation_status``.
+def judged_lines(
+    documents: DataFrame, tolerance: Decimal = DEFAULT_TOLERANCE, keep_empty: bool = False
+) -> DataFrame:
+    """The :func:`typed_lines` with their recomputed amount and their ``line_validation_status``.
 
     A line without quantity or price has nothing to check and passes. One whose product is too
-    large to be checked is a mismatch.
+    large to be checked is a mismatch. With ``keep_empty`` a document without items keeps one row,
+    whose position is null.
     """
-    judged = ("description", "quantity", "unit_price", "line_amount")
+    others = dict(_typed())
+    judged = {name: others.pop(name) for name in _JUDGED_COLUMNS}
     calculated = (F.col("quantity") * F.col("unit_price")).try_cast(MONEY)
     variance = F.abs(F.col("line_amount") - calculated).try_cast(MONEY)
     is_priced = F.isnotnull("quantity") & F.isnotnull("unit_price")
@@ -59,8 +54,28 @@ def judge_lines(lines: DataFrame, tolerance: Decimal = DEFAULT_TOLERANCE) -> Dat
         "MISSING_LINE_AMOUNT": F.isnull("line_amount"),
         "LINE_AMOUNT_MISMATCH": is_priced & ~adds_up,
     }
+    items = _exploded(documents, F.posexplode_outer if keep_empty else F.posexplode)
     return (
-        computed_once(lines, **{name: F.col(name) for name in judged})
-        .withColumns({"calculated_line_amount": calculated, "line_amount_variance": variance})
+        computed_once(items, **judged)
+        .withColumns({**others, "calculated_line_amount": calculated, "line_amount_variance": variance})
         .withColumn("line_validation_status", first_outcome(rules, VALID))
+        .drop("_offset", "_item")
     )
+
+
+def _exploded(documents: DataFrame, explode: Callable[[str], Column]) -> DataFrame:
+    return documents.select("*", explode("line_items").alias("_offset", "_item")).drop("line_items")
+
+
+@cache
+def _typed() -> dict[str, Column]:
+    value = {field.name: item_value(F.col("_item"), field) for field in ITEM_FIELDS}
+    position = F.col("_offset") + 1
+    return {
+        "line_position": position,
+        "line_number": F.coalesce(value["line_number"], position),
+        "description": F.trim(value["description"]),
+        "quantity": value["quantity"],
+        "unit_price": value["unit_price"],
+        "line_amount": value["amount"],
+    }

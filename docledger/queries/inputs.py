@@ -31,14 +31,19 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return Dataset(data_dir, name).read(spark)
 
 
+def document_dataset(data_dir: str, name: str) -> Dataset:
+    """A table whose rows are whole documents, for work that reads their contents."""
+    return Dataset(data_dir, name, spread_by="source_file_path")
+
+
 def parsed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed files that await extraction."""
-    return read(spark, data_dir, PARSED)
+    return document_dataset(data_dir, PARSED).read(spark)
 
 
 def extracted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored extractions that await validation."""
-    return read(spark, data_dir, EXTRACTED)
+    return document_dataset(data_dir, EXTRACTED).read(spark)
 
 
 def vocabulary(spark: SparkSession, data_dir: str) -> Vocabulary:

@@ -19,17 +19,17 @@ def deduplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Content that was delivered, and parsed, more than once."""
-    return intake.duplicate_uploads(inputs.extracted(spark, data_dir))
+    return intake.duplicate_uploads(inputs.read(spark, data_dir, inputs.EXTRACTED))
 
 
 def parse_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsing volume and failures by month and file format."""
-    return intake.parse_failure_rates(inputs.parsed(spark, data_dir))
+    return intake.parse_failure_rates(inputs.read(spark, data_dir, inputs.PARSED))
 
 
 def arrival_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bursts of files that are separated by more than a minute of quiet."""
-    return intake.arrival_batches(inputs.extracted(spark, data_dir))
+    return intake.arrival_batches(inputs.read(spark, data_dir, inputs.EXTRACTED))
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,4 +39,4 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_stage_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and worst waiting times per stage and file format."""
-    return intake.stage_latency(inputs.extracted(spark, data_dir))
+    return intake.stage_latency(inputs.read(spark, data_dir, inputs.EXTRACTED))

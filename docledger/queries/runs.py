@@ -1,6 +1,7 @@
 """Whole runs of the job: first load, later deliveries, restarts, refreshes and environments."""
 
 import math
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,25 +9,25 @@ from pyspark.sql import functions as F
 from docledger.functions.measures import or_zero
 from docledger.operators.ingest import ingest
 from docledger.plans.job import DocumentJob
-from docledger.plans.target import Settings
+from docledger.plans.target import DEFAULT_TARGET, Settings, Target
 from docledger.queries import inputs
 from docledger.scaling.joins import lookup
 from docledger.schema import DEFAULT_TOLERANCE
-from docledger.sources.datasets import Dataset
 
 _TOTALS = ("table_name", "quality", "row_count", "document_count", "amount_sum")
 
 
 def update_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the first delivery through all twelve tables, and give their control totals."""
-    job = _job_with_files(spark, data_dir, inputs.FIRST_DELIVERY)
+    job = _scratch_job(spark, data_dir)
+    inputs.deliver(spark, data_dir, inputs.FIRST_DELIVERY, job.target)
     job.update()
     return job.control_totals().select(*_TOTALS)
 
 
 def incremental_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run after each delivery and once more, and show which run brought each document in."""
-    job = _job_with_files(spark, data_dir, inputs.FIRST_DELIVERY)
+    job = _scratch_job(spark, data_dir)
     run_number = inputs.run_after_each(job, data_dir, [*inputs.DELIVERIES, None])
     in_gold = job.read("gold_documents").groupBy("document_id").count()
     return lookup(job.read("silver_documents"), in_gold, ["document_id"]).select(
@@ -55,7 +56,7 @@ def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 def selective_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Halve the tolerance, refresh only silver, then update; count each table after each step."""
     target = inputs.scratch_target(spark)
-    given = {"silver_extracted_documents": Dataset(data_dir, inputs.EXTRACTED)}
+    given = {"silver_extracted_documents": inputs.document_dataset(data_dir, inputs.EXTRACTED)}
 
     def counts(job: DocumentJob, phase: str) -> DataFrame:
         """The plan is bound to the versions that are current now, and these never change."""
@@ -77,7 +78,8 @@ def selective_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild everything after the second delivery overwrote files, and give the reconciliation."""
-    job = _job_with_files(spark, data_dir, inputs.FIRST_DELIVERY)
+    job = _scratch_job(spark, data_dir)
+    inputs.deliver(spark, data_dir, inputs.FIRST_DELIVERY, job.target)
     job.update()
     inputs.deliver(spark, data_dir, inputs.SECOND_DELIVERY, job.target)
     job.refresh_all()
@@ -86,16 +88,18 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def update_environments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run prod on the first delivery and dev on the second, and give the control totals of both."""
+    config = {"targets": {name: asdict(inputs.scratch_target(spark)) for name in ("dev", "prod")}}
+    settings = Settings(inputs.vocabulary(spark, data_dir))
 
-    def run(name: str, delivery: str) -> DataFrame:
-        job = _job_with_files(spark, data_dir, delivery)
+    def run(delivery: str, name: str = DEFAULT_TARGET) -> DataFrame:
+        job = DocumentJob(spark, Target.from_config(config, name), settings)
+        inputs.deliver(spark, data_dir, delivery, job.target)
         job.update()
         return job.control_totals().select(F.lit(name).alias("target"), *_TOTALS)
 
-    return run("prod", inputs.FIRST_DELIVERY).union(run("dev", inputs.SECOND_DELIVERY))
+    return run(inputs.FIRST_DELIVERY, "prod").union(run(inputs.SECOND_DELIVERY))
 
 
-def _job_with_files(spark: SparkSession, data_dir: str, delivery: str) -> DocumentJob:
-    target = inputs.scratch_target(spark)
-    inputs.deliver(spark, data_dir, delivery, target)
-    return DocumentJob(spark, target, Settings(inputs.vocabulary(spark, data_dir)))
+def _scratch_job(spark: SparkSession, data_dir: str) -> DocumentJob:
+    settings = Settings(inputs.vocabulary(spark, data_dir))
+    return DocumentJob(spark, inputs.scratch_target(spark), settings)

@@ -9,7 +9,6 @@ from docledger.plans.job import DocumentJob
 from docledger.plans.target import Settings
 from docledger.queries import inputs
 from docledger.schema import FILE_COLUMNS
-from docledger.sources.datasets import Dataset
 
 
 def bronze_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +28,7 @@ def silver_extracted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         inputs.scratch_target(spark),
         Settings(inputs.vocabulary(spark, data_dir)),
-        given={"silver_parsed_documents": Dataset(data_dir, inputs.PARSED)},
+        given={"silver_parsed_documents": inputs.document_dataset(data_dir, inputs.PARSED)},
         tables=["silver_extracted_documents"],
     )
     return extracted_values(_last_table(job))
@@ -89,7 +88,7 @@ def _from_files(spark: SparkSession, data_dir: str, *tables: str) -> DataFrame:
 
 
 def _from_extractions(spark: SparkSession, data_dir: str, *tables: str) -> DataFrame:
-    given = {"silver_extracted_documents": Dataset(data_dir, inputs.EXTRACTED)}
+    given = {"silver_extracted_documents": inputs.document_dataset(data_dir, inputs.EXTRACTED)}
     job = DocumentJob(spark, inputs.scratch_target(spark), given=given, tables=tables)
     return _last_table(job).drop("processed_at", *PAYLOAD_COLUMNS)
 

@@ -17,6 +17,9 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
+    def size(self, path: str) -> int:
+        return self._hadoop.getFileStatus(self._path(path)).getLen()
+
     def is_marked(self, folder: str) -> bool:
         """Whether :func:`write_marked` finished writing ``folder``."""
         return self.exists(f"{folder}/_SUCCESS")

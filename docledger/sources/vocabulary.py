@@ -20,6 +20,9 @@ class Vocabulary:
     titles: Mapping[str, str]
     currencies: Mapping[str, str]
 
+    def __hash__(self) -> int:
+        return hash(tuple(frozenset(part.items()) for part in vars(self).values()))
+
     @classmethod
     def from_tables(
         cls, field_labels: DataFrame | None = None, value_aliases: DataFrame | None = None
