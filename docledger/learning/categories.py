@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docledger.functions.keys import item_key
-from docledger.learning.classifier import TRAIN, TokenClassifier, data_split, fragments, words
+from docledger.learning.classifier import TRAIN, TokenClassifier, data_split
+from docledger.learning.features import fragments, words
 from docledger.operators.copies import valid_originals
 from docledger.operators.lines import typed_lines
 from docledger.schema import BUSINESS_TYPES

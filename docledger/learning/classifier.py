@@ -23,16 +23,6 @@ def data_split(hex_digest: Column, is_labelled: Column) -> Column:
     return F.when(~is_labelled, UNLABELLED).when(is_held_out, TEST).otherwise(TRAIN)
 
 
-def words(text: Column) -> Column:
-    """The runs of letters in a text."""
-    return F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0)
-
-
-def fragments(text: Column) -> Column:
-    """Every four successive letters or spaces, most of which survive a typo or a misread letter."""
-    return F.regexp_extract_all(text, F.lit(r"(?=([\p{L} ]{4}))"), 1)
-
-
 @dataclass(frozen=True)
 class TokenClassifier:
     """Multinomial logistic regression. With fewer than two classes there is nothing to fit."""

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from docledger.functions.keys import non_blank
 from docledger.functions.printed import printed_date, printed_number
 from docledger.functions.rules import first_outcome
-from docledger.learning.classifier import TRAIN, TokenClassifier, data_split, fragments, words
-from docledger.operators.parse import ELEMENTS, readable_documents
-from docledger.schema import MONEY, TEXT
+from docledger.learning.classifier import TRAIN, TokenClassifier, data_split
+from docledger.learning.features import fragments, shape_of, text_lines, words
+from docledger.operators.parse import readable_documents
+from docledger.schema import MONEY
 from docledger.sources.scratch import checkpoint
 
 # The fields that are learned, and how each is read from a printed value.
@@ -19,9 +20,6 @@ LEARNED_FIELDS = {
     "total_amount": lambda printed: printed_number(printed).try_cast(MONEY),
 }
 
-# A label ends at a colon, or at a wide gap where a scan has lost the colon.
-_LABELLED_LINE = r"(?s)\A *+([^:]*+(?=:)|.*?(?=  ++\S)|):?(.*)"
-
 
 def learn_document_type(parsed: DataFrame, reviews: DataFrame) -> DataFrame:
     """A type and a confidence for every readable document, learned from the reviewed ones.
@@ -33,11 +31,11 @@ def learn_document_type(parsed: DataFrame, reviews: DataFrame) -> DataFrame:
     def tokens(line: Column) -> Column:
         label, value = line["label"], line["value"]
         return F.when(label == "", F.array_append(words(F.lower(value)), F.lower(value))).otherwise(
-            F.array(F.concat(label, F.lit(":")), F.concat(label, F.lit(":"), _shape(value)))
+            F.array(F.concat(label, F.lit(":")), F.concat(label, F.lit(":"), shape_of(value)))
         )
 
     documents = readable_documents(parsed).select(
-        "document_id", F.array_distinct(F.flatten(F.transform(_text_lines(), tokens))).alias("tokens")
+        "document_id", F.array_distinct(F.flatten(F.transform(text_lines(), tokens))).alias("tokens")
     )
     labels = reviews.select("document_id", F.col("document_type").alias("label"))
     documents = checkpoint(
@@ -63,7 +61,7 @@ def learn_header_fields(
     """
     documents = checkpoint(
         readable_documents(parsed)
-        .select("document_id", _text_lines().alias("lines"))
+        .select("document_id", text_lines().alias("lines"))
         .join(reviews.select("document_id", F.struct(*LEARNED_FIELDS).alias("review")), "document_id", "left")
         .withColumn("data_split", data_split(F.col("document_id"), F.isnotnull("review")))
     )
@@ -99,24 +97,7 @@ def _described_lines(documents: DataFrame) -> DataFrame:
     return (
         documents.withColumn("line_count", F.array_size("lines"))
         .select("*", F.posexplode_outer("lines").alias("place", "line"))
-        .withColumns({"value": F.col("line.value"), "shape": _shape(F.col("line.value"))})
+        .withColumns({"value": F.col("line.value"), "shape": shape_of(F.col("line.value"))})
         .withColumn("tokens", F.concat(named, F.coalesce(fragments(label), F.array())))
         .drop("lines")
     )
-
-
-def _text_lines() -> Column:
-    """The text lines of a document as ``label``, which may be empty, and ``value``."""
-
-    def split(text: Column) -> Column:
-        label, value = (F.trim(F.regexp_extract(text, _LABELLED_LINE, part)) for part in (1, 2))
-        return F.struct(F.lower(label).alias("label"), value.alias("value"))
-
-    lines = F.filter(ELEMENTS, lambda e: (e["type"] == TEXT) & (F.trim(e["text"]) != ""))
-    return F.transform(lines["text"], split)
-
-
-def _shape(value: Column) -> Column:
-    """``INV-9`` for a number, ``a`` for a name: short prefixes stay, as they tell numbers apart."""
-    digits_merged = F.regexp_replace(value, r"[0-9][0-9.,']*+", "9")
-    return F.regexp_replace(digits_merged, r"\p{L}{4}[^0-9]*+", "a")

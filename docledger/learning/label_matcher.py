@@ -1,28 +1,30 @@
 """A small extraction model that needs no service, and an example of the model interface."""
 
-import difflib
 import hashlib
 import re
-from collections.abc import Mapping, Sequence
+import unicodedata
+from collections.abc import Sequence
 
 from docledger.operators.model_extraction import ExtractionSchema
-from docledger.schema import INVOICE, OTHER, OWN_NUMBER_FIELD, PURCHASE_ORDER, RECEIPT, Field
+from docledger.schema import INVOICE, OTHER, OWN_NUMBER_FIELD, PURCHASE_ORDER, RECEIPT
 from docledger.sources.vocabulary import Vocabulary
 
 _LABEL_END = re.compile(r":|\s\s")
 
+# Characters that scanners confuse, each with the letter that stands for its group.
+_LOOK_ALIKES = str.maketrans({"0": "o", "1": "l", "i": "l", "5": "s", "8": "b", "c": "e"})
+
 
 class LabelMatcher:
-    """Matches labels by similarity, which forgives misread characters and lost colons.
+    """Matches labels by how they look, which forgives misread characters and lost colons.
 
     It needs no title either. A receipt may quote an invoice and an invoice an order, so the latest
     kind of number on a document tells its type.
     """
 
-    def __init__(self, vocabulary: Vocabulary, min_similarity: float = 0.75) -> None:
-        self._header_labels = vocabulary.header_labels
-        self._column_labels = vocabulary.column_labels
-        self._min_similarity = min_similarity
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        self._headers = {_look(label): f.name for label, f in vocabulary.header_labels.items()}
+        self._columns = {_look(label): f.name for label, f in vocabulary.column_labels.items()}
         self.name = "label-matcher-" + hashlib.sha256(repr(vars(self)).encode()).hexdigest()[:8]
 
     def __call__(self, texts: Sequence[str], schema: ExtractionSchema) -> list[dict]:
@@ -30,23 +32,22 @@ class LabelMatcher:
 
     def _read(self, text: str) -> dict:
         fields, items, columns = {}, [], []
-        for line in text.split("\n"):
+        for line in map(str.strip, text.split("\n")):
             if "|" in line:
                 cells = [cell.strip() for cell in line.split("|")]
-                if all(self._field(cell, self._column_labels) for cell in cells):
-                    columns = [self._field(cell, self._column_labels) for cell in cells]
+                if all(_look(cell) in self._columns for cell in cells):
+                    columns = [self._columns[_look(cell)] for cell in cells]
                 elif len(cells) == len(columns):
                     items.append(dict(zip(columns, cells, strict=True)))
-            elif end := _LABEL_END.search(line := line.strip()):
-                name = self._field(line[: end.start()], self._header_labels)
+            elif end := _LABEL_END.search(line):
+                name = self._headers.get(_look(line[: end.start()]))
                 if name and (value := line[end.end() :].lstrip(": ")):
                     fields.setdefault(name, value)
         numbered = (k for k in (RECEIPT, INVOICE, PURCHASE_ORDER) if OWN_NUMBER_FIELD[k] in fields)
         return {**fields, "document_type": next(numbered, OTHER), "line_items": items}
 
-    def _field(self, printed: str, labels: Mapping[str, Field]) -> str | None:
-        label = printed.strip().lower()
-        if label in labels:
-            return labels[label].name
-        closest = difflib.get_close_matches(label, labels, 1, self._min_similarity)
-        return labels[closest[0]].name if closest else None
+
+def _look(label: str) -> str:
+    decomposed = unicodedata.normalize("NFKD", label.strip().lower())
+    plain = "".join(character for character in decomposed if not unicodedata.combining(character))
+    return plain.replace("rn", "m").translate(_LOOK_ALIKES)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from docledger.functions.keys import constant_map
 from docledger.functions.measures import ratio
+from docledger.learning.features import text_lines
 from docledger.operators.extract import item_cells, labelled_lines
 from docledger.operators.parse import ELEMENTS, readable_documents
 from docledger.scaling.joins import lookup
@@ -82,22 +83,25 @@ def _describe(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         fitting = F.filter(ELEMENTS, lambda e: (e["type"] == kind) & e["text"].contains(holding))
         return F.get(fitting, 0)["text"]
 
-    def label_of(name: str) -> Column:
-        known = [label for label, field in names.items() if field == name]
-        return F.get(F.array_intersect("labels", F.lit(known).cast("array<string>")), 0).alias(name)
+    def label_of(name: str, among: str) -> Column:
+        known = F.lit([label for label in names if names[label] == name]).cast("array<string>")
+        return F.get(F.array_intersect(among, known), 0).alias(name)
 
+    heading = first_text(TABLE_ROW, "|")
     traits = F.struct(
-        first_text(TABLE_ROW, "|").alias("table_heading"),
-        F.regexp_extract(first_text(TEXT, ":"), " *: *", 0).alias("separator"),
-        *map(label_of, CORE_FIELDS),
+        heading.alias("table_heading"),
+        F.regexp_extract(first_text(TEXT, ":"), "(?<! ) *: *", 0).alias("separator"),
+        *[label_of(name, "printed") for name in CORE_FIELDS],
     )
-    described = documents.withColumn("labels", labelled_lines()["label"]).withColumn("traits", traits)
-    has_lost_items = F.isnotnull("traits.table_heading") & (F.array_size(item_cells(vocabulary)) == 0)
-    missed = [F.when(F.col("traits")[name].isNull(), name) for name in CORE_FIELDS]
-    return described.select(
-        *("document_id", "source_file_path", "traits"),
-        F.array_compact(F.array(*missed, F.when(has_lost_items, "line_items"))).alias("missed"),
-        F.array_except("labels", F.map_keys(constant_map(names))).alias("unknown_labels"),
+    missed = [F.when(label_of(name, "ruled").isNull(), name) for name in CORE_FIELDS]
+    lost_items = heading.isNotNull() & (F.array_size(item_cells(vocabulary)) == 0)
+    labels = {"printed": text_lines()["label"], "ruled": labelled_lines()["label"]}
+    return documents.withColumns(labels).select(
+        "document_id",
+        "source_file_path",
+        traits.alias("traits"),
+        F.array_compact(F.array(*missed, F.when(lost_items, "line_items"))).alias("missed"),
+        F.array_except("ruled", F.map_keys(constant_map(names))).alias("unknown_labels"),
     )
 
 

@@ -1,6 +1,9 @@
 """Compare results as bags of rows, with each other and with DuckDB."""
 
+import io
+import re
 from collections import Counter
+from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -18,15 +21,30 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
     _assert_same_bags(bag(actual), bag(expected))
 
 
-def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str) -> None:
-    """``statement`` may read every table of ``data_dir`` under its name."""
+def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str) -> int:
+    """Return the number of rows. ``statement`` may read every table of ``data_dir`` by name."""
     with duckdb.connect() as connection:
         for table in Path(data_dir).glob("*.parquet"):
             files = table / "*.parquet" if table.is_dir() else table
             connection.execute(f"CREATE VIEW {table.stem} AS FROM '{files}'")
         expected = connection.sql(statement)
         assert actual.columns == expected.columns
-        _assert_same_bags(bag(actual), _bag(expected.fetchall()))
+        rows = expected.fetchall()
+    _assert_same_bags(bag(actual), _bag(rows))
+    assert not re.search("CartesianProduct|NestedLoopJoin", _plan(actual))
+    return len(rows)
+
+
+def final_plan(frame: DataFrame) -> str:
+    """The physical plan as it ran, after adaptive execution."""
+    frame.collect()
+    return _plan(frame).partition("\n+- == Initial Plan ==")[0]
+
+
+def _plan(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain()
+    return text.getvalue()
 
 
 def _bag(rows) -> Counter:
