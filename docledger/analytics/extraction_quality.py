@@ -26,7 +26,7 @@ def unknown_labels(parsed: DataFrame, vocabulary: Vocabulary, max_edits: int = 2
         "document_id", "parsed_at", F.explode(labelled_lines()["label"]).alias("found_label")
     )
     unknown = (
-        printed.where(~found.isin(*known))
+        printed.where(~found.isin("", *known))
         .groupBy("found_label")
         .agg(
             F.count_distinct("document_id").alias("document_count"),

@@ -33,10 +33,11 @@ def current_orders(ledger: DataFrame) -> DataFrame:
 
 
 def billed_invoices(ledger: DataFrame) -> DataFrame:
-    """The invoices on a current order, unless in another currency, with its id and its total."""
+    """The invoices on a current order, unless in another currency, with its id, date and total."""
     orders = current_orders(ledger).selectExpr(
         "po_number",
         "document_id AS order_document_id",
+        "document_date AS order_date",
         "currency AS order_currency",
         "total_amount AS order_total",
     )

@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docledger.analytics.orders import order_ledger, running_billing
+from docledger.analytics.orders import billed_invoices, order_ledger, running_billing
 from docledger.functions import wildcards
 from docledger.functions.keys import invoice_key, non_blank, vendor_key
 from docledger.functions.measures import or_zero
@@ -14,10 +14,12 @@ from docledger.functions.rules import first_outcome
 from docledger.operators.copies import valid_originals
 from docledger.operators.gold import of_type
 from docledger.scaling.joins import lookup
+from docledger.scaling.running import lower_medians
 from docledger.schema import (
     BUSINESS_TYPES,
     DEFAULT_TOLERANCE,
     INVOICE,
+    MONEY,
     MONEY_SUM,
     RECEIPT,
     SPEND_TYPES,
@@ -26,6 +28,9 @@ from docledger.schema import (
 # Each age bucket, and the most days overdue that it holds.
 AGE_BUCKETS = {"NOT_DUE": 0, "DAYS_1_30": 30, "DAYS_31_60": 60, "DAYS_61_90": 90}
 
+# A percentage, a slash and a number of days, followed by the net terms.
+_DISCOUNT_TERMS = r"(?i)(?<![0-9./])([0-9]{1,2}(?:\.[0-9]{1,2})?)%?/([0-9]{1,3})[ ,]*n"
+
 
 def payment_terms_check(documents: DataFrame) -> DataFrame:
     """The due date that each invoice's terms imply, beside the one that it states."""
@@ -67,7 +72,7 @@ def three_way_match(documents: DataFrame, tolerance: Decimal = DEFAULT_TOLERANCE
         "OVERPAID": unpaid < -tolerance,
     }
     return (
-        _with_payments(ledger)
+        _with_payments(ledger, "currency", "total_amount")
         .join(billing, "document_id", "left")
         .select(
             *("document_id", "vendor_key", "currency", "total_amount", "order_document_id"),
@@ -82,15 +87,17 @@ def payables_aging(
     documents: DataFrame, report_date: date, tolerance: Decimal = DEFAULT_TOLERANCE
 ) -> DataFrame:
     """What is still owed to each vendor, by how far it is past due on ``report_date``."""
+    ledger = _payment_ledger(documents, *SPEND_TYPES)
     unpaid = F.col("total_amount") - F.col("paid_total")
     overdue = F.datediff(F.lit(report_date), "due_date")
     buckets = {"NO_DUE_DATE": overdue.isNull()} | {
         name: overdue <= days for name, days in AGE_BUCKETS.items()
     }
     return (
-        _with_payments(_payment_ledger(documents, *SPEND_TYPES))
+        _with_payments(ledger, "currency", "total_amount", "due_date")
         .where(unpaid > tolerance)
-        .groupBy("vendor_key", "currency", first_outcome(buckets, "DAYS_OVER_90").alias("age_bucket"))
+        .withColumn("age_bucket", first_outcome(buckets, "DAYS_OVER_90"))
+        .groupBy("vendor_key", "currency", "age_bucket")
         .agg(
             F.count("*").alias("invoice_count"),
             F.sum(unpaid).cast(MONEY_SUM).alias("open_amount"),
@@ -99,16 +106,71 @@ def payables_aging(
     )
 
 
+def early_payment_discounts(
+    documents: DataFrame, tolerance: Decimal = DEFAULT_TOLERANCE
+) -> DataFrame:
+    """Each invoice with terms like ``2/10 Net 30``, what paying early is worth, and if it was used.
+
+    NOT_DEDUCTED marks money that can be claimed back: paid in time, but without the discount.
+    """
+    percent, days = (F.regexp_extract("payment_terms", _DISCOUNT_TERMS, part) for part in (1, 2))
+    percent = percent.try_cast("decimal(4,2)")
+    discount = (F.col("total_amount") * percent / 100).cast(MONEY)
+    deadline = F.date_add("document_date", days.try_cast("int"))
+    is_in_time = F.col("paid_on") <= deadline
+    statuses = {
+        "NOT_PAID": F.col("receipt_count") == 0,
+        "UNDATED": is_in_time.isNull(),
+        "MISSED": ~is_in_time,
+        "NOT_DEDUCTED": F.col("paid_total") > F.col("total_amount") - discount + tolerance,
+    }
+    ledger = _payment_ledger(documents, *SPEND_TYPES)
+    invoices = _with_payments(ledger, "currency", "total_amount", "document_date", "payment_terms")
+    return invoices.where(percent > 0).select(
+        *("document_id", "vendor_key", "currency", "total_amount"),
+        percent.alias("discount_percent"),
+        discount.alias("discount_amount"),
+        deadline.alias("discount_deadline"),
+        *("paid_on", "paid_total"),
+        first_outcome(statuses, "TAKEN").alias("discount_status"),
+    )
+
+
+def purchase_cycle_times(documents: DataFrame) -> DataFrame:
+    """Per vendor, the exact median number of days that each step from order to payment takes.
+
+    A negative ``order_to_invoice`` shows orders written after the fact, and a positive
+    ``due_to_payment`` a vendor who is usually paid late.
+    """
+    ledger = _payment_ledger(documents, *BUSINESS_TYPES)
+    ordered = billed_invoices(ledger).select("document_id", "order_date")
+    steps = {
+        "order_to_invoice": F.datediff("document_date", "order_date"),
+        "invoice_to_payment": F.datediff("paid_on", "document_date"),
+        "due_to_payment": F.datediff("paid_on", "due_date"),
+    }
+    durations = (
+        _with_payments(ledger, "document_date", "due_date")
+        .join(ordered, "document_id", "left")
+        .withColumns(steps)
+        .unpivot("vendor_key", list(steps), "step", "days")
+        .where(F.isnotnull("days"))
+    )
+    return lower_medians(durations, ["vendor_key", "step"], "days").selectExpr(
+        "vendor_key", "step", "size AS invoice_count", "median AS median_days"
+    )
+
+
 def _payment_ledger(documents: DataFrame, *document_types: str) -> DataFrame:
     originals = valid_originals(documents, *document_types)
-    return order_ledger(originals, vendor_key(), invoice_key(), "due_date")
+    return order_ledger(originals, vendor_key(), invoice_key(), "due_date", "payment_terms")
 
 
-def _with_payments(ledger: DataFrame) -> DataFrame:
-    """Each invoice with the ``receipt_count`` and ``paid_total`` of its vendor, number and currency.
+def _with_payments(ledger: DataFrame, *kept: str) -> DataFrame:
+    """Each invoice with ``receipt_count``, ``paid_total`` and the latest receipt's date ``paid_on``.
 
-    Receipts are added up before they meet the invoices, so a number that is used over and over
-    never multiplies rows.
+    Its receipts are those of its vendor and number, unless in another currency. They are added up
+    before they meet the invoices, so a number that is used over and over never multiplies rows.
     """
     keys = ["vendor_key", "invoice_key", "currencies"]
     payments = (
@@ -116,16 +178,21 @@ def _with_payments(ledger: DataFrame) -> DataFrame:
         .where((F.col("vendor_key") != "") & (F.col("invoice_key") != ""))
         .withColumn("currencies", F.explode(wildcards.filed_under("currency")))
         .groupBy(*keys)
-        .agg(F.count("*").alias("receipts"), F.sum("total_amount").alias("paid"))
+        .agg(
+            F.count("*").alias("receipts"),
+            F.sum("total_amount").alias("paid"),
+            F.max("document_date").alias("paid_on"),
+        )
     )
     invoices = of_type(ledger, INVOICE).withColumn(
         "currencies", F.explode(wildcards.agreeing_with("currency"))
     )
     return (
         lookup(invoices, payments, keys)
-        .groupBy("document_id", "vendor_key", "currency", "total_amount", "due_date")
+        .groupBy("document_id", "vendor_key", *kept)
         .agg(
             or_zero(F.sum("receipts")).alias("receipt_count"),
             or_zero(F.sum("paid")).cast(MONEY_SUM).alias("paid_total"),
+            F.max("paid_on").alias("paid_on"),
         )
     )

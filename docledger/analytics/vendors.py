@@ -6,9 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from docledger.functions.measures import or_zero
+from docledger.operators.copies import ARRIVAL_ORDER, valid_originals
 from docledger.scaling.graphs import link_by_token, with_components
 from docledger.scaling.joins import lookup
 from docledger.scaling.ranking import most_frequent
+from docledger.schema import MONEY_SUM, SPEND_TYPES
 from docledger.sources.scratch import checkpoint
 
 # Endings that name a company's legal form rather than the company.
@@ -53,6 +56,32 @@ def vendor_name_clusters(documents: DataFrame) -> DataFrame:
     return lookup(members, clusters, ["component"], "inner").drop("node", "component")
 
 
+def consolidated_vendor_spend(documents: DataFrame) -> DataFrame:
+    """Spend per canonical vendor and currency, with every document counted once.
+
+    ``variant_spend`` is the part that came under other spellings, which reports by exact name miss.
+    """
+    needed = ("document_type", "validation_status", "seller_name", "currency", "total_amount")
+    documents = checkpoint(documents.select("document_id", *ARRIVAL_ORDER, *needed))
+    spellings = (
+        valid_originals(documents, *SPEND_TYPES)
+        .groupBy("seller_name", "currency")
+        .agg(F.count("*").alias("documents"), F.sum("total_amount").alias("spend"))
+    )
+    canonical = vendor_name_clusters(documents).select("seller_name", "canonical_name")
+    in_variant = F.when(F.col("seller_name") != F.col("canonical_name"), F.col("spend"))
+    return (
+        lookup(spellings, canonical, ["seller_name"])
+        .groupBy(F.coalesce("canonical_name", "seller_name").alias("vendor_name"), "currency")
+        .agg(
+            F.count("*").alias("spelling_count"),
+            F.sum("documents").alias("document_count"),
+            F.sum("spend").cast(MONEY_SUM).alias("total_spend"),
+            or_zero(F.sum(in_variant)).cast(MONEY_SUM).alias("variant_spend"),
+        )
+    )
+
+
 def _edit_patterns(keys: DataFrame) -> DataFrame:
     """Each key with a wildcard put in place of one character, and put into one gap."""
     key, cut, skipped = F.col("name_key"), F.col("cut"), F.col("skipped")

@@ -3,14 +3,19 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docledger.functions.keys import non_blank
+from docledger.functions.keys import non_blank, translate
+from docledger.functions.measures import ratio
 from docledger.functions.printed import printed_date, printed_number
 from docledger.functions.rules import first_outcome
 from docledger.learning.classifier import TRAIN, TokenClassifier, data_split
 from docledger.learning.features import fragments, shape_of, text_lines, words
+from docledger.operators.extract import labelled_lines
 from docledger.operators.parse import readable_documents
+from docledger.scaling.joins import lookup
+from docledger.scaling.ranking import first_per_key
 from docledger.schema import MONEY
 from docledger.sources.scratch import checkpoint
+from docledger.sources.vocabulary import Vocabulary
 
 # The fields that are learned, and how each is read from a printed value.
 LEARNED_FIELDS = {
@@ -62,15 +67,13 @@ def learn_header_fields(
     documents = checkpoint(
         readable_documents(parsed)
         .select("document_id", text_lines().alias("lines"))
-        .join(reviews.select("document_id", F.struct(*LEARNED_FIELDS).alias("review")), "document_id", "left")
+        .join(_recorded(reviews), "document_id", "left")
         .withColumn("data_split", data_split(F.col("document_id"), F.isnotnull("review")))
     )
-    shows = {
-        name: read(F.col("value")) == F.col("review")[name] for name, read in LEARNED_FIELDS.items()
-    }
     examples = _described_lines(documents.where(F.col("data_split") == TRAIN))
+    shown_field = first_outcome(_agreements(F.col("value")), "none")
     classifier = TokenClassifier.fit(
-        examples.withColumn("label", first_outcome(shows, "none")), penalty=0.3, steps=40
+        examples.withColumn("label", shown_field), penalty=0.3, steps=40
     )
 
     def likeliest(name: str) -> Column:
@@ -83,6 +86,56 @@ def learn_header_fields(
     return found.withColumns({name: read(F.col(name)) for name, read in LEARNED_FIELDS.items()})
 
 
+def suggest_field_labels(
+    parsed: DataFrame,
+    reviews: DataFrame,
+    vocabulary: Vocabulary,
+    min_lines: int = 3,
+    min_percent: int = 80,
+) -> DataFrame:
+    """Rows to add to the vocabulary: unknown labels whose values clerks keep recording as one field.
+
+    A label is suggested for the field that it agrees with most often, if that is so for at least
+    ``min_percent`` of ``min_lines`` or more reviewed lines.
+    """
+    kinds = {field.name: field.kind for field in vocabulary.header_fields}
+    outcomes = [
+        F.struct(F.lit(name).alias("field_name"), agrees.alias("agrees"))
+        for name, agrees in _agreements(F.col("raw_value")).items()
+    ]
+    evidence = (
+        readable_documents(lookup(parsed, _recorded(reviews), ["document_id"], "inner"))
+        .select("review", F.inline(labelled_lines()))
+        .where(~F.col("label").isin("", *vocabulary.header_labels))
+        .select(F.col("label").alias("printed_label"), F.inline(F.array(*outcomes)))
+        .groupBy("printed_label", "field_name")
+        .agg(F.count("agrees").alias("lines"), F.count_if("agrees").alias("agreeing"))
+    )
+    lines, agreeing = F.col("lines"), F.col("agreeing")
+    convincing = evidence.where((lines >= min_lines) & (agreeing * 100 >= lines * min_percent))
+    return first_per_key(convincing, ["printed_label"], [agreeing.desc(), "field_name"]).select(
+        "printed_label",
+        "field_name",
+        translate(F.col("field_name"), kinds).alias("field_type"),
+        F.lit("header").alias("field_scope"),
+        lines.alias("reviewed_count"),
+        ratio(agreeing, lines).alias("agreement_rate"),
+    )
+
+
+def _recorded(reviews: DataFrame) -> DataFrame:
+    return reviews.select("document_id", F.struct(*LEARNED_FIELDS).alias("review"))
+
+
+def _agreements(printed: Column) -> dict[str, Column]:
+    """For each field, whether a printed value is what the clerk recorded; null if nothing was."""
+    review = F.col("review")
+    return {
+        name: F.when(review[name].isNotNull(), read(printed).eqNullSafe(review[name]))
+        for name, read in LEARNED_FIELDS.items()
+    }
+
+
 def _described_lines(documents: DataFrame) -> DataFrame:
     """Each line with its ``place``, ``value`` and ``tokens``; a document without any keeps a row."""
     label, place, shape = F.col("line.label"), F.col("place"), F.col("shape")

@@ -20,6 +20,15 @@ def learn_header_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.learn_header_fields(inputs.parsed(spark, data_dir), reviews)
 
 
+def suggest_field_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unknown labels that clerks' reviews identify, ready to be added to the vocabulary."""
+    return documents.suggest_field_labels(
+        inputs.parsed(spark, data_dir),
+        inputs.read(spark, data_dir, inputs.REVIEWS),
+        inputs.labels(spark, data_dir),
+    )
+
+
 def learn_expense_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """An expense category for every item, learned from coded descriptions."""
     labels = inputs.read(spark, data_dir, inputs.LINE_LABELS)

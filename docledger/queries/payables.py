@@ -57,6 +57,16 @@ def payment_terms_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return payments.payment_terms_check(inputs.documents(spark, data_dir))
 
 
+def early_payment_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The discounts for paying early that were taken, missed or forgotten."""
+    return payments.early_payment_discounts(inputs.documents(spark, data_dir))
+
+
+def purchase_cycle_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usual days from order to invoice to payment, per vendor."""
+    return payments.purchase_cycle_times(inputs.documents(spark, data_dir))
+
+
 def duplicate_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoices that were sent again under the same number."""
     return duplicates.duplicate_invoices(inputs.documents(spark, data_dir))

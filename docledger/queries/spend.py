@@ -74,3 +74,8 @@ def frequent_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def vendor_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spellings of each vendor's name, merged under one."""
     return vendors.vendor_name_clusters(inputs.headers(spark, data_dir))
+
+
+def consolidated_vendor_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend per vendor with all its spellings together, and without copies."""
+    return vendors.consolidated_vendor_spend(inputs.documents(spark, data_dir))

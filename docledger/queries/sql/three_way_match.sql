@@ -1,18 +1,14 @@
--- uses: po_cumulative_billing
-SELECT i.document_id, i.vendor_key, i.currency, i.total_amount, order_document_id,
+-- uses: po_cumulative_billing, invoice_payments
+SELECT document_id, vendor_key, currency, total_amount, order_document_id,
     CASE WHEN exceeds_order THEN 'ORDER_EXCEEDED' WHEN NOT exceeds_order THEN 'WITHIN_ORDER'
         ELSE 'NO_ORDER' END AS order_status,
-    count(r.document_id) AS receipt_count, coalesce(sum(r.total_amount), 0) AS paid_total,
+    receipt_count, paid_total,
     CASE
         WHEN receipt_count = 0 THEN 'NO_RECEIPT'
-        WHEN paid_total < i.total_amount - 0.02 THEN 'UNDERPAID'
-        WHEN paid_total - 0.02 > i.total_amount THEN 'OVERPAID'
+        WHEN paid_total < total_amount - 0.02 THEN 'UNDERPAID'
+        WHEN paid_total - 0.02 > total_amount THEN 'OVERPAID'
         ELSE 'PAID'
     END AS payment_status
-FROM original_invoices i
-LEFT JOIN po_cumulative_billing ON invoice_document_id = i.document_id
-LEFT JOIN (FROM valid_originals WHERE document_type = 'receipt') r
-    ON nullif(r.vendor_key, '') = i.vendor_key
-    AND nullif(upper(r.invoice_number), '') = upper(i.invoice_number)
-    AND (r.currency <> i.currency) IS NOT TRUE
-GROUP BY i.document_id, i.vendor_key, i.currency, i.total_amount, order_document_id, exceeds_order
+FROM original_invoices
+JOIN invoice_payments USING (document_id)
+LEFT JOIN po_cumulative_billing ON invoice_document_id = document_id

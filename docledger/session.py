@@ -1,7 +1,9 @@
 """Spark sessions: a ready-made one for the command line, and private copies for single jobs."""
 
 from collections.abc import Mapping
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 _DEFAULTS = {
@@ -26,6 +28,14 @@ _STREAM_DEFAULTS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+_LOCAL_STREAM_DEFAULTS = {
+    # On a local disk the default manager starts shell commands for every file that it renames.
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -43,20 +53,20 @@ def stream_session(spark: SparkSession, defaults: Mapping[str, str] | None = Non
     Whatever the caller has set explicitly wins over the tuning and over ``defaults``.
     """
     cores = spark.sparkContext.defaultParallelism
-    settings = {
-        **_STREAM_DEFAULTS,
+    tuning = _STREAM_DEFAULTS | {
         # A batch of n files is otherwise looked up in n tasks.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(2 * cores),
-        **(defaults or {}),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores)
     }
     if is_local(spark):
-        # Stateful streams keep their first partition count, and 200 is far too many for one machine.
-        settings["spark.sql.shuffle.partitions"] = str(cores)
+        # A stateful stream keeps its first partition count, and 200 is too many for one machine.
+        tuning |= _LOCAL_STREAM_DEFAULTS | {"spark.sql.shuffle.partitions": str(cores)}
     session = spark.newSession()
     inherited = session.conf.getAll
-    for key, value in {**settings, **spark.conf.getAll}.items():
+    for key, value in {**tuning, **(defaults or {}), **spark.conf.getAll}.items():
         if inherited.get(key) != value:
-            session.conf.set(key, value)
+            # Settings of the whole application are refused, and hold for the copy anyway.
+            with suppress(AnalysisException):
+                session.conf.set(key, value)
     return session
 
 

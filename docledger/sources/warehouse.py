@@ -72,6 +72,8 @@ class Warehouse:
         name, schema = self.qualified(table), schema.toNullable()
         location = _quoted(self._rows(table, self.current_version(table)))
         if self.spark.catalog.tableExists(name):
+            if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
+                raise ValueError(f"{name} is taken by a table or view that belongs to someone else")
             if self.read(table).schema.simpleString() == schema.simpleString():
                 self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
                 return

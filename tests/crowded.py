@@ -55,7 +55,7 @@ def _answer(draw: random.Random) -> str:
         currency=mostly("USD", " usd", "EUR", "", None),
         seller_name=mostly("Großhandel", "GROSSHANDEL", "Acme", "Bolt", "", None),
         buyer_name=mostly("Us", "US", "Them", None),
-        payment_terms=mostly("Net 30", "net1000 NET 15", "Due on receipt", "soon", None),
+        payment_terms=mostly("2/10 Net 30", "net1000 NET 15", "Due on receipt", "1/2/24 n", None),
         notes=mostly(f"replaces invoice i-{draw.randrange(400)}.", None, "Replaces invoice ?"),
         subtotal=mostly(subtotal, subtotal, subtotal, subtotal, None),
         tax_amount=tax,

@@ -29,7 +29,7 @@ CROSS_ROW_QUERIES = """
     reconciliation_summary rejected_documents spend_overstatement spend_restatements spend_rollup
     suggest_purchase_orders suspected_double_billing tax_rate_deviations three_way_match
     top_vendors_by_month unit_price_history unit_price_outliers vendor_concentration
-    vendor_quality_scorecard vendor_spend_trend
+    vendor_quality_scorecard vendor_spend_trend early_payment_discounts purchase_cycle_times
 """.split()
 
 

@@ -233,3 +233,12 @@ def test_the_command_line_works_on_the_dev_target_by_default(spark, target, tmp_
     assert run("superseded").count("silver_documents/version-") == 1
     with pytest.raises(ValueError, match="unknown target 'prod'"):
         run("update", "--target", "prod")
+
+
+def test_a_managed_table_of_the_same_name_is_left_alone(spark, target):
+    name = f"{target.database}.bronze_documents"
+    spark.sql(f"CREATE DATABASE {target.database}")
+    spark.range(3).write.saveAsTable(name)
+    with pytest.raises(ValueError, match="someone else"):
+        DocumentJob(spark, target).update()
+    assert spark.table(name).count() == 3

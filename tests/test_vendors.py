@@ -5,8 +5,9 @@ import random
 
 from pyspark.sql import functions as F
 
-from docledger.analytics.vendors import name_key, vendor_name_clusters
+from docledger.analytics.vendors import consolidated_vendor_spend, name_key, vendor_name_clusters
 from docledger.queries import spend
+from tests.builders import file_row, invoice, silver
 
 
 def test_name_keys(spark):
@@ -54,3 +55,11 @@ def test_clusters_of_dense_made_up_names(spark, scattered):
 
 def test_clusters_of_the_sample_vendors(spark, medium_dir):
     assert_clusters_equal_all_pairs(spend.vendor_name_clusters(spark, medium_dir).collect())
+
+
+def test_spend_is_added_up_over_spellings_but_not_over_copies(spark):
+    names = ["Acme Ltd", "Acme Ltd", "ACME", "Acne Inc", "Bolt", None]
+    copies = [file_row(path, document_id="one", extracted_document=invoice(seller_name="Bolt")) for path in "ab"]
+    documents = silver(spark, *[invoice(seller_name=name) for name in names], *copies)
+    totals = {row.vendor_name: row[2:] for row in consolidated_vendor_spend(documents).collect()}
+    assert totals == {"Acme Ltd": (3, 4, 440, 220), "Bolt": (1, 2, 220, 0), None: (1, 1, 110, 0)}
