@@ -7,12 +7,13 @@ from docledger.functions.answers import RESPONSE_PATH, json_kind
 from docledger.functions.binding import computed_once
 from docledger.functions.keys import constant_map
 from docledger.functions.measures import ratio
-from docledger.operators.conversion import ANSWER, extracted_values, with_answer
+from docledger.operators.conversion import ANSWER, answer_text, extracted_values, with_answer
 from docledger.operators.extract import extract_fields, labelled_lines
 from docledger.operators.headers import normalize_headers
 from docledger.scaling.joins import lookup
 from docledger.scaling.ranking import first_per_key
 from docledger.schema import HEADER_FIELDS, HEADER_NAMES
+from docledger.sources.scratch import checkpoint, scratch_table
 from docledger.sources.vocabulary import Vocabulary
 
 REVIEWED_FIELDS = ("document_type", "document_number", "document_date", "seller_name", "total_amount")
@@ -92,13 +93,20 @@ def field_fill_rates(headers: DataFrame) -> DataFrame:
 def extraction_disagreements(extracted: DataFrame) -> DataFrame:
     """The fields for which copies of one file were given different values; null is a value too.
 
-    Only the answers of documents with several paths are parsed at all.
+    Answers are first compared by their hash. Only where those differ is one of each kind parsed.
     """
-    paths = extracted.groupBy("document_id").agg(F.count_distinct("source_file_path").alias("n"))
-    copied = paths.where(F.col("n") > 1).select("document_id")
-    headers = normalize_headers(lookup(extracted, copied, ["document_id"], "left_semi"))
-    versions = headers.groupBy("document_id", *HEADER_NAMES).agg(
-        F.count_distinct("source_file_path").alias("paths")
+    answers = extracted.groupBy("document_id", F.sha2(answer_text(extracted), 256)).agg(
+        F.count_distinct("source_file_path").alias("paths"),
+        F.min("source_file_path").alias("source_file_path"),
+    )
+    answers = checkpoint(answers.select("document_id", "source_file_path", "paths"))
+    disputed = answers.groupBy("document_id").count().where("count > 1")
+    # Written as a table, these are broadcast if they are few, and the answers are not shuffled.
+    examples = scratch_table(
+        lookup(answers, disputed, ["document_id"], "left_semi").drop("document_id")
+    )
+    versions = normalize_headers(extracted.join(examples, "source_file_path")).dropDuplicates(
+        ["source_file_path"]
     )
     as_text = [F.col(name).cast("string").alias(name) for name in HEADER_NAMES]
     values = (

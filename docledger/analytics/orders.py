@@ -15,11 +15,19 @@ from docledger.operators.lines import typed_lines
 from docledger.scaling.joins import lookup
 from docledger.scaling.ranking import first_per_key
 from docledger.scaling.running import accumulate, sum_before
-from docledger.schema import DEFAULT_TOLERANCE, INVOICE, MONEY_SUM, PURCHASE_ORDER
+from docledger.schema import DEFAULT_TOLERANCE, INVOICE, MEASURE_SUM, MONEY_SUM, PURCHASE_ORDER
 from docledger.sources.scratch import checkpoint
 
 _LEDGER_COLUMNS = ("document_id", "document_type", "document_date", "currency", "total_amount")
 
+# What an invoice learns about its order, and under which names.
+_ORDER_FACTS = {
+    "document_id": "order_document_id",
+    "document_date": "order_date",
+    "currency": "order_currency",
+    "total_amount": "order_total",
+}
+
 
 def order_ledger(originals: DataFrame, *extra: Column | str) -> DataFrame:
     """The few columns that matching reads, with ``po_number`` and ``extra``, computed once."""
@@ -34,16 +42,29 @@ def current_orders(ledger: DataFrame) -> DataFrame:
 
 def billed_invoices(ledger: DataFrame) -> DataFrame:
     """The invoices on a current order, unless in another currency, with its id, date and total."""
-    orders = current_orders(ledger).selectExpr(
-        "po_number",
-        "document_id AS order_document_id",
-        "document_date AS order_date",
-        "currency AS order_currency",
-        "total_amount AS order_total",
+    return _on_current_order(of_type(ledger, INVOICE), ledger)
+
+
+def billing_per_order(ledger: DataFrame) -> DataFrame:
+    """The count, sum and last date of the :func:`billed_invoices` of each order that has any."""
+    per_currency = (
+        of_type(ledger, INVOICE)
+        .groupBy("po_number", "currency")
+        .agg(
+            F.count("*").alias("invoices"),
+            F.sum("total_amount").alias("billed"),
+            F.max("document_date").alias("last_date"),
+        )
+    )
+    return (
+        _on_current_order(per_currency, ledger)
+        .groupBy("po_number")
+        .agg(
+            F.sum("invoices").alias("invoices"),
+            F.sum("billed").cast(MONEY_SUM).alias("billed"),
+            F.max("last_date").alias("last_invoice_date"),
+        )
     )
-    quoting = of_type(ledger, INVOICE).where(F.col("po_number") != "")
-    same_currency = F.coalesce(F.col("currency") == F.col("order_currency"), F.lit(True))
-    return lookup(quoting, orders, ["po_number"], "inner").where(same_currency)
 
 
 def running_billing(ledger: DataFrame) -> DataFrame:
@@ -76,18 +97,9 @@ def open_purchase_orders(
     ledger = order_ledger(
         valid_originals(documents, INVOICE, PURCHASE_ORDER), "seller_name", "requested_ship_date"
     )
-    billing = (
-        billed_invoices(ledger)
-        .groupBy("po_number")
-        .agg(
-            F.count("*").alias("invoices"),
-            F.sum("total_amount").alias("billed"),
-            F.max("document_date").alias("last_invoice_date"),
-        )
-    )
     orders = (
         current_orders(ledger)
-        .join(billing, "po_number", "left")
+        .join(billing_per_order(ledger), "po_number", "left")
         .select(
             "po_number",
             F.col("document_id").alias("order_document_id"),
@@ -106,32 +118,49 @@ def open_purchase_orders(
 
 def line_level_match(documents: DataFrame) -> DataFrame:
     """For each item of an order that has invoices, the quantity and price ordered and billed."""
-    ledger = order_ledger(valid_originals(documents, INVOICE, PURCHASE_ORDER), "line_items")
-    columns = ("po_number", "document_type", "line_items")
-    invoices = billed_invoices(ledger).select(*columns)
-    orders = current_orders(ledger).join(invoices.select("po_number").distinct(), "po_number")
-    lines = typed_lines(orders.select(*columns).union(invoices)).withColumn("item", item_key())
 
-    def on(document_type: str, column: str) -> Column:
-        return F.when(F.col("document_type") == document_type, F.col(column))
+    def of_order(column: str) -> Column:
+        return F.when(F.col("document_type") == PURCHASE_ORDER, F.col(column))
 
-    ordered, billed = (F.sum(on(side, "quantity")) for side in (PURCHASE_ORDER, INVOICE))
-    agreed, charged = (F.max(on(side, "unit_price")) for side in (PURCHASE_ORDER, INVOICE))
+    def of_invoice(column: str) -> Column:
+        return F.when(F.col("document_type") == INVOICE, F.col(column))
+
+    # A ledger of items: the revisions of an order stay apart, while its invoices are added up.
+    revision = [of_order(name).alias(name) for name in _ORDER_FACTS if name != "currency"]
+    ledger = checkpoint(
+        typed_lines(valid_originals(documents, INVOICE, PURCHASE_ORDER), keep_empty=True)
+        .groupBy(order_key(), "document_type", "currency", *revision, item_key())
+        .agg(F.sum("quantity").alias("quantity"), F.max("unit_price").alias("unit_price"))
+    )
+    billed_items = billed_invoices(ledger)
+    billed_orders = billed_items.selectExpr("order_document_id AS document_id").distinct()
+    ordered_items = of_type(ledger, PURCHASE_ORDER).join(billed_orders, "document_id")
+
+    ordered, billed = F.sum(of_order("quantity")), F.sum(of_invoice("quantity"))
+    agreed, charged = F.max(of_order("unit_price")), F.max(of_invoice("unit_price"))
     statuses = {
-        "NOT_ORDERED": F.count(on(PURCHASE_ORDER, "item")) == 0,
-        "NOT_BILLED": F.count(on(INVOICE, "item")) == 0,
+        "NOT_ORDERED": F.count(of_order("item")) == 0,
+        "NOT_BILLED": F.count(of_invoice("item")) == 0,
         "PRICE_ABOVE_ORDER": charged > agreed,
         "QUANTITY_ABOVE_ORDER": billed > ordered,
         "QUANTITY_BELOW_ORDER": billed < ordered,
     }
     return (
-        lines.where(F.col("item") != "")
+        ordered_items.unionByName(billed_items.select(*ledger.columns))
+        .where(F.col("item") != "")
         .groupBy("po_number", "item")
         .agg(
-            ordered.alias("ordered_quantity"),
-            billed.alias("billed_quantity"),
+            ordered.cast(MEASURE_SUM).alias("ordered_quantity"),
+            billed.cast(MEASURE_SUM).alias("billed_quantity"),
             agreed.alias("ordered_price"),
             charged.alias("billed_price"),
             first_outcome(statuses, "MATCHED").alias("item_status"),
         )
     )
+
+
+def _on_current_order(invoices: DataFrame, ledger: DataFrame) -> DataFrame:
+    orders = current_orders(ledger).select("po_number", *_ORDER_FACTS)
+    quoting = invoices.where(F.col("po_number") != "")
+    paired = lookup(quoting, orders.withColumnsRenamed(_ORDER_FACTS), ["po_number"], "inner")
+    return paired.where(F.coalesce(F.col("currency") == F.col("order_currency"), F.lit(True)))

@@ -1,16 +1,19 @@
 """Propose an order for each invoice that quotes none, or one that cannot be found.
 
-An invoice's candidates lie in a range of dates and a range of amounts. Joining on those ranges would
-be quadratic for a large vendor, so no pairs are formed. The date range is covered by a few aligned
-blocks of days, and every order is filed under each block that holds its date. Within a block the
-orders and the ends of the amount ranges are sorted together; running counts then give the number of
-candidates, and the neighbours on either side give the nearest one.
+An invoice's candidates lie in a range of dates and a range of amounts. Joining on those ranges
+would be quadratic for a large vendor, so no pairs are formed. The date range is covered by a few
+aligned blocks of days, and every order is filed under each block that holds its date. Within a
+block the orders and the ends of the amount ranges are sorted together; running counts then give
+the number of candidates, and the neighbours on either side give the nearest one.
 """
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docledger.analytics.orders import billed_invoices, current_orders, order_ledger
+from docledger.analytics.orders import billing_per_order, current_orders, order_ledger
+from docledger.functions.binding import constant
 from docledger.functions.keys import vendor_key
 from docledger.functions.measures import from_cents, quotient, to_cents
 from docledger.operators.copies import valid_originals
@@ -20,8 +23,8 @@ from docledger.scaling.running import accumulate, max_after, max_before, sum_bef
 from docledger.schema import INVOICE, PURCHASE_ORDER
 from docledger.sources.scratch import checkpoint
 
-_BLOCK = ["vendor_key", "currency", "block_days", "block"]
-_BLOCK_GROWTH = 4
+_BLOCK = ["vendor_key", "currency", "block_days", "block_start"]
+_BLOCK_DAYS = [1, 4, 16, 64]
 
 # At equal amounts, the order in which the entries of a block are sorted.
 _LOWEST, _ORDER, _EXACT, _HIGHEST = range(4)
@@ -40,16 +43,14 @@ def suggest_purchase_orders(
         raise ValueError("max_percent must be from 0 to 49, and max_days at least 0")
     ledger = order_ledger(valid_originals(documents, INVOICE, PURCHASE_ORDER), vendor_key())
     orders = current_orders(ledger)
-    billed = billed_invoices(ledger).select("po_number").distinct()
-    unbilled = orders.join(billed, "po_number", "left_anti")
+    unbilled = orders.join(billing_per_order(ledger), "po_number", "left").where("invoices IS NULL")
     loose = lookup(of_type(ledger, INVOICE), orders.select("po_number"), ["po_number"], "left_anti")
 
-    lengths = [_BLOCK_GROWTH**n for n in range(16) if _BLOCK_GROWTH**n <= max_days + 1]
-    filed = _filed_orders(checkpoint(_comparable(unbilled)), lengths)
-    probes = _probes(_comparable(loose), filed, lengths, max_days, max_percent)
+    filed = _filed_orders(_comparable(unbilled))
+    probes = _probes(_comparable(loose), filed, max_days, max_percent)
 
-    def if_order(*fields: Column) -> Column:
-        return F.when(F.col("role") == _ORDER, F.struct(*fields, "order"))
+    def if_order(closeness: Column) -> Column:
+        return F.when(F.col("role") == _ORDER, F.struct(closeness.alias("closeness"), "order"))
 
     swept = accumulate(
         filed.unionByName(probes, allowMissingColumns=True),
@@ -57,7 +58,7 @@ def suggest_purchase_orders(
         ["cents", "role", "invoice_document_id"],
         passed=sum_before("orders"),
         below=max_before(if_order(F.col("cents"))),
-        above=max_after(if_order((-F.col("cents")).alias("cents"))),
+        above=max_after(if_order(-F.col("cents"))),
     )
     return _best_candidates(swept.where(F.col("role") != _ORDER))
 
@@ -70,31 +71,35 @@ def _comparable(documents: DataFrame) -> DataFrame:
     )
 
 
-def _filed_orders(orders: DataFrame, lengths: list[int]) -> DataFrame:
+def _filed_orders(orders: DataFrame) -> DataFrame:
     """Each order under its block of every length. Orders equal in day and amount become one row."""
     alike = orders.groupBy("vendor_key", "currency", "day", "cents").agg(
         F.count("*").alias("orders"),
         F.min(F.struct("day", "cents", "po_number", "document_id")).alias("order"),
     )
     return (
-        alike.withColumn("block_days", F.explode(F.lit(lengths)))
-        .withColumn("block", F.floor(F.col("day") / F.col("block_days")))
+        checkpoint(alike)
+        .withColumn("block_days", F.explode(F.lit(_BLOCK_DAYS)))
+        .withColumn("block_start", F.col("day") - F.pmod("day", "block_days"))
         .select(*_BLOCK, "cents", F.lit(_ORDER).alias("role"), "orders", "order")
     )
 
 
-def _probes(
-    invoices: DataFrame, filed: DataFrame, lengths: list[int], max_days: int, max_percent: int
-) -> DataFrame:
+def _probes(invoices: DataFrame, filed: DataFrame, max_days: int, max_percent: int) -> DataFrame:
     """Three entries for each invoice in each of its blocks that could hold a candidate."""
+    # Which blocks cover a range depends only on where its last day lies in the longest block.
+    covers = constant(
+        [list(_cover(day, max_days)) for day in range(max(_BLOCK_DAYS))],
+        "array<array<struct<block_days int, days_back int>>>",
+    )
     hundredfold = F.col("cents").cast("decimal(19,0)") * 100
     ranges = invoices.select(
         F.col("document_id").alias("invoice_document_id"),
         *("vendor_key", "currency", "day", "cents"),
         quotient(hundredfold + 99 + max_percent, F.lit(100 + max_percent)).alias("lowest"),
         quotient(hundredfold, F.lit(100 - max_percent)).alias("highest"),
-        F.inline(_covering_blocks(F.col("day") - max_days, F.col("day") + 1, lengths)),
-    )
+        F.inline(F.get(covers, F.pmod("day", F.lit(max(_BLOCK_DAYS))))),
+    ).withColumn("block_start", F.col("day") - F.col("days_back"))
     spans = filed.groupBy(*_BLOCK).agg(F.min("cents").alias("least"), F.max("cents").alias("most"))
     promising = lookup(ranges, spans, _BLOCK, "inner").where("lowest <= most AND highest >= least")
     ends = {_LOWEST: "lowest", _EXACT: "cents", _HIGHEST: "highest"}
@@ -107,26 +112,13 @@ def _probes(
     )
 
 
-def _covering_blocks(start: Column, end: Column, lengths: list[int]) -> Column:
-    """The longest aligned blocks that together hold each day from ``start`` until before ``end``."""
-
-    def fits(block: Column, days: int) -> Column:
-        return (block * days >= start) & ((block + 1) * days <= end)
-
-    def of_length(days: int) -> Column:
-        def is_needed(block: Column) -> Column:
-            return fits(block, days) & ~fits(F.floor(block / _BLOCK_GROWTH), days * _BLOCK_GROWTH)
-
-        first, last = F.floor(start / days), F.floor(end / days)
-        near_ends = F.array_union(
-            F.sequence(first, first + _BLOCK_GROWTH), F.sequence(last - _BLOCK_GROWTH, last)
-        )
-        return F.transform(
-            F.filter(near_ends, is_needed),
-            lambda block: F.struct(F.lit(days).alias("block_days"), block.alias("block")),
-        )
-
-    return F.concat(*map(of_length, lengths))
+def _cover(last_day: int, max_days: int) -> Iterator[dict[str, int]]:
+    """The fewest aligned blocks that hold ``last_day`` and the ``max_days`` days before it."""
+    start = last_day - max_days
+    while start <= last_day:
+        days = max(n for n in _BLOCK_DAYS if start % n == 0 and start + n - 1 <= last_day)
+        yield {"block_days": days, "days_back": last_day - start}
+        start += days
 
 
 def _best_candidates(probes: DataFrame) -> DataFrame:

@@ -35,6 +35,7 @@ def _parser() -> argparse.ArgumentParser:
 
     update = command("update", _update, on_target)
     update.add_argument("--through", choices=TABLES, metavar="TABLE", help="stop after this table")
+    update.add_argument("--only-if-new", action="store_true", help="keep gold if nothing arrived")
     scope = command("refresh", _refresh, on_target).add_mutually_exclusive_group(required=True)
     scope.add_argument("--tables", nargs="+", choices=TABLES, metavar="TABLE")
     scope.add_argument("--all", action="store_true", help="also parse and extract every file again")
@@ -50,7 +51,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _update(spark: SparkSession, options: argparse.Namespace) -> None:
     """Process new files and recompute gold."""
-    _job(spark, options).update(options.through)
+    _job(spark, options).update(options.through, options.only_if_new)
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -72,7 +73,8 @@ def _review(spark: SparkSession, options: argparse.Namespace) -> None:
     """Replace the table of rejected documents."""
     job = _job(spark, options)
     job.attach()
-    rejected = publish_review_table(job.read("silver_documents"), job.target, job.settings.tolerance)
+    documents = job.read("silver_documents")
+    rejected = publish_review_table(documents, job.target, job.settings.tolerance)
     print(f"{rejected.count()} rejected rows")
 
 

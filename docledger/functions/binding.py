@@ -1,5 +1,6 @@
 """Ways to name a costly value so that it is computed once, however often it is used."""
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -20,3 +21,8 @@ def computed_once(frame: DataFrame, **columns: Column) -> DataFrame:
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` evaluated once, also inside array functions."""
     return F.transform(F.array(value), body)[0]
+
+
+def constant(value: list | dict, data_type: str) -> Column:
+    """A small nested value as one literal of the plan, instead of an expression per element."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)

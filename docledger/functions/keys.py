@@ -1,11 +1,11 @@
 """The forms in which names, numbers and descriptions are compared."""
 
-import json
 from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from docledger.functions.binding import constant
 from docledger.schema import INVOICE, PURCHASE_ORDER
 
 
@@ -16,7 +16,7 @@ def non_blank(text: Column) -> Column:
 
 def constant_map(meanings: Mapping[str, str]) -> Column:
     """A small fixed mapping as one constant of the plan."""
-    return F.from_json(F.lit(json.dumps(dict(meanings))), "map<string,string>")
+    return constant(dict(meanings), "map<string,string>")
 
 
 def translate(text: Column, meanings: Mapping[str, str]) -> Column:

@@ -16,15 +16,18 @@ ANSWER = "_answer"
 _FALLIBLE_KINDS = ("date", "number", "integer")
 
 
+def answer_text(extracted: DataFrame) -> Column:
+    """``extracted_document`` as JSON text, also where a table holds it as a variant."""
+    is_variant = isinstance(extracted.schema["extracted_document"].dataType, T.VariantType)
+    return F.to_json("extracted_document") if is_variant else F.col("extracted_document")
+
+
 def with_answer(extracted: DataFrame, strict: bool = False) -> DataFrame:
-    """Add the column :data:`ANSWER`: ``extracted_document``, JSON text or variant, parsed once.
+    """Add the column :data:`ANSWER`: the stored answer, parsed once.
 
-    With ``strict`` the job fails at the first of :func:`conversion_failures`, naming file and value.
+    With ``strict`` the job fails at the first of :func:`conversion_failures`, and names it.
     """
-    document = F.col("extracted_document")
-    if isinstance(extracted.schema["extracted_document"].dataType, T.VariantType):
-        document = F.to_json(document)
-    answered = computed_once(extracted, **{ANSWER: answers.parse_answer(document)})
+    answered = computed_once(extracted, **{ANSWER: answers.parse_answer(answer_text(extracted))})
     if not strict:
         return answered
     failure = F.to_json(F.get(_failures(), 0))

@@ -1,6 +1,5 @@
 """Silver lines: one typed row per item, with quantity times price checked against the amount."""
 
-from collections.abc import Callable
 from decimal import Decimal
 from functools import cache
 
@@ -26,12 +25,13 @@ def document_lines(documents: DataFrame, tolerance: Decimal = DEFAULT_TOLERANCE)
     return judged_lines(documents, tolerance).select(*LINE_COLUMNS)
 
 
-def typed_lines(documents: DataFrame) -> DataFrame:
+def typed_lines(documents: DataFrame, keep_empty: bool = False) -> DataFrame:
     """One row per element of ``line_items``, with its typed fields and its document's columns.
 
-    ``line_position`` counts from 1 and stands in for a missing ``line_number``.
+    ``line_position`` counts from 1 and stands in for a missing ``line_number``. With ``keep_empty``
+    a document without items keeps one row, whose position is null.
     """
-    return _exploded(documents, F.posexplode).withColumns(_typed()).drop("_offset", "_item")
+    return _exploded(documents, keep_empty).withColumns(_typed()).drop("_offset", "_item")
 
 
 def judged_lines(
@@ -40,8 +40,7 @@ def judged_lines(
     """The :func:`typed_lines` with their recomputed amount and their ``line_validation_status``.
 
     A line without quantity or price has nothing to check and passes. One whose product is too
-    large to be checked is a mismatch. With ``keep_empty`` a document without items keeps one row,
-    whose position is null.
+    large to be checked is a mismatch.
     """
     others = dict(_typed())
     judged = {name: others.pop(name) for name in _JUDGED_COLUMNS}
@@ -54,16 +53,17 @@ def judged_lines(
         "MISSING_LINE_AMOUNT": F.isnull("line_amount"),
         "LINE_AMOUNT_MISMATCH": is_priced & ~adds_up,
     }
-    items = _exploded(documents, F.posexplode_outer if keep_empty else F.posexplode)
+    recomputed = {"calculated_line_amount": calculated, "line_amount_variance": variance}
     return (
-        computed_once(items, **judged)
-        .withColumns({**others, "calculated_line_amount": calculated, "line_amount_variance": variance})
+        computed_once(_exploded(documents, keep_empty), **judged)
+        .withColumns(others | recomputed)
         .withColumn("line_validation_status", first_outcome(rules, VALID))
         .drop("_offset", "_item")
     )
 
 
-def _exploded(documents: DataFrame, explode: Callable[[str], Column]) -> DataFrame:
+def _exploded(documents: DataFrame, keep_empty: bool) -> DataFrame:
+    explode = F.posexplode_outer if keep_empty else F.posexplode
     return documents.select("*", explode("line_items").alias("_offset", "_item")).drop("line_items")
 
 

@@ -30,11 +30,7 @@ def reconcile(invoices: DataFrame, orders: DataFrame) -> DataFrame:
     Each pair is judged alone, and a vendor or currency that is missing never differs. Blanket
     orders, placeholders such as "N/A" and invoices without a number are spread over many tasks.
     """
-    pairs = salted_left_join(
-        _side(invoices, _INVOICE_SIDE, "_invoice_file"),
-        _side(orders, _ORDER_SIDE, "_order_file"),
-        "_order_key",
-    )
+    pairs = salted_left_join(_side(invoices, _INVOICE_SIDE), _side(orders, _ORDER_SIDE), "number")
     rules = {
         "INVOICE_HAS_NO_PO_NUMBER": F.isnull("invoice_po_number"),
         "PO_NOT_FOUND": F.isnull("purchase_order_document_id"),
@@ -46,10 +42,8 @@ def reconcile(invoices: DataFrame, orders: DataFrame) -> DataFrame:
     return pairs.select(*_INVOICE_SIDE.values(), *_ORDER_SIDE.values(), status)
 
 
-def _side(documents: DataFrame, names: dict[str, str], file_column: str) -> DataFrame:
-    """The hash of the file name is carried along so that copies of one document get other salts."""
+def _side(documents: DataFrame, names: dict[str, str]) -> DataFrame:
     return documents.select(
-        F.upper("purchase_order_number").alias("_order_key"),
-        F.xxhash64("source_file_name").alias(file_column),
+        F.upper(F.trim("purchase_order_number")).alias("number"),
         *[F.col(source).alias(name) for source, name in names.items()],
     )

@@ -1,6 +1,7 @@
 """The job: take new files through the append tables, then recompute gold."""
 
-from collections.abc import Collection, Mapping
+import math
+from collections.abc import Collection, Iterable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -19,8 +20,12 @@ from docledger.sources.folder import read_folder
 from docledger.sources.warehouse import Warehouse
 from docledger.streaming.trigger import run_until_idle
 
-# Spark charges 4 MB for opening a file, which would put only 32 documents into each task.
-_SMALL_FILES = {"spark.sql.files.openCostInBytes": str(256 << 10)}
+_MANY_FILES = {
+    # Spark charges 4 MB for opening a file, which would put only 32 documents into each task.
+    "spark.sql.files.openCostInBytes": str(256 << 10),
+    # Parquet would buffer a hundred rows, here whole files, before it first looks at their size.
+    "parquet.page.size.row.check.min": "1",
+}
 
 # A bronze row is a whole file, so the usual 4096 rows at a time would not fit in memory.
 _WIDE_ROWS = {"spark.sql.parquet.columnarReaderBatchSize": "32"}
@@ -55,24 +60,33 @@ class DocumentJob:
         available = names[max(map(names.index, self.given), default=-1) + 1 :]
         self.tables = _selected(available if tables is None else tables, available)
         self.warehouse = Warehouse(
-            stream_session(spark, _SMALL_FILES), target.database, target.storage_path
+            stream_session(spark, _MANY_FILES), target.database, target.storage_path
         )
 
-    def update(self, through: str | None = None) -> None:
+    def update(self, through: str | None = None, only_if_new: bool = False) -> None:
         """Process what is new, and replace the gold tables. Stop after table ``through`` if given.
 
         A run that stopped anywhere is continued from there. An append table whose input has been
-        refreshed is rebuilt, since it would otherwise hold every row twice.
+        refreshed is rebuilt, since it would otherwise hold every row twice. With ``only_if_new``
+        gold is left alone while it is newer than all silver, which makes frequent polling cheap.
         """
         last = _selected([through], self.tables)[0] if through else self.tables[-1]
-        self._run(self.tables[: self.tables.index(last) + 1], reset=False)
+        names = self.tables[: self.tables.index(last) + 1]
+        with self._lease() as lease:
+            self._append_all(names, lease, reset=False)
+            if not only_if_new or self._gold_is_stale():
+                self._publish(names)
 
     def refresh(self, tables: Collection[str]) -> None:
         """Forget the rows and the progress of ``tables``, and rebuild them from their inputs.
 
         No other table is touched, so those further down stay stale until the next :meth:`update`.
         """
-        self._run(_selected(tables, self.tables), reset=True)
+        names = _selected(tables, self.tables)
+        with self._lease() as lease:
+            self._attach(name for name in self.tables if name not in names)
+            self._append_all(names, lease, reset=True)
+            self._publish(names)
 
     def refresh_all(self) -> None:
         """Forget all rows and all ingested paths, and start over from the folder as it is now."""
@@ -80,18 +94,14 @@ class DocumentJob:
 
     def attach(self) -> list[str]:
         """Enter the stored tables into a catalog that has lost them, and return their names."""
-        schemas = {name: self.warehouse.stored_schema(name) for name in self.tables}
-        found = [name for name, schema in schemas.items() if schema is not None]
-        for name in found:
-            self._register(TABLES[name], schemas[name])
-        return found
+        return self._attach(self.tables)
 
     def read(self, table: str) -> DataFrame:
         """A stored table."""
         return self.spark.table(self.warehouse.qualified(table))
 
     def control_totals(self, tables: Collection[str] | None = None) -> DataFrame:
-        """For each table its tag, its counts of rows, documents and valid rows, and its amounts' sum.
+        """Per table: its tag, its counts of rows, documents and valid rows, and its amounts' sum.
 
         A figure is null for a table that has no column to take it from.
         """
@@ -101,22 +111,26 @@ class DocumentJob:
             {name: self.warehouse.quality(name) for name in names},
         )
 
-    def _run(self, names: list[str], reset: bool) -> None:
-        lease = RunLease(
+    def _lease(self) -> RunLease:
+        return RunLease(
             self.warehouse.files,
             f"{self.warehouse.root}/runs",
             self.settings.queue_seconds,
             self.settings.claim_expiry_seconds,
         )
-        with lease:
-            if names != self.tables[: len(names)]:
-                self.attach()
-            for table in APPEND_TABLES:
-                if table.name in names:
-                    lease.confirm()
-                    self._append(table, self._version_to_write(table, reset))
-            lease.confirm()
-            self._publish([table for table in GOLD_TABLES if table.name in names])
+
+    def _attach(self, names: Iterable[str]) -> list[str]:
+        schemas = {name: self.warehouse.stored_schema(name) for name in names}
+        found = [name for name, schema in schemas.items() if schema is not None]
+        for name in found:
+            self._register(TABLES[name], schemas[name])
+        return found
+
+    def _append_all(self, names: list[str], lease: RunLease, reset: bool) -> None:
+        for table in APPEND_TABLES:
+            if table.name in names:
+                self._append(table, self._version_to_write(table, reset))
+                lease.confirm()
 
     def _version_to_write(self, table: Table, reset: bool) -> int:
         """Append tables draw versions from one sequence, so a lower number means built earlier."""
@@ -149,7 +163,17 @@ class DocumentJob:
         )
         return store.attach(parsed)
 
-    def _publish(self, tables: list[Table]) -> None:
+    def _gold_is_stale(self) -> bool:
+        """An input that this job does not store may have changed at any time."""
+        changed_at = {name: self.warehouse.changed_at(name) for name in self.tables}
+        return any(
+            changed_at.get(source, math.inf) >= changed_at[table.name]
+            for table in GOLD_TABLES
+            if table.name in self.tables
+            for source in table.inputs
+        )
+
+    def _publish(self, names: list[str]) -> None:
         """Write the gold tables side by side, each as soon as those that it reads are done."""
         written: dict[str, Future] = {}
 
@@ -162,8 +186,10 @@ class DocumentJob:
             self._register(table, rows.schema)
 
         with ThreadPoolExecutor(len(GOLD_TABLES)) as pool:
-            for table in tables:
-                written[table.name] = pool.submit(inheritable_thread_target(self.spark)(write), table)
+            for table in GOLD_TABLES:
+                if table.name in names:
+                    in_job_group = inheritable_thread_target(self.spark)(write)
+                    written[table.name] = pool.submit(in_job_group, table)
         for future in written.values():
             future.result()
 

@@ -39,6 +39,7 @@ class Settings:
         tolerance: The largest gap between a stated and a recomputed amount that is still valid.
         strict: Fail at a value that cannot be typed, instead of storing null.
         deduplicate_content: Ingest equal bytes only once, under whichever path brings them first.
+            Switching this needs a refresh of ``bronze_documents``.
         decoders: The decoder for each file extension.
         scan_decoder: Gets the files in which ``decoders`` find no text.
         model: Extracts the fields in place of the vocabulary's rules.

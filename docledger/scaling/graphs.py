@@ -13,6 +13,8 @@ from docledger.sources.scratch import checkpoint, scratch_table
 
 EDGES_PER_CHUNK = 500_000
 
+_HOPS_PER_PASS = 3
+
 
 def link_by_token(mentions: DataFrame) -> DataFrame:
     """Edges (``node``, ``neighbour``) that connect all nodes which mention the same ``token``.
@@ -55,30 +57,29 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
 
 
 def follow_parents(links: DataFrame) -> DataFrame:
-    """The ``root`` that each ``node`` of ``links`` reaches by following ``parent``, and its ``depth``.
+    """The ``root`` that each ``node`` of ``links`` reaches through ``parent``, and its ``depth``.
 
-    A root is a parent that has no row of its own. Each pass doubles the distance that every
-    unfinished node has walked. A pass that finishes none proves that the rest run into loops; their
-    root and depth are null.
+    A root is a parent that has no row of its own. In each pass an unfinished walk is extended by
+    the walks of the nodes that it reaches, which multiplies its length. A pass that finishes no walk
+    proves that the rest run into loops; their root and depth are null.
     """
-    walks = links.select("node", F.col("parent").alias("root"), F.lit(1).cast("long").alias("depth"))
-    has_parent = links.select(F.col("node").alias("root"), F.lit(True).alias("goes_on"))
-    walks = scratch_table(
-        lookup(walks, has_parent, ["root"]).select(
-            "node", "root", "depth", F.isnull("goes_on").alias("done")
-        )
-    )
-    unfinished, before = walks.where("NOT done").count(), None
-    while unfinished not in (0, before):
+    walks = scratch_table(links.selectExpr("node", "parent AS root", "1L AS depth", "false AS done"))
+    unfinished = None
+    while True:
         onward = walks.toDF("root", "next_root", "next_depth", "next_done")
-        advanced = lookup(walks.where("NOT done"), onward, ["root"], "inner").select(
-            "node", "next_root", F.col("depth") + F.col("next_depth"), "next_done"
-        )
-        walks = scratch_table(walks.where("done").union(advanced))
-        unfinished, before = walks.where("NOT done").count(), unfinished
-    return walks.select(
-        "node", *[F.when(F.col("done"), F.col(name)).alias(name) for name in ("root", "depth")]
-    )
+        walking = walks.where("NOT done")
+        for _ in range(_HOPS_PER_PASS):
+            walking = lookup(walking, onward, ["root"]).selectExpr(
+                "node",
+                "coalesce(next_root, root) AS root",
+                "depth + coalesce(next_depth, 0) AS depth",
+                "coalesce(next_done, true) AS done",
+            )
+        walks = scratch_table(walks.where("done").union(walking))
+        before, unfinished = unfinished, walks.where("NOT done").count()
+        if unfinished in (0, before):
+            break
+    return walks.selectExpr("node", "if(done, root, NULL) AS root", "if(done, depth, NULL) AS depth")
 
 
 def _merge_neighbours(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFrame:

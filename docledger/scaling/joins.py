@@ -33,8 +33,8 @@ def salted_left_join(
 ) -> DataFrame:
     """``left.join(right, key, "left")`` for keys that may be crowded on either side or on both.
 
-    Each side of a crowded key is cut into pieces by a hash of its rows, and every left piece meets
-    every right piece in a task of its own. Finding these keys reads ``key`` of both sides once more.
+    Each side of a crowded key is cut into pieces, and every left piece meets every right piece
+    under a join key of its own. Finding the crowded keys reads ``key`` of both sides once more.
     """
     right = right.where(F.isnotnull(key))
     crowded = _crowded_keys(left, right, key, rows_per_piece)
@@ -42,19 +42,21 @@ def salted_left_join(
         return left.join(right, key, "left")
 
     def in_pieces(side: DataFrame, own: str, other: str) -> DataFrame:
-        sized = lookup(side, F.broadcast(crowded), [key])
-        pieces = {name: F.coalesce(f"{name}s", F.lit(1)) for name in (own, other)}
-        return sized.select(
+        pieces = {name: F.coalesce(f"_{name}_pieces", F.lit(1)) for name in (own, other)}
+        # The partition tells equal rows apart, and unlike a random number survives a retry.
+        salt = F.xxhash64(*side.columns, F.spark_partition_id())
+        return lookup(side, F.broadcast(crowded), [key]).select(
             *side.columns,
-            (pieces[other] > 1).alias(f"{own}_is_copied"),
-            F.pmod(F.xxhash64(*side.columns), pieces[own]).cast("int").alias(own),
-            F.explode(F.sequence(F.lit(0), pieces[other] - 1)).alias(other),
+            (pieces[other] > 1).alias(f"_{own}_is_copied"),
+            F.pmod(salt, pieces[own]).cast("int").alias(f"_{own}_piece"),
+            F.explode(F.sequence(F.lit(0), pieces[other] - 1)).alias(f"_{other}_piece"),
         )
 
-    cell = ["_left_piece", "_right_piece"]
-    joined = in_pieces(left, *cell).join(in_pieces(right, *reversed(cell)), [key, *cell], "left")
+    joined = in_pieces(left, "left", "right").join(
+        in_pieces(right, "right", "left"), [key, "_left_piece", "_right_piece"], "left"
+    )
     # A left row is only copied if its key has partners, so a piece without any proves nothing.
-    is_real = F.isnotnull("_right_piece_is_copied") | ~F.col("_left_piece_is_copied")
+    is_real = F.isnotnull("_right_is_copied") | ~F.col("_left_is_copied")
     values = [name for name in (*left.columns, *right.columns) if name != key]
     return joined.where(is_real).select(key, *values)
 

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 MONEY = "decimal(18,2)"
 MONEY_SUM = "decimal(28,2)"
 MEASURE = "decimal(18,4)"
+MEASURE_SUM = "decimal(28,4)"
 
 DEFAULT_TOLERANCE = Decimal("0.02")
 

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+MARKER = "_SUCCESS"
+
 
 class FileSystem:
     """The Hadoop file system that holds ``root``. Only names pass through here, never data."""
@@ -22,9 +24,9 @@ class FileSystem:
 
     def is_marked(self, folder: str) -> bool:
         """Whether :func:`write_marked` finished writing ``folder``."""
-        return self.exists(f"{folder}/_SUCCESS")
+        return self.exists(f"{folder}/{MARKER}")
 
-    def entries(self, folder: str, prefix: str) -> dict[str, float]:
+    def entries(self, folder: str, prefix: str = "") -> dict[str, float]:
         """The names in ``folder`` that start with ``prefix``, and when each was last written.
 
         Times are seconds on the storage's own clock. A folder that does not exist is empty.

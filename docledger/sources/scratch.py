@@ -40,10 +40,10 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 
 def scratch_table(frame: DataFrame) -> DataFrame:
-    """Write ``frame`` as Parquet and read it back, for the state of a loop.
+    """Write ``frame`` as Parquet and read it back, so that later plans know its true size.
 
     A checkpoint keeps the size estimate of the plan behind it, and in a loop of joins that estimate
-    multiplies until planning stalls. A written table starts again from its true size.
+    multiplies until planning stalls.
     """
     spark = frame.sparkSession
     path = f"{new_folder(spark)}/rows"

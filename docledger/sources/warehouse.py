@@ -8,11 +8,12 @@ the only truth: the catalog can be refilled from it at any time.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from docledger.sources.filesystem import FileSystem, write_marked
+from docledger.sources.filesystem import MARKER, FileSystem, write_marked
 from docledger.sources.folder import ANY_FILE_AGE
 from docledger.streaming.trigger import run_until_idle
 
 _VERSION_PREFIX = "version-"
+_SINK_LOG = "_spark_metadata"
 
 
 class Warehouse:
@@ -41,14 +42,20 @@ class Warehouse:
         """The newest version that is a finished snapshot or the sink of a stream; 0 if none is."""
         for version in reversed(self.versions(table)):
             rows = self._rows(table, version)
-            if self.files.is_marked(rows) or self.files.exists(f"{rows}/_spark_metadata"):
+            if self.files.is_marked(rows) or self.files.exists(f"{rows}/{_SINK_LOG}"):
                 return version
         return 0
 
+    def changed_at(self, table: str) -> float:
+        """When rows were last committed to the current version; 0 if none ever were."""
+        rows = self._rows(table, self.current_version(table))
+        commits = self.files.entries(f"{rows}/{_SINK_LOG}") | self.files.entries(f"{rows}/{MARKER}")
+        return max(commits.values(), default=0)
+
     def superseded_folders(self, table: str) -> list[str]:
         """The folders of earlier versions, which no new reader needs."""
         current = self.current_version(table)
-        return [self.folder(table, version) for version in self.versions(table) if version < current]
+        return [self.folder(table, old) for old in self.versions(table) if old < current]
 
     def append(self, table: str, version: int, stream: DataFrame) -> None:
         """Add the stream's new rows. Spark's sink log hides files until their batch is complete."""
@@ -68,7 +75,7 @@ class Warehouse:
         return self.spark.read.parquet(path).schema if committed else None
 
     def register(self, table: str, schema: StructType, comment: str, quality: str) -> None:
-        """Point the catalog at the current version. Tables are external, so no files are dropped."""
+        """Point the catalog at the current version. Tables are external, so no file is lost."""
         name, schema = self.qualified(table), schema.toNullable()
         location = _quoted(self._rows(table, self.current_version(table)))
         if self.spark.catalog.tableExists(name):
@@ -101,7 +108,8 @@ class Warehouse:
 
     def quality(self, table: str) -> str:
         """The tag that the catalog holds for a registered table."""
-        return self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(table)} ('quality')").first().value
+        tag = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(table)} ('quality')")
+        return tag.first().value
 
     def _rows(self, table: str, version: int) -> str:
         return f"{self.folder(table, version)}/rows"

@@ -21,7 +21,7 @@ def maintain_reconciliation(documents: DataFrame, path: str) -> DataFrame:
     """
     spark = documents.sparkSession
     arriving = of_type(valid_documents(documents), INVOICE, PURCHASE_ORDER).select(
-        *("document_type", "document_id", "source_file_name", "invoice_number"),
+        *("document_type", "document_id", "invoice_number"),
         order_number().alias("purchase_order_number"),
         order_key(),
         F.col("seller_name").alias("vendor_name"),

@@ -242,3 +242,16 @@ def test_a_managed_table_of_the_same_name_is_left_alone(spark, target):
     with pytest.raises(ValueError, match="someone else"):
         DocumentJob(spark, target).update()
     assert spark.table(name).count() == 3
+
+
+def test_polling_recomputes_gold_only_when_silver_is_newer(spark, target):
+    job = DocumentJob(spark, target, tables=["silver_documents", "gold_documents"])
+    deliver(target, a_pdf=invoice_file("I-1"))
+    job.update(only_if_new=True)
+    job.update(only_if_new=True)
+    assert job.warehouse.versions("gold_documents") == [1]
+
+    deliver(target, b_pdf=invoice_file("I-2"))
+    job.update(through="silver_documents")
+    job.update(only_if_new=True)
+    assert job.read("gold_documents").count() == 2
