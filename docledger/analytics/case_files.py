@@ -31,14 +31,13 @@ def replacement_chains(documents: DataFrame) -> DataFrame:
     nodes = invoices.withColumn("node", F.struct(*keys))
     parents = nodes.selectExpr("vendor_key", "invoice_key AS replaces_key", "node AS parent")
     corrections = nodes.where(F.isnotnull("replaces_key"))
-    links = checkpoint(
-        lookup(corrections, parents, ["vendor_key", "replaces_key"], "inner").select("node", "parent")
-    )
-    superseded = links.where("node != parent").selectExpr("parent AS node", "true AS found").distinct()
+    with_parent = lookup(corrections, parents, ["vendor_key", "replaces_key"], "inner")
+    links = checkpoint(with_parent.select("node", "parent"))
+    replaced = links.where("node != parent").selectExpr("parent AS node", "true AS found")
 
     walks = follow_parents(links).selectExpr("node", "struct(root, depth) AS walk")
     walk = F.coalesce("walk", F.expr("struct(node AS root, 0L AS depth)"))
-    return lookup(lookup(nodes, walks, ["node"]), superseded, ["node"]).select(
+    return lookup(lookup(nodes, walks, ["node"]), replaced.distinct(), ["node"]).select(
         *invoices.columns,
         walk["root"]["invoice_key"].alias("original_key"),
         walk["depth"].cast("int").alias("depth"),

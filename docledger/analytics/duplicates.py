@@ -66,14 +66,15 @@ def suspected_double_billing(documents: DataFrame, max_days: int = 7) -> DataFra
     entering = F.when(step > 0, F.struct("day", "document_id", "number_key"))
     events = accumulate(events, charge, order, recent=sum_before(step), last=max_before(entering))
     # The last twin is the invoice that came just before the current run of equal numbers.
-    before_run = F.when((step > 0) & (F.col("last.number_key") != F.col("number_key")), F.col("last"))
+    starts_run = (step > 0) & (F.col("last.number_key") != F.col("number_key"))
+    before_run = F.when(starts_run, F.col("last"))
     events = accumulate(
         events, [*charge, "number_key"], order, resent=sum_before(step), twin=max_before(before_run)
     )
 
     twin, twin_count = F.coalesce(before_run, "twin"), F.col("recent") - F.col("resent")
     return events.where((step > 0) & (twin_count > 0)).select(
-        *("document_id", "vendor_key", "currency", "total_amount"),
+        "document_id", "vendor_key", "currency", "total_amount",
         twin_count.alias("twin_count"),
         twin["document_id"].alias("previous_document_id"),
         (F.col("day") - twin["day"]).alias("days_apart"),

@@ -16,7 +16,9 @@ from docledger.schema import HEADER_FIELDS, HEADER_NAMES
 from docledger.sources.scratch import checkpoint, scratch_table
 from docledger.sources.vocabulary import Vocabulary
 
-REVIEWED_FIELDS = ("document_type", "document_number", "document_date", "seller_name", "total_amount")
+REVIEWED_FIELDS = (
+    "document_type", "document_number", "document_date", "seller_name", "total_amount",
+)
 
 
 def unknown_labels(parsed: DataFrame, vocabulary: Vocabulary, max_edits: int = 2) -> DataFrame:
@@ -123,7 +125,7 @@ def extraction_disagreements(extracted: DataFrame) -> DataFrame:
 
 
 def extraction_accuracy(parsed: DataFrame, reviews: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Precision and recall of the vocabulary's rules against what clerks read, by field and format."""
+    """Precision and recall of the rules against what clerks read, by field and file format."""
     labels = reviews.select("document_id", F.struct(*REVIEWED_FIELDS).alias("review"))
     reviewed = first_per_key(
         lookup(parsed, labels, ["document_id"], "inner"), ["document_id"], ["source_file_path"]

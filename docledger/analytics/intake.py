@@ -36,8 +36,8 @@ def inbox_audit(deliveries: Sequence[DataFrame]) -> DataFrame:
         first_outcome(drop_rules()).alias("dropped"),
     )
     # A path occurs at most once in each delivery.
-    earlier = Window.partitionBy("path").orderBy("delivery").rowsBetween(Window.unboundedPreceding, -1)
-    first_bytes = F.first("document_id").over(earlier)
+    same_path = Window.partitionBy("path").orderBy("delivery")
+    first_bytes = F.first("document_id").over(same_path.rowsBetween(Window.unboundedPreceding, -1))
     ignored = first_outcome(
         {
             "PATH_SEEN_CHANGED": first_bytes != F.col("document_id"),
@@ -118,7 +118,7 @@ def arrival_batches(ingested: DataFrame, quiet_seconds: int = 60) -> DataFrame:
     slots = files.groupBy("slot").agg(F.min(micros).alias("first"), F.max(micros).alias("last"))
     previous = slots.select((F.col("slot") + 1).alias("slot"), F.col("last").alias("before"))
     continues = F.coalesce(F.col("first") - F.col("before") <= quiet, F.lit(False))
-    starts = slots.join(previous, "slot", "left").select("slot", (~continues).cast("int").alias("new"))
+    starts = slots.join(previous, "slot", "left").withColumn("new", (~continues).cast("int"))
     numbers = accumulate(starts, [], ["slot"], earlier=sum_before("new")).select(
         "slot", (F.col("earlier") + F.col("new")).alias("batch_number")
     )
@@ -164,7 +164,7 @@ def distinct_counts(documents: DataFrame) -> DataFrame:
 
 
 def stage_latency(extracted: DataFrame, accuracy: int = 2_000) -> DataFrame:
-    """How long files of each format waited for each stage. Ranks are right within 1 / ``accuracy``."""
+    """How long files of each format waited for each stage, with ranks within 1 / ``accuracy``."""
     stages = {
         "ingest": seconds_between("source_modified_at", "ingested_at"),
         "parse": seconds_between("ingested_at", "parsed_at"),

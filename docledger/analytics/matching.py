@@ -80,7 +80,7 @@ def po_not_found_causes(documents: DataFrame) -> DataFrame:
     numbered = checkpoint(
         of_type(documents, INVOICE, PURCHASE_ORDER)
         .select(
-            *("document_id", "document_type", "validation_status", order_key()),
+            "document_id", "document_type", "validation_status", order_key(),
             F.upper("purchase_order_number").alias("specific_number"),
         )
         .where(F.isnotnull("po_number"))

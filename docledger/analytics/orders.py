@@ -70,8 +70,8 @@ def billing_per_order(ledger: DataFrame) -> DataFrame:
 def running_billing(ledger: DataFrame) -> DataFrame:
     """:func:`cumulative_billing` for a ledger that is already at hand."""
     invoices = billed_invoices(ledger).selectExpr(
-        *("document_id AS invoice_document_id", "po_number", "order_document_id"),
-        *("document_date AS invoice_date", "total_amount AS invoice_total", "order_total"),
+        "document_id AS invoice_document_id", "po_number", "order_document_id",
+        "document_date AS invoice_date", "total_amount AS invoice_total", "order_total",
     )
     undated_last = [F.isnull("invoice_date"), "invoice_date", "invoice_document_id"]
     running = accumulate(invoices, ["po_number"], undated_last, earlier=sum_before("invoice_total"))

@@ -48,7 +48,7 @@ def payment_terms_check(documents: DataFrame) -> DataFrame:
     }
     invoices = valid_originals(documents, INVOICE).withColumn("net_days", net_days)
     return invoices.select(
-        *("document_id", "payment_terms", "due_date", "net_days"),
+        "document_id", "payment_terms", "due_date", "net_days",
         expected.alias("expected_due_date"),
         days_off.alias("days_off"),
         first_outcome(statuses, "CONSISTENT").alias("terms_status"),
@@ -75,9 +75,9 @@ def three_way_match(documents: DataFrame, tolerance: Decimal = DEFAULT_TOLERANCE
         _with_payments(ledger, "currency", "total_amount")
         .join(billing, "document_id", "left")
         .select(
-            *("document_id", "vendor_key", "currency", "total_amount", "order_document_id"),
+            "document_id", "vendor_key", "currency", "total_amount", "order_document_id",
             first_outcome(order_statuses, "WITHIN_ORDER").alias("order_status"),
-            *("receipt_count", "paid_total"),
+            "receipt_count", "paid_total",
             first_outcome(payment_statuses, "PAID").alias("payment_status"),
         )
     )
@@ -127,11 +127,11 @@ def early_payment_discounts(
     ledger = _payment_ledger(documents, *SPEND_TYPES)
     invoices = _with_payments(ledger, "currency", "total_amount", "document_date", "payment_terms")
     return invoices.where(percent > 0).select(
-        *("document_id", "vendor_key", "currency", "total_amount"),
+        "document_id", "vendor_key", "currency", "total_amount",
         percent.alias("discount_percent"),
         discount.alias("discount_amount"),
         deadline.alias("discount_deadline"),
-        *("paid_on", "paid_total"),
+        "paid_on", "paid_total",
         first_outcome(statuses, "TAKEN").alias("discount_status"),
     )
 
@@ -167,7 +167,7 @@ def _payment_ledger(documents: DataFrame, *document_types: str) -> DataFrame:
 
 
 def _with_payments(ledger: DataFrame, *kept: str) -> DataFrame:
-    """Each invoice with ``receipt_count``, ``paid_total`` and the latest receipt's date ``paid_on``.
+    """Each invoice with ``receipt_count``, ``paid_total`` and its last payment date ``paid_on``.
 
     Its receipts are those of its vendor and number, unless in another currency. They are added up
     before they meet the invoices, so a number that is used over and over never multiplies rows.

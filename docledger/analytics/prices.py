@@ -1,4 +1,4 @@
-"""What vendors charge: prices over time, odd prices and tax rates, and the full cost of each item."""
+"""What vendors charge: prices over time, odd prices and tax rates, and each item's full cost."""
 
 from collections.abc import Sequence
 from decimal import Decimal
@@ -59,7 +59,7 @@ def unit_price_history(documents: DataFrame) -> DataFrame:
 
 
 def unit_price_outliers(documents: DataFrame, factor: int = 2) -> DataFrame:
-    """The lines priced more than ``factor`` times above or below the vendor's median for the item."""
+    """The lines priced over ``factor`` times above or below the vendor's median for the item."""
     lines = checkpoint(
         priced_lines(documents).select("document_id", "line_position", *ARTICLE_KEYS, "unit_price")
     )
@@ -110,7 +110,7 @@ def allocate_header_charges(documents: DataFrame) -> DataFrame:
     claim = F.row_number().over(document.orderBy(F.desc("remainder"), "line_position"))
     allocated = from_cents(F.col("share") + (claim <= left_over).cast("int"))
     return shares.select(
-        *("document_id", "line_position", "description", "currency", "line_amount"),
+        "document_id", "line_position", "description", "currency", "line_amount",
         (allocated - F.col("line_amount")).cast(MONEY).alias("allocated_charges"),
         allocated.alias("allocated_total"),
     )
@@ -119,10 +119,11 @@ def allocate_header_charges(documents: DataFrame) -> DataFrame:
 def frequent_line_items(documents: DataFrame, min_share: Decimal = Decimal("0.001")) -> DataFrame:
     """The items that are on at least ``min_share`` of all purchased lines.
 
-    The counts are exact. Each task counts its own lines first, so a popular item costs one row each.
+    The counts are exact. Tasks count their own lines first, so a popular item crowds no one.
     """
     items = typed_lines(valid_originals(documents, *SPEND_TYPES)).select(item_key())
-    counts = items.where(F.col("item") != "").groupBy("item").agg(F.count("*").alias("line_estimate"))
+    named = items.where(F.col("item") != "")
+    counts = named.groupBy("item").agg(F.count("*").alias("line_estimate"))
     counted = counts.withColumn("total_lines", counts.agg(F.sum("line_estimate")).scalar())
     return counted.where(F.col("line_estimate") >= F.col("total_lines") * min_share)
 

@@ -43,7 +43,7 @@ def top_vendors_by_month(vendor_spend: DataFrame, count: int = 10) -> DataFrame:
     top = top_per_key(vendors, keys, [F.desc("total_spend"), "vendor_name"], count, "vendor_rank")
     totals = vendors.groupBy(*keys).agg(F.sum("total_spend").alias("all_spend"))
     return lookup(top, totals, keys, "inner").select(
-        *(*keys, "vendor_rank", "vendor_name", "document_count", "total_spend"),
+        *keys, "vendor_rank", "vendor_name", "document_count", "total_spend",
         ratio("total_spend", "all_spend").alias("spend_share"),
     )
 
@@ -80,7 +80,7 @@ def vendor_spend_trend(vendor_spend: DataFrame) -> DataFrame:
     The windows hold one row per calendar month, however many documents the vendor has.
     """
     series = Window.partitionBy("vendor_name", "currency").orderBy(month_number("spend_month"))
-    year = Window.partitionBy("vendor_name", "currency", F.year("spend_month")).orderBy("spend_month")
+    year = Window.partitionBy("vendor_name", "currency", F.year("spend_month"))
 
     def spend_in(months: WindowSpec) -> Column:
         return or_zero(F.sum("total_spend").over(months)).cast(MONEY_SUM)
@@ -89,7 +89,7 @@ def vendor_spend_trend(vendor_spend: DataFrame) -> DataFrame:
         "previous_month_spend": spend_in(series.rangeBetween(-1, -1)),
         "previous_year_spend": spend_in(series.rangeBetween(-12, -12)),
         "trailing_3_month_spend": spend_in(series.rangeBetween(-2, 0)),
-        "year_to_date_spend": spend_in(year),
+        "year_to_date_spend": spend_in(year.orderBy("spend_month")),
     }
     growth = F.col("total_spend") - F.col("previous_month_spend")
     return (
@@ -101,7 +101,7 @@ def vendor_spend_trend(vendor_spend: DataFrame) -> DataFrame:
 
 
 def vendor_concentration(vendor_spend: DataFrame) -> DataFrame:
-    """All vendors of each currency ranked by spend, and classed A, B or C by their running share."""
+    """All vendors of each currency ranked by spend, and classed A, B or C by running share."""
     spend = F.col("total_spend")
     vendors = (
         vendor_spend.dropna(subset=["currency", "vendor_name"])
@@ -173,10 +173,10 @@ def spend_overstatement(valid: DataFrame) -> DataFrame:
 
 
 def audit_sample(documents: DataFrame, interval: Decimal = Decimal("100000.00")) -> DataFrame:
-    """A monetary-unit sample: the documents in which a running total passes a multiple of ``interval``.
+    """The documents in which a running total passes a multiple of ``interval``.
 
-    Documents are lined up by their content hash, so the draw is repeatable, and a document's chance
-    is in proportion to its amount.
+    This is monetary-unit sampling: a document's chance is in proportion to its amount. Documents
+    are lined up by their content hash, so the draw is repeatable.
     """
     spend = valid_originals(documents, *SPEND_TYPES).select(
         "document_id", "currency", "source_file_path", "total_amount"
@@ -190,7 +190,7 @@ def audit_sample(documents: DataFrame, interval: Decimal = Decimal("100000.00"))
 
 
 def amount_quantiles(valid: DataFrame, accuracy: int = 5_000) -> DataFrame:
-    """The spread of document totals per type and currency. Ranks are right within 1 / ``accuracy``."""
+    """The spread of document totals per type and currency, with ranks within 1 / ``accuracy``."""
     return valid.groupBy("document_type", "currency").agg(
         F.count("*").alias("row_count"),
         F.min("total_amount").alias("min_amount"),

@@ -65,7 +65,7 @@ def suggest_purchase_orders(
 
 def _comparable(documents: DataFrame) -> DataFrame:
     return documents.dropna(subset=["vendor_key", "currency", "document_date"]).select(
-        *("document_id", "po_number", "vendor_key", "currency"),
+        "document_id", "po_number", "vendor_key", "currency",
         F.unix_date("document_date").alias("day"),
         to_cents("total_amount").cast("long").alias("cents"),
     )
@@ -95,7 +95,7 @@ def _probes(invoices: DataFrame, filed: DataFrame, max_days: int, max_percent: i
     hundredfold = F.col("cents").cast("decimal(19,0)") * 100
     ranges = invoices.select(
         F.col("document_id").alias("invoice_document_id"),
-        *("vendor_key", "currency", "day", "cents"),
+        "vendor_key", "currency", "day", "cents",
         quotient(hundredfold + 99 + max_percent, F.lit(100 + max_percent)).alias("lowest"),
         quotient(hundredfold, F.lit(100 - max_percent)).alias("highest"),
         F.inline(F.get(covers, F.pmod("day", F.lit(max(_BLOCK_DAYS))))),

@@ -28,8 +28,8 @@ def rejected_documents(documents: DataFrame, tolerance: Decimal = DEFAULT_TOLERA
     """
     valid_ids = valid_documents(documents).select("document_id", F.lit(True).alias("found"))
     rejected = documents.where(F.col("validation_status") != VALID).select(
-        *("document_id", "source_file_path", "document_type", "business_document_number"),
-        *("seller_name", "total_amount", "total_variance", "validation_status"),
+        "document_id", "source_file_path", "document_type", "business_document_number",
+        "seller_name", "total_amount", "total_variance", "validation_status",
         all_outcomes(header_rules(tolerance)).alias("failed_rules"),
         F.col("parsed_document.error").alias("parse_error"),
         "extracted_document",
@@ -59,7 +59,9 @@ def vendor_quality_scorecard(
     )
 
 
-def total_mismatch_causes(documents: DataFrame, tolerance: Decimal = DEFAULT_TOLERANCE) -> DataFrame:
+def total_mismatch_causes(
+    documents: DataFrame, tolerance: Decimal = DEFAULT_TOLERANCE
+) -> DataFrame:
     """The likely cause of each total that does not add up, to tell misreadings from real errors."""
     total, calculated = F.col("total_amount"), F.col("calculated_total")
     gap = (total - calculated).try_cast(MONEY)
@@ -73,8 +75,8 @@ def total_mismatch_causes(documents: DataFrame, tolerance: Decimal = DEFAULT_TOL
         "TAX_MISSING": F.isnull("tax_amount") & (gap > 0),
     }
     mismatches = first_copies(documents).where(F.col("validation_status") == "TOTAL_MISMATCH")
-    cause = first_outcome(causes, "UNEXPLAINED")
-    return mismatches.select("document_id", total, calculated, gap.alias("gap"), cause.alias("cause"))
+    cause = first_outcome(causes, "UNEXPLAINED").alias("cause")
+    return mismatches.select("document_id", total, calculated, gap.alias("gap"), cause)
 
 
 def tolerance_sweep(
@@ -101,7 +103,9 @@ def tolerance_sweep(
     return groups.select(F.inline("outcomes"))
 
 
-def lines_versus_subtotal(documents: DataFrame, tolerance: Decimal = DEFAULT_TOLERANCE) -> DataFrame:
+def lines_versus_subtotal(
+    documents: DataFrame, tolerance: Decimal = DEFAULT_TOLERANCE
+) -> DataFrame:
     """Whether the lines of each valid document add up to its subtotal."""
     line_total = F.sum("line_amount")
     gap = (line_total - F.col("subtotal")).cast(MONEY_SUM)

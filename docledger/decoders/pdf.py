@@ -9,6 +9,7 @@ MAX_INFLATED_BYTES = 1 << 30
 
 _OBJECT = re.compile(rb"(?<!\d)(\d++)\s+\d+\s+obj\b(.*?)(?:\b(stream)\r?\n|endobj|\Z)", re.S)
 _DIRECT_LENGTH = re.compile(rb"/Length\s+(\d++)(?!\s+\d+\s+R)")
+_STREAM_END = re.compile(rb"\s*endstream")
 _TOKEN = re.compile(rb"%[^\r\n]*|<<|<[0-9A-Fa-f\s]*>|\(|/[^\s()<>\[\]/%]*|[A-Za-z'\"*]+")
 _STRING_MARK = re.compile(rb"\\.|[()]", re.S)
 _ESCAPE = re.compile(rb"\\(?:([0-7]{1,3})|\r\n?|\n|(.))", re.S)
@@ -43,7 +44,9 @@ def _objects(content: bytes) -> Iterator[tuple[int, _Object]]:
         position = start = found.end()
         if found[3]:
             length = _DIRECT_LENGTH.search(found[2])
-            position = start + int(length[1]) if length else content.index(b"endstream", start)
+            position += int(length[1]) if length else 0
+            if not _STREAM_END.match(content, position):
+                position = content.index(b"endstream", start)
         yield int(found[1]), _Object(found[2], content[start:position])
 
 

@@ -53,6 +53,6 @@ def printed_integer(text: Column) -> Column:
 
 
 def printed_currency(text: Column, aliases: Mapping[str, str]) -> Column:
-    """Read a currency name or symbol that ``aliases`` lists in lower case, or a three-letter code."""
+    """Read a name or symbol that ``aliases`` lists in lower case, or a three-letter code."""
     code = F.when(text.rlike(r"\A[A-Za-z]{3}\z"), F.upper(text))
     return F.coalesce(translate(F.lower(text), aliases), code)

@@ -2,7 +2,8 @@
 
 Each invoice and each of its lines yields a few observations. An observation is compared with all
 others of the same vendor, leaving itself out, and its surprise is how much less likely it is than a
-typical one, in nats. A habit is only counts and sums, so a vendor of any size is learned in parallel.
+typical one, in nats. A habit is only counts and sums, so even the largest vendor is learned in
+parallel.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -34,9 +35,9 @@ def invoice_anomaly_scores(documents: DataFrame) -> DataFrame:
     """
     invoices = checkpoint(
         valid_originals(documents, INVOICE).select(
-            *("document_id", non_blank(vendor_key()).alias("vendor_key"), "currency", "total_amount"),
-            *("subtotal", "tax_amount", "payment_terms", "line_items"),
-            *("document_date", "due_date", "ingested_at"),
+            "document_id", non_blank(vendor_key()).alias("vendor_key"), "currency",
+            "total_amount", "subtotal", "tax_amount", "payment_terms", "line_items",
+            "document_date", "due_date", "ingested_at",
         )
     )
     seen = checkpoint(_observations(invoices))
@@ -53,7 +54,10 @@ def invoice_anomaly_scores(documents: DataFrame) -> DataFrame:
     )
     total = F.round(sum(map(F.col, scores.values())), 4)
     highest = F.greatest(
-        *[F.struct(F.col(name).alias("score"), F.lit(a).alias("aspect")) for a, name in scores.items()]
+        *[
+            F.struct(F.col(name).alias("score"), F.lit(aspect).alias("aspect"))
+            for aspect, name in scores.items()
+        ]
     )
     scored = (
         invoices.select(*_INVOICE)
@@ -84,13 +88,14 @@ def _observations(invoices: DataFrame) -> DataFrame:
         )
 
     currency, issued = F.col("currency"), F.col("document_date")
+    days_in_transit = F.datediff(utc_day("ingested_at"), issued)
     of_header = F.array(
         observation("amount", currency, F.log1p("total_amount"), 1.0),
         observation("tax", "rate", F.asinh(ratio(or_zero("tax_amount"), "subtotal")), 0.02),
         observation("terms", "days to pay", F.asinh(F.datediff("due_date", issued) / 30), 0.2),
         observation("terms", "wording", choice=F.lower(F.trim("payment_terms"))),
         observation("terms", "currency", choice=currency),
-        observation("timing", "delay", F.asinh(F.datediff(utc_day("ingested_at"), issued) / 7), 0.5),
+        observation("timing", "delay", F.asinh(days_in_transit / 7), 0.5),
         observation("timing", "weekend", choice=F.weekday(issued) >= 5),
     )
     of_line = F.array(
@@ -104,7 +109,7 @@ def _observations(invoices: DataFrame) -> DataFrame:
 
 
 def _measure_surprises(seen: DataFrame) -> DataFrame:
-    """By a Student t distribution, whose heavy tails keep one wild value from deciding everything."""
+    """By a Student t distribution, whose heavy tails keep one wild value from deciding all."""
     value, count = F.col("measure"), F.col("count")
     habits = seen.groupBy(*_HABIT).agg(
         F.count("*").alias("count"), F.avg(value).alias("mean"), F.var_pop(value).alias("variance")
@@ -125,4 +130,5 @@ def _choice_surprises(seen: DataFrame) -> DataFrame:
     rated = lookup(choices, favourites, _HABIT, "inner").select(
         *_HABIT, "choice", F.log(F.col("most") / F.col("count")).alias("surprise")
     )
-    return lookup(seen, rated, [*_HABIT, "choice"], "inner").select("document_id", "aspect", "surprise")
+    compared = lookup(seen, rated, [*_HABIT, "choice"], "inner")
+    return compared.select("document_id", "aspect", "surprise")

@@ -35,7 +35,7 @@ class TokenClassifier:
     def fit(cls, examples: DataFrame, penalty: float = 1.0, steps: int = 25) -> "TokenClassifier":
         """Learn from rows with ``tokens`` and a ``label``. Equal rows are weighed, not repeated.
 
-        ``penalty`` is the precision of a normal prior on the weights, and so fades as the data grows.
+        ``penalty`` is the precision of a normal prior on the weights, so it fades with more data.
         """
         counted = checkpoint(examples.groupBy("tokens", "label").agg(F.count("*").alias("weight")))
         sizes = dict(counted.groupBy("label").sum("weight").take(MAX_CLASSES + 1))

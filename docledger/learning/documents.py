@@ -39,9 +39,8 @@ def learn_document_type(parsed: DataFrame, reviews: DataFrame) -> DataFrame:
             F.array(F.concat(label, F.lit(":")), F.concat(label, F.lit(":"), shape_of(value)))
         )
 
-    documents = readable_documents(parsed).select(
-        "document_id", F.array_distinct(F.flatten(F.transform(text_lines(), tokens))).alias("tokens")
-    )
+    all_tokens = F.array_distinct(F.flatten(F.transform(text_lines(), tokens)))
+    documents = readable_documents(parsed).select("document_id", all_tokens.alias("tokens"))
     labels = reviews.select("document_id", F.col("document_type").alias("label"))
     documents = checkpoint(
         documents.join(labels, "document_id", "left").withColumn(
@@ -50,8 +49,8 @@ def learn_document_type(parsed: DataFrame, reviews: DataFrame) -> DataFrame:
     )
     classifier = TokenClassifier.fit(documents.where(F.col("data_split") == TRAIN))
     return classifier.predict(documents).selectExpr(
-        *("document_id", "data_split", "label AS reviewed_type"),
-        *("predicted AS predicted_type", "confidence"),
+        "document_id", "data_split", "label AS reviewed_type",
+        "predicted AS predicted_type", "confidence",
     )
 
 
@@ -78,8 +77,8 @@ def learn_header_fields(
 
     def likeliest(name: str) -> Column:
         probability = classifier.probability_of(name)
-        line = F.when(probability >= min_probability, F.struct(probability, -F.col("place"), "value"))
-        return F.max(line)["value"].alias(name)
+        line = F.struct(probability, -F.col("place"), "value")
+        return F.max(F.when(probability >= min_probability, line))["value"].alias(name)
 
     lines = classifier.score(_described_lines(documents))
     found = lines.groupBy("document_id", "data_split").agg(*map(likeliest, LEARNED_FIELDS))
@@ -93,7 +92,7 @@ def suggest_field_labels(
     min_lines: int = 3,
     min_percent: int = 80,
 ) -> DataFrame:
-    """Rows to add to the vocabulary: unknown labels whose values clerks keep recording as one field.
+    """New vocabulary rows: unknown labels whose values clerks keep recording as one field.
 
     A label is suggested for the field that it agrees with most often, if that is so for at least
     ``min_percent`` of ``min_lines`` or more reviewed lines.
@@ -137,7 +136,7 @@ def _agreements(printed: Column) -> dict[str, Column]:
 
 
 def _described_lines(documents: DataFrame) -> DataFrame:
-    """Each line with its ``place``, ``value`` and ``tokens``; a document without any keeps a row."""
+    """Each line with its ``place``, ``value`` and ``tokens``; at least one row per document."""
     label, place, shape = F.col("line.label"), F.col("place"), F.col("shape")
     traits = {
         "label": label,

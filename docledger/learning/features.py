@@ -11,7 +11,7 @@ _LABELLED_LINE = r"(?s)\A *+([^:]*+(?=:)|.*?\S(?=  ++\S)|):?(.*)"
 
 
 def text_lines() -> Column:
-    """The text lines of a document as a lower-case ``label``, which may be empty, and a ``value``."""
+    """The text lines of a document as a lower-case ``label``, perhaps empty, and a ``value``."""
 
     def split(text: Column) -> Column:
         label, value = (F.trim(F.regexp_extract(text, _LABELLED_LINE, part)) for part in (1, 2))

@@ -1,7 +1,7 @@
 """Forecast the monthly spend of regular vendors.
 
-One vendor's months are too few and too erratic to fit alone. Each series is therefore divided by its
-own mean, all of them together give a common trend and yearly cycle, and a vendor's own trend is
+One vendor's months are too few and too erratic to fit alone. Each series is therefore divided by
+its own mean, all of them together give a common trend and yearly cycle, and a vendor's own trend is
 added only as far as it stands out from that vendor's noise (empirical Bayes shrinkage).
 """
 
@@ -33,13 +33,14 @@ def forecast_vendor_spend(
     month, spend = F.col("month"), F.col("total_spend")
     months = history_months + horizon_months
     is_history = month < history_months
+    by_month = [or_zero(F.max(F.when(month == number, spend))) for number in range(months)]
     series = checkpoint(
         monthly_spend(vendor_spend)
         .withColumn("month", month_number("spend_month") - month_number(F.lit(first_month)))
         .where(month.between(0, months - 1))
         .groupBy(*_SERIES)
         .agg(
-            F.array(*[or_zero(F.max(F.when(month == n, spend))) for n in range(months)]).alias("spends"),
+            F.array(*by_month).alias("spends"),
             ratio(F.sum(F.when(is_history, spend)), F.lit(history_months)).alias("history_mean"),
             F.count_if(is_history & (spend > 0)).alias("active_months"),
         )

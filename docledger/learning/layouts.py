@@ -26,7 +26,7 @@ _TRAITS = ("table_heading", "separator", *CORE_FIELDS)
 
 
 def document_layouts(parsed: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Each readable document with its ``layout_id``, that layout's traits and what the rules miss."""
+    """Each readable document with its ``layout_id``, that layout and what the rules miss."""
     documents = checkpoint(_describe(readable_documents(parsed), vocabulary))
 
     def without(left_out: str) -> Column:
@@ -53,8 +53,8 @@ def document_layouts(parsed: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 def discover_layouts(parsed: DataFrame, vocabulary: Vocabulary, labels_shown: int = 5) -> DataFrame:
     """One row per layout: its traits, how many of its documents the rules fail on, and likely why.
 
-    The rules fail on a document if they find no value for one of the :data:`CORE_FIELDS`, or no item
-    in its table. ``unknown_labels`` lists the layout's commonest labels that the vocabulary lacks.
+    The rules fail on a document if they find no value for one of the :data:`CORE_FIELDS`, or no
+    item in its table. ``unknown_labels`` lists the commonest labels that the vocabulary lacks.
     """
     documents = checkpoint(document_layouts(parsed, vocabulary))
     has_failed = F.array_size("missed") > 0
@@ -69,9 +69,9 @@ def discover_layouts(parsed: DataFrame, vocabulary: Vocabulary, labels_shown: in
         layouts.join(_commonest(documents, "missed", len(_TRAITS)), "layout_id", "left")
         .join(_commonest(documents, "unknown_labels", labels_shown), "layout_id", "left")
         .select(
-            *("layout_id", "layout.table_heading", "layout.separator", labels.alias("core_labels")),
-            *("document_count", "failed_count", "failure_rate"),
-            *(F.col("missed").alias("missed_fields"), "unknown_labels", "example_path"),
+            "layout_id", "layout.table_heading", "layout.separator", labels.alias("core_labels"),
+            "document_count", "failed_count", "failure_rate",
+            F.col("missed").alias("missed_fields"), "unknown_labels", "example_path",
         )
     )
 
@@ -106,8 +106,9 @@ def _describe(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def _commonest(documents: DataFrame, texts: str, count: int) -> DataFrame:
-    """The ``count`` most frequent members of the array ``texts`` in each layout, joined by commas."""
-    usage = documents.select("layout_id", F.explode(texts).alias("text")).groupBy("layout_id", "text")
-    top = top_per_key(usage.count(), ["layout_id"], [F.desc("count"), "text"], count, "place")
+    """The ``count`` commonest members of the array ``texts`` in each layout, joined by commas."""
+    members = documents.select("layout_id", F.explode(texts).alias("text"))
+    usage = members.groupBy("layout_id", "text").count()
+    top = top_per_key(usage, ["layout_id"], [F.desc("count"), "text"], count, "place")
     in_order = F.sort_array(F.collect_list(F.struct("place", "text")))["text"]
     return top.groupBy("layout_id").agg(F.array_join(in_order, ", ").alias(texts))

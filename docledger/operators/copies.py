@@ -23,8 +23,8 @@ def valid_originals(documents: DataFrame, *document_types: str) -> DataFrame:
 def deduplicate_documents(documents: DataFrame) -> DataFrame:
     """The main fields of each document's first copy, and the number of paths that it came under."""
     shown = (
-        *("document_type", "business_document_number", "seller_name"),
-        *("currency", "total_amount", "validation_status"),
+        "document_type", "business_document_number", "seller_name",
+        "currency", "total_amount", "validation_status",
     )
     # Rows with one path are equal, and grouping by path first spreads a much-copied document.
     paths = documents.select("document_id", *ARRIVAL_ORDER, *shown).distinct()

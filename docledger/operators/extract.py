@@ -27,7 +27,7 @@ _ROW_KEYS = ("document_id", "source_file_path")
 
 
 def extract_fields(parsed: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add ``extracted_document``, the JSON answer with all fields and items, and ``extracted_at``."""
+    """Add ``extracted_document``, the JSON answer with fields and items, and ``extracted_at``."""
     return write_answers(computed_once(parsed, findings=_findings(vocabulary)), vocabulary)
 
 
@@ -67,7 +67,7 @@ def labelled_fields(parsed: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def canonical_values(fields: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """The dates, numbers and currencies among :func:`labelled_fields`, each beside its typed value."""
+    """The dates, numbers and currencies among :func:`labelled_fields`, with their typed values."""
     columns = {"date": "date_value", "number": "number_value", "currency": "currency_code"}
     kind, printed = F.col("field_type"), F.col("raw_value")
     return fields.where(kind.isin(*columns)).select(
@@ -96,7 +96,7 @@ def line_items(parsed: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def labelled_lines() -> Column:
-    """The ``Label: value`` lines of a document: lower-case ``label``, ``raw_value`` and ``page``."""
+    """A document's ``Label: value`` lines as lower-case ``label``, ``raw_value`` and ``page``."""
 
     def split(element: Column) -> Column:
         text = element["text"]

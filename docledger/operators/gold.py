@@ -37,9 +37,9 @@ def valid_document_lines(lines: DataFrame, documents: DataFrame) -> DataFrame:
     """
     copies = valid_documents(documents).groupBy("document_id").agg(F.count("*").alias("copies"))
     published = lines.select(
-        *("document_id", "document_type", "business_document_number", "line_number"),
-        *("description", "quantity", "unit_price", "line_amount"),
-        *("currency", "line_validation_status"),
+        "document_id", "document_type", "business_document_number", "line_number",
+        "description", "quantity", "unit_price", "line_amount",
+        "currency", "line_validation_status",
     )
     return repeat_rows(lookup(published, copies, ["document_id"], "inner"), "copies")
 
@@ -47,29 +47,29 @@ def valid_document_lines(lines: DataFrame, documents: DataFrame) -> DataFrame:
 def invoices(valid: DataFrame) -> DataFrame:
     """The invoices among valid documents, in the words of accounts payable."""
     return of_type(valid, INVOICE).selectExpr(
-        *("document_id", "invoice_number", "purchase_order_number"),
-        *("document_date AS invoice_date", "due_date"),
-        *("seller_name AS vendor_name", "buyer_name AS customer_name"),
-        *("currency", *_AMOUNTS, "payment_terms", *_PROVENANCE),
+        "document_id", "invoice_number", "purchase_order_number",
+        "document_date AS invoice_date", "due_date",
+        "seller_name AS vendor_name", "buyer_name AS customer_name",
+        "currency", *_AMOUNTS, "payment_terms", *_PROVENANCE,
     )
 
 
 def purchase_orders(valid: DataFrame) -> DataFrame:
     """The orders among valid documents, each under its business number."""
     return of_type(valid, PURCHASE_ORDER).selectExpr(
-        *("document_id", "business_document_number AS purchase_order_number"),
-        *("document_date AS purchase_order_date", "requested_ship_date"),
-        *("buyer_name", "seller_name AS vendor_name"),
-        *("currency", *_AMOUNTS, *_PROVENANCE),
+        "document_id", "business_document_number AS purchase_order_number",
+        "document_date AS purchase_order_date", "requested_ship_date",
+        "buyer_name", "seller_name AS vendor_name",
+        "currency", *_AMOUNTS, *_PROVENANCE,
     )
 
 
 def receipts(valid: DataFrame) -> DataFrame:
     """The receipts among valid documents."""
     return of_type(valid, RECEIPT).selectExpr(
-        *("document_id", "receipt_number"),
-        *("document_date AS transaction_date", "seller_name AS merchant_name"),
-        *("currency", "subtotal", "tax_amount", "total_amount", "payment_method", *_PROVENANCE),
+        "document_id", "receipt_number",
+        "document_date AS transaction_date", "seller_name AS merchant_name",
+        "currency", "subtotal", "tax_amount", "total_amount", "payment_method", *_PROVENANCE,
     )
 
 

@@ -40,9 +40,9 @@ BUSINESS_COLUMNS = ("document_type", "business_document_number", *HEADER_NAMES[1
 PAYLOAD_COLUMNS = ("line_items", "parsed_document", "extracted_document")
 DOCUMENT_COLUMNS = (
     *FILE_COLUMNS,
-    *("ingested_at", "parsed_at", "extracted_at", "processed_at"),
+    "ingested_at", "parsed_at", "extracted_at", "processed_at",
     *BUSINESS_COLUMNS,
-    *("calculated_total", "total_variance", "validation_status"),
+    "calculated_total", "total_variance", "validation_status",
     *PAYLOAD_COLUMNS,
 )
 
@@ -59,7 +59,7 @@ def normalize_headers(extracted: DataFrame, strict: bool = False) -> DataFrame:
 def validate_documents(
     extracted: DataFrame, tolerance: Decimal = DEFAULT_TOLERANCE, strict: bool = False
 ) -> DataFrame:
-    """Normalize and judge each stored answer, giving all :data:`DOCUMENT_COLUMNS`. No row is dropped.
+    """Normalize and judge every stored answer, giving all :data:`DOCUMENT_COLUMNS`.
 
     What the rules read is computed once. Any other field is read only if a later step selects it.
     """

@@ -12,9 +12,9 @@ from docledger.operators.conversion import item_value
 from docledger.schema import DEFAULT_TOLERANCE, ITEM_FIELDS, MONEY, VALID
 
 LINE_COLUMNS = (
-    *("document_id", "document_type", "business_document_number"),
-    *("line_number", "description", "quantity", "unit_price", "line_amount"),
-    *("calculated_line_amount", "line_amount_variance", "line_validation_status", "currency"),
+    "document_id", "document_type", "business_document_number",
+    "line_number", "description", "quantity", "unit_price", "line_amount",
+    "calculated_line_amount", "line_amount_variance", "line_validation_status", "currency",
 )
 
 _JUDGED_COLUMNS = ("description", "quantity", "unit_price", "line_amount")

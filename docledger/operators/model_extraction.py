@@ -1,4 +1,4 @@
-"""Extraction by a model that the user supplies, with every answer kept so that it is bought once."""
+"""Extraction by a model that the user supplies. Every answer is kept, so it is bought once."""
 
 import hashlib
 import logging
@@ -22,6 +22,8 @@ from docledger.sources.filesystem import FileSystem
 from docledger.sources.scratch import new_folder
 from docledger.sources.vocabulary import Vocabulary
 
+_DOCUMENTS_PER_TASK = 2_000
+
 _PRINTED = T.MapType(T.StringType(), T.StringType())
 _FINDINGS = (
     T.StructType()
@@ -89,17 +91,21 @@ class AnswerStore:
         )
         unanswered = texts.join(self._stored(), "document_id", "left_anti")
         queue = f"{new_folder(self.spark)}/queue"
-        unanswered.withColumn("ticket", F.xxhash64("document_id")).write.parquet(queue)
+        unanswered.write.parquet(queue)
         pending = self.spark.read.parquet(queue)
         count = pending.count()
         instalments = math.ceil(count / self.documents_per_commit)
+        # Spark sizes tasks by bytes, but a model call is slow however short the text is.
+        tasks = max(
+            self.spark.sparkContext.defaultParallelism,
+            min(count, self.documents_per_commit) // _DOCUMENTS_PER_TASK,
+        )
         for number in range(instalments):
-            # Tasks are sized by bytes, but a model call is slow however short the text is.
-            due = pending.where(F.pmod("ticket", F.lit(instalments)) == number).repartition(
-                self.spark.sparkContext.defaultParallelism, "document_id"
-            )
+            is_due = F.pmod(F.xxhash64("document_id"), F.lit(instalments)) == number
+            due = pending.where(is_due).repartition(tasks, "document_id")
             answered = due.select("document_id", self._ask(F.col("text")).alias("findings"))
-            answered.withColumn("findings", _without_cards()).write.mode("append").parquet(self.path)
+            masked = answered.withColumn("findings", _without_cards())
+            masked.write.mode("append").parquet(self.path)
         return count
 
     def attach(self, parsed: DataFrame) -> DataFrame:
@@ -124,7 +130,7 @@ class AnswerStore:
                 findings += _call(model, texts[start : start + size].to_pylist(), schema)
             return pa.array(findings, arrow_type)
 
-        # Spark may evaluate a deterministic function several times per row, and each would be billed.
+        # Spark may evaluate a deterministic function more than once per row, each at a cost.
         return ask.asNondeterministic()(text)
 
 

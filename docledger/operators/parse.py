@@ -77,7 +77,7 @@ def _parse_file(content: bytes, decoders: Sequence[Decoder | None]) -> dict:
         try:
             return _as_document(decoder(content))
         except (ImportError, FileNotFoundError):
-            # A missing library or program is the cluster's fault, and must not be stored as the file's.
+            # A missing library or program is the cluster's fault, not the file's.
             raise
         except Exception as error:
             errors.append(f"{type(error).__name__}: {error}")

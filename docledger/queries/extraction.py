@@ -17,7 +17,8 @@ from docledger.sources.vocabulary import Vocabulary
 
 def classify_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of each parsed document, from its title."""
-    titles = Vocabulary.from_tables(value_aliases=inputs.read(spark, data_dir, inputs.VALUE_ALIASES))
+    aliases = inputs.read(spark, data_dir, inputs.VALUE_ALIASES)
+    titles = Vocabulary.from_tables(value_aliases=aliases)
     return extract.classify_documents(inputs.parsed(spark, data_dir), titles)
 
 
@@ -62,7 +63,7 @@ def parse_scanned_documents(
 
     The default only recovers plain text from old Office files. Pass an OCR decoder to read images.
     """
-    bronze = ingest(inputs.read(spark, data_dir, inputs.FIRST_DELIVERY))
+    bronze = ingest(inputs.files(spark, data_dir, inputs.FIRST_DELIVERY))
     return parse_outcomes(parse_documents(bronze, scan_decoder=decoder))
 
 

@@ -36,6 +36,11 @@ def document_dataset(data_dir: str, name: str) -> Dataset:
     return Dataset(data_dir, name, spread_by="source_file_path")
 
 
+def files(spark: SparkSession, data_dir: str, delivery: str) -> DataFrame:
+    """The files of an archived delivery."""
+    return Dataset(data_dir, delivery, spread_by="path").read(spark)
+
+
 def parsed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed files that await extraction."""
     return document_dataset(data_dir, PARSED).read(spark)
@@ -86,11 +91,14 @@ def scratch_target(spark: SparkSession) -> Target:
 
 def deliver(spark: SparkSession, data_dir: str, delivery: str, target: Target) -> None:
     """Put the files of an archived delivery into the target's watched folder."""
-    unpack_files(read(spark, data_dir, delivery), target.source_path)
+    unpack_files(files(spark, data_dir, delivery), target.source_path)
 
 
 def run_after_each(job: DocumentJob, data_dir: str, deliveries: Sequence[str | None]) -> Column:
-    """Run the job after each delivery (``None`` for none); tell which run, from 1, ingested a row."""
+    """Run the job after each delivery, where ``None`` delivers nothing.
+
+    The result tells from a row's ``ingested_at`` which of these runs, from 1, brought it in.
+    """
     ingested_at = F.unix_micros("ingested_at")
     runs = []
     for number, delivery in enumerate(deliveries, 1):

@@ -36,7 +36,10 @@ def learn_expense_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_vendor_spend(
-    spark: SparkSession, data_dir: str, first_month: date = date(2023, 1, 1), history_months: int = 21
+    spark: SparkSession,
+    data_dir: str,
+    first_month: date = date(2023, 1, 1),
+    history_months: int = 21,
 ) -> DataFrame:
     """The next three months of each regular vendor's spend, beside what really came."""
     spend = inputs.vendor_spend(spark, data_dir)

@@ -33,8 +33,8 @@ def incremental_update(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup(job.read("silver_documents"), in_gold, ["document_id"]).select(
         "source_file_path",
         run_number.alias("run_number"),
-        *("document_id", "source_modified_at", "document_type", "business_document_number"),
-        *("total_amount", "validation_status"),
+        "document_id", "source_modified_at", "document_type", "business_document_number",
+        "total_amount", "validation_status",
         or_zero(F.array_size("line_items")).alias("line_count"),
         or_zero("count").alias("gold_row_count"),
     )

@@ -10,7 +10,8 @@ WITH weights AS (
     SELECT *, total * weight // all_weights AS share,
         total - sum(share) OVER (PARTITION BY document_id) AS left_over,
         row_number() OVER (
-            PARTITION BY document_id ORDER BY total * weight % all_weights DESC, line_position) AS claim,
+            PARTITION BY document_id ORDER BY total * weight % all_weights DESC, line_position)
+                AS claim,
         CAST(share + (claim <= left_over)::INTEGER AS DECIMAL(20, 0)) * 0.01 AS allocated_total
     FROM weights
 )

@@ -6,6 +6,7 @@ WITH titles AS (
     GROUP BY row_id
 )
 SELECT document_id, source_file_path,
-    CASE WHEN len(parsed_document.elements) > 0 THEN coalesce(meaning, 'other') END AS document_type,
+    CASE WHEN len(parsed_document.elements) > 0 THEN coalesce(meaning, 'other') END
+        AS document_type,
     title
 FROM numbered_parses LEFT JOIN titles USING (row_id)

@@ -14,5 +14,6 @@ SELECT i.document_id AS invoice_document_id, i.invoice_number,
         ELSE 'MATCHED'
     END AS match_status
 FROM (FROM judged_headers WHERE validation_status = 'VALID' AND document_type = 'invoice') i
-LEFT JOIN (FROM judged_headers WHERE validation_status = 'VALID' AND document_type = 'purchase_order') o
+LEFT JOIN (FROM judged_headers WHERE validation_status = 'VALID'
+    AND document_type = 'purchase_order') o
     ON i.po_number = o.po_number

@@ -1,5 +1,6 @@
 -- uses: gold_documents
 SELECT document_id, business_document_number AS purchase_order_number,
-    document_date AS purchase_order_date, requested_ship_date, buyer_name, seller_name AS vendor_name,
+    document_date AS purchase_order_date, requested_ship_date, buyer_name,
+    seller_name AS vendor_name,
     currency, subtotal, tax_amount, shipping_amount, discount_amount, total_amount, source_file_name
 FROM gold_documents WHERE document_type = 'purchase_order'

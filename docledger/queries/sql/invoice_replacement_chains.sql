@@ -5,7 +5,8 @@ WITH RECURSIVE numbered AS (
         nullif(upper(regexp_extract(notes, '(?i:replaces invoice )([A-Za-z0-9/-]+)', 1)), '')
             AS replaces_key
     FROM original_invoices WHERE vendor_key <> '' AND invoice_key <> ''
-    QUALIFY row_number() OVER (PARTITION BY vendor_key, invoice_key ORDER BY ingested_at, document_id) = 1
+    QUALIFY row_number() OVER (PARTITION BY vendor_key, invoice_key ORDER BY ingested_at,
+        document_id) = 1
 ), walks AS (
     SELECT n.vendor_key, n.invoice_key, n.invoice_key AS original_key, 0 AS depth
     FROM numbered n ANTI JOIN numbered p

@@ -7,7 +7,8 @@ WITH items AS (
     WHERE json_type(response, '$.line_items') = 'ARRAY'
 )
 SELECT *,
-    CAST(coalesce(TRY_CAST(item_json ->> '$.line_number.value' AS INTEGER), line_position) AS INTEGER)
+    CAST(coalesce(TRY_CAST(item_json ->> '$.line_number.value' AS INTEGER), line_position)
+        AS INTEGER)
         AS line_number,
     trim(item_json ->> '$.description.value', ' ') AS description,
     lower(description) AS item,

@@ -5,7 +5,8 @@ WITH files AS (
         count(error) OVER (PARTITION BY parse_month, file_extension, error) AS error_count
     FROM (SELECT DISTINCT * FROM parsed_documents)
 )
-SELECT parse_month, file_extension, count(*) AS file_count, count(*) FILTER (failed) AS failed_count,
+SELECT parse_month, file_extension, count(*) AS file_count,
+    count(*) FILTER (failed) AS failed_count,
     failed_count / file_count AS failure_rate,
     CAST(coalesce(sum(pages) FILTER (NOT failed), 0) AS BIGINT) AS page_count,
     first(error ORDER BY error_count DESC, error) AS top_error

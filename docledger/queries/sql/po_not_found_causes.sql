@@ -7,7 +7,8 @@ WITH missing AS (
     WHERE document_type = 'purchase_order'
 ), witnessed AS (
     SELECT *,
-        (SELECT min(document_id) FROM all_orders WHERE NOT is_valid AND po_number = quoted) AS rejected,
+        (SELECT min(document_id) FROM all_orders WHERE NOT is_valid AND po_number = quoted)
+            AS rejected,
         (SELECT min(document_id) FROM all_orders
             WHERE is_valid AND upper(purchase_order_number) = quoted) AS misfiled,
         (SELECT min(document_id) FROM all_orders

@@ -1,6 +1,7 @@
 -- uses: po_cumulative_billing
 SELECT i.document_id AS invoice_document_id, o.po_number, o.document_id AS order_document_id,
-    abs(i.total_amount - o.total_amount) AS amount_gap, i.document_date - o.document_date AS days_apart,
+    abs(i.total_amount - o.total_amount) AS amount_gap,
+    i.document_date - o.document_date AS days_apart,
     count(*) OVER (PARTITION BY i.document_id) AS candidate_count
 FROM (FROM original_invoices ANTI JOIN current_orders USING (po_number)) i
 JOIN (FROM current_orders ANTI JOIN po_cumulative_billing USING (po_number)) o

@@ -8,6 +8,7 @@ WITH rated AS (
     FROM original_invoices WHERE subtotal >= 10 AND vendor_key <> ''
 )
 SELECT document_id, vendor_key, subtotal, tax_amount, tax_percent,
-    quantile_disc(tax_percent, 0.5) OVER vendor AS usual_percent, count(*) OVER vendor AS invoice_count
+    quantile_disc(tax_percent, 0.5) OVER vendor AS usual_percent,
+    count(*) OVER vendor AS invoice_count
 FROM rated WINDOW vendor AS (PARTITION BY vendor_key)
 QUALIFY invoice_count >= 5 AND abs(tax_percent - usual_percent) > 0.5

@@ -8,13 +8,15 @@ SELECT responses.*,
     coalesce(document_number, invoice_number, purchase_order_number, receipt_number)
         AS business_document_number,
     CAST(try_strptime(
-        regexp_extract(response ->> '$.document_date.value', date_shape, 1), ['%Y-%m-%d', '%Y-%m', '%Y']
+        regexp_extract(response ->> '$.document_date.value', date_shape, 1),
+        ['%Y-%m-%d', '%Y-%m', '%Y']
     ) AS DATE) AS document_date,
     CAST(try_strptime(
         regexp_extract(response ->> '$.due_date.value', date_shape, 1), ['%Y-%m-%d', '%Y-%m', '%Y']
     ) AS DATE) AS due_date,
     CAST(try_strptime(
-        regexp_extract(response ->> '$.requested_ship_date.value', date_shape, 1), ['%Y-%m-%d', '%Y-%m', '%Y']
+        regexp_extract(response ->> '$.requested_ship_date.value', date_shape, 1),
+        ['%Y-%m-%d', '%Y-%m', '%Y']
     ) AS DATE) AS requested_ship_date,
     upper(trim(response ->> '$.currency.value', ' ')) AS currency,
     trim(response ->> '$.seller_name.value', ' ') AS seller_name,

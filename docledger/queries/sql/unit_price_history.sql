@@ -4,7 +4,8 @@ WITH days AS (
     FROM priced_lines WHERE document_date IS NOT NULL GROUP BY ALL
 ), runs AS (
     SELECT *, row_number() OVER (PARTITION BY vendor_key, currency, item ORDER BY document_date)
-        - row_number() OVER (PARTITION BY vendor_key, currency, item, unit_price ORDER BY document_date)
+        - row_number() OVER (PARTITION BY vendor_key, currency, item,
+            unit_price ORDER BY document_date)
         AS run
     FROM days
 ), periods AS (
@@ -12,6 +13,8 @@ WITH days AS (
         count(*) AS day_count
     FROM runs GROUP BY ALL
 )
-SELECT vendor_key, currency, item, valid_from, lead(valid_from) OVER article AS valid_to, unit_price,
-    day_count, (unit_price - lag(unit_price) OVER article) / lag(unit_price) OVER article AS price_change
+SELECT vendor_key, currency, item, valid_from, lead(valid_from) OVER article AS valid_to,
+    unit_price,
+    day_count, (unit_price - lag(unit_price) OVER article) / lag(unit_price) OVER article
+        AS price_change
 FROM periods WINDOW article AS (PARTITION BY vendor_key, currency, item ORDER BY valid_from)

@@ -10,8 +10,10 @@ WITH known AS (
     GROUP BY label
 ), distances AS (
     SELECT *, found_label || printed_label AS alphabet, levenshtein(
-        array_to_string([chr(instr(alphabet, c)::INTEGER) FOR c IN string_split(found_label, '')], ''),
-        array_to_string([chr(instr(alphabet, c)::INTEGER) FOR c IN string_split(printed_label, '')], '')
+        array_to_string([chr(instr(alphabet, c)::INTEGER) FOR c IN string_split(found_label, '')],
+            ''),
+        array_to_string([chr(instr(alphabet, c)::INTEGER)
+            FOR c IN string_split(printed_label, '')], '')
     ) AS edits
     FROM unknown, known
 )

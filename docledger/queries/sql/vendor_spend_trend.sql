@@ -1,6 +1,7 @@
 -- uses: monthly_spend
 WITH pairs AS (
-    SELECT now.*, past.total_spend AS spent, date_diff('month', past.spend_month, now.spend_month) AS ago
+    SELECT now.*, past.total_spend AS spent,
+        date_diff('month', past.spend_month, now.spend_month) AS ago
     FROM monthly_spend now JOIN monthly_spend past USING (vendor_name, currency)
 )
 SELECT vendor_name, currency, spend_month, total_spend,

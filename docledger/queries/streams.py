@@ -54,5 +54,5 @@ def stream_unbilled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    extracted = inputs.document_dataset(data_dir, inputs.EXTRACTED).stream(stream_session(spark), PORTIONS)
-    return validate_documents(extracted)
+    extracted = inputs.document_dataset(data_dir, inputs.EXTRACTED)
+    return validate_documents(extracted.stream(stream_session(spark), PORTIONS))

@@ -8,7 +8,7 @@ from docledger.queries import inputs
 
 
 def rejected_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the rows that gold leaves out in a review table, and give them without their answers."""
+    """Store the rows that gold leaves out in a review table, and give them without answers."""
     stored = publish_review_table(inputs.documents(spark, data_dir), inputs.scratch_target(spark))
     return stored.drop("extracted_document")
 

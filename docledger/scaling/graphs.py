@@ -45,7 +45,7 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     for seed in itertools.count():
         merged = scratch_table(_merge_neighbours(edges, seed, edges_per_chunk))
         passes.append(merged)
-        edges = scratch_table(_contract(edges, merged))
+        edges = scratch_table(_edges_between(edges, merged))
         if edges.isEmpty():
             break
     components = passes.pop()
@@ -60,10 +60,11 @@ def follow_parents(links: DataFrame) -> DataFrame:
     """The ``root`` that each ``node`` of ``links`` reaches through ``parent``, and its ``depth``.
 
     A root is a parent that has no row of its own. In each pass an unfinished walk is extended by
-    the walks of the nodes that it reaches, which multiplies its length. A pass that finishes no walk
-    proves that the rest run into loops; their root and depth are null.
+    the walks of the nodes that it reaches, which multiplies its length. A pass that finishes no
+    walk proves that the rest run into loops; their root and depth are null.
     """
-    walks = scratch_table(links.selectExpr("node", "parent AS root", "1L AS depth", "false AS done"))
+    first_steps = links.selectExpr("node", "parent AS root", "1L AS depth", "false AS done")
+    walks = scratch_table(first_steps)
     unfinished = None
     while True:
         onward = walks.toDF("root", "next_root", "next_depth", "next_done")
@@ -79,7 +80,9 @@ def follow_parents(links: DataFrame) -> DataFrame:
         before, unfinished = unfinished, walks.where("NOT done").count()
         if unfinished in (0, before):
             break
-    return walks.selectExpr("node", "if(done, root, NULL) AS root", "if(done, depth, NULL) AS depth")
+    return walks.selectExpr(
+        "node", "if(done, root, NULL) AS root", "if(done, depth, NULL) AS depth"
+    )
 
 
 def _merge_neighbours(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFrame:
@@ -100,7 +103,7 @@ def _merge_neighbours(edges: DataFrame, seed: int, edges_per_chunk: int) -> Data
     )
 
 
-def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
+def _edges_between(edges: DataFrame, merged: DataFrame) -> DataFrame:
     renamed = lookup(edges, merged.toDF("node", "one"), ["node"], "inner")
     renamed = lookup(renamed, merged.toDF("neighbour", "other"), ["neighbour"], "inner")
     ends = F.least("one", "other").alias("node"), F.greatest("one", "other").alias("neighbour")
@@ -138,6 +141,5 @@ def _merge_chunk(edges: pa.Table) -> pa.Table:
 
     nodes = np.unique(sources)
     leaders = by_rank[leader[nodes]]
-    return pa.table(
-        {"node": names.take(by_rank[nodes]), "component": names.take(leaders), "rank": ranks[leaders]}
-    )
+    columns = [names.take(by_rank[nodes]), names.take(leaders), ranks[leaders]]
+    return pa.table(columns, ["node", "component", "rank"])

@@ -12,7 +12,7 @@ def top_per_key(
     """The first ``count`` rows of each group, numbered from 1 in the column ``rank``.
 
     Spark applies a limit on ``row_number`` before the shuffle as well as after it (a partial
-    ``WindowGroupLimit``), so a group sends at most ``count`` rows per input task, whatever its size.
+    ``WindowGroupLimit``), so a group of any size sends at most ``count`` rows per input task.
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(rank, place).where(F.col(rank) <= count)

@@ -81,13 +81,12 @@ def accumulate(
     ).dropna(how="all", subset=[f"_beyond_{name}" for name in measures])
     # Only its first and its last group can reach beyond a slice: two rows per slice at most.
     joined = lookup(within, F.broadcast(handed_over), cell)
-    return joined.select(
-        *rows.columns, *[m.merge(name, f"_beyond_{name}").alias(name) for name, m in measures.items()]
-    )
+    merged = [m.merge(name, f"_beyond_{name}").alias(name) for name, m in measures.items()]
+    return joined.select(*rows.columns, *merged)
 
 
 def lower_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """The exact ``median`` and the ``size`` of each group; the lower middle value if that is even."""
+    """The ``size`` and the exact ``median`` of each group, the lower of two middle values."""
     counts = rows.groupBy(*keys, value).agg(F.count("*").alias("equal"))
     placed = accumulate(counts, keys, [value], below=sum_before("equal"), above=sum_after("equal"))
     below, equal, above = F.col("below"), F.col("equal"), F.col("above")

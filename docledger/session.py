@@ -28,14 +28,6 @@ _STREAM_DEFAULTS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
-_LOCAL_STREAM_DEFAULTS = {
-    # On a local disk the default manager starts shell commands for every file that it renames.
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing."
-        "FileSystemBasedCheckpointFileManager"
-    ),
-}
-
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -52,14 +44,7 @@ def stream_session(spark: SparkSession, defaults: Mapping[str, str] | None = Non
 
     Whatever the caller has set explicitly wins over the tuning and over ``defaults``.
     """
-    cores = spark.sparkContext.defaultParallelism
-    tuning = _STREAM_DEFAULTS | {
-        # A batch of n files is otherwise looked up in n tasks.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores)
-    }
-    if is_local(spark):
-        # A stateful stream keeps its first partition count, and 200 is too many for one machine.
-        tuning |= _LOCAL_STREAM_DEFAULTS | {"spark.sql.shuffle.partitions": str(cores)}
+    tuning = _STREAM_DEFAULTS | (_single_machine_tuning(spark) if is_local(spark) else {})
     session = spark.newSession()
     inherited = session.conf.getAll
     for key, value in {**tuning, **(defaults or {}), **spark.conf.getAll}.items():
@@ -73,3 +58,18 @@ def stream_session(spark: SparkSession, defaults: Mapping[str, str] | None = Non
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run on this machine."""
     return spark.sparkContext.master.startswith("local")
+
+
+def _single_machine_tuning(spark: SparkSession) -> dict[str, str]:
+    cores = str(spark.sparkContext.defaultParallelism)
+    return {
+        # A stateful stream keeps its first partition count, and 200 is too many for one machine.
+        "spark.sql.shuffle.partitions": cores,
+        # A batch of n files is otherwise looked up in n tasks.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+        # On a local disk the default manager starts shell commands for every file that it renames.
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing."
+            "FileSystemBasedCheckpointFileManager"
+        ),
+    }

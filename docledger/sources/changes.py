@@ -1,8 +1,8 @@
 """Upserts and deletes on plain Parquet, for the results of streams.
 
 Each batch writes only what it changes, into a folder of its own that counts once it is complete.
-Readers apply the changes to the latest snapshot. Nothing is rewritten in place or deleted, so a batch
-that is replayed after a failure either finds its folder complete or starts a new one.
+Readers apply the changes to the latest snapshot. Nothing is rewritten in place or deleted, so a
+batch that is replayed after a failure either finds its folder complete or starts a new one.
 """
 
 import uuid
@@ -42,7 +42,7 @@ class ChangeTable:
         return batch_id <= latest
 
     def upsert(self, batch_id: int, rows: DataFrame, removed: DataFrame | None = None) -> None:
-        """Put ``rows`` in the place of earlier rows with their keys, and drop the keys ``removed``."""
+        """Replace the earlier rows with the keys of ``rows``, and drop the keys ``removed``."""
         self._commit(batch_id, _flagged(rows, adds=True, removes=True), removed)
 
     def append(self, batch_id: int, rows: DataFrame, removed: DataFrame | None = None) -> None:

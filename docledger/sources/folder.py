@@ -1,4 +1,4 @@
-"""The watched folder as a table of files: ``path``, ``modification_time``, ``length``, ``content``."""
+"""The watched folder as a table: ``path``, ``modification_time``, ``length`` and ``content``."""
 
 from collections.abc import Iterable
 

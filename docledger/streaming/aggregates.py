@@ -51,7 +51,7 @@ def monitor_validation(
     )
     judged = windows.select(
         utc_day("window.start").alias("window_start"),
-        *(rows, rejected, "mismatch_count"),
+        rows, rejected, "mismatch_count",
         ratio(rejected, rows).alias("rejected_rate"),
         ((rows >= min_rows) & (rejected * 100 > rows * max_percent)).alias("alert"),
     )

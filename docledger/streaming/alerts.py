@@ -1,4 +1,4 @@
-"""Alerts on a stream of ``silver_documents`` rows: resent invoices, and orders that nobody bills."""
+"""Alerts on a stream of ``silver_documents`` rows: resent invoices and unbilled orders."""
 
 from datetime import timedelta
 
@@ -56,13 +56,14 @@ def alert_unbilled_orders(
     def first_arrival(document_type: str) -> Column:
         return F.min(F.when(F.col("document_type") == document_type, F.col("ingested_at")))
 
-    allowed = patience // timedelta(microseconds=1)
+    # Counted in microseconds, so that daylight saving time never moves a deadline.
+    due = F.unix_micros(first_arrival(PURCHASE_ORDER)) + patience // timedelta(microseconds=1)
     numbers = (
         documents.withColumn("po_number", F.explode(keys))
         .groupBy("po_number")
         .agg(
             first_arrival(PURCHASE_ORDER).alias("order_seen_at"),
-            F.timestamp_micros(F.unix_micros(first_arrival(PURCHASE_ORDER)) + allowed).alias("deadline"),
+            F.timestamp_micros(due).alias("deadline"),
             first_arrival(INVOICE).alias("first_invoice_at"),
             F.max("ingested_at").alias("checked_at"),
         )

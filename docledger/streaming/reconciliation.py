@@ -21,11 +21,11 @@ def maintain_reconciliation(documents: DataFrame, path: str) -> DataFrame:
     """
     spark = documents.sparkSession
     arriving = of_type(valid_documents(documents), INVOICE, PURCHASE_ORDER).select(
-        *("document_type", "document_id", "invoice_number"),
+        "document_type", "document_id", "invoice_number",
         order_number().alias("purchase_order_number"),
         order_key(),
         F.col("seller_name").alias("vendor_name"),
-        *("currency", "total_amount"),
+        "currency", "total_amount",
     )
     seen = ChangeTable(spark, f"{path}/documents", arriving.schema)
     nothing = seen.read(before=0)

@@ -1,4 +1,4 @@
-"""Made-up extractions drawn from very few values, so that ties, edges and crowded keys are the rule."""
+"""Made-up extractions drawn from few values, so that ties, edges and crowded keys are the rule."""
 
 import random
 from datetime import date, timedelta
@@ -18,12 +18,12 @@ def write_crowded_tables(folder: Path) -> None:
 
 
 def _row(draw: random.Random, number: int) -> dict:
-    arrival = NOON + timedelta(days=draw.choice([0, 1, 30, 60, 61, 200]), hours=draw.choice([0, 11]))
+    arrival = NOON + timedelta(draw.choice([0, 1, 30, 60, 61, 200]), hours=draw.choice([0, 11]))
     copied = draw.choices([number, draw.randrange(number + 1), 0], [80, 15, 5])[0]
     return file_row(
         f"in/{draw.random():.8f}-{number}.pdf",
         document_id=file_row(str(copied))["document_id"],
-        source_modified_at=NOON + timedelta(seconds=draw.randrange(900) * 30 + draw.choice([0, 0.5])),
+        source_modified_at=NOON + timedelta(0, draw.randrange(900) * 30 + draw.choice([0, 0.5])),
         ingested_at=arrival,
         extracted_at=arrival + timedelta(hours=draw.randrange(72)),
         parsed_document=draw.choice([None, {"page_count": 2}, {"error": "damaged"}]),

@@ -12,7 +12,7 @@ from docledger.decoders.pdf import decode_pdf
 from docledger.decoders.scans import CommandDecoder, salvage_office_text
 from tests.builders import docx, docx_of_body, pdf, pdf_of_drawings, pptx
 
-WORDS = ["(", ")", "\\", "%", " ", " | ", "<", "&", "€ä", "Tj", "endstream", "9 0 obj", "%%EOF", "7"]
+WORDS = [*"()\\% <&", " | ", "€ä", "Tj", "endstream", "9 0 obj", "%%EOF", "7"]
 LINES = st.lists(st.lists(st.sampled_from(WORDS), max_size=6).map("".join), max_size=5)
 PAGES = st.lists(LINES, min_size=1, max_size=12)
 patiently = settings(deadline=None, database=None)
@@ -44,6 +44,11 @@ def test_pdf_strings_in_all_notations():
     assert decode_pdf(pdf_of_drawings(drawing)) == [["a (nested) A\t€", "Kerned", "Hi", "oneline"]]
 
 
+def test_a_wrong_stream_length_is_forgiven():
+    content = pdf(["text"], compressed=True).replace(b"/Length ", b"/Length 9")
+    assert decode_pdf(content) == [["text"]]
+
+
 @pytest.mark.parametrize(
     ("content", "message"),
     [

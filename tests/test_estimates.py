@@ -53,12 +53,13 @@ def test_stage_latencies(spark, large_dir):
 def test_amount_quantiles(spark, large_dir):
     documents = inputs.valid_documents(spark, large_dir)
     totals = defaultdict(list)
-    for kind, currency, total in documents.select("document_type", "currency", "total_amount").collect():
-        totals[kind, currency].append(total)
+    for row in documents.select("document_type", "currency", "total_amount").collect():
+        totals[row.document_type, row.currency].append(row.total_amount)
     estimates = spend.approx_amount_quantiles(spark, large_dir).collect()
     assert len(estimates) == len(totals)
     for row in estimates:
         values = sorted(totals[row.document_type, row.currency])
-        assert (row.row_count, row.min_amount, row.max_amount) == (len(values), values[0], values[-1])
+        assert row.row_count == len(values)
+        assert (row.min_amount, row.max_amount) == (values[0], values[-1])
         for percent in (25, 50, 90, 99):
             assert_quantile(row[f"p{percent}_amount"], values, percent, 0.002)

@@ -37,14 +37,14 @@ def test_the_first_filled_line_with_a_whole_label_gives_a_field(spark):
     first = ["Total Tax: 1", "Total:  ", "Total 2", None, "NOTES : at 12:00 "]
     parsed = parsed_frame(spark, parsed_row("a", first, ["total amount:3", "Total: 4"]))
     fields = extract.labelled_fields(parsed, ENGLISH).select("field_name", "raw_value", "page")
-    assert sorted(map(tuple, fields.collect())) == [("notes", "at 12:00", 1), ("total_amount", "3", 2)]
+    assert sorted(fields.collect()) == [("notes", "at 12:00", 1), ("total_amount", "3", 2)]
 
 
 def test_each_heading_names_the_rows_up_to_the_next(spark):
     first = ["stray | 1", "Qty | Description | QTY", "2 | ring | 9", "too | few", "3 |  | 9"]
     second = ["x | bolt | 9", "Line | Amount", "Amount | Line", "(1,50) | 7", "5 | 1234567890"]
     items = extract.line_items(parsed_frame(spark, parsed_row("a", first, second)), ENGLISH)
-    shown = items.select("line_position", "page", "line_number", "description", "quantity", "amount")
+    shown = items.drop("document_id", "source_file_path", "unit_price")
     assert sorted(map(tuple, shown.collect())) == [
         (1, 1, None, "ring", 2, None),
         (2, 1, None, None, 3, None),
@@ -58,11 +58,13 @@ def test_answers_hold_canonical_values_whole_texts_and_no_card_number(spark):
     # The card number is made up for the test.
     more = ["Payment Method: 4111-1111-1111-1111", "Due Date: soon", "Notes: " + "long " * 20_000]
     table = ["ring | 1 | 1 | 1"] * 2_000
-    parsed = parsed_frame(spark, parsed_row("a", printed("Receipt", "R-1", "1,200.00", *more), table))
+    front = printed("Receipt", "R-1", "1,200.00", *more)
+    parsed = parsed_frame(spark, parsed_row("a", front, table))
     row = extracted_values(extract.extract_fields(parsed, ENGLISH)).first()
     assert (row.document_type, row.document_number, row.currency) == ("receipt", "R-1", "USD")
     assert (row.document_date, row.due_date, row.total_amount) == (date(2024, 3, 9), None, 1200)
-    assert (row.payment_method, len(row.notes), row.line_count) == ("****-****-****-1111", 99_999, 2001)
+    assert row.payment_method == "****-****-****-1111"
+    assert (len(row.notes), row.line_count) == (99_999, 2001)
 
 
 def test_a_label_can_introduce_a_new_field(spark):
@@ -112,7 +114,8 @@ def test_a_model_is_asked_once_per_document_and_again_after_a_failure(spark, tmp
     assert in_order(values, "notes") == [*notes, None, None]
     assert model.answered.value == 8
     row = values.orderBy("source_file_path").first()
-    assert (row.total_amount, row.due_date, row.line_count) == (Decimal("1.234"), date(2024, 1, 2), 1)
+    assert (row.total_amount, row.due_date) == (Decimal("1.234"), date(2024, 1, 2))
+    assert row.line_count == 1
     assert "4" * 13 not in str(spark.read.parquet(store.path).collect())
 
     recovered = CountingModel(spark, poison="nothing")
@@ -144,4 +147,5 @@ def test_the_label_matcher_finds_more_reviewed_totals_than_the_rules(spark, medi
     by_rules = extracted_values(extract.extract_fields(parsed, inputs.labels(spark, medium_dir)))
     by_model = extraction.extract_fields_with_model(spark, medium_dir)
     assert by_model.count() == parsed.count()
-    assert by_model.join(reviews, reviews.columns).count() > by_rules.join(reviews, reviews.columns).count()
+    right = [found.join(reviews, reviews.columns).count() for found in (by_model, by_rules)]
+    assert right[0] > right[1]

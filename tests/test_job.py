@@ -91,7 +91,8 @@ def test_each_path_is_processed_once_however_old_or_changed(spark, target):
     job = DocumentJob(spark, target, Settings(decoders=decoders), tables=HEADER_TABLES)
     deliver(target, a_pdf=invoice_file("first"))
     job.update()
-    deliver(target, a_pdf=invoice_file("changed"), b_pdf=invoice_file("old"), c_pdf=invoice_file("first"))
+    deliver(target, a_pdf=invoice_file("changed"), b_pdf=invoice_file("old"))
+    deliver(target, c_pdf=invoice_file("first"))
     os.utime(Path(target.source_path, "b.pdf"), (1, 1))
     job.update()
     job.update()
@@ -135,7 +136,8 @@ def test_a_refresh_touches_only_its_tables_and_the_next_update_carries_it_on(spa
 
     job = DocumentJob(spark, target, replace(lenient, tolerance=Decimal("0.01")), tables=tables)
     job.refresh(["silver_documents"])
-    assert in_order(job.read("silver_documents"), "validation_status") == ["VALID", "TOTAL_MISMATCH"]
+    statuses = in_order(job.read("silver_documents"), "validation_status")
+    assert statuses == ["VALID", "TOTAL_MISMATCH"]
     assert job.read("gold_documents").count() == 2
     assert job.warehouse.superseded_folders("silver_document_lines") == []
 
@@ -158,7 +160,8 @@ def test_a_full_refresh_reads_overwritten_files_but_keeps_the_models_answers(spa
 
     settings = Settings(model=CountingMatcher(Vocabulary.plain_english()))
     job = DocumentJob(spark, target, settings, tables=HEADER_TABLES)
-    deliver(target, a_pdf=invoice_file("old"), b_pdf=invoice_file("same"), c_pdf=invoice_file("same"))
+    deliver(target, a_pdf=invoice_file("old"), b_pdf=invoice_file("same"))
+    deliver(target, c_pdf=invoice_file("same"))
     job.update()
     deliver(target, a_pdf=invoice_file("new"))
     job.refresh_all()

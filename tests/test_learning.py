@@ -11,6 +11,7 @@ from docledger.learning.categories import learn_expense_category
 from docledger.learning.documents import LEARNED_FIELDS, learn_document_type, learn_header_fields
 from docledger.learning.forecast import forecast_vendor_spend
 from docledger.learning.layouts import discover_layouts, document_layouts
+from docledger.operators.copies import valid_originals
 from docledger.operators.parse import readable_documents
 from docledger.queries import inputs, learning
 from docledger.sources.vocabulary import Vocabulary
@@ -152,16 +153,18 @@ def test_planted_anomalies_rank_first_for_the_right_reason(spark, scattered):
 
 
 def test_every_valid_invoice_of_the_sample_data_gets_a_finite_score(spark, medium_dir):
-    scores = [row.anomaly_score for row in learning.invoice_anomaly_scores(spark, medium_dir).collect()]
-    assert len(scores) > 500 and all(0 <= score < 1000 for score in scores)
+    rows = learning.invoice_anomaly_scores(spark, medium_dir).collect()
+    assert len(rows) == valid_originals(inputs.documents(spark, medium_dir), "invoice").count()
+    assert len(rows) > 500 and all(0 <= row.anomaly_score < 1000 for row in rows)
 
 
 def test_layouts_survive_optional_and_misread_lines(spark):
-    plain = ["Date: 1", "Vendor: A", "Currency: $", "Subtotal: 1", "Total: 1", "Qty | Amount", "1 | 1"]
-    terse = [line.replace(": ", ":") for line in plain[:5]] + ["AMOUNT | QTY", "1 | 1"]
+    header = ["Date: 1", "Vendor: A", "Currency: $", "Subtotal: 1", "Total: 1"]
+    plain = [*header, "Qty | Amount", "1 | 1"]
+    terse = [line.replace(": ", ":") for line in header] + ["AMOUNT | QTY", "1 | 1"]
     foreign = ["Datum : 1", "Vendor : A", "Currency : $", "Netto : 1", "Summe : 1", "Menge | Preis"]
     # The misreading is made up for the test.
-    variants = [plain[:5], [*plain, "Notes: x"], [line.replace("Total", "T0tal") for line in plain]]
+    variants = [header, [*plain, "Notes: x"], [line.replace("Total", "T0tal") for line in plain]]
     pages = [plain] * 5 + variants + [terse] * 4 + [foreign] * 3
     parsed = parsed_frame(spark, *[parsed_row(f"{n:02d}", lines) for n, lines in enumerate(pages)])
     layouts = discover_layouts(parsed.union(parsed), Vocabulary.plain_english())
@@ -184,7 +187,8 @@ def test_layouts_of_the_sample_data_set_the_failing_documents_apart(spark, mediu
 def test_the_invoices_of_one_seller_share_a_layout_that_few_others_have(spark, medium_dir):
     layouts = document_layouts(inputs.parsed(spark, medium_dir), inputs.labels(spark, medium_dir))
     reviews = inputs.read(spark, medium_dir, inputs.REVIEWS).where("document_type = 'invoice'")
-    pairs = layouts.join(reviews, "document_id").groupBy("layout_id", "seller_name").count().dropna()
+    reviewed = layouts.join(reviews, "document_id")
+    pairs = reviewed.groupBy("layout_id", "seller_name").count().dropna()
     (invoices,) = pairs.agg(F.sum("count")).first()
     for side in ("layout_id", "seller_name"):
         in_majority = sum(most for _, most in pairs.groupBy(side).max("count").collect())

@@ -75,7 +75,8 @@ def test_the_scan_decoder_gets_only_files_without_text(spark):
             raise RuntimeError("illegible")
         return [["recognised"], ["a | b"]]
 
-    contents = {"text.pdf": pdf(["typed"]), "scan.pdf": pdf([]), "a.png": b"ink", "b.png": b"smudge"}
+    contents = {"text.pdf": pdf(["typed"]), "scan.pdf": pdf([])}
+    contents |= {"a.png": b"ink", "b.png": b"smudge"}
     rows = outcomes(spark, contents, scan_decoder=recognise)
     assert rows["text.pdf"].text == "typed"
     assert rows["scan.pdf"].text == rows["a.png"].text == "recognised\na | b"

@@ -70,7 +70,8 @@ def test_an_update_keeps_the_first_bytes_of_each_path(spark, medium_dir, deliver
 def test_a_full_refresh_takes_the_last_bytes_of_each_path(spark, medium_dir, deliveries, tables_of):
     first, later = deliveries
     expected = tables_of(later.union(first.join(later, "path", "left_anti")))
-    assert_same_rows(runs.full_refresh(spark, medium_dir), expected["gold_invoice_po_reconciliation"])
+    rebuilt = runs.full_refresh(spark, medium_dir)
+    assert_same_rows(rebuilt, expected["gold_invoice_po_reconciliation"])
 
 
 def test_a_stop_changes_nothing(spark, medium_dir, deliveries, tables_of):

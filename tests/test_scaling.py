@@ -66,9 +66,8 @@ def test_medians_are_exact(spark):
     for row in rows.collect():
         groups[row.key].append(row.value)
     medians = running.lower_medians(rows, ["key"], "value").collect()
-    assert sorted(map(tuple, medians), key=str) == sorted(
-        ((key, statistics.median_low(values), len(values)) for key, values in groups.items()), key=str
-    )
+    expected = {(key, statistics.median_low(values), len(values)) for key, values in groups.items()}
+    assert len(medians) == len(expected) and set(medians) == expected
 
 
 @pytest.mark.parametrize("rows_per_piece", [1, 7, 10_000])
@@ -94,7 +93,7 @@ def test_a_lookup_between_two_groupings_still_has_its_crowded_key_split(spark, c
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
-    rows = spark.range(60_000).selectExpr("if(id % 2 = 0, null, id % 999) AS key", "xxhash64(id) AS v")
+    rows = spark.range(60_000).selectExpr("if(id % 2 = 0, null, id % 999) key", "xxhash64(id) v")
     marked = lookup(rows, rows.groupBy("key").agg(F.max("v").alias("top")), ["key"])
     result = marked.groupBy("key").agg(F.count_if(F.col("v") == F.col("top")).alias("n"))
     assert {row.n for row in result.collect()} == {1}

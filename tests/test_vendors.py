@@ -48,7 +48,8 @@ def test_clusters_of_dense_made_up_names(spark, scattered):
     names = ["".join(draw.choices("abAя𠮷 ", k=draw.randrange(3, 10))) for _ in range(150)]
     names += ["x" * 900, "x" * 899 + "y", "Ltd", "", None]
     rows = [(str(draw.randrange(3)), name) for name in names * 2]
-    clusters = vendor_name_clusters(spark.createDataFrame(rows, ["document_id", "seller_name"])).collect()
+    documents = spark.createDataFrame(rows, ["document_id", "seller_name"])
+    clusters = vendor_name_clusters(documents).collect()
     assert {row.seller_name for row in clusters} == {n for n in names if n and n.strip()} - {"Ltd"}
     assert_clusters_equal_all_pairs(clusters)
 
@@ -59,7 +60,8 @@ def test_clusters_of_the_sample_vendors(spark, medium_dir):
 
 def test_spend_is_added_up_over_spellings_but_not_over_copies(spark):
     names = ["Acme Ltd", "Acme Ltd", "ACME", "Acne Inc", "Bolt", None]
-    copies = [file_row(path, document_id="one", extracted_document=invoice(seller_name="Bolt")) for path in "ab"]
+    answer = invoice(seller_name="Bolt")
+    copies = [file_row(path, document_id="one", extracted_document=answer) for path in "ab"]
     documents = silver(spark, *[invoice(seller_name=name) for name in names], *copies)
     totals = {row.vendor_name: row[2:] for row in consolidated_vendor_spend(documents).collect()}
     assert totals == {"Acme Ltd": (3, 4, 440, 220), "Bolt": (1, 2, 220, 0), None: (1, 1, 110, 0)}
