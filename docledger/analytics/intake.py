@@ -172,8 +172,9 @@ def stage_latency(extracted: DataFrame, accuracy: int = 2_000) -> DataFrame:
     }
     files = extracted.withColumns(stages).select("source_file_path", "file_extension", *stages)
     waits = files.distinct().unpivot("file_extension", list(stages), "stage", "seconds")
+    estimates = quantiles("seconds", "double", (50, 95, 99), accuracy)
     return waits.groupBy("file_extension", "stage").agg(
         F.count("*").alias("file_count"),
-        *quantiles("seconds", (50, 95, 99), "seconds", accuracy),
+        *[estimate.alias(f"p{percent}_seconds") for percent, estimate in estimates.items()],
         F.max("seconds").alias("max_seconds"),
     )

@@ -117,12 +117,14 @@ def early_payment_discounts(
     percent = percent.try_cast("decimal(4,2)")
     discount = (F.col("total_amount") * percent / 100).cast(MONEY)
     deadline = F.date_add("document_date", days.try_cast("int"))
+    excess = F.col("paid_total") - (F.col("total_amount") - discount)
     is_in_time = F.col("paid_on") <= deadline
     statuses = {
         "NOT_PAID": F.col("receipt_count") == 0,
+        "PARTLY_PAID": excess < -tolerance,
         "UNDATED": is_in_time.isNull(),
         "MISSED": ~is_in_time,
-        "NOT_DEDUCTED": F.col("paid_total") > F.col("total_amount") - discount + tolerance,
+        "NOT_DEDUCTED": excess > tolerance,
     }
     ledger = _payment_ledger(documents, *SPEND_TYPES)
     invoices = _with_payments(ledger, "currency", "total_amount", "document_date", "payment_terms")

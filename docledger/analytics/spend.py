@@ -19,7 +19,7 @@ from docledger.operators.gold import SPEND_KEYS, spend_documents
 from docledger.scaling.joins import lookup
 from docledger.scaling.ranking import top_per_key
 from docledger.scaling.running import accumulate, rows_before, sum_after, sum_before
-from docledger.schema import MONEY_SUM, SPEND_TYPES
+from docledger.schema import MONEY, MONEY_SUM, SPEND_TYPES
 from docledger.sources.scratch import checkpoint
 
 # A vendor is in a class if the vendors above it hold less than this percentage of the spend.
@@ -191,10 +191,11 @@ def audit_sample(documents: DataFrame, interval: Decimal = Decimal("100000.00"))
 
 def amount_quantiles(valid: DataFrame, accuracy: int = 5_000) -> DataFrame:
     """The spread of document totals per type and currency, with ranks within 1 / ``accuracy``."""
+    estimates = quantiles("total_amount", MONEY, (25, 50, 90, 99), accuracy)
     return valid.groupBy("document_type", "currency").agg(
         F.count("*").alias("row_count"),
         F.min("total_amount").alias("min_amount"),
-        *quantiles("total_amount", (25, 50, 90, 99), "amount", accuracy),
+        *[estimate.alias(f"p{percent}_amount") for percent, estimate in estimates.items()],
         F.max("total_amount").alias("max_amount"),
     )
 

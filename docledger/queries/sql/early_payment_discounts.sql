@@ -5,6 +5,7 @@ SELECT document_id, vendor_key, currency, total_amount,
     document_date + TRY_CAST(offer.days AS INTEGER) AS discount_deadline, paid_on, paid_total,
     CASE
         WHEN receipt_count = 0 THEN 'NOT_PAID'
+        WHEN paid_total + discount_amount - total_amount < -0.02 THEN 'PARTLY_PAID'
         WHEN paid_on IS NULL OR document_date IS NULL THEN 'UNDATED'
         WHEN paid_on > discount_deadline THEN 'MISSED'
         WHEN paid_total + discount_amount - total_amount > 0.02 THEN 'NOT_DEDUCTED'

@@ -12,6 +12,12 @@ _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, con
 # By default a stream overlooks files that are a week older than the newest one it has seen.
 ANY_FILE_AGE = "3650000d"
 
+# On a mounted folder Hadoop looks for a checksum beside each file, and fails at names with a colon.
+_WITHOUT_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 def read_folder(
     spark: SparkSession,
@@ -26,7 +32,10 @@ def read_folder(
     Files without one of ``extensions``, in any case, are never opened. A stream yields each path
     once, however old the file looks and even if its bytes change later.
     """
+    root = FileSystem(spark, folder).qualified(folder).rstrip("/") + "/"
     options = {"recursiveFileLookup": "true", "ignoreMissingFiles": "true"}
+    if root.startswith("file:"):
+        options |= _WITHOUT_CHECKSUM_FILES
     if extensions is not None:
         options["pathGlobFilter"] = _any_case_glob(extensions)
     if streaming:
@@ -34,7 +43,6 @@ def read_folder(
         if files_per_batch:
             options["maxFilesPerTrigger"] = str(files_per_batch)
     reader = spark.readStream if streaming else spark.read
-    root = FileSystem(spark, folder).qualified(folder).rstrip("/") + "/"
     files = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA).options(**options).load(root)
     return files.select(
         F.substr("path", F.lit(len(root) + 1)).alias("path"),

@@ -4,7 +4,9 @@ import itertools
 import math
 from collections import defaultdict
 
+from docledger.analytics.spend import amount_quantiles
 from docledger.queries import inputs, intake, spend
+from tests.builders import invoice, silver
 
 
 def assert_quantile(estimate, values, percent, slack):
@@ -63,3 +65,9 @@ def test_amount_quantiles(spark, large_dir):
         assert (row.min_amount, row.max_amount) == (values[0], values[-1])
         for percent in (25, 50, 90, 99):
             assert_quantile(row[f"p{percent}_amount"], values, percent, 0.002)
+
+
+def test_the_largest_amounts_keep_their_cents(spark):
+    totals = ["1234567890123456.78", "9999999999999999.99", "9999999999999999.99"]
+    row = amount_quantiles(silver(spark, *[invoice(total_amount=text) for text in totals])).first()
+    assert [str(row.p25_amount), str(row.p50_amount), str(row.p99_amount)] == totals

@@ -89,10 +89,10 @@ def test_files_reach_all_twelve_tables_starting_from_an_empty_folder(spark, targ
 def test_each_path_is_processed_once_however_old_or_changed(spark, target):
     decoders, decoded = counting_decoders(spark)
     job = DocumentJob(spark, target, Settings(decoders=decoders), tables=HEADER_TABLES)
-    deliver(target, a_pdf=invoice_file("first"))
+    deliver(target, a_pdf=invoice_file("first"), empty_pdf=b"")
     job.update()
     deliver(target, a_pdf=invoice_file("changed"), b_pdf=invoice_file("old"))
-    deliver(target, c_pdf=invoice_file("first"))
+    deliver(target, c_pdf=invoice_file("first"), empty_pdf=invoice_file("filled"))
     os.utime(Path(target.source_path, "b.pdf"), (1, 1))
     job.update()
     job.update()
@@ -249,7 +249,7 @@ def test_a_managed_table_of_the_same_name_is_left_alone(spark, target):
 
 def test_polling_recomputes_gold_only_when_silver_is_newer(spark, target):
     job = DocumentJob(spark, target, tables=["silver_documents", "gold_documents"])
-    deliver(target, a_pdf=invoice_file("I-1"))
+    deliver(target, **{"scan 12:30_pdf": invoice_file("I-1")})
     job.update(only_if_new=True)
     job.update(only_if_new=True)
     assert job.warehouse.versions("gold_documents") == [1]

@@ -27,7 +27,7 @@ def outcomes(spark, contents, **decoders):
 
 
 def test_only_visible_supported_files_are_ingested_from_a_folder(spark, tmp_path):
-    kept = ["U.PDF", "x.tar.pdf", "a/b=c/R&D, 50%20 (1) [2]+.Docx"]
+    kept = ["U.PDF", "x.tar.pdf", "scan 12:30.pdf", "a/b=c/R&D, 50%20 (1) [2]+.Docx"]
     kept += [f"one.{extension}" for extension in SUPPORTED_EXTENSIONS]
     dropped = ["n.txt", "pdf", "x.", "old.pdf/noext", "_h.pdf", ".d.pdf", "_a=b/c.pdf", "../up.pdf"]
     delivery = files(spark, {path: b"same" for path in kept + dropped} | {"empty.pdf": b""})
