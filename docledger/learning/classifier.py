@@ -37,7 +37,9 @@ class TokenClassifier:
 
         ``penalty`` is the precision of a normal prior on the weights, so it fades with more data.
         """
-        counted = checkpoint(examples.groupBy("tokens", "label").agg(F.count("*").alias("weight")))
+        counted = checkpoint(
+            _hashed(examples).groupBy("tokens", "label").agg(F.count("*").alias("weight"))
+        )
         sizes = dict(counted.groupBy("label").sum("weight").take(MAX_CLASSES + 1))
         if len(sizes) > MAX_CLASSES:
             raise ValueError(f"the labels hold more than {MAX_CLASSES} classes")
@@ -65,7 +67,7 @@ class TokenClassifier:
         if self.regression is None:
             probabilities = F.array_repeat(F.lit(1.0), len(self.classes))
         else:
-            rows = self.regression.transform(self.vectorizer.transform(rows))
+            rows = self.regression.transform(self.vectorizer.transform(_hashed(rows)))
             probabilities = vector_to_array(F.col("probability"))
         return rows.select(*kept, probabilities.alias("probabilities"))
 
@@ -82,3 +84,8 @@ class TokenClassifier:
         predicted = F.get(F.lit(self.classes).cast("array<string>"), position)
         outcome = {"predicted": predicted, "confidence": F.round(highest, 4)}
         return self.score(rows).withColumns(outcome).drop("probabilities")
+
+
+def _hashed(rows: DataFrame) -> DataFrame:
+    """A token may be a whole line of any length; the model holds only its hash."""
+    return rows.withColumn("tokens", F.transform("tokens", lambda token: F.hex(F.xxhash64(token))))

@@ -8,7 +8,6 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from docledger.operators.ingest import SUPPORTED_EXTENSIONS
 from docledger.operators.model_extraction import AnswerStore
 from docledger.plans.lease import RunLease
 from docledger.plans.tables import APPEND_TABLES, GOLD_TABLES, TABLES, WATCHED_FOLDER, Table
@@ -100,6 +99,14 @@ class DocumentJob:
         """A stored table."""
         return self.spark.table(self.warehouse.qualified(table))
 
+    def stream(self, table: str) -> DataFrame:
+        """A stored append table as a stream, in a session that is tuned for streams."""
+        warehouse = self.warehouse
+        if table == "bronze_documents":
+            session = stream_session(warehouse.spark, _WIDE_ROWS)
+            warehouse = Warehouse(session, warehouse.database, warehouse.root)
+        return warehouse.stream(table, self.settings.bytes_per_batch)
+
     def control_totals(self, tables: Collection[str] | None = None) -> DataFrame:
         """Per table: its tag, its counts of rows, documents and valid rows, and its amounts' sum.
 
@@ -198,26 +205,20 @@ class DocumentJob:
         return table.build(*inputs) if table in GOLD_TABLES else table.build(*inputs, self.settings)
 
     def _input(self, name: str, streaming: bool) -> DataFrame:
-        warehouse = self.warehouse
+        session = self.warehouse.spark
         if name == WATCHED_FOLDER:
             return read_folder(
-                warehouse.spark,
+                session,
                 self.target.source_path,
-                SUPPORTED_EXTENSIONS,
+                self.settings.extensions,
                 streaming=streaming,
                 files_per_batch=self.settings.files_per_batch,
             )
         if name in self.given:
-            dataset = self.given[name]
-            return dataset.stream(warehouse.spark) if streaming else dataset.read(warehouse.spark)
-        if name not in self.tables:
-            return self._derive(TABLES[name], streaming)
-        if name == "bronze_documents":
-            session = stream_session(warehouse.spark, _WIDE_ROWS)
-            warehouse = Warehouse(session, warehouse.database, warehouse.root)
-        if streaming:
-            return warehouse.stream(name, self.settings.bytes_per_batch)
-        return warehouse.read(name)
+            return self.given[name].stream(session) if streaming else self.given[name].read(session)
+        if name in self.tables:
+            return self.stream(name) if streaming else self.warehouse.read(name)
+        return self._derive(TABLES[name], streaming)
 
     def _register(self, table: Table, schema: StructType) -> None:
         self.warehouse.register(table.name, schema, table.comment, table.quality)

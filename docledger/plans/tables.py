@@ -39,7 +39,7 @@ class Table:
 
 
 def _ingest(files: DataFrame, settings: Settings) -> DataFrame:
-    bronze = ingest(files)
+    bronze = ingest(files, settings.extensions)
     return first_sightings(bronze, ["document_id"]) if settings.deduplicate_content else bronze
 
 

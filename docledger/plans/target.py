@@ -1,11 +1,12 @@
 """What differs between deployments of the job: where it reads and writes, and by which rules."""
 
 import tomllib
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from decimal import Decimal
 
 from docledger.decoders import TEXT_DECODERS, Decoder
+from docledger.operators.ingest import SUPPORTED_EXTENSIONS
 from docledger.operators.model_extraction import Model
 from docledger.schema import DEFAULT_TOLERANCE
 from docledger.sources.vocabulary import Vocabulary
@@ -40,6 +41,7 @@ class Settings:
         strict: Fail at a value that cannot be typed, instead of storing null.
         deduplicate_content: Ingest equal bytes only once, under whichever path brings them first.
             Switching this needs a refresh of ``bronze_documents``.
+        extensions: The file formats that are ingested, in lower case.
         decoders: The decoder for each file extension.
         scan_decoder: Gets the files in which ``decoders`` find no text.
         model: Extracts the fields in place of the vocabulary's rules.
@@ -53,6 +55,7 @@ class Settings:
     tolerance: Decimal = DEFAULT_TOLERANCE
     strict: bool = False
     deduplicate_content: bool = False
+    extensions: Sequence[str] = SUPPORTED_EXTENSIONS
     decoders: Mapping[str, Decoder] = field(default_factory=lambda: TEXT_DECODERS)
     scan_decoder: Decoder | None = None
     model: Model | None = None

@@ -7,6 +7,7 @@ batch that is replayed after a failure either finds its folder complete or start
 
 import uuid
 from collections.abc import Iterator, Sequence
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from docledger.scaling.joins import lookup
 from docledger.sources.filesystem import FileSystem, write_marked
 
 _CHANGES, _SNAPSHOT = "changes", "snapshot"
+_KEY = {"is_key": True}
 
 
 class ChangeTable:
@@ -36,6 +38,15 @@ class ChangeTable:
         self.batches_per_snapshot = batches_per_snapshot
         self._files = FileSystem(spark, path)
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "ChangeTable":
+        """The table that was stored under ``path``, with the columns and keys of its files."""
+        latest = next(cls(spark, path, StructType())._complete(_CHANGES), None)
+        if latest is None:
+            raise FileNotFoundError(f"no batch is stored under {path}")
+        schema = spark.read.parquet(latest[1]).drop("_adds", "_removes", "_batch").schema
+        return cls(spark, path, schema, [field.name for field in schema if field.metadata == _KEY])
+
     def has(self, batch_id: int) -> bool:
         """Whether the batch has been stored."""
         latest, _ = next(self._complete(_CHANGES), (-1, None))
@@ -69,6 +80,13 @@ class ChangeTable:
             rows = lookup(rows, latest, self.keys).where("_batch >= coalesce(_removed_by, 0)")
         return rows.select(*self.schema.names)
 
+    def superseded_folders(self) -> list[str]:
+        """The folders from before the last but one snapshot, which not even a replay reads."""
+        snapshots = [batch_id for batch_id, _ in islice(self._complete(_SNAPSHOT), 2)]
+        horizon = snapshots[1] if len(snapshots) == 2 else 0
+        names = sorted(self._files.entries(self.path))
+        return [f"{self.path}/{name}" for name in names if _batch_of(name) < horizon]
+
     def _commit(self, batch_id: int, changes: DataFrame, removed: DataFrame | None) -> None:
         if removed is not None:
             removals = _flagged(removed.select(*self.keys), adds=False, removes=True)
@@ -83,20 +101,26 @@ class ChangeTable:
 
     def _store(self, kind: str, batch_id: int, rows: DataFrame) -> None:
         folder = f"{self.path}/{kind}-{batch_id:010d}-{uuid.uuid4().hex}"
+        for key in self.keys:
+            rows = rows.withMetadata(key, _KEY)
         write_marked(rows.withColumn("_batch", F.lit(batch_id).cast("long")), folder)
 
     def _complete(self, kind: str, before: int | None = None) -> Iterator[tuple[int, str]]:
         """One complete folder for each batch, newest first."""
         for name in sorted(self._files.entries(self.path, f"{kind}-"), reverse=True):
-            batch_id, folder = int(name.split("-")[1]), f"{self.path}/{name}"
+            batch_id, folder = _batch_of(name), f"{self.path}/{name}"
             if (before is None or batch_id < before) and self._files.is_marked(folder):
                 before = batch_id
                 yield batch_id, folder
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
-        stored = f"{self.schema.toDDL()}, _adds boolean, _removes boolean, _batch long"
+        stored = f"{self.schema.toNullable().toDDL()}, _adds boolean, _removes boolean, _batch long"
         return self.spark.read.schema(stored).parquet(*folders)
 
 
+def _batch_of(folder_name: str) -> int:
+    return int(folder_name.split("-")[1])
+
+
 def _flagged(rows: DataFrame, adds: bool, removes: bool) -> DataFrame:
     return rows.withColumns({"_adds": F.lit(adds), "_removes": F.lit(removes)})

@@ -48,8 +48,33 @@ def alert_unbilled_orders(
     """One alert per order number that no invoice quoted within ``patience`` of its arrival.
 
     Time is that of the data: a deadline has passed once any later document is in. An invoice that
-    was ingested in time but reaches the stream late withdraws the alert.
+    was ingested in time but reaches the stream late withdraws the alert. The stored table also
+    holds the orders that are still waiting, with ``is_alert`` false.
     """
+    numbers = _first_arrivals(documents, patience)
+    deadline, is_clock = F.col("deadline"), F.col("po_number") == _CLOCK
+    is_billed = F.coalesce(F.col("first_invoice_at") <= deadline, F.lit(False))
+    schema = numbers.drop("latest_micros").schema.add("is_alert", "boolean")
+    unbilled = ChangeTable(documents.sparkSession, f"{path}/result", schema, ["po_number"])
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        batch = checkpoint(batch)
+        clock = batch.where(is_clock).select("latest_micros").first()
+        if clock is None:
+            return
+        has_passed = F.unix_micros(deadline) < clock.latest_micros
+        changed = batch.where(~is_clock & deadline.isNotNull()).drop("latest_micros")
+        waiting = unbilled.read(before=batch_id).where("NOT is_alert").drop("is_alert")
+        expired = waiting.where(has_passed).join(changed, "po_number", "left_anti")
+        rows = expired.union(changed.where(~is_billed)).withColumn("is_alert", has_passed)
+        unbilled.upsert(batch_id, rows, removed=changed.where(is_billed))
+
+    for_each_batch(numbers, apply, path)
+    return unbilled.read().where("is_alert").drop("is_alert")
+
+
+def _first_arrivals(documents: DataFrame, patience: timedelta) -> DataFrame:
+    """When each number was first seen on an order and on an invoice, and a row for the clock."""
     is_tracked = (F.col("validation_status") == VALID) & (order_key() != _CLOCK)
     keys = F.when(is_tracked, F.array(F.lit(_CLOCK), order_key())).otherwise(F.lit([_CLOCK]))
 
@@ -58,35 +83,16 @@ def alert_unbilled_orders(
 
     # Counted in microseconds, so that daylight saving time never moves a deadline.
     due = F.unix_micros(first_arrival(PURCHASE_ORDER)) + patience // timedelta(microseconds=1)
-    numbers = (
+    return (
         documents.withColumn("po_number", F.explode(keys))
         .groupBy("po_number")
         .agg(
             first_arrival(PURCHASE_ORDER).alias("order_seen_at"),
             F.timestamp_micros(due).alias("deadline"),
             first_arrival(INVOICE).alias("first_invoice_at"),
-            F.max("ingested_at").alias("checked_at"),
+            F.max(F.unix_micros("ingested_at")).alias("latest_micros"),
         )
     )
-    unbilled = ChangeTable(documents.sparkSession, f"{path}/result", numbers.schema, ["po_number"])
-    deadline, is_clock = F.col("deadline"), F.col("po_number") == _CLOCK
-    is_billed = F.coalesce(F.col("first_invoice_at") <= deadline, F.lit(False))
-    is_alert = deadline < F.col("checked_at")
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = checkpoint(batch)
-        clock = batch.where(is_clock).select(F.unix_micros("checked_at")).first()
-        if clock is None:
-            return
-        now, changed = F.timestamp_micros(F.lit(clock[0])), batch.where(~is_clock)
-        expired = unbilled.read(before=batch_id).where(~is_alert & (deadline < now))
-        rows = expired.join(changed, "po_number", "left_anti").union(
-            changed.where(deadline.isNotNull() & ~is_billed)
-        )
-        unbilled.upsert(batch_id, rows.withColumn("checked_at", now), changed.where(is_billed))
-
-    for_each_batch(numbers, apply, path)
-    return unbilled.read().where(is_alert).drop("checked_at")
 
 
 def _earliest_sightings(invoices: DataFrame) -> DataFrame:

@@ -19,8 +19,10 @@ from docledger.plans.job import DocumentJob
 from docledger.plans.lease import RunLease, TablesBusyError
 from docledger.plans.tables import APPEND_TABLES, TABLES
 from docledger.plans.target import Settings, Target
+from docledger.sources.changes import ChangeTable
 from docledger.sources.filesystem import FileSystem
 from docledger.sources.vocabulary import Vocabulary
+from docledger.streaming.aggregates import maintain_vendor_spend
 from tests.builders import docx, in_order, pdf, pptx, printed
 
 HEADER_TABLES = [table.name for table in APPEND_TABLES[:4]]
@@ -258,3 +260,14 @@ def test_polling_recomputes_gold_only_when_silver_is_newer(spark, target):
     job.update(through="silver_documents")
     job.update(only_if_new=True)
     assert job.read("gold_documents").count() == 2
+
+
+def test_another_file_format_feeds_a_stream_that_others_can_read(spark, target, tmp_path):
+    plain_text = {"txt": lambda content: [content.decode().split("\n")]}
+    settings = Settings(extensions=["txt"], decoders=plain_text)
+    deliver(target, a_txt="\n".join(printed("Invoice", "I-1", "100")).encode(), b_pdf=b"ignored")
+    job = DocumentJob(spark, target, settings, tables=["silver_documents"])
+    job.update()
+    maintain_vendor_spend(job.stream("silver_documents"), f"{tmp_path}/live")
+    assert job.read("silver_documents").count() == 1
+    assert ChangeTable.open(spark, f"{tmp_path}/live/result").read().first().total_spend == 100

@@ -13,8 +13,8 @@ from tests.builders import amounting_to, file_row, invoice, item, order, silver
 
 def document(name, build=invoice, day=0, total=100, **changes):
     issued = str(date(2024, 1, 1) + timedelta(day))
-    answer = build(**{"document_date": issued, **amounting_to(total), **changes})
-    return file_row(name, document_id=name, extracted_document=answer)
+    fields = {"document_date": issued, "buyer_name": "Us", **amounting_to(total), **changes}
+    return file_row(name, document_id=name, extracted_document=build(**fields))
 
 
 def receipt(name, pays, **changes):

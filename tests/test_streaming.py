@@ -1,5 +1,6 @@
 """Streams give the batch result, whatever the order of arrival and wherever they are stopped."""
 
+import shutil
 from datetime import timedelta
 
 import pytest
@@ -13,7 +14,7 @@ from docledger.streaming.aggregates import maintain_vendor_spend, monitor_valida
 from docledger.streaming.alerts import alert_duplicate_invoices, alert_unbilled_orders
 from docledger.streaming.reconciliation import maintain_reconciliation
 from tests.builders import EXTRACTED_SCHEMA, NOON, file_row, invoice, order, write_extracted
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.crowded import crowded_rows
 
 JOBS = {
@@ -85,7 +86,7 @@ def test_a_change_table_follows_a_dictionary_through_snapshots(spark, tmp_path):
     (tmp_path / "changes-0000000001-failed/_SUCCESS").unlink()
 
     history = [{}]
-    for batch in range(5):
+    for batch in range(7):
         changed, removed = {batch: batch, None: batch}, batch - 2
         table.upsert(batch, frame(changed.items()), frame([(removed, None)]))
         table.upsert(batch, frame([(batch, -1)]))
@@ -93,3 +94,9 @@ def test_a_change_table_follows_a_dictionary_through_snapshots(spark, tmp_path):
     for before, expected in enumerate(history):
         rows = table.read(before).collect()
         assert len(rows) == len(expected) and dict(rows) == expected
+
+    superseded = table.superseded_folders()
+    assert len(superseded) == 3
+    for folder in superseded:
+        shutil.rmtree(folder)
+    assert_same_rows(ChangeTable.open(spark, str(tmp_path)).read(), frame(history[-1].items()))
