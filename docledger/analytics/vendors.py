@@ -12,7 +12,7 @@ from docledger.scaling.graphs import link_by_token, with_components
 from docledger.scaling.joins import lookup
 from docledger.scaling.ranking import most_frequent
 from docledger.schema import MONEY_SUM, SPEND_TYPES
-from docledger.sources.scratch import checkpoint
+from docledger.sources.scratch import checkpoint, scratch_table
 
 # Endings that name a company's legal form rather than the company.
 LEGAL_FORMS = ("LTD", "INC", "LLC", "GMBH", "CO", "CORP")
@@ -45,8 +45,11 @@ def vendor_name_clusters(documents: DataFrame) -> DataFrame:
         .select("seller_name", name_key(F.col("seller_name")).alias("name_key"), "document_count")
     )
     keyed = checkpoint(names).where(F.col("name_key") != "").withColumn("node", _digest("name_key"))
-    keys = keyed.select("node", "name_key").distinct()
-    patterns = _edit_patterns(keys).select("node", _digest("pattern").alias("token"))
+    # A key becomes some fifty rows. Spark foresees neither the work nor the size, so it is told the
+    # number of tasks, and the rows are written out before a join could choose to broadcast them.
+    tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = keyed.select("node", "name_key").distinct().repartition(tasks, "node")
+    patterns = scratch_table(_edit_patterns(keys).select("node", _digest("pattern").alias("token")))
 
     members = with_components(keyed, link_by_token(patterns))
     clusters = members.groupBy("component").agg(

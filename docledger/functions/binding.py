@@ -14,8 +14,11 @@ def computed_once(frame: DataFrame, **columns: Column) -> DataFrame:
     use, which would parse one JSON text dozens of times. It cannot do so through a generator, and
     a generator of exactly one row changes nothing else.
     """
-    values = F.struct(*[column.alias(name) for name, column in columns.items()])
-    return frame.select("*", F.inline(F.array(values)))
+    one_row = F.array(F.struct(*[column.alias(name) for name, column in columns.items()]))
+    # Only a projection makes Spark's size estimate grow with the new columns. Without it the result
+    # would look small enough to broadcast. The outer form infers no filter to push down.
+    widened = frame.withColumn("_one_row", one_row)
+    return widened.select("*", F.inline_outer("_one_row")).drop("_one_row")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -47,6 +47,8 @@ def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     files = ingest(inputs.read(spark, data_dir, inputs.FIRST_DELIVERY)).count()
     in_halves = Settings(inputs.vocabulary(spark, data_dir), files_per_batch=math.ceil(files / 2))
     DocumentJob(spark, target, in_halves).update(through="silver_parsed_documents")
+    # A new application would find an empty catalog. The tables are external and keep their files.
+    spark.sql(f"DROP DATABASE {target.database} CASCADE")
 
     restarted = DocumentJob(spark, target, in_halves)
     restarted.update()

@@ -69,20 +69,16 @@ def accumulate(
     sliced = checkpoint(
         rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
     )
-    within = sliced.withColumns(
-        {name: _over(m, m.value, cell, order) for name, m in measures.items()}
+    slices = max(sliced.rdd.getNumPartitions(), 1)
+    # Each slice stays a partition of its own, where hashing would pile several onto one task.
+    within = sliced.repartitionById(slices, _SLICE).withColumns(
+        {name: _over(measure, measure.value, cell, order) for name, measure in measures.items()}
     )
-    per_slice = sliced.groupBy(*cell).agg(
-        *[m.aggregate(m.value).alias(name) for name, m in measures.items()]
+    handed_over = _handovers(sliced.where(F.lit(slices > 1)), keys, measures)
+    return lookup(within, F.broadcast(handed_over), cell).select(
+        *rows.columns,
+        *[measure.merge(name, f"_{name}").alias(name) for name, measure in measures.items()],
     )
-    handed_over = per_slice.select(
-        *cell,
-        *[_over(m, name, keys, [_SLICE]).alias(f"_beyond_{name}") for name, m in measures.items()],
-    ).dropna(how="all", subset=[f"_beyond_{name}" for name in measures])
-    # Only its first and its last group can reach beyond a slice: two rows per slice at most.
-    joined = lookup(within, F.broadcast(handed_over), cell)
-    merged = [m.merge(name, f"_beyond_{name}").alias(name) for name, m in measures.items()]
-    return joined.select(*rows.columns, *merged)
 
 
 def lower_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -95,6 +91,20 @@ def lower_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     )
 
 
+def _handovers(sliced: DataFrame, keys: Sequence[str], measures: dict[str, Running]) -> DataFrame:
+    """What a group's other slices contribute to each measure, as ``_<name>``.
+
+    Only its first and its last group can reach beyond a slice, so each has at most two rows here.
+    """
+    totals = sliced.groupBy(*keys, _SLICE).agg(
+        *[measure.aggregate(measure.value).alias(name) for name, measure in measures.items()]
+    )
+    beyond = {
+        f"_{name}": _over(measure, name, keys, [_SLICE]) for name, measure in measures.items()
+    }
+    return totals.withColumns(beyond).drop(*measures).dropna(how="all", subset=list(beyond))
+
+
 def _over(
     measure: Running, value: Column | str, keys: Sequence[str], order: Sequence[Column | str]
 ) -> Column:

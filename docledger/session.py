@@ -6,17 +6,18 @@ from contextlib import suppress
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
-_SKEW_DEFAULTS = {
+_JOIN_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Skew is measured in compressed bytes, and the rows of one crowded key compress very well.
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    # Documents are far larger in memory than on disk, which must not tempt Spark to broadcast them.
+    "spark.sql.sources.fileCompressionFactor": "10",
 }
 
-_DEFAULTS = _SKEW_DEFAULTS | {
+_APPLICATION_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Jobs repeat their plans run after run, and generated code is only fast once it has warmed up.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -24,12 +25,13 @@ _DEFAULTS = _SKEW_DEFAULTS | {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_STREAM_DEFAULTS = _SKEW_DEFAULTS | {
+_STREAM_DEFAULTS = _JOIN_DEFAULTS | {
     # State never expires here, because no document is too late, so it must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
     # Lets successive streams share compiled code and Python workers.
     "spark.sql.artifact.isolation.enabled": "false",
 }
@@ -38,11 +40,16 @@ _STREAM_DEFAULTS = _SKEW_DEFAULTS | {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session. Without ``master`` the choice is left to ``spark-submit``."""
+    """Start or join a session. The master and SQL settings of ``spark-submit`` are respected."""
     builder = SparkSession.builder.appName("docledger").config(
-        map={**_DEFAULTS, **(settings or {})}
+        map={**_APPLICATION_SETTINGS, **(settings or {})}
     )
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    chosen = spark.conf.getAll
+    for key, value in {**_JOIN_DEFAULTS, "spark.sql.session.timeZone": "UTC"}.items():
+        if key not in chosen:
+            spark.conf.set(key, value)
+    return spark
 
 
 def stream_session(spark: SparkSession, defaults: Mapping[str, str] | None = None) -> SparkSession:

@@ -7,7 +7,7 @@ batch that is replayed after a failure either finds its folder complete or start
 
 import uuid
 from collections.abc import Iterator, Sequence
-from itertools import islice
+from itertools import islice, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,13 +68,11 @@ class ChangeTable:
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before the batch ``before``."""
         folded, snapshot = next(self._complete(_SNAPSHOT, before), (-1, None))
-        recent = []
-        for batch_id, folder in self._complete(_CHANGES, before):
-            if batch_id <= folded:
-                break
-            recent.append(folder)
-        rows = self._scan([snapshot, *recent] if snapshot else recent).where("_adds")
-        if self.keys and len(recent) > (snapshot is None):
+        unfolded = takewhile(lambda batch: batch[0] > folded, self._complete(_CHANGES, before))
+        recent = [folder for _, folder in unfolded]
+        folders = [snapshot, *recent] if snapshot else recent
+        rows = self._scan(folders).where("_adds")
+        if self.keys and len(folders) > 1:
             removals = self._scan(recent).where("_removes")
             latest = removals.groupBy(*self.keys).agg(F.max("_batch").alias("_removed_by"))
             rows = lookup(rows, latest, self.keys).where("_batch >= coalesce(_removed_by, 0)")

@@ -1,7 +1,10 @@
 """Properties of the physical plans that results alone would not show."""
 
+from pathlib import Path
+
 from docledger.analytics.prices import frequent_line_items, priced_lines
 from docledger.operators.extract import extract_fields
+from docledger.operators.gold import valid_document_lines
 from docledger.operators.headers import validate_documents
 from docledger.operators.lines import document_lines
 from docledger.queries import inputs, intake
@@ -34,3 +37,16 @@ def test_reports_on_files_do_not_read_the_answers(spark, small_dir):
 
 def test_the_total_of_all_lines_reuses_the_counts_per_item(spark, small_dir):
     assert "ReusedExchange" in final_plan(frequent_line_items(documents(spark, small_dir)))
+
+
+def test_lines_are_not_mistaken_for_a_table_small_enough_to_broadcast(spark, configure, medium_dir):
+    input_bytes = Path(medium_dir, f"{inputs.EXTRACTED}.parquet").stat().st_size
+    configure(
+        {
+            "spark.sql.sources.fileCompressionFactor": "1",
+            "spark.sql.autoBroadcastJoinThreshold": str(input_bytes // 20),
+            "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        }
+    )
+    silver = documents(spark, medium_dir)
+    assert "Broadcast" not in final_plan(valid_document_lines(document_lines(silver), silver))

@@ -57,7 +57,7 @@ def test_running_measures_equal_a_window_over_the_whole_group(spark, configure,
         next=running.max_after("value"),
     )
     assert_same_rows(actual, expected)
-    assert largest_share(actual) < 1 / 3
+    assert largest_share(actual) < 1 / 10
 
 
 def test_medians_are_exact(spark):
