@@ -9,7 +9,7 @@ from pyspark.sql.types import StringType
 from docledger.functions.measures import or_zero
 from docledger.operators.copies import ARRIVAL_ORDER, valid_originals
 from docledger.scaling.graphs import link_by_token, with_components
-from docledger.scaling.joins import lookup
+from docledger.scaling.joins import deal_out, lookup
 from docledger.scaling.ranking import most_frequent
 from docledger.schema import MONEY_SUM, SPEND_TYPES
 from docledger.sources.scratch import checkpoint, scratch_table
@@ -45,10 +45,8 @@ def vendor_name_clusters(documents: DataFrame) -> DataFrame:
         .select("seller_name", name_key(F.col("seller_name")).alias("name_key"), "document_count")
     )
     keyed = checkpoint(names).where(F.col("name_key") != "").withColumn("node", _digest("name_key"))
-    # A key becomes some fifty rows. Spark foresees neither the work nor the size, so it is told the
-    # number of tasks, and the rows are written out before a join could choose to broadcast them.
-    tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keys = keyed.select("node", "name_key").distinct().repartition(tasks, "node")
+    keys = deal_out(keyed.select("node", "name_key").distinct(), ["node"])
+    # A key becomes some fifty rows. Unless they are written out, Spark may try to broadcast them.
     patterns = scratch_table(_edit_patterns(keys).select("node", _digest("pattern").alias("token")))
 
     members = with_components(keyed, link_by_token(patterns))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docledger.scaling.joins import lookup, repeat_rows
+from docledger.scaling.joins import repeat_per_copy
 from docledger.schema import INVOICE, PURCHASE_ORDER, RECEIPT, SPEND_TYPES, VALID
 
 SPEND_KEYS = ("spend_month", "vendor_name", "currency", "document_type")
@@ -31,17 +31,13 @@ def of_type(documents: DataFrame, *document_types: str) -> DataFrame:
 
 
 def valid_document_lines(lines: DataFrame, documents: DataFrame) -> DataFrame:
-    """Each line, whatever its own status, once for every valid row of its document.
-
-    The copies are counted before the join, so each line meets one row however many there are.
-    """
-    copies = valid_documents(documents).groupBy("document_id").agg(F.count("*").alias("copies"))
+    """Each line, whatever its own status, once for every valid row of its document."""
     published = lines.select(
         "document_id", "document_type", "business_document_number", "line_number",
         "description", "quantity", "unit_price", "line_amount",
         "currency", "line_validation_status",
     )
-    return repeat_rows(lookup(published, copies, ["document_id"], "inner"), "copies")
+    return repeat_per_copy(published, valid_documents(documents), "document_id")
 
 
 def invoices(valid: DataFrame) -> DataFrame:

@@ -37,7 +37,57 @@ def salted_left_join(
     under a join key of its own. Finding the crowded keys reads ``key`` of both sides once more.
     """
     right = right.where(F.isnotnull(key))
-    crowded = _crowded_keys(left, right, key, rows_per_piece)
+    is_left = F.col("is_left")
+    sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
+    loads = sides.groupBy(key).agg(
+        F.count_if(is_left).alias("left"), F.count_if(~is_left).alias("right")
+    )
+    return _join_in_pieces(left, right, key, _crowded_keys(loads, key, rows_per_piece))
+
+
+def repeat_per_copy(
+    rows: DataFrame, copies: DataFrame, key: str, rows_per_piece: int = ROWS_PER_PIECE
+) -> DataFrame:
+    """``rows.join(copies.select(key), key)``, for ``rows`` that also come once with every copy.
+
+    The copies are counted first, so each row meets a single partner and is then repeated. A key
+    still gives the square of its copies in rows, and is cut into pieces by that.
+    """
+    total, start = F.col("_copies"), F.col("_start")
+    counts = checkpoint(copies.groupBy(key).agg(F.count("*").alias("_copies")))
+    loads = counts.select(key, F.pow(total, 2).alias("left"), F.lit(1).alias("right"))
+    joined = _join_in_pieces(rows, counts, key, _crowded_keys(loads, key, rows_per_piece))
+    starts = F.sequence(F.lit(0), total - 1, F.lit(_REPEATS_PER_ARRAY))
+    repeats = F.least(total - start, F.lit(_REPEATS_PER_ARRAY)).cast("int")
+    return (
+        joined.withColumn("_start", F.explode(starts))
+        .withColumn("_repeat", F.explode(F.array_repeat(F.lit(True), repeats)))
+        .select(*rows.columns)
+    )
+
+
+def deal_out(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle rows that are about to multiply. Spark must not merge their small partitions."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def _crowded_keys(loads: DataFrame, key: str, rows_per_piece: int) -> DataFrame:
+    """Into how many pieces to cut the keys with the greatest loads ``left`` and ``right``.
+
+    The list is bounded so that it can be broadcast. A key that misses it is joined uncut, and is
+    smaller than each of the ``MAX_SALTED_KEYS`` keys that made it.
+    """
+
+    def pieces(side: str) -> Column:
+        needed = F.least(F.ceil(F.col(side) / rows_per_piece), F.lit(MAX_PIECES))
+        return F.greatest(needed, F.lit(1)).cast("int").alias(f"_{side}_pieces")
+
+    load = F.greatest("left", "right")
+    largest = loads.where(load > rows_per_piece).orderBy(load.desc(), key).limit(MAX_SALTED_KEYS)
+    return checkpoint(largest.select(key, pieces("left"), pieces("right")))
+
+
+def _join_in_pieces(left: DataFrame, right: DataFrame, key: str, crowded: DataFrame) -> DataFrame:
     if crowded.isEmpty():
         return left.join(right, key, "left")
 
@@ -52,44 +102,10 @@ def salted_left_join(
             F.explode(F.sequence(F.lit(0), pieces[other] - 1)).alias(f"_{other}_piece"),
         )
 
-    joined = in_pieces(left, "left", "right").join(
-        in_pieces(right, "right", "left"), [key, "_left_piece", "_right_piece"], "left"
-    )
+    cell = [key, "_left_piece", "_right_piece"]
+    dealt = deal_out(in_pieces(left, "left", "right"), cell)
+    joined = dealt.join(in_pieces(right, "right", "left"), cell, "left")
     # A left row is only copied if its key has partners, so a piece without any proves nothing.
     is_real = F.isnotnull("_right_is_copied") | ~F.col("_left_is_copied")
     values = [name for name in (*left.columns, *right.columns) if name != key]
     return joined.where(is_real).select(key, *values)
-
-
-def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
-    """Each row as often as its column ``times`` says (at least once), without that column."""
-    total, start = F.col(times), F.col("_start")
-    starts = F.sequence(F.lit(0), total - 1, F.lit(_REPEATS_PER_ARRAY))
-    size = F.least(total - start, F.lit(_REPEATS_PER_ARRAY)).cast("int")
-    return (
-        rows.withColumn("_start", F.explode(starts))
-        .withColumn("_repeat", F.explode(F.array_repeat(F.lit(True), size)))
-        .drop(times, "_start", "_repeat")
-    )
-
-
-def _crowded_keys(left: DataFrame, right: DataFrame, key: str, rows_per_piece: int) -> DataFrame:
-    """Into how many pieces to cut each side of the largest keys.
-
-    The list is bounded so that it can be broadcast. A key that misses it is joined uncut, and is
-    smaller than each of the ``MAX_SALTED_KEYS`` keys that made it.
-    """
-
-    def pieces(rows: Column) -> Column:
-        needed = F.ceil(F.count_if(rows) / rows_per_piece)
-        return F.greatest(F.lit(1), F.least(needed, F.lit(MAX_PIECES))).cast("int")
-
-    is_left = F.col("is_left")
-    sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
-    sizes = sides.groupBy(key).agg(
-        F.count("*").alias("rows"),
-        pieces(is_left).alias("_left_pieces"),
-        pieces(~is_left).alias("_right_pieces"),
-    )
-    crowded = sizes.where(F.col("_left_pieces") * F.col("_right_pieces") > 1)
-    return checkpoint(crowded.orderBy(F.desc("rows"), key).limit(MAX_SALTED_KEYS).drop("rows"))

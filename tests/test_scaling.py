@@ -10,12 +10,18 @@ from pyspark.sql import functions as F
 
 from docledger.scaling import running
 from docledger.scaling.graphs import connected_components, follow_parents
-from docledger.scaling.joins import lookup, repeat_rows, salted_left_join
+from docledger.scaling.joins import lookup, repeat_per_copy, salted_left_join
 from docledger.scaling.ranking import first_per_key
 from tests.comparison import assert_same_rows, final_plan
 
 pytestmark = pytest.mark.usefixtures("scattered")
 
+# Spark's defaults, under which small inputs end up in one task however large their join is.
+EAGER_TO_MERGE = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "10m",
+}
+
 
 def skewed(spark, count, seed, name="value"):
     """Half of the rows have the key 0, and a tenth have none."""
@@ -78,8 +84,9 @@ def test_a_salted_join_equals_a_plain_one(spark, rows_per_piece):
     assert_same_rows(joined, left.join(right, "key", "left"))
 
 
-def test_a_salted_join_spreads_the_pairs_of_one_key(spark, configure):
-    configure({"spark.sql.shuffle.partitions": "16"})
+@pytest.mark.parametrize("settings", [{}, EAGER_TO_MERGE])
+def test_a_salted_join_spreads_the_pairs_of_one_key(spark, configure, settings):
+    configure({"spark.sql.shuffle.partitions": "16", **settings})
     left, right = skewed(spark, 600, 3, "left"), skewed(spark, 200, 4, "right")
     assert largest_share(left.join(right, "key", "left")) > 0.9
     assert largest_share(salted_left_join(left, right, "key", 10)) < 0.2
@@ -107,11 +114,21 @@ def test_the_first_row_of_a_group_is_chosen_before_the_shuffle(spark):
 
 def test_rows_are_repeated_beyond_the_size_of_one_array(spark):
     times = [1, 2, 10_000, 10_001, 25_000]
-    rows = spark.createDataFrame([(n, n) for n in times], "name int, times long")
-    counts = repeat_rows(rows, "times").groupBy("name").count().collect()
+    rows = spark.createDataFrame([(n,) for n in [0, *times]], "key int")
+    copies = rows.select("key", F.explode(F.array_repeat("key", "key")))
+    counts = repeat_per_copy(rows, copies, "key").groupBy("key").count().collect()
     assert dict(counts) == {n: n for n in times}
 
 
+@pytest.mark.parametrize("settings", [{}, EAGER_TO_MERGE])
+def test_the_repeats_of_a_much_copied_key_are_spread(spark, configure, settings):
+    configure({"spark.sql.shuffle.partitions": "16", **settings})
+    rows = skewed(spark, 400, 7)
+    repeated = repeat_per_copy(rows, rows, "key", 500)
+    assert_same_rows(repeated, rows.join(rows.select("key"), "key"))
+    assert largest_share(repeated) < 0.2
+
+
 @pytest.mark.parametrize("edges_per_chunk", [40, 100_000])
 def test_components_of_a_long_path_a_star_and_random_edges(spark, edges_per_chunk):
     draw = random.Random(6)
