@@ -7,10 +7,10 @@ from docledger.functions import wildcards
 from docledger.functions.keys import letters_and_digits, non_blank, order_key, vendor_key
 from docledger.functions.measures import ratio
 from docledger.functions.rules import first_outcome
-from docledger.operators.gold import of_type, valid_documents
+from docledger.operators.gold import is_valid, of_type, valid_documents
 from docledger.scaling.joins import lookup
 from docledger.scaling.ranking import first_per_key
-from docledger.schema import INVOICE, PURCHASE_ORDER, VALID
+from docledger.schema import INVOICE, PURCHASE_ORDER
 from docledger.sources.scratch import checkpoint
 
 STATUSES_BEST_FIRST = (
@@ -76,7 +76,6 @@ def best_match_statuses(valid: DataFrame) -> DataFrame:
 
 def po_not_found_causes(documents: DataFrame) -> DataFrame:
     """For each quoted order number that gold lacks, why, and an order that shows it."""
-    is_valid = F.col("validation_status") == VALID
     numbered = checkpoint(
         of_type(documents, INVOICE, PURCHASE_ORDER)
         .select(
@@ -95,9 +94,9 @@ def po_not_found_causes(documents: DataFrame) -> DataFrame:
     number, bare_number = F.col("po_number"), non_blank(letters_and_digits("po_number"))
     # For each cause, what the order offers and what the invoice's number must equal.
     causes = {
-        "ORDER_REJECTED": (F.when(~is_valid, number), number),
-        "OTHER_NUMBER_FIELD": (F.when(is_valid, F.col("specific_number")), number),
-        "PUNCTUATION": (F.when(is_valid, bare_number), bare_number),
+        "ORDER_REJECTED": (F.when(~is_valid(), number), number),
+        "OTHER_NUMBER_FIELD": (F.when(is_valid(), F.col("specific_number")), number),
+        "PUNCTUATION": (F.when(is_valid(), bare_number), bare_number),
     }
     for cause, (offered, sought) in causes.items():
         witnesses = orders.groupBy(offered.alias("sought")).agg(F.min("document_id").alias(cause))

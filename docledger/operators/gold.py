@@ -20,9 +20,14 @@ _AMOUNTS = ("subtotal", "tax_amount", "shipping_amount", "discount_amount", "tot
 _PROVENANCE = ("source_file_name", "processed_at")
 
 
+def is_valid() -> Column:
+    """Whether a document passed validation."""
+    return F.col("validation_status") == VALID
+
+
 def valid_documents(documents: DataFrame) -> DataFrame:
     """The documents that passed validation, with all their columns and all their copies."""
-    return documents.where(F.col("validation_status") == VALID)
+    return documents.where(is_valid())
 
 
 def of_type(documents: DataFrame, *document_types: str) -> DataFrame:
@@ -37,7 +42,7 @@ def valid_document_lines(lines: DataFrame, documents: DataFrame) -> DataFrame:
         "description", "quantity", "unit_price", "line_amount",
         "currency", "line_validation_status",
     )
-    return repeat_per_copy(published, valid_documents(documents), "document_id")
+    return repeat_per_copy(published, documents, "document_id", is_valid())
 
 
 def invoices(valid: DataFrame) -> DataFrame:

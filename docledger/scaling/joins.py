@@ -46,17 +46,24 @@ def salted_left_join(
 
 
 def repeat_per_copy(
-    rows: DataFrame, copies: DataFrame, key: str, rows_per_piece: int = ROWS_PER_PIECE
+    rows: DataFrame,
+    copies: DataFrame,
+    key: str,
+    is_counted: Column,
+    rows_per_piece: int = ROWS_PER_PIECE,
 ) -> DataFrame:
-    """``rows.join(copies.select(key), key)``, for ``rows`` that also come once with every copy.
+    """``rows.join(copies.where(is_counted).select(key), key)``, if every copy brings its own rows.
 
-    The copies are counted first, so each row meets a single partner and is then repeated. A key
-    still gives the square of its copies in rows, and is cut into pieces by that.
+    The copies are counted first, so each row meets a single partner and is then repeated. The work
+    for a key still grows with the square of its copies, and it is cut into pieces by that.
     """
-    total, start = F.col("_copies"), F.col("_start")
-    counts = checkpoint(copies.groupBy(key).agg(F.count("*").alias("_copies")))
-    loads = counts.select(key, F.pow(total, 2).alias("left"), F.lit(1).alias("right"))
-    joined = _join_in_pieces(rows, counts, key, _crowded_keys(loads, key, rows_per_piece))
+    total, start = F.col("_counted"), F.col("_start")
+    counts = checkpoint(
+        copies.groupBy(key).agg(F.count("*").alias("all"), F.count_if(is_counted).alias("_counted"))
+    )
+    loads = counts.withColumns({"left": F.col("all") * (total + 1.0), "right": F.lit(1)})
+    partners = counts.where(total > 0).drop("all")
+    joined = _join_in_pieces(rows, partners, key, _crowded_keys(loads, key, rows_per_piece))
     starts = F.sequence(F.lit(0), total - 1, F.lit(_REPEATS_PER_ARRAY))
     repeats = F.least(total - start, F.lit(_REPEATS_PER_ARRAY)).cast("int")
     return (

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from docledger.analytics.duplicates import INVOICE_KEYS, with_invoice_keys
 from docledger.functions.keys import order_key
-from docledger.operators.gold import of_type, valid_documents
+from docledger.operators.gold import is_valid, of_type, valid_documents
 from docledger.scaling.joins import lookup
 from docledger.scaling.ranking import top_per_key
-from docledger.schema import INVOICE, PURCHASE_ORDER, VALID
+from docledger.schema import INVOICE, PURCHASE_ORDER
 from docledger.sources.changes import ChangeTable
 from docledger.sources.scratch import checkpoint
 from docledger.streaming.trigger import for_each_batch
@@ -75,7 +75,7 @@ def alert_unbilled_orders(
 
 def _first_arrivals(documents: DataFrame, patience: timedelta) -> DataFrame:
     """When each number was first seen on an order and on an invoice, and a row for the clock."""
-    is_tracked = (F.col("validation_status") == VALID) & (order_key() != _CLOCK)
+    is_tracked = is_valid() & (order_key() != _CLOCK)
     keys = F.when(is_tracked, F.array(F.lit(_CLOCK), order_key())).otherwise(F.lit([_CLOCK]))
 
     def first_arrival(document_type: str) -> Column:

@@ -116,7 +116,7 @@ def test_rows_are_repeated_beyond_the_size_of_one_array(spark):
     times = [1, 2, 10_000, 10_001, 25_000]
     rows = spark.createDataFrame([(n,) for n in [0, *times]], "key int")
     copies = rows.select("key", F.explode(F.array_repeat("key", "key")))
-    counts = repeat_per_copy(rows, copies, "key").groupBy("key").count().collect()
+    counts = repeat_per_copy(rows, copies, "key", F.lit(True)).groupBy("key").count().collect()
     assert dict(counts) == {n: n for n in times}
 
 
@@ -124,8 +124,9 @@ def test_rows_are_repeated_beyond_the_size_of_one_array(spark):
 def test_the_repeats_of_a_much_copied_key_are_spread(spark, configure, settings):
     configure({"spark.sql.shuffle.partitions": "16", **settings})
     rows = skewed(spark, 400, 7)
-    repeated = repeat_per_copy(rows, rows, "key", 500)
-    assert_same_rows(repeated, rows.join(rows.select("key"), "key"))
+    is_counted = F.col("value") > 5
+    repeated = repeat_per_copy(rows, rows, "key", is_counted, 500)
+    assert_same_rows(repeated, rows.join(rows.where(is_counted).select("key"), "key"))
     assert largest_share(repeated) < 0.2
 
 
