@@ -85,6 +85,15 @@ def follow_parents(links: DataFrame) -> DataFrame:
     )
 
 
+def merge_leaders(leader: np.ndarray, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """Within a task: the least connected node of each node, once these edges are added."""
+    while not np.array_equal(one := leader[sources], other := leader[targets]):
+        np.minimum.at(leader, np.maximum(one, other), np.minimum(one, other))
+        while not np.array_equal(leader, onward := leader[leader]):
+            leader = onward
+    return leader
+
+
 def _merge_neighbours(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFrame:
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(batches, edges_per_chunk):
@@ -133,11 +142,7 @@ def _merge_chunk(edges: pa.Table) -> pa.Table:
     by_rank = np.argsort(ranks)
     sources, targets = np.split(np.argsort(by_rank)[codes], 2)
 
-    leader = np.arange(len(names))
-    while not np.array_equal(one := leader[sources], other := leader[targets]):
-        np.minimum.at(leader, np.maximum(one, other), np.minimum(one, other))
-        while not np.array_equal(leader, onward := leader[leader]):
-            leader = onward
+    leader = merge_leaders(np.arange(len(names)), sources, targets)
 
     nodes = np.unique(sources)
     leaders = by_rank[leader[nodes]]

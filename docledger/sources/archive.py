@@ -4,14 +4,13 @@ import os
 import posixpath
 import uuid
 from collections.abc import Iterator
-from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docledger.sources.filesystem import FileSystem
+from docledger.sources.filesystem import FileSystem, task_file_system
 
 
 def unpack_files(files: DataFrame, folder: str) -> None:
@@ -26,7 +25,7 @@ def unpack_files(files: DataFrame, folder: str) -> None:
     location = storage.qualified(folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        target, root = _open_storage(location)
+        target, root = task_file_system(location)
         for batch in batches:
             for file in batch.to_pylist():
                 _write_file(target, f"{root}/{file['path']}", file["content"], file["micros"])
@@ -37,13 +36,6 @@ def unpack_files(files: DataFrame, folder: str) -> None:
     rows.mapInArrow(write, "path string").write.format("noop").mode("append").save()
 
 
-def _open_storage(location: str) -> tuple[fs.FileSystem, str]:
-    scheme = urlsplit(location).scheme
-    if scheme == "file":
-        return fs.LocalFileSystem(), location.removeprefix("file:")
-    return fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
-
-
 def _write_file(target: fs.FileSystem, path: str, content: bytes, micros: int) -> None:
     """Write under a hidden name first, so that a running job never ingests half a file."""
     parent = posixpath.dirname(path)

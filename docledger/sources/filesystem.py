@@ -1,5 +1,8 @@
 """Folder operations on whatever storage Spark itself can reach: local, HDFS or an object store."""
 
+from urllib.parse import urlsplit
+
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 MARKER = "_SUCCESS"
@@ -57,6 +60,13 @@ class FileSystem:
         self._hadoop.deleteOnExit(self._path(folder))
 
 
+def task_file_system(location: str) -> tuple[fs.FileSystem, str]:
+    """For Python code within a task: the storage behind a qualified ``location``, and its path."""
+    if urlsplit(location).scheme == "file":
+        return fs.LocalFileSystem(), location.removeprefix("file:")
+    return fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
+
+
 def write_marked(rows: DataFrame, folder: str) -> None:
     """Write ``rows`` as Parquet to a new folder, and mark it once every file is in place."""
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
