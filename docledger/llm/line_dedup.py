@@ -67,8 +67,9 @@ def repeated_windows(
     """
     if min_lines < 1 or min_words < 1:
         raise ValueError("min_lines and min_words must be at least 1")
-    lines = _with_neighbours(scratch_table(_hashed_lines(documents)), reach=min_lines - 1)
-    windows = _windows_around(min_lines, min_words)
+    reach = max(min_lines - 1, 1)
+    lines = _with_neighbours(scratch_table(_hashed_lines(documents)), reach)
+    windows = _windows_around(reach, min_lines, min_words)
 
     is_least = [window["least"] == F.col("fingerprint") for window in windows]
     fingerprints = lines.where(functools.reduce(operator.or_, is_least))
@@ -111,12 +112,11 @@ def _with_neighbours(hashed: DataFrame, reach: int) -> DataFrame:
     return hashed.select("document", F.inline(F.transform("lines", describe)))
 
 
-def _windows_around(min_lines: int, min_words: int) -> list[Column]:
+def _windows_around(reach: int, min_lines: int, min_words: int) -> list[Column]:
     """Each way to extend the middle line of ``near``; null where that does not make a window."""
-    middle = min_lines - 1
     windows = []
-    for first in range(middle + 1):
-        for last in range(middle, first + min_lines):
+    for first in range(reach + 1):
+        for last in range(reach, first + reach + 1):
             lines = [F.col("near")[place] for place in range(first, last + 1)]
             hashes = [line["hash"] for line in lines]
             words = functools.reduce(operator.add, [line["words"] for line in lines])
