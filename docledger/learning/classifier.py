@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from docledger.sources.scratch import checkpoint
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 
 # Together these bound the size of a model, which every task receives.
-MAX_TOKENS = 1 << 16
+FEATURES = 1 << 16
 MAX_CLASSES = 256
 
 
@@ -28,29 +28,33 @@ class TokenClassifier:
     """Multinomial logistic regression. With fewer than two classes there is nothing to fit."""
 
     classes: list[str]
-    vectorizer: CountVectorizerModel | None = None
+    vectorizer: HashingTF | None = None
     regression: LogisticRegressionModel | None = None
 
     @classmethod
-    def fit(cls, examples: DataFrame, penalty: float = 1.0, steps: int = 25) -> "TokenClassifier":
+    def fit(
+        cls,
+        examples: DataFrame,
+        penalty: float = 1.0,
+        steps: int = 25,
+        features: int = FEATURES,
+        max_classes: int = MAX_CLASSES,
+    ) -> "TokenClassifier":
         """Learn from rows with ``tokens`` and a ``label``. Equal rows are weighed, not repeated.
 
-        ``penalty`` is the precision of a normal prior on the weights, so it fades with more data.
+        Every token counts: each is hashed to one of ``features`` weights per class. ``penalty`` is
+        the precision of a normal prior on the weights, so it fades with more data.
         """
-        counted = checkpoint(
-            _hashed(examples).groupBy("tokens", "label").agg(F.count("*").alias("weight"))
-        )
-        sizes = dict(counted.groupBy("label").sum("weight").take(MAX_CLASSES + 1))
-        if len(sizes) > MAX_CLASSES:
-            raise ValueError(f"the labels hold more than {MAX_CLASSES} classes")
+        counted = checkpoint(examples.groupBy("tokens", "label").agg(F.count("*").alias("weight")))
+        sizes = dict(counted.groupBy("label").sum("weight").take(max_classes + 1))
+        if len(sizes) > max_classes:
+            raise ValueError(f"the labels hold more than {max_classes} classes")
         classes = sorted(sizes)
         if len(classes) < 2:
             return cls(classes)
 
-        usage = counted.select(F.explode("tokens").alias("token"), "weight").groupBy("token").sum()
-        commonest = usage.orderBy(F.desc("sum(weight)"), "token").take(MAX_TOKENS)
-        vectorizer = CountVectorizerModel.from_vocabulary(
-            [row.token for row in commonest] or [""], "tokens", "features", binary=True
+        vectorizer = HashingTF(
+            numFeatures=features, binary=True, inputCol="tokens", outputCol="features"
         )
         position = F.array_position(F.lit(classes), F.col("label")) - 1
         regression = LogisticRegression(
@@ -67,7 +71,7 @@ class TokenClassifier:
         if self.regression is None:
             probabilities = F.array_repeat(F.lit(1.0), len(self.classes))
         else:
-            rows = self.regression.transform(self.vectorizer.transform(_hashed(rows)))
+            rows = self.regression.transform(self.vectorizer.transform(rows))
             probabilities = vector_to_array(F.col("probability"))
         return rows.select(*kept, probabilities.alias("probabilities"))
 
@@ -84,8 +88,3 @@ class TokenClassifier:
         predicted = F.get(F.lit(self.classes).cast("array<string>"), position)
         outcome = {"predicted": predicted, "confidence": F.round(highest, 4)}
         return self.score(rows).withColumns(outcome).drop("probabilities")
-
-
-def _hashed(rows: DataFrame) -> DataFrame:
-    """A token may be a whole line of any length; the model holds only its hash."""
-    return rows.withColumn("tokens", F.transform("tokens", lambda token: F.hex(F.xxhash64(token))))
