@@ -1,13 +1,11 @@
-"""The paragraphs and table rows of docx and pptx files."""
+"""The paragraphs of docx and pptx files, and the table rows of docx files."""
 
 import io
 import posixpath
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from xml.etree import ElementTree
 
-MAX_PART_BYTES = 1 << 28
-
 _RELATIONSHIP_ID = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
 _WHITE_SPACE = {"tab": "\t", "br": "\n"}
 
@@ -15,7 +13,7 @@ _WHITE_SPACE = {"tab": "\t", "br": "\n"}
 def decode_docx(content: bytes) -> list[list[str]]:
     """The whole body as one page, because a docx file does not fix its page breaks."""
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        return [list(_lines(_part(archive, "word/document.xml")))]
+        return [list(_lines(_blocks(archive, "word/document.xml", "p", "tr")))]
 
 
 def decode_pptx(content: bytes) -> list[list[str]]:
@@ -26,23 +24,38 @@ def decode_pptx(content: bytes) -> list[list[str]]:
             for link in _part(archive, "ppt/_rels/presentation.xml.rels")
         }
         slides = _part(archive, "ppt/presentation.xml").iterfind("{*}sldIdLst/{*}sldId")
-        return [
-            list(_lines(_part(archive, parts[slide.get(_RELATIONSHIP_ID)]))) for slide in slides
-        ]
+        names = [parts[slide.get(_RELATIONSHIP_ID)] for slide in slides]
+        return [list(_lines(_blocks(archive, name, "p"))) for name in names]
 
 
 def _part(archive: zipfile.ZipFile, name: str) -> ElementTree.Element:
-    if archive.getinfo(name).file_size > MAX_PART_BYTES:
-        raise ValueError(f"{name} is too large")
     return ElementTree.fromstring(archive.read(name))
 
 
+def _blocks(archive: zipfile.ZipFile, name: str, *tags: str) -> Iterator[ElementTree.Element]:
+    """The outermost elements with ``tags``. Only one is held at a time, however large the part."""
+    ancestors, depth = [], 0
+    with archive.open(name) as stream:
+        for event, node in ElementTree.iterparse(stream, ("start", "end")):
+            is_block = _name(node) in tags
+            if event == "start":
+                ancestors.append(node)
+                depth += is_block
+                continue
+            ancestors.pop()
+            depth -= is_block
+            if ancestors and not depth:
+                ancestors[-1].remove(node)
+                if is_block:
+                    yield node
+
+
 def _name(node: ElementTree.Element) -> str:
     return node.tag.rpartition("}")[2]
 
 
-def _lines(node: ElementTree.Element) -> Iterator[str]:
-    for child in node:
+def _lines(nodes: Iterable[ElementTree.Element]) -> Iterator[str]:
+    for child in nodes:
         if _name(child) == "p":
             yield "".join(_runs(child))
         elif _name(child) == "tr":

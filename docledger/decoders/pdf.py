@@ -5,8 +5,6 @@ import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
-MAX_INFLATED_BYTES = 1 << 30
-
 _OBJECT = re.compile(rb"(?<!\d)(\d++)\s+\d+\s+obj\b(.*?)(?:\b(stream)\r?\n|endobj|\Z)", re.S)
 _DIRECT_LENGTH = re.compile(rb"/Length\s+(\d++)(?!\s+\d+\s+R)")
 _STREAM_END = re.compile(rb"\s*endstream")
@@ -72,9 +70,9 @@ def _inflate(item: _Object) -> bytes:
     if b"/Filter" not in item.head:
         return item.stream
     inflater = zlib.decompressobj()
-    drawing = inflater.decompress(item.stream, MAX_INFLATED_BYTES)
+    drawing = inflater.decompress(item.stream)
     if not inflater.eof:
-        raise ValueError("a page is cut off or too large")
+        raise ValueError("a page is cut off")
     return drawing
 
 

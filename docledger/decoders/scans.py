@@ -1,14 +1,9 @@
 """Decoders for files without a readable text layer: images, scanned PDFs and old Office files."""
 
-import re
 import subprocess
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-# Twenty printable characters in a row, at one or two bytes each, hardly ever occur by chance.
-_TEXT_RUN = re.compile(rb"(?P<wide>(?:[\t\r\n -~\xa0-\xff]\0){20,}+)|[\t\r\n -~]{20,}+")
-_COMPOUND_FILE_SIGNATURE = b"\xd0\xcf\x11\xe0"
-
 
 @dataclass(frozen=True)
 class CommandDecoder:
@@ -33,15 +28,6 @@ class CommandDecoder:
         return [page.splitlines() for page in text.split("\f")]
 
 
-def salvage_office_text(content: bytes) -> list[list[str]]:
-    """The text that old doc and ppt files store uncompressed, without its layout.
-
-    This needs no other software, and is a last resort: it cannot read images.
-    """
-    if not content.startswith(_COMPOUND_FILE_SIGNATURE):
-        raise ValueError("needs a decoder that recognises characters")
-    runs = (
-        run[0].decode("utf-16-le" if run["wide"] else "ascii")
-        for run in _TEXT_RUN.finditer(content)
-    )
-    return [[line for run in runs for line in run.splitlines()]]
+def needs_recognition(content: bytes) -> list[list[str]]:
+    """Stands in where no OCR is installed, so that the file's error row says what it is waiting for."""
+    raise ValueError("needs a decoder that recognises characters")

@@ -76,8 +76,8 @@ def _parse_file(content: bytes, decoders: Sequence[Decoder | None]) -> dict:
     for decoder in filter(None, decoders):
         try:
             return _as_document(decoder(content))
-        except (ImportError, FileNotFoundError):
-            # A missing library or program is the cluster's fault, not the file's.
+        except (ImportError, FileNotFoundError, MemoryError):
+            # A missing library, program or memory is the cluster's fault, not the file's.
             raise
         except Exception as error:
             errors.append(f"{type(error).__name__}: {error}")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from docledger.analytics import extraction_quality
 from docledger.decoders import Decoder
-from docledger.decoders.scans import salvage_office_text
+from docledger.decoders.scans import needs_recognition
 from docledger.learning.label_matcher import LabelMatcher
 from docledger.operators import conversion, extract, headers
 from docledger.operators.ingest import ingest
@@ -57,13 +57,13 @@ def conversion_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_scanned_documents(
-    spark: SparkSession, data_dir: str, decoder: Decoder = salvage_office_text
+    spark: SparkSession, data_dir: str, decoder: Decoder = needs_recognition
 ) -> DataFrame:
     """Every file's text, with ``decoder`` reading those that have no text layer.
 
-    The default only recovers plain text from old Office files. Pass an OCR decoder to read images.
+    Pass an OCR decoder to read them. By default each gets an error row, never a part of its text.
     """
-    bronze = ingest(inputs.files(spark, data_dir, inputs.FIRST_DELIVERY))
+    bronze = ingest(inputs.read(spark, data_dir, inputs.FIRST_DELIVERY))
     return parse_outcomes(parse_documents(bronze, scan_decoder=decoder))
 
 

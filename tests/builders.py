@@ -163,7 +163,7 @@ def docx_of_body(body: str) -> bytes:
     return _archive({"word/document.xml": document})
 
 
-def pptx(*slides: Sequence[str]) -> bytes:
+def pptx(*slides: Sequence[str], tables: bool = False) -> bytes:
     """The parts are numbered backwards, so only the slide list gives the right order."""
     links = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
     numbers = range(len(slides), 0, -1)
@@ -176,7 +176,7 @@ def pptx(*slides: Sequence[str]) -> bytes:
         "ppt/_rels/presentation.xml.rels": f"<Relationships>{targets}</Relationships>",
     }
     for number, lines in zip(numbers, slides, strict=True):
-        body = "".join(_office_line("a", line) for line in lines)
+        body = "".join(_office_line("a", line, tables) for line in lines)
         parts[f"ppt/slides/slide{number}.xml"] = f'<sld xmlns:a="urn:a">{body}</sld>'
     return _archive(parts)
 
@@ -197,14 +197,14 @@ def printed(title: str, number: str, total: str, *more: str) -> list[str]:
     ]
 
 
-def _office_line(prefix: str, line: str) -> str:
+def _office_line(prefix: str, line: str, tables: bool = True) -> str:
     def tag(name: str, body: str) -> str:
         return f"<{prefix}:{name}>{body}</{prefix}:{name}>"
 
     def paragraph(text: str) -> str:
         return tag("p", "".join(tag("r", tag("t", escape(run))) for run in (text[:3], text[3:])))
 
-    if " | " not in line:
+    if not tables or " | " not in line:
         return paragraph(line)
     return tag("tbl", tag("tr", "".join(tag("tc", paragraph(cell)) for cell in line.split(" | "))))
 

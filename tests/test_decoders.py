@@ -1,7 +1,10 @@
 """From the bytes of one file to its lines. All damaged files are made up for the tests."""
 
+import io
 import subprocess
 import sys
+import tracemalloc
+import zipfile
 
 import pytest
 from hypothesis import given, settings
@@ -9,7 +12,7 @@ from hypothesis import strategies as st
 
 from docledger.decoders.office import decode_docx, decode_pptx
 from docledger.decoders.pdf import decode_pdf
-from docledger.decoders.scans import CommandDecoder, salvage_office_text
+from docledger.decoders.scans import CommandDecoder
 from tests.builders import docx, docx_of_body, pdf, pdf_of_drawings, pptx
 
 WORDS = [*"()\\% <&", " | ", "€ä", "Tj", "endstream", "9 0 obj", "%%EOF", "7"]
@@ -36,6 +39,10 @@ def test_pptx_round_trip(slides):
     assert decode_pptx(pptx(*slides)) == slides
 
 
+def test_each_cell_of_a_slide_table_is_a_paragraph():
+    assert decode_pptx(pptx(["x | y"], tables=True)) == [["x", "y"]]
+
+
 def test_pdf_strings_in_all_notations():
     drawing = (
         rb"BT (a (nested) \101\t\200) Tj % (comment) Tj"
@@ -73,11 +80,20 @@ def test_docx_tabs_count_but_tab_stops_and_deleted_text_do_not():
     assert decode_docx(docx_of_body(body)) == [["a\tb"]]
 
 
-def test_text_is_salvaged_from_old_office_files():
-    narrow, wide = "Invoice\rInvoice No: INV-1", "Vendor: Müller & Söhne KG"
-    noise = b"\x01\x02abc\x03\xff\x04"
-    content = b"\xd0\xcf\x11\xe0" + noise + narrow.encode() + noise + wide.encode("utf-16-le")
-    assert salvage_office_text(content) == [["Invoice", "Invoice No: INV-1", wide]]
+def test_a_huge_docx_is_read_to_its_end_in_little_memory():
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
+        with archive.open("word/document.xml", "w") as part:
+            part.write(b"<body>")
+            for _ in range(270):
+                part.write(b"<drawing>%s</drawing>" % (b"0" * (1 << 20)))
+            part.write(b"<p><t>end</t></p></body>")
+    tracemalloc.start()
+    try:
+        assert decode_docx(buffer.getvalue()) == [["end"]]
+        assert tracemalloc.get_traced_memory()[1] < 20 << 20
+    finally:
+        tracemalloc.stop()
 
 
 def test_a_program_can_be_a_decoder():

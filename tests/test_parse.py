@@ -5,6 +5,7 @@ import hashlib
 import pytest
 from pyspark.errors import PythonException
 
+from docledger.decoders.scans import needs_recognition
 from docledger.operators.ingest import SUPPORTED_EXTENSIONS, ingest
 from docledger.operators.parse import parse_documents, parse_outcomes
 from docledger.queries import extraction, inputs, tables
@@ -83,6 +84,12 @@ def test_the_scan_decoder_gets_only_files_without_text(spark):
     assert rows["b.png"].parse_error == "RuntimeError: illegible"
 
 
+def test_without_recognition_an_old_office_file_gives_an_error_and_no_fragment(spark):
+    content = b"\xd0\xcf\x11\xe0Invoice No: INV-1\rVendor: M\xfcller\rTotal: 5.00"
+    row = outcomes(spark, {"a.doc": content}, scan_decoder=needs_recognition)["a.doc"]
+    assert row.text is None and "recognises characters" in row.parse_error
+
+
 def test_a_missing_library_stops_the_job_instead_of_failing_every_file(spark):
     def recognise(content):
         raise ModuleNotFoundError("no OCR library")
