@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from docledger.functions.measures import or_zero, quantiles, ratio, seconds_between, utc_month
+from docledger.functions.measures import or_zero, ratio, seconds_between, utc_month
 from docledger.functions.paths import content_id
 from docledger.functions.rules import first_outcome
 from docledger.operators.copies import ARRIVAL_ORDER
@@ -172,9 +172,10 @@ def stage_latency(extracted: DataFrame, accuracy: int = 2_000) -> DataFrame:
     }
     files = extracted.withColumns(stages).select("source_file_path", "file_extension", *stages)
     waits = files.distinct().unpivot("file_extension", list(stages), "stage", "seconds")
-    estimates = quantiles("seconds", "double", (50, 95, 99), accuracy)
+    percents = (50, 95, 99)
+    sketch = F.percentile_approx("seconds", [percent / 100 for percent in percents], accuracy)
     return waits.groupBy("file_extension", "stage").agg(
         F.count("*").alias("file_count"),
-        *[estimate.alias(f"p{percent}_seconds") for percent, estimate in estimates.items()],
+        *[sketch[place].alias(f"p{percent}_seconds") for place, percent in enumerate(percents)],
         F.max("seconds").alias("max_seconds"),
     )

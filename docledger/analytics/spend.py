@@ -5,14 +5,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from docledger.functions.measures import (
-    month_number,
-    or_zero,
-    quantiles,
-    quotient,
-    ratio,
-    utc_month,
-)
+from docledger.functions.measures import month_number, or_zero, quotient, ratio, utc_month
 from docledger.functions.rules import first_outcome
 from docledger.operators.copies import ARRIVAL_ORDER, valid_originals
 from docledger.operators.gold import SPEND_KEYS, spend_documents
@@ -189,14 +182,25 @@ def audit_sample(documents: DataFrame, interval: Decimal = Decimal("100000.00"))
     return drawn.where(F.col("hit_count") > 0)
 
 
-def amount_quantiles(valid: DataFrame, accuracy: int = 5_000) -> DataFrame:
-    """The spread of document totals per type and currency, with ranks within 1 / ``accuracy``."""
-    estimates = quantiles("total_amount", MONEY, (25, 50, 90, 99), accuracy)
-    return valid.groupBy("document_type", "currency").agg(
-        F.count("*").alias("row_count"),
-        F.min("total_amount").alias("min_amount"),
-        *[estimate.alias(f"p{percent}_amount") for percent, estimate in estimates.items()],
-        F.max("total_amount").alias("max_amount"),
+def amount_quantiles(valid: DataFrame) -> DataFrame:
+    """The spread of document totals per type and currency.
+
+    A sketch would hold doubles and lose the cents of large amounts, so distinct totals are ranked.
+    """
+    keys = ["document_type", "currency"]
+    total, count = F.col("total_amount"), F.col("count")
+    counted = valid.groupBy(*keys, total).count()
+    placed = accumulate(counted, keys, [total], below=sum_before(count), above=sum_after(count))
+    reached = F.col("below") + count
+
+    def percentile(percent: int) -> Column:
+        return F.min(F.when(100 * reached >= percent * (reached + F.col("above")), total))
+
+    return placed.groupBy(*keys).agg(
+        F.sum(count).alias("row_count"),
+        F.min(total).alias("min_amount"),
+        *[percentile(percent).alias(f"p{percent}_amount") for percent in (25, 50, 90, 99)],
+        F.max(total).alias("max_amount"),
     )
 
 

@@ -8,14 +8,21 @@ an error for whatever is absent or malformed.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from docledger.functions.binding import let
 from docledger.functions.keys import translate
 
-RESPONSE_PATH = "$[0].answer.response"
+RESPONSE_PATH = "$[0].response"
 ITEMS_PATH = f"{RESPONSE_PATH}.line_items"
 
-# Plain digits, or the form in which Spark prints a JSON number that has an exponent.
-_NUMBER = r"\A(?: *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++) *|-?[0-9]\.[0-9]+E-?[0-9]{1,3})\z"
-_DATE = r"(?s)\A *(?!0000)[0-9]{4}(?:-[0-9]{1,2}(?:-[0-9]{1,2}(?:[T ] *[0-9].*)?)?)? *\z"
+# In JSON text: plain digits between quotes, or a number, which alone may have an exponent.
+_NUMBER = (
+    r'\A-?[0-9]++(?:\.[0-9]++)?(?:E-?[0-9]{1,3})?\z'
+    r'|(?<=\A") *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++) *(?="\z)'
+)
+_CLOCK = r"[T ] *[0-9]{1,2}(?::[0-9]{1,2}){1,2}|T(?:[0-9]{2}){1,3}"
+_ZONE = r"(?: ?[A-Z]{1,5})?(?: ?[+-][0-9]{1,2}(?::?[0-9]{2})?)?"
+_TIME = rf"(?:{_CLOCK})(?:[.,][0-9]+)?(?: ?[AaPp][Mm])?{_ZONE}"
+_DATE = rf"\A *(?!0000)[0-9]{{4}}(?:-[0-9]{{1,2}}(?:-[0-9]{{1,2}}(?:{_TIME})?)?)? *\z"
 
 # Spark's names for the types inside a variant, and the JSON kinds that they come from.
 _JSON_KINDS = {
@@ -33,10 +40,12 @@ _JSON_KINDS = {
 def parse_answer(text: Column | str) -> Column:
     """The answer as a variant that the paths of this module point into; null for invalid JSON.
 
-    Spark stops reading at the end of the first JSON value. Closing brackets of our own after the
-    text make it notice anything that trails that value.
+    Spark stops reading at the end of the first JSON value. The text is therefore parsed as the first
+    element of an array whose second must be its own hash, which trailing text cannot supply.
     """
-    return F.try_parse_json(F.concat(F.lit('[{"answer":'), text, F.lit("}]")))
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')))
+    return let(sealed, lambda parsed: F.when(text_at(parsed, "$[1]") == seal, parsed))
 
 
 def header_path(field_name: str) -> str:
@@ -66,7 +75,8 @@ def date_at(node: Column, path: str) -> Column:
 
 def decimal_at(node: Column, path: str, decimal_type: str) -> Column:
     """A number or numeric string, rounded half-up from its digits; null if it does not fit."""
-    return F.regexp_substr(text_at(node, path), F.lit(_NUMBER)).try_cast(decimal_type)
+    written = F.to_json(F.try_variant_get(node, path, "variant"))
+    return F.regexp_substr(written, F.lit(_NUMBER)).try_cast(decimal_type)
 
 
 def integer_at(node: Column, path: str) -> Column:

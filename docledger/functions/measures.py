@@ -1,7 +1,5 @@
 """Arithmetic on amounts and times that does not depend on session settings."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -57,21 +55,3 @@ def from_cents(cents: Column | str) -> Column:
 def quotient(dividend: Column, divisor: Column) -> Column:
     """The exact whole part of a division of decimals."""
     return F.call_function("div", dividend, divisor)
-
-
-def quantiles(
-    value: str, data_type: str, percents: Sequence[int], accuracy: int
-) -> dict[int, Column]:
-    """An aggregate for each percentile, all read from one mergeable sketch.
-
-    The sketch holds doubles, which lose the cents of very large amounts. An estimate that stands
-    for the smallest or the largest value is therefore replaced by that value itself.
-    """
-    shares = [percent / 100 for percent in percents]
-    sketch = F.percentile_approx(F.col(value).cast("double"), shares, accuracy)
-
-    def restored(estimate: Column) -> Column:
-        ends = [F.when(estimate == end.cast("double"), end) for end in (F.min(value), F.max(value))]
-        return F.coalesce(*ends, estimate.try_cast(data_type))
-
-    return {percent: restored(sketch[place]) for place, percent in enumerate(percents)}

@@ -71,3 +71,9 @@ def test_the_largest_amounts_keep_their_cents(spark):
     totals = ["1234567890123456.78", "9999999999999999.99", "9999999999999999.99"]
     row = amount_quantiles(silver(spark, *[invoice(total_amount=text) for text in totals])).first()
     assert [str(row.p25_amount), str(row.p50_amount), str(row.p99_amount)] == totals
+
+
+def test_large_amounts_in_the_middle_keep_their_cents(spark):
+    totals = ["1.00", *["1234567890123456.78"] * 4, *["1234567890123456.79"] * 4, "9" * 16]
+    row = amount_quantiles(silver(spark, *[invoice(total_amount=text) for text in totals])).first()
+    assert [str(row.p50_amount), str(row.p90_amount)] == totals[4:6]

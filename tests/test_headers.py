@@ -43,6 +43,9 @@ def test_the_first_broken_rule_is_the_status(spark, configure, ansi):
         (invoice()[:-5], "MISSING_DOCUMENT_TYPE"),
         (invoice() + " and more", "MISSING_DOCUMENT_TYPE"),
         (invoice() + "}", "MISSING_DOCUMENT_TYPE"),
+        (invoice() + ',"x":1', "MISSING_DOCUMENT_TYPE"),
+        (invoice() + "}] and more", "MISSING_DOCUMENT_TYPE"),
+        (invoice() + ',"x"] and more', "MISSING_DOCUMENT_TYPE"),
         ('{"response": {"document_type": "invoice"}}', "MISSING_DOCUMENT_TYPE"),
         ("", "MISSING_DOCUMENT_TYPE"),
         (None, "MISSING_DOCUMENT_TYPE"),
@@ -56,6 +59,8 @@ def test_dates(spark):
         "2024-3-9": date(2024, 3, 9),
         " 2024-03-09T23:59:00+11:00 ": date(2024, 3, 9),
         "2024-03-09 10:00": date(2024, 3, 9),
+        "2024-03-09 9:05:00.25 PM UTC": date(2024, 3, 9),
+        **dict.fromkeys(["2024-03-09 30 days net", "2024-03-09 2024-04-01", "2024-03-09 1:00 or so"]),
         "2024-3": date(2024, 3, 1),
         2024: date(2024, 1, 1),
         "9999-12-31": date(9999, 12, 31),
@@ -71,7 +76,7 @@ def test_amounts_round_half_up_from_their_digits(spark):
         "12": Decimal("12.00"),
         1e-7: Decimal("0.00"),
         LARGEST: Decimal(LARGEST),
-        **dict.fromkeys([1e16, LARGEST + "5", "1,200.00", "1e3", "NaN", "", True]),
+        **dict.fromkeys([1e16, LARGEST + "5", "1,200.00", "1e3", "1.0E2", "NaN", "", True]),
     }
     assert converted(spark, "tax_amount", cases) == list(cases.values())
 
