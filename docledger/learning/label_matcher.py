@@ -14,6 +14,16 @@ _LABEL_END = re.compile(r":|\s\s")
 # Characters that scanners confuse, each with the letter that stands for its group.
 _LOOK_ALIKES = str.maketrans({"0": "o", "1": "l", "i": "l", "5": "s", "8": "b", "c": "e"})
 
+# The usual symbols and names of currencies, with their ISO 4217 codes.
+_CURRENCIES = {
+    **dict.fromkeys(("$", "us$", "us dollar"), "USD"),
+    **dict.fromkeys(("€", "euro"), "EUR"),
+    **dict.fromkeys(("£", "pound sterling"), "GBP"),
+    **dict.fromkeys(("c$", "canadian dollar"), "CAD"),
+    **dict.fromkeys(("sfr", "swiss franc"), "CHF"),
+    **dict.fromkeys(("¥", "yen"), "JPY"),
+}
+
 
 class LabelMatcher:
     """Matches labels by how they look, which forgives misread characters and lost colons.
@@ -43,6 +53,8 @@ class LabelMatcher:
                 name = self._headers.get(_look(line[: end.start()]))
                 if name and (value := line[end.end() :].lstrip(": ")):
                     fields.setdefault(name, value)
+        if printed := fields.get("currency"):
+            fields["currency"] = _CURRENCIES.get(printed.lower(), printed)
         numbered = (k for k in (RECEIPT, INVOICE, PURCHASE_ORDER) if OWN_NUMBER_FIELD[k] in fields)
         return {**fields, "document_type": next(numbered, OTHER), "line_items": items}
 

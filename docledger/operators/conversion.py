@@ -1,6 +1,6 @@
 """Give the values of a stored answer their types, and find those that cannot be given one."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -10,11 +10,19 @@ from pyspark.sql import types as T
 from docledger.functions import answers
 from docledger.functions.binding import computed_once
 from docledger.schema import HEADER_FIELDS, ITEM_FIELDS, MEASURE, MONEY, Field
+from docledger.sources.vocabulary import Vocabulary
 
 ANSWER = "_answer"
 
 _FALLIBLE_KINDS = ("date", "number", "integer")
 
+# The columns of :func:`stored_values` that hold values, their types and the kinds of field in each.
+_VALUE_COLUMNS = {
+    "text_value": ("string", ("string", "currency")),
+    "number_value": (MEASURE, ("number", "integer")),
+    "date_value": ("date", ("date",)),
+}
+
 
 def answer_text(extracted: DataFrame) -> Column:
     """``extracted_document`` as JSON text, also where a table holds it as a variant."""
@@ -58,6 +66,38 @@ def extracted_values(
     )
 
 
+def stored_values(extracted: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """One row per path and stored value of any field of ``vocabulary``, a user's own included."""
+
+    def entries(node: Column, path_of: Callable, fields: Sequence[Field], position: Column) -> Column:
+        def entry(field: Field) -> Column:
+            value = _typed(node, path_of(field.name), field.kind, MEASURE)
+            columns = [
+                (value if field.kind in kinds else F.lit(None)).cast(data_type).alias(name)
+                for name, (data_type, kinds) in _VALUE_COLUMNS.items()
+            ]
+            name = F.lit(field.name).alias("field_name")
+            return F.struct(position.cast("int").alias("line_position"), name, *columns)
+
+        return F.array(*map(entry, fields))
+
+    in_header = entries(F.col(ANSWER), answers.header_path, vocabulary.header_fields, F.lit(None))
+    in_items = F.transform(
+        answers.items_of(F.col(ANSWER)),
+        lambda item, offset: entries(item, answers.item_path, vocabulary.item_fields, offset + 1),
+    )
+    found = F.concat(in_header, F.coalesce(F.flatten(in_items), F.array()))
+    paths = extracted.select(
+        "source_file_path", "document_id", answer_text(extracted).alias("extracted_document")
+    )
+    return (
+        with_answer(paths.distinct())
+        .select("source_file_path", "document_id", F.inline(found))
+        .select("source_file_path", "line_position", "field_name", "document_id", *_VALUE_COLUMNS)
+        .dropna(how="all", subset=list(_VALUE_COLUMNS))
+    )
+
+
 def conversion_failures(extracted: DataFrame) -> DataFrame:
     """One row per path and value that is present but becomes null when it is typed."""
     failures = with_answer(extracted).select(

@@ -4,7 +4,7 @@ Everything is an array expression over the elements of one document. Extraction
 shuffle, no state and no Python, and works the same on a stream.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
@@ -20,7 +20,7 @@ from docledger.functions.printed import (
     printed_number,
 )
 from docledger.operators.parse import ELEMENTS, has_elements
-from docledger.schema import ITEM_FIELDS, OTHER, OWN_NUMBER_FIELD, TABLE_ROW, TEXT, Field
+from docledger.schema import OTHER, OWN_NUMBER_FIELD, TABLE_ROW, TEXT, Field
 from docledger.sources.vocabulary import Vocabulary
 
 _ROW_KEYS = ("document_id", "source_file_path")
@@ -90,8 +90,22 @@ def line_items(parsed: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return items.select(
         *_ROW_KEYS,
         (F.col("offset") + 1).alias("line_position"),
-        cells["page"].alias("page"),
-        *[_convert(cells[f.name], f.kind, vocabulary).alias(f.name) for f in ITEM_FIELDS],
+        cells["_page"].alias("page"),
+        *[value.alias(name) for name, value in _item_values(cells, vocabulary).items()],
+    )
+
+
+def unreadable_fields(vocabulary: Vocabulary, names: Sequence[str]) -> Column:
+    """Those of the header fields ``names`` that are not found, or whose value does not convert."""
+    kinds = {field.name: field.kind for field in vocabulary.header_fields}
+
+    def missed(hits: Column, name: str) -> Column:
+        printed = _beside(hits["field_name"], name, hits["raw_value"])
+        return F.when(_convert(printed, kinds[name], vocabulary).isNull(), name)
+
+    return let(
+        _first_hits(vocabulary),
+        lambda hits: F.array_compact(F.array(*[missed(hits, name) for name in names])),
     )
 
 
@@ -125,13 +139,9 @@ def _findings(vocabulary: Vocabulary) -> Column:
 @lru_cache(maxsize=8)
 def _answer(vocabulary: Vocabulary) -> Column:
     items = F.transform(
-        "findings.items",
-        lambda item: F.struct(
-            *[_wrapped(f.name, _convert(item[f.name], f.kind, vocabulary)) for f in ITEM_FIELDS]
-        ),
+        "findings.items", lambda item: F.struct(*_wrapped(_item_values(item, vocabulary)))
     )
-    fields = [_wrapped(name, value) for name, value in _header_values(vocabulary).items()]
-    response = F.struct(*fields, items.alias("line_items"))
+    response = F.struct(*_wrapped(_header_values(vocabulary)), items.alias("line_items"))
     answer = F.to_json(F.struct(response.alias("response")), {"ignoreNullFields": "false"})
     return F.when(F.isnotnull("findings"), answer)
 
@@ -191,8 +201,9 @@ def item_cells(vocabulary: Vocabulary) -> Column:
         return F.forall(row["cells"], lambda cell: F.lower(cell).isin(*names))
 
     def as_item(row: Column, columns: Column) -> Column:
-        cells = [_beside(columns, f.name, row["cells"]).alias(f.name) for f in ITEM_FIELDS]
-        return F.struct(row["page"].alias("page"), *cells)
+        fields = [field.name for field in vocabulary.item_fields]
+        cells = [_beside(columns, name, row["cells"]).alias(name) for name in fields]
+        return F.struct(row["page"].alias("_page"), *cells)
 
     def items_under(rows: Column, heading: Column, next_heading: Column) -> Column:
         end = F.coalesce(next_heading["place"], F.array_size(rows))
@@ -237,5 +248,9 @@ def _header_values(vocabulary: Vocabulary) -> dict[str, Column]:
     }
 
 
-def _wrapped(name: str, value: Column) -> Column:
-    return F.struct(value.alias("value")).alias(name)
+def _item_values(printed: Column, vocabulary: Vocabulary) -> dict[str, Column]:
+    return {f.name: _convert(printed[f.name], f.kind, vocabulary) for f in vocabulary.item_fields}
+
+
+def _wrapped(values: Mapping[str, Column]) -> list[Column]:
+    return [F.struct(value.alias("value")).alias(name) for name, value in values.items()]

@@ -1,9 +1,9 @@
 """Extraction by a model that the user supplies. Every answer is kept, so it is bought once."""
 
 import hashlib
-import logging
 import math
-from collections.abc import Mapping, Sequence
+import time
+from collections.abc import Iterator, Mapping, Sequence
 from decimal import Decimal
 from typing import NamedTuple, Protocol
 
@@ -11,15 +11,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from docledger.functions.masking import mask_card_numbers
 from docledger.operators.extract import write_answers
 from docledger.operators.parse import ELEMENTS, readable_documents
 from docledger.scaling.joins import lookup
-from docledger.schema import ITEM_FIELDS, Field
+from docledger.schema import Field
 from docledger.sources.filesystem import FileSystem
-from docledger.sources.scratch import new_folder
+from docledger.sources.scratch import scratch_table
 from docledger.sources.vocabulary import Vocabulary
 
 _DOCUMENTS_PER_TASK = 2_000
@@ -31,7 +31,21 @@ _FINDINGS = (
     .add("fields", _PRINTED)
     .add("items", T.ArrayType(_PRINTED))
 )
-_STORED = T.StructType().add("document_id", T.StringType()).add("findings", _FINDINGS)
+_STORED = (
+    T.StructType()
+    .add("document_id", T.StringType())
+    .add("findings", _FINDINGS)
+    .add("error", T.StringType())
+)
+_OUTCOMES = T.StructType([*_STORED, T.StructField("outage", T.StringType())])
+
+
+class DocumentError(Exception):
+    """A model cannot read one document, and asking again would not help."""
+
+
+class ModelUnavailableError(RuntimeError):
+    """A model kept failing. What it had answered is stored, and the next run asks for the rest."""
 
 
 class ExtractionSchema(NamedTuple):
@@ -46,10 +60,13 @@ class Model(Protocol):
 
     name: str
 
-    def __call__(self, texts: Sequence[str], schema: ExtractionSchema) -> Sequence[Mapping]:
+    def __call__(
+        self, texts: Sequence[str], schema: ExtractionSchema
+    ) -> Sequence[Mapping | DocumentError]:
         """For each whole text, its header fields by name and a list of ``line_items``.
 
-        Values may be given as they are printed, or as Python numbers and dates.
+        Values may be given as they are printed, or as Python numbers and dates. For a text that it
+        cannot read it returns a :class:`DocumentError`. Anything that it raises counts as an outage.
         """
 
 
@@ -64,13 +81,15 @@ class AnswerStore:
         vocabulary: Vocabulary,
         documents_per_call: int = 16,
         documents_per_commit: int = 1_000_000,
+        retry_seconds: Sequence[float] = (1, 4),
     ) -> None:
         self.spark = spark
         self.model = model
         self.vocabulary = vocabulary
         self.documents_per_call = documents_per_call
         self.documents_per_commit = documents_per_commit
-        self.schema = ExtractionSchema(vocabulary.header_fields, ITEM_FIELDS)
+        self.retry_seconds = retry_seconds
+        self.schema = ExtractionSchema(vocabulary.header_fields, vocabulary.item_fields)
         request = hashlib.sha256(repr((model.name, self.schema)).encode()).hexdigest()
         self.path = f"{root}/{request[:16]}"
         FileSystem(spark, root).make_folder(self.path)
@@ -83,16 +102,14 @@ class AnswerStore:
     def ask_for_new(self, parsed: DataFrame) -> int:
         """Ask about one readable copy of each document without an answer; return how many.
 
-        Answers are committed in instalments, so a job that fails loses only the one under way. A
-        document at which the model raises an error is logged, and asked about again next time.
+        Answers are committed in instalments, so a job that fails loses only the one under way. A call
+        that raises is repeated after each of ``retry_seconds``. If that does not help, the answers so
+        far are committed and :class:`ModelUnavailableError` stops the caller from moving on.
         """
         texts = readable_documents(parsed).select(
             "document_id", F.array_join(f"{ELEMENTS}.text", "\n").alias("text")
         )
-        unanswered = texts.join(self._stored(), "document_id", "left_anti")
-        queue = f"{new_folder(self.spark)}/queue"
-        unanswered.write.parquet(queue)
-        pending = self.spark.read.parquet(queue)
+        pending = scratch_table(texts.join(self._stored(), "document_id", "left_anti"))
         count = pending.count()
         instalments = math.ceil(count / self.documents_per_commit)
         # Spark sizes tasks by bytes, but a model call is slow however short the text is.
@@ -103,11 +120,16 @@ class AnswerStore:
         for number in range(instalments):
             is_due = F.pmod(F.xxhash64("document_id"), F.lit(instalments)) == number
             due = pending.where(is_due).repartition(tasks, "document_id")
-            answered = due.select("document_id", self._ask(F.col("text")).alias("findings"))
-            masked = answered.withColumn("findings", _without_cards())
-            masked.write.mode("append").parquet(self.path)
+            outcomes = scratch_table(self._ask(due).withColumn("findings", _without_cards()))
+            outcomes.where(F.isnull("outage")).drop("outage").write.mode("append").parquet(self.path)
+            if failed := outcomes.where(F.isnotnull("outage")).first():
+                raise ModelUnavailableError(f"the model {self.model.name} failed: {failed.outage}")
         return count
 
+    def failures(self) -> DataFrame:
+        """The ``document_id`` and ``error`` of each document that the model could not read."""
+        return self._stored().where(F.isnotnull("error")).drop("findings")
+
     def attach(self, parsed: DataFrame) -> DataFrame:
         """Add ``extracted_document`` (null without an answer) and ``extracted_at`` to every row.
 
@@ -117,21 +139,61 @@ class AnswerStore:
         return write_answers(lookup(parsed, answers, ["document_id"]), self.vocabulary)
 
     def _stored(self) -> DataFrame:
-        return self.spark.read.schema(_STORED).parquet(self.path).where(F.isnotnull("findings"))
+        return self.spark.read.schema(_STORED).parquet(self.path)
 
-    def _ask(self, text: Column) -> Column:
-        model, schema, size = self.model, self.schema, self.documents_per_call
-        arrow_type = to_arrow_type(_FINDINGS)
+    def _ask(self, texts: DataFrame) -> DataFrame:
+        model, schema, pauses = self.model, self.schema, self.retry_seconds
+        size, arrow_schema = self.documents_per_call, to_arrow_schema(_OUTCOMES)
 
-        @F.arrow_udf(_FINDINGS)
-        def ask(texts: pa.Array) -> pa.Array:
-            findings = []
-            for start in range(0, len(texts), size):
-                findings += _call(model, texts[start : start + size].to_pylist(), schema)
-            return pa.array(findings, arrow_type)
+        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            caller = _Caller(model, schema, pauses)
+            for batch in batches:
+                for start in range(0, len(batch), size):
+                    some = batch.slice(start, size).to_pydict()
+                    outcomes = zip(some["document_id"], caller.outcomes(some["text"]), strict=True)
+                    rows = [{"document_id": name, **outcome} for name, outcome in outcomes]
+                    yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-        # Spark may evaluate a deterministic function more than once per row, each at a cost.
-        return ask.asNondeterministic()(text)
+        return texts.mapInArrow(ask, _OUTCOMES)
+
+
+class _Caller:
+    """Asks on behalf of one task. Failing the task would throw away what it has paid for."""
+
+    def __init__(self, model: Model, schema: ExtractionSchema, pauses: Sequence[float]) -> None:
+        self._model = model
+        self._schema = schema
+        self._pauses = pauses
+        self._outage = None
+
+    def outcomes(self, texts: list[str], may_repeat: bool = True) -> Iterator[dict]:
+        """``findings``, an ``error`` or an ``outage`` for each text.
+
+        A malformed answer is asked for once more, alone. After an outage nothing more is asked.
+        """
+        answers = None if self._outage else self._answers(texts)
+        if answers is None:
+            yield from [{"outage": self._outage}] * len(texts)
+            return
+        for text, answer in answers:
+            if isinstance(answer, DocumentError):
+                yield {"error": str(answer)}
+            elif _is_well_formed(answer):
+                yield {"findings": _as_findings(answer)}
+            elif may_repeat:
+                yield from self.outcomes([text], may_repeat=False)
+            else:
+                yield {"error": "the answer was malformed twice"}
+
+    def _answers(self, texts: list[str]) -> list[tuple] | None:
+        for pause in (0, *self._pauses):
+            time.sleep(pause)
+            try:
+                return list(zip(texts, self._model(texts, self._schema), strict=True))
+            except Exception as error:
+                reason = f"{type(error).__name__}: {error}"
+        self._outage = reason
+        return None
 
 
 def _without_cards() -> Column:
@@ -141,17 +203,11 @@ def _without_cards() -> Column:
     return F.col("findings").withField("fields", F.transform_values("findings.fields", mask))
 
 
-def _call(model: Model, texts: list[str], schema: ExtractionSchema) -> list[dict | None]:
-    """Ask for all texts at once; if that fails, one by one, so that only the culprit is lost."""
-    try:
-        return [_as_findings(answer) for _, answer in zip(texts, model(texts, schema), strict=True)]
-    except ImportError:
-        raise
-    except Exception:
-        if len(texts) > 1:
-            return [_call(model, [text], schema)[0] for text in texts]
-        logging.getLogger(__name__).exception("the model %s failed on a document", model.name)
-        return [None]
+def _is_well_formed(answer: object) -> bool:
+    if not isinstance(answer, Mapping):
+        return False
+    items = answer.get("line_items") or ()
+    return isinstance(items, Sequence) and all(isinstance(item, Mapping) for item in items)
 
 
 def _as_findings(answer: Mapping) -> dict:

@@ -1,7 +1,7 @@
 """The words that issuers print, and what they mean: labels, column headings, titles, currencies."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Row
 
@@ -29,18 +29,17 @@ class Vocabulary:
     ) -> "Vocabulary":
         """Load the two configuration tables; one that is left out counts as empty.
 
-        ``field_labels`` has ``printed_label``, ``field_name``, ``field_type`` and ``field_scope``
-        (header or line). ``value_aliases`` has ``printed_value``, ``field_name`` (document_type or
-        currency) and ``meaning``.
+        ``field_labels`` has ``printed_label``, ``field_name``, ``field_type``, ``field_scope`` (header
+        or line) and optionally a ``description`` for models. ``value_aliases`` has ``printed_value``,
+        ``field_name`` (document_type or currency) and ``meaning``.
         """
         labels, aliases = _entries(field_labels), _entries(value_aliases)
 
+        def field(row: Row) -> Field:
+            return Field(row.field_name, row.field_type, row.asDict().get("description") or "")
+
         def fields(scope: str) -> dict[str, Field]:
-            return {
-                row.printed_label: Field(row.field_name, row.field_type)
-                for row in labels
-                if row.field_scope == scope
-            }
+            return {row.printed_label: field(row) for row in labels if row.field_scope == scope}
 
         def meanings(name: str) -> dict[str, str]:
             return {row.printed_value: row.meaning for row in aliases if row.field_name == name}
@@ -67,13 +66,25 @@ class Vocabulary:
             currencies={"$": "USD", "€": "EUR", "£": "GBP"},
         )
 
+    def extended(
+        self, header: Mapping[str, Field] | None = None, line: Mapping[str, Field] | None = None
+    ) -> "Vocabulary":
+        """With more labels for known or new fields. They replace equal labels."""
+        return replace(
+            self,
+            header_labels={**self.header_labels, **(header or {})},
+            column_labels={**self.column_labels, **(line or {})},
+        )
+
     @property
     def header_fields(self) -> tuple[Field, ...]:
         """The standard header fields, followed by any others that a label introduces."""
-        fields = {field.name: field for field in HEADER_FIELDS}
-        for field in self.header_labels.values():
-            fields.setdefault(field.name, field)
-        return tuple(fields.values())
+        return _merged(HEADER_FIELDS, self.header_labels.values())
+
+    @property
+    def item_fields(self) -> tuple[Field, ...]:
+        """The standard item fields, followed by any others that a column heading introduces."""
+        return _merged(ITEM_FIELDS, self.column_labels.values())
 
 
 _SHORT_FORMS = {
@@ -96,8 +107,17 @@ _SHORT_FORMS = {
 }
 
 
+def _merged(standard: tuple[Field, ...], labelled: Iterable[Field]) -> tuple[Field, ...]:
+    """A field's first mention fixes its type, and any of its labels may describe it."""
+    fields = {field.name: field for field in standard}
+    for field in labelled:
+        known = fields.get(field.name, field)
+        fields[field.name] = known._replace(meaning=field.meaning or known.meaning)
+    return tuple(fields.values())
+
+
 def _entries(table: DataFrame | None) -> list[Row]:
     rows = [] if table is None else table.take(MAX_ENTRIES + 1)
     if len(rows) > MAX_ENTRIES:
         raise ValueError(f"a vocabulary table may hold at most {MAX_ENTRIES} rows")
-    return sorted(rows)
+    return sorted(rows, key=lambda row: [value or "" for value in row])

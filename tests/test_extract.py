@@ -9,8 +9,8 @@ import pytest
 
 from docledger.learning.label_matcher import LabelMatcher
 from docledger.operators import extract
-from docledger.operators.conversion import extracted_values
-from docledger.operators.model_extraction import AnswerStore
+from docledger.operators.conversion import extracted_values, stored_values
+from docledger.operators.model_extraction import AnswerStore, DocumentError, ModelUnavailableError
 from docledger.queries import extraction, inputs
 from docledger.schema import Field
 from docledger.sources.vocabulary import MAX_ENTRIES, Vocabulary
@@ -108,30 +108,81 @@ def test_a_model_is_asked_once_per_document_and_again_after_a_failure(spark, tmp
     parsed = parsed_frame(spark, *rows, *copies, parsed_row("p", ["poison"]), file_row("unread"))
 
     model = CountingModel(spark)
-    store = AnswerStore(spark, str(tmp_path), model, ENGLISH, documents_per_commit=4)
-    values = extracted_values(store.extract(parsed))
+    store = AnswerStore(spark, str(tmp_path), model, ENGLISH, 1, retry_seconds=[0])
+    with pytest.raises(ModelUnavailableError, match="TimeoutError: no answer"):
+        store.extract(parsed)
+    assert 0 < model.answered.value == spark.read.parquet(store.path).count()
+
+    recovered = CountingModel(spark, poison="nothing")
+    later = AnswerStore(spark, str(tmp_path), recovered, ENGLISH, documents_per_commit=2)
+    values = extracted_values(later.extract(parsed))
     notes = [f"text\n{n}" for n in range(7)] + ["copied", "copied"]
-    assert in_order(values, "notes") == [*notes, None, None]
-    assert model.answered.value == 8
+    assert in_order(values, "notes") == [*notes, "poison", None]
+    assert model.answered.value + recovered.answered.value == 9
     row = values.orderBy("source_file_path").first()
     assert (row.total_amount, row.due_date) == (Decimal("1.234"), date(2024, 1, 2))
     assert row.line_count == 1
     assert "4" * 13 not in str(spark.read.parquet(store.path).collect())
 
-    recovered = CountingModel(spark, poison="nothing")
-    later = AnswerStore(spark, str(tmp_path), recovered, ENGLISH).extract(parsed)
-    assert in_order(extracted_values(later), "notes") == [*notes, "poison", None]
-    assert recovered.answered.value == 1
-
     recovered.name = "counting, second edition"
-    assert AnswerStore(spark, str(tmp_path), recovered, ENGLISH).ask_for_new(parsed) == 9
+    anew = AnswerStore(spark, str(tmp_path), recovered, ENGLISH, documents_per_commit=4)
+    assert [anew.ask_for_new(parsed), anew.ask_for_new(parsed)] == [9, 0]
+
+
+def test_one_bad_answer_does_not_cost_the_others_and_is_stored_with_its_reason(spark, tmp_path):
+    asked = spark.sparkContext.accumulator(0)
+    # The faulty answers are made up for the test.
+    faulty = {"3": {"line_items": ["no mapping"]}, "4": DocumentError("illegible")}
+
+    def model(texts, schema):
+        asked.add(len(texts))
+        return [faulty.get(text, {"notes": text}) for text in texts]
+
+    model.name = "faulty"
+    rows = [parsed_row(f"{n}", [f"{n}"], document_id=f"{n}") for n in range(16)]
+    parsed, store = parsed_frame(spark, *rows), AnswerStore(spark, str(tmp_path), model, ENGLISH)
+    assert store.extract(parsed).where("extracted_document IS NOT NULL").count() == 14
+    assert store.ask_for_new(parsed) == 0 and asked.value == 17
+    assert dict(store.failures().collect()) == {"3": "the answer was malformed twice", "4": "illegible"}
+
+
+def test_fields_added_as_data_reach_the_stored_answer_and_the_model(spark, tmp_path):
+    labels = spark.createDataFrame(
+        [
+            ("sku", "sku", "string", "line", "The seller's article code"),
+            ("p.", "page", "integer", "line", None),
+            ("needed by", "needed_by", "date", "header", "Last useful day"),
+        ],
+        "printed_label string, field_name string, field_type string, field_scope string,"
+        " description string",
+    )
+    vocabulary = Vocabulary.from_tables(labels)
+    row = parsed_row("a", ["Needed by: 9.3.2024", "SKU | p.", "X-1 | 12", " | no"], document_id="d")
+    parsed = parsed_frame(spark, row, row)
+    assert set(stored_values(extract.extract_fields(parsed, vocabulary), vocabulary).collect()) == {
+        ("a", None, "document_type", "d", "other", None, None),
+        ("a", None, "needed_by", "d", None, None, date(2024, 3, 9)),
+        ("a", 1, "sku", "d", "X-1", None, None),
+        ("a", 1, "page", "d", None, 12, None),
+    }
+
+    def echo(texts, schema):
+        item = {field.name: field.meaning for field in schema.item_fields}
+        return [{"notes": schema.header_fields[-1].meaning, "line_items": [item]} for _ in texts]
+
+    echo.name = "echo"
+    answered = AnswerStore(spark, str(tmp_path), echo, vocabulary).extract(parsed)
+    response = json.loads(answered.first().extracted_document)["response"]
+    assert response["notes"]["value"] == "Last useful day"
+    assert response["line_items"][0]["sku"]["value"] == "The seller's article code"
 
 
 def test_the_label_matcher_forgives_misread_labels():
     # The misreadings are made up for the test.
     text = "lnvoice No: I-1\nVendor  Acme\nSubt0tal: 5\nDescriptlon | Arnount\nring | 5\nGate: 9"
-    assert LabelMatcher(ENGLISH)([text], None) == [
+    assert LabelMatcher(ENGLISH)([text + "\nCurrency: Euro"], None) == [
         {
+            "currency": "EUR",
             "document_type": "invoice",
             "invoice_number": "I-1",
             "seller_name": "Acme",
