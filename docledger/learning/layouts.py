@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docledger.functions.keys import constant_map
-from docledger.functions.measures import ratio
+from docledger.functions.measures import or_zero, ratio
 from docledger.learning.features import text_lines
-from docledger.operators.extract import item_cells, labelled_lines
+from docledger.operators.extract import item_cells, labelled_lines, unreadable_fields
 from docledger.operators.parse import ELEMENTS, readable_documents
 from docledger.scaling.joins import lookup
 from docledger.scaling.ranking import top_per_key
@@ -53,29 +53,40 @@ def document_layouts(parsed: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 def discover_layouts(parsed: DataFrame, vocabulary: Vocabulary, labels_shown: int = 5) -> DataFrame:
     """One row per layout: its traits, how many of its documents the rules fail on, and likely why.
 
-    The rules fail on a document if they find no value for one of the :data:`CORE_FIELDS`, or no
-    item in its table. ``unknown_labels`` lists the commonest labels that the vocabulary lacks.
+    The rules fail on a document if they cannot find or cannot convert one of the :data:`CORE_FIELDS`,
+    or find no item in its table. ``not_found_count`` of the failures call for a label, and the rest
+    for another style of value. Of the ``unknown_label_count`` labels that the vocabulary lacks,
+    ``unknown_labels`` shows the commonest; :func:`layout_labels` gives them all.
     """
     documents = checkpoint(document_layouts(parsed, vocabulary))
     has_failed = F.array_size("missed") > 0
     layouts = documents.groupBy("layout_id", "layout").agg(
         F.count("*").alias("document_count"),
         F.count_if(has_failed).alias("failed_count"),
+        F.count_if("lacks_label").alias("not_found_count"),
         ratio(F.count_if(has_failed), F.count("*")).alias("failure_rate"),
         F.min(F.struct(~has_failed, "source_file_path"))["source_file_path"].alias("example_path"),
     )
     labels = F.concat_ws(", ", *[F.col("layout")[name] for name in CORE_FIELDS])
+    missed = _commonest(documents, "missed", len(CORE_FIELDS) + 1).drop("total")
     return (
-        layouts.join(_commonest(documents, "missed", len(_TRAITS)), "layout_id", "left")
+        layouts.join(missed, "layout_id", "left")
         .join(_commonest(documents, "unknown_labels", labels_shown), "layout_id", "left")
         .select(
             "layout_id", "layout.table_heading", "layout.separator", labels.alias("core_labels"),
-            "document_count", "failed_count", "failure_rate",
-            F.col("missed").alias("missed_fields"), "unknown_labels", "example_path",
+            "document_count", "failed_count", "not_found_count", "failure_rate",
+            F.col("missed").alias("missed_fields"),
+            or_zero("total").alias("unknown_label_count"), "unknown_labels", "example_path",
         )
     )
 
 
+def layout_labels(parsed: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """One row per layout and label that the vocabulary lacks, with the documents that print it."""
+    usage = _usage(document_layouts(parsed, vocabulary), "unknown_labels")
+    return usage.toDF("layout_id", "printed_label", "document_count")
+
+
 def _describe(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     names = {label: field.name for label, field in vocabulary.header_labels.items()}
 
@@ -93,22 +104,29 @@ def _describe(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         F.regexp_extract(first_text(TEXT, ":"), "(?<! ) *: *", 0).alias("separator"),
         *[label_of(name, "printed") for name in CORE_FIELDS],
     )
-    missed = [F.when(label_of(name, "ruled").isNull(), name) for name in CORE_FIELDS]
+    missed = unreadable_fields(vocabulary, CORE_FIELDS)
     lost_items = heading.isNotNull() & (F.array_size(item_cells(vocabulary)) == 0)
+    not_found = [label_of(name, "ruled").isNull() for name in CORE_FIELDS]
     labels = {"printed": text_lines()["label"], "ruled": labelled_lines()["label"]}
     return documents.withColumns(labels).select(
         "document_id",
         "source_file_path",
         traits.alias("traits"),
-        F.array_compact(F.array(*missed, F.when(lost_items, "line_items"))).alias("missed"),
+        F.array_compact(F.array_append(missed, F.when(lost_items, "line_items"))).alias("missed"),
+        F.greatest(lost_items, *not_found).alias("lacks_label"),
         F.array_except("ruled", F.map_keys(constant_map(names))).alias("unknown_labels"),
     )
 
 
-def _commonest(documents: DataFrame, texts: str, count: int) -> DataFrame:
-    """The ``count`` commonest members of the array ``texts`` in each layout, joined by commas."""
+def _usage(documents: DataFrame, texts: str) -> DataFrame:
     members = documents.select("layout_id", F.explode(texts).alias("text"))
-    usage = members.groupBy("layout_id", "text").count()
+    return members.groupBy("layout_id", "text").count()
+
+
+def _commonest(documents: DataFrame, texts: str, count: int) -> DataFrame:
+    """The ``count`` commonest members of the array ``texts`` in each layout, and their ``total``."""
+    usage = _usage(documents, texts)
     top = top_per_key(usage, ["layout_id"], [F.desc("count"), "text"], count, "place")
     in_order = F.sort_array(F.collect_list(F.struct("place", "text")))["text"]
-    return top.groupBy("layout_id").agg(F.array_join(in_order, ", ").alias(texts))
+    shown = top.groupBy("layout_id").agg(F.array_join(in_order, ", ").alias(texts))
+    return shown.join(usage.groupBy("layout_id").agg(F.count("*").alias("total")), "layout_id")

@@ -51,6 +51,12 @@ def invoice_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.invoice_anomaly_scores(inputs.documents(spark, data_dir))
 
 
-def discover_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+def discover_layouts(spark: SparkSession, data_dir: str, labels_shown: int = 5) -> DataFrame:
     """The printed layouts, and how often the extraction rules fail on each."""
-    return layouts.discover_layouts(inputs.parsed(spark, data_dir), inputs.labels(spark, data_dir))
+    vocabulary = inputs.vocabulary(spark, data_dir)
+    return layouts.discover_layouts(inputs.parsed(spark, data_dir), vocabulary, labels_shown)
+
+
+def layout_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every label that the vocabulary lacks, per printed layout."""
+    return layouts.layout_labels(inputs.parsed(spark, data_dir), inputs.labels(spark, data_dir))

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from docledger.learning.anomalies import invoice_anomaly_scores
 from docledger.learning.categories import learn_expense_category
+from docledger.learning.classifier import TokenClassifier
 from docledger.learning.documents import LEARNED_FIELDS, learn_document_type, learn_header_fields
 from docledger.learning.forecast import forecast_vendor_spend
-from docledger.learning.layouts import discover_layouts, document_layouts
+from docledger.learning.layouts import discover_layouts, document_layouts, layout_labels
 from docledger.operators.copies import valid_originals
 from docledger.operators.parse import readable_documents
 from docledger.queries import inputs, learning
@@ -95,6 +96,15 @@ def test_documents_keep_their_rows_with_one_class_or_none(spark):
     assert [row[2:] for row in learn_header_fields(parsed, none).collect()] == [(None,) * 4] * 2
 
 
+def test_the_rarest_token_counts_however_many_others_there_are(spark):
+    common = [f"common {n}" for n in range(70_000)]
+    examples = [(common, "a"), (common, "b"), (["rare a"], "a"), (["rare b"], "b")]
+    rows = spark.createDataFrame(examples, "tokens array<string>, label string")
+    classifier = TokenClassifier.fit(rows, features=1 << 20, steps=5)
+    predictions = classifier.predict(rows.where(F.size("tokens") == 1)).collect()
+    assert [row.predicted for row in predictions] == [row.label for row in predictions]
+
+
 def test_forecasts_do_no_worse_than_the_mean_on_the_sample_data(spark, large_dir):
     forecasts = learning.forecast_vendor_spend(spark, large_dir)
     assert forecasts.where("forecast_spend >= 0").count() == forecasts.count() >= 300
@@ -159,7 +169,7 @@ def test_every_valid_invoice_of_the_sample_data_gets_a_finite_score(spark, mediu
 
 
 def test_layouts_survive_optional_and_misread_lines(spark):
-    header = ["Date: 1", "Vendor: A", "Currency: $", "Subtotal: 1", "Total: 1"]
+    header = ["Date: 2024-03-09", "Vendor: A", "Currency: $", "Subtotal: 1", "Total: 1"]
     plain = [*header, "Qty | Amount", "1 | 1"]
     terse = [line.replace(": ", ":") for line in header] + ["AMOUNT | QTY", "1 | 1"]
     foreign = ["Datum : 1", "Vendor : A", "Currency : $", "Netto : 1", "Summe : 1", "Menge | Preis"]
@@ -176,12 +186,22 @@ def test_layouts_survive_optional_and_misread_lines(spark):
     ]
 
 
+def test_a_layout_fails_if_its_values_do_not_convert_and_all_its_labels_are_counted(spark):
+    header = ["Date: 2024/03/09", "Vendor: A", "Currency: dollars", "Subtotal: 1", "Total: ten"]
+    parsed = parsed_frame(spark, parsed_row("a", header + [f"extra {n}: x" for n in range(7)]))
+    layout = discover_layouts(parsed, Vocabulary.plain_english(), labels_shown=2).first()
+    assert (layout.failed_count, layout.missed_fields) == (1, "currency, document_date, total_amount")
+    assert (layout.unknown_label_count, layout.unknown_labels) == (7, "extra 0, extra 1")
+    labels = layout_labels(parsed, Vocabulary.plain_english()).collect()
+    assert sorted(labels) == [(layout.layout_id, f"extra {n}", 1) for n in range(7)]
+
+
 def test_layouts_of_the_sample_data_set_the_failing_documents_apart(spark, medium_dir):
     layouts = learning.discover_layouts(spark, medium_dir).collect()
     documents = readable_documents(inputs.parsed(spark, medium_dir)).count()
     assert sum(row.document_count for row in layouts) == documents
-    explained = sum(row.failed_count for row in layouts if row.failure_rate > 0.9)
-    assert explained > 0.6 * sum(row.failed_count for row in layouts)
+    explained = sum(row.not_found_count for row in layouts if row.failure_rate > 0.9)
+    assert explained > 0.6 * sum(row.not_found_count for row in layouts)
 
 
 def test_the_invoices_of_one_seller_share_a_layout_that_few_others_have(spark, medium_dir):
