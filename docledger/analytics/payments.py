@@ -28,8 +28,10 @@ from docledger.schema import (
 # Each age bucket, and the most days overdue that it holds.
 AGE_BUCKETS = {"NOT_DUE": 0, "DAYS_1_30": 30, "DAYS_31_60": 60, "DAYS_61_90": 90}
 
-# A percentage, a slash and a number of days, followed by the net terms.
-_DISCOUNT_TERMS = r"(?i)(?<![0-9./])([0-9]{1,2}(?:\.[0-9]{1,2})?)%?/([0-9]{1,3})[ ,]*n"
+# A percentage, a slash or a percent sign, and a number of days, followed by the net terms.
+_DISCOUNT_TERMS = (
+    r"(?i)(?<![0-9./])([0-9]{1,2}(?:\.[0-9]{1,2})?) *(?:% */?|/) *([0-9]{1,3})(?: *days)?[ ,]*n"
+)
 
 
 def payment_terms_check(documents: DataFrame) -> DataFrame:
@@ -112,6 +114,7 @@ def early_payment_discounts(
     """Each invoice with terms like ``2/10 Net 30``, what paying early is worth, and if it was used.
 
     NOT_DEDUCTED marks money that can be claimed back: paid in time, but without the discount.
+    DEDUCTED_LATE marks money that is still owed: the discount was kept back after its deadline.
     """
     percent, days = (F.regexp_extract("payment_terms", _DISCOUNT_TERMS, part) for part in (1, 2))
     percent = percent.try_cast("decimal(4,2)")
@@ -123,6 +126,7 @@ def early_payment_discounts(
         "NOT_PAID": F.col("receipt_count") == 0,
         "PARTLY_PAID": excess < -tolerance,
         "UNDATED": is_in_time.isNull(),
+        "DEDUCTED_LATE": ~is_in_time & (excess < discount - tolerance),
         "MISSED": ~is_in_time,
         "NOT_DEDUCTED": excess > tolerance,
     }

@@ -7,13 +7,16 @@ SELECT document_id, vendor_key, currency, total_amount,
         WHEN receipt_count = 0 THEN 'NOT_PAID'
         WHEN paid_total + discount_amount - total_amount < -0.02 THEN 'PARTLY_PAID'
         WHEN paid_on IS NULL OR document_date IS NULL THEN 'UNDATED'
+        WHEN paid_on > discount_deadline AND total_amount - paid_total > 0.02 THEN 'DEDUCTED_LATE'
         WHEN paid_on > discount_deadline THEN 'MISSED'
         WHEN paid_total + discount_amount - total_amount > 0.02 THEN 'NOT_DEDUCTED'
         ELSE 'TAKEN'
     END AS discount_status
 FROM (
     SELECT * EXCLUDE (discount_amount), regexp_extract(
-        payment_terms, '(?:^|[^\d./])(\d\d?(?:\.\d\d?)?)%?/(\d{1,3})[ ,]*[Nn]', ['percent', 'days']
+        payment_terms,
+        '(?i)(?:^|[^\d./])(\d\d?(?:\.\d\d?)?) *(?:% */?|/) *(\d{1,3})(?: *days)?[ ,]*n',
+        ['percent', 'days']
     ) AS offer
     FROM original_invoices
 ) JOIN invoice_payments USING (document_id)

@@ -64,6 +64,7 @@ def test_what_became_of_each_early_payment_discount(spark):
         "TAKEN": (10, 98),
         "NOT_DEDUCTED": (9, 100),
         "MISSED": (11, 100),
+        "DEDUCTED_LATE": (25, 98),
         "PARTLY_PAID": (1, 9),
     }
     documents = silver(
@@ -76,7 +77,20 @@ def test_what_became_of_each_early_payment_discount(spark):
         document("no offer", payment_terms="Net 30 from 1/2/24"),
     )
     rows = early_payment_discounts(documents).collect()
-    assert len(rows) == 5 and all(row.discount_status == row.document_id for row in rows)
+    assert len(rows) == 6 and all(row.discount_status == row.document_id for row in rows)
+
+
+def test_discount_terms_are_read_in_their_usual_spellings(spark):
+    offers = {
+        "2% 10 Net 30": (2, 10),
+        "3% 7 Days, Net 30": (3, 7),
+        " 2.25 / 20 net60": (2.25, 20),
+        "10/5 N/15 from invoice date": (10, 5),
+    }
+    lookalikes = ["2/10/2023 agreement, net 30", "50% deposit, net 30", "Net 30, then 1.5% 30 days"]
+    documents = silver(spark, *[document(t, payment_terms=t) for t in (*offers, *lookalikes)])
+    rows = early_payment_discounts(documents).collect()
+    assert {r.document_id: (r.discount_percent, r.discount_deadline.day - 1) for r in rows} == offers
 
 
 def test_left_over_cents_go_to_the_largest_remainders_and_then_to_the_first_lines(spark):
