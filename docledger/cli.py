@@ -12,6 +12,7 @@ from docledger.plans.tables import TABLES
 from docledger.plans.target import DEFAULT_TARGET, Settings, Target, read_config
 from docledger.queries.catalog import all_queries
 from docledger.session import build_session
+from docledger.sources.changes import ChangeTable
 from docledger.sources.vocabulary import Vocabulary
 
 
@@ -35,13 +36,14 @@ def _parser() -> argparse.ArgumentParser:
 
     update = command("update", _update, on_target)
     update.add_argument("--through", choices=TABLES, metavar="TABLE", help="stop after this table")
-    update.add_argument("--only-if-new", action="store_true", help="keep gold if nothing arrived")
+    update.add_argument("--force", action="store_true", help="recompute gold even if it is current")
     scope = command("refresh", _refresh, on_target).add_mutually_exclusive_group(required=True)
     scope.add_argument("--tables", nargs="+", choices=TABLES, metavar="TABLE")
     scope.add_argument("--all", action="store_true", help="also parse and extract every file again")
     command("status", _status, on_target)
     command("review", _review, on_target)
-    command("superseded", _superseded, on_target)
+    superseded = command("superseded", _superseded, on_target)
+    superseded.add_argument("results", nargs="*", help="result folders of streaming jobs to include")
     query = command("query", _query)
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="one of %(choices)s")
     query.add_argument("data_dir", help="a folder of <table>.parquet files")
@@ -51,7 +53,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _update(spark: SparkSession, options: argparse.Namespace) -> None:
     """Process new files and recompute gold."""
-    _job(spark, options).update(options.through, options.only_if_new)
+    _job(spark, options).update(options.through, only_if_new=not options.force)
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -84,6 +86,9 @@ def _superseded(spark: SparkSession, options: argparse.Namespace) -> None:
     for table in (*TABLES, REVIEW_TABLE):
         for folder in warehouse.superseded_folders(table):
             print(folder)
+    for path in options.results:
+        for folder in ChangeTable.open(spark, path).superseded_folders():
+            print(folder)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -62,19 +62,19 @@ class DocumentJob:
             stream_session(spark, _MANY_FILES), target.database, target.storage_path
         )
 
-    def update(self, through: str | None = None, only_if_new: bool = False) -> None:
+    def update(self, through: str | None = None, only_if_new: bool = True) -> None:
         """Process what is new, and replace the gold tables. Stop after table ``through`` if given.
 
         A run that stopped anywhere is continued from there. An append table whose input has been
-        refreshed is rebuilt, since it would otherwise hold every row twice. With ``only_if_new``
-        gold is left alone while it is newer than all silver, which makes frequent polling cheap.
+        refreshed is rebuilt, since it would otherwise hold every row twice. Gold is left alone while
+        it is newer than all silver, which makes frequent polling cheap, unless ``only_if_new`` is off.
         """
         last = _selected([through], self.tables)[0] if through else self.tables[-1]
         names = self.tables[: self.tables.index(last) + 1]
         with self._lease() as lease:
             self._append_all(names, lease, reset=False)
             if not only_if_new or self._gold_is_stale():
-                self._publish(names)
+                self._publish(names, lease)
 
     def refresh(self, tables: Collection[str]) -> None:
         """Forget the rows and the progress of ``tables``, and rebuild them from their inputs.
@@ -85,7 +85,7 @@ class DocumentJob:
         with self._lease() as lease:
             self._attach(name for name in self.tables if name not in names)
             self._append_all(names, lease, reset=True)
-            self._publish(names)
+            self._publish(names, lease)
 
     def refresh_all(self) -> None:
         """Forget all rows and all ingested paths, and start over from the folder as it is now."""
@@ -152,7 +152,10 @@ class DocumentJob:
             rows = self._model_answers(table, version)
         else:
             rows = self._derive(table, streaming=True)
-        self.warehouse.append(table.name, version, rows)
+        if table.name == "bronze_documents" and self.settings.deduplicate_content:
+            self.warehouse.append_unseen(table.name, version, rows, "document_id")
+        else:
+            self.warehouse.append(table.name, version, rows)
         self._register(table, rows.schema)
 
     def _model_answers(self, table: Table, version: int) -> DataFrame:
@@ -180,7 +183,7 @@ class DocumentJob:
             for source in table.inputs
         )
 
-    def _publish(self, names: list[str]) -> None:
+    def _publish(self, names: list[str], lease: RunLease) -> None:
         """Write the gold tables side by side, each as soon as those that it reads are done."""
         written: dict[str, Future] = {}
 
@@ -189,8 +192,11 @@ class DocumentJob:
                 if name in written:
                     written[name].result()
             rows = self._derive(table, streaming=False)
+            lease.confirm()
             self.warehouse.replace(table.name, rows)
+            lease.confirm()
             self._register(table, rows.schema)
+            self.warehouse.retire(table.name, self.settings.kept_versions)
 
         with ThreadPoolExecutor(len(GOLD_TABLES)) as pool:
             for table in GOLD_TABLES:

@@ -12,8 +12,6 @@ from docledger.operators.ingest import ingest
 from docledger.operators.lines import document_lines
 from docledger.operators.parse import parse_documents
 from docledger.operators.reconciliation import reconcile
-from docledger.plans.target import Settings
-from docledger.streaming.distinct import first_sightings
 
 WATCHED_FOLDER = "watched_folder"
 
@@ -38,18 +36,13 @@ class Table:
         return self.name.partition("_")[0]
 
 
-def _ingest(files: DataFrame, settings: Settings) -> DataFrame:
-    bronze = ingest(files, settings.extensions)
-    return first_sightings(bronze, ["document_id"]) if settings.deduplicate_content else bronze
-
-
 # A chain of streams: each table appends what is new in the one before it.
 APPEND_TABLES = (
     Table(
         "bronze_documents",
         "The bytes of every supported file that reached the watched folder",
         (WATCHED_FOLDER,),
-        _ingest,
+        lambda files, settings: ingest(files, settings.extensions),
         amount_column=None,
     ),
     Table(

@@ -47,6 +47,7 @@ class Settings:
         model: Extracts the fields in place of the vocabulary's rules.
         files_per_batch: How many files are ingested before the progress is recorded.
         bytes_per_batch: How much of its input a later stage reads before it does the same.
+        kept_versions: How many of the gold versions that a long-lived job wrote it leaves in place.
         queue_seconds: How long a run waits for the one before it.
         claim_expiry_seconds: How long a run that was killed keeps others waiting.
     """
@@ -61,6 +62,7 @@ class Settings:
     model: Model | None = None
     files_per_batch: int = 200_000
     bytes_per_batch: int = 500 << 30
+    kept_versions: int = 3
     queue_seconds: float = 6 * 3600
     claim_expiry_seconds: float = 300
 

@@ -20,6 +20,7 @@ SECOND_DELIVERY = "later_files"
 DELIVERIES = (FIRST_DELIVERY, SECOND_DELIVERY)
 PARSED = "parsed_documents"
 EXTRACTED = "extracted_documents"
+SETTLEMENTS = "settlement_documents"
 REVIEWS = "document_reviews"
 LINE_LABELS = "line_labels"
 FIELD_LABELS = "field_labels"
@@ -31,24 +32,14 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return Dataset(data_dir, name).read(spark)
 
 
-def document_dataset(data_dir: str, name: str) -> Dataset:
-    """A table whose rows are whole documents, for work that reads their contents."""
-    return Dataset(data_dir, name, spread_by="source_file_path")
-
-
-def files(spark: SparkSession, data_dir: str, delivery: str) -> DataFrame:
-    """The files of an archived delivery."""
-    return Dataset(data_dir, delivery, spread_by="path").read(spark)
-
-
 def parsed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed files that await extraction."""
-    return document_dataset(data_dir, PARSED).read(spark)
+    return read(spark, data_dir, PARSED)
 
 
 def extracted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored extractions that await validation."""
-    return document_dataset(data_dir, EXTRACTED).read(spark)
+    return read(spark, data_dir, EXTRACTED)
 
 
 def vocabulary(spark: SparkSession, data_dir: str) -> Vocabulary:
@@ -91,7 +82,7 @@ def scratch_target(spark: SparkSession) -> Target:
 
 def deliver(spark: SparkSession, data_dir: str, delivery: str, target: Target) -> None:
     """Put the files of an archived delivery into the target's watched folder."""
-    unpack_files(files(spark, data_dir, delivery), target.source_path)
+    unpack_files(read(spark, data_dir, delivery), target.source_path)
 
 
 def run_after_each(job: DocumentJob, data_dir: str, deliveries: Sequence[str | None]) -> Column:

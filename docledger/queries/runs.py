@@ -13,6 +13,8 @@ from docledger.plans.target import DEFAULT_TARGET, Settings, Target
 from docledger.queries import inputs
 from docledger.scaling.joins import lookup
 from docledger.schema import DEFAULT_TOLERANCE
+from docledger.sources.datasets import Dataset
+from docledger.sources.scratch import scratch_table
 
 _TOTALS = ("table_name", "quality", "row_count", "document_count", "amount_sum")
 
@@ -58,13 +60,11 @@ def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 def selective_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Halve the tolerance, refresh only silver, then update; count each table after each step."""
     target = inputs.scratch_target(spark)
-    given = {"silver_extracted_documents": inputs.document_dataset(data_dir, inputs.EXTRACTED)}
+    given = {"silver_extracted_documents": Dataset(data_dir, inputs.EXTRACTED)}
 
     def counts(job: DocumentJob, phase: str) -> DataFrame:
-        """The plan is bound to the versions that are current now, and these never change."""
-        return job.control_totals().select(
-            F.lit(phase).alias("phase"), "table_name", "row_count", "valid_count"
-        )
+        totals = job.control_totals().withColumn("phase", F.lit(phase))
+        return scratch_table(totals.select("phase", "table_name", "row_count", "valid_count"))
 
     lenient = DocumentJob(spark, target, given=given)
     lenient.update()

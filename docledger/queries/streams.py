@@ -7,6 +7,7 @@ from docledger.plans.job import DocumentJob
 from docledger.plans.target import Settings
 from docledger.queries import inputs
 from docledger.session import stream_session
+from docledger.sources.datasets import Dataset
 from docledger.sources.scratch import new_folder
 from docledger.streaming import aggregates, alerts
 from docledger.streaming.reconciliation import maintain_reconciliation
@@ -54,5 +55,5 @@ def stream_unbilled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    extracted = inputs.document_dataset(data_dir, inputs.EXTRACTED)
+    extracted = Dataset(data_dir, inputs.EXTRACTED)
     return validate_documents(extracted.stream(stream_session(spark), PORTIONS))

@@ -14,6 +14,8 @@ _JOIN_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # Documents are far larger in memory than on disk, which must not tempt Spark to broadcast them.
     "spark.sql.sources.fileCompressionFactor": "10",
+    # For the same reason, even a few megabytes of them are worth splitting over several tasks.
+    "spark.sql.files.openCostInBytes": str(256 << 10),
 }
 
 _APPLICATION_SETTINGS = {

@@ -1,12 +1,9 @@
 """Upserts and deletes on plain Parquet, for the results of streams.
 
-Each batch writes only what it changes, into a folder of its own that counts once it is complete.
-Readers apply the changes to the latest snapshot. Nothing is rewritten in place or deleted, so a
-batch that is replayed after a failure either finds its folder complete or starts a new one.
+Each batch writes only what it changes, and readers apply the changes to the latest snapshot.
 """
 
-import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from itertools import islice, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,14 +11,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from docledger.scaling.joins import lookup
-from docledger.sources.filesystem import FileSystem, write_marked
+from docledger.sources.batches import BatchFolders
+from docledger.sources.filesystem import write_marked
 
-_CHANGES, _SNAPSHOT = "changes", "snapshot"
 _KEY = {"is_key": True}
 
 
 class ChangeTable:
-    """A table of ``schema`` under ``path``, whose rows can be replaced or removed by ``keys``."""
+    """A table of ``schema`` under ``path``, whose rows can be replaced or removed by ``keys``.
+
+    Without keys it only grows, and is never rewritten as a snapshot.
+    """
 
     def __init__(
         self,
@@ -36,22 +36,18 @@ class ChangeTable:
         self.schema = schema
         self.keys = list(keys)
         self.batches_per_snapshot = batches_per_snapshot
-        self._files = FileSystem(spark, path)
+        self._changes = BatchFolders(spark, path, "changes")
+        self._snapshots = BatchFolders(spark, path, "snapshot")
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "ChangeTable":
         """The table that was stored under ``path``, with the columns and keys of its files."""
-        latest = next(cls(spark, path, StructType())._complete(_CHANGES), None)
+        latest = next(cls(spark, path, StructType())._changes.complete(), None)
         if latest is None:
             raise FileNotFoundError(f"no batch is stored under {path}")
         schema = spark.read.parquet(latest[1]).drop("_adds", "_removes", "_batch").schema
         return cls(spark, path, schema, [field.name for field in schema if field.metadata == _KEY])
 
-    def has(self, batch_id: int) -> bool:
-        """Whether the batch has been stored."""
-        latest, _ = next(self._complete(_CHANGES), (-1, None))
-        return batch_id <= latest
-
     def upsert(self, batch_id: int, rows: DataFrame, removed: DataFrame | None = None) -> None:
         """Replace the earlier rows with the keys of ``rows``, and drop the keys ``removed``."""
         self._commit(batch_id, _flagged(rows, adds=True, removes=True), removed)
@@ -60,15 +56,10 @@ class ChangeTable:
         """Drop the earlier rows with the keys ``removed``, and add ``rows``."""
         self._commit(batch_id, _flagged(rows, adds=True, removes=False), removed)
 
-    def added_by(self, batch_id: int) -> DataFrame:
-        """The rows that one stored batch added."""
-        _, folder = next(self._complete(_CHANGES, batch_id + 1))
-        return self._scan([folder]).where("_adds").select(*self.schema.names)
-
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before the batch ``before``."""
-        folded, snapshot = next(self._complete(_SNAPSHOT, before), (-1, None))
-        unfolded = takewhile(lambda batch: batch[0] > folded, self._complete(_CHANGES, before))
+        folded, snapshot = next(self._snapshots.complete(before), (-1, None))
+        unfolded = takewhile(lambda batch: batch[0] > folded, self._changes.complete(before))
         recent = [folder for _, folder in unfolded]
         folders = [snapshot, *recent] if snapshot else recent
         rows = self._scan(folders).where("_adds")
@@ -80,45 +71,33 @@ class ChangeTable:
 
     def superseded_folders(self) -> list[str]:
         """The folders from before the last but one snapshot, which not even a replay reads."""
-        snapshots = [batch_id for batch_id, _ in islice(self._complete(_SNAPSHOT), 2)]
+        snapshots = [batch_id for batch_id, _ in islice(self._snapshots.complete(), 2)]
         horizon = snapshots[1] if len(snapshots) == 2 else 0
-        names = sorted(self._files.entries(self.path))
-        return [f"{self.path}/{name}" for name in names if _batch_of(name) < horizon]
+        attempts = self._changes.attempts() + self._snapshots.attempts()
+        return sorted(folder for batch_id, folder in attempts if batch_id < horizon)
 
     def _commit(self, batch_id: int, changes: DataFrame, removed: DataFrame | None) -> None:
         if removed is not None:
             removals = _flagged(removed.select(*self.keys), adds=False, removes=True)
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        if self.has(batch_id):
+        if self._changes.has(batch_id):
             # A stateful stream saves its state only as the batch's rows are consumed.
             changes.write.format("noop").mode("append").save()
             return
-        self._store(_CHANGES, batch_id, changes)
-        if (batch_id + 1) % self.batches_per_snapshot == 0:
-            self._store(_SNAPSHOT, batch_id, _flagged(self.read(), adds=True, removes=False))
+        self._store(self._changes, batch_id, changes)
+        if self.keys and (batch_id + 1) % self.batches_per_snapshot == 0:
+            self._store(self._snapshots, batch_id, _flagged(self.read(), adds=True, removes=False))
 
-    def _store(self, kind: str, batch_id: int, rows: DataFrame) -> None:
-        folder = f"{self.path}/{kind}-{batch_id:010d}-{uuid.uuid4().hex}"
+    def _store(self, folders: BatchFolders, batch_id: int, rows: DataFrame) -> None:
+        folder = folders.new(batch_id)
         for key in self.keys:
             rows = rows.withMetadata(key, _KEY)
         write_marked(rows.withColumn("_batch", F.lit(batch_id).cast("long")), folder)
 
-    def _complete(self, kind: str, before: int | None = None) -> Iterator[tuple[int, str]]:
-        """One complete folder for each batch, newest first."""
-        for name in sorted(self._files.entries(self.path, f"{kind}-"), reverse=True):
-            batch_id, folder = _batch_of(name), f"{self.path}/{name}"
-            if (before is None or batch_id < before) and self._files.is_marked(folder):
-                before = batch_id
-                yield batch_id, folder
-
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         stored = f"{self.schema.toNullable().toDDL()}, _adds boolean, _removes boolean, _batch long"
         return self.spark.read.schema(stored).parquet(*folders)
 
 
-def _batch_of(folder_name: str) -> int:
-    return int(folder_name.split("-")[1])
-
-
 def _flagged(rows: DataFrame, adds: bool, removes: bool) -> DataFrame:
     return rows.withColumns({"_adds": F.lit(adds), "_removes": F.lit(removes)})

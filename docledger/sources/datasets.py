@@ -2,68 +2,38 @@
 
 import math
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docledger.sources.filesystem import FileSystem
 from docledger.sources.folder import ANY_FILE_AGE
 from docledger.sources.scratch import new_folder
 
-# Spark cuts files no finer than this, however long their rows take to process.
-_SMALLEST_SPLIT_BYTES = 4 << 20
-
 
 @dataclass(frozen=True)
 class Dataset:
-    """The table ``name`` in ``folder``.
-
-    Documents compress well and are slow to process, so a table of a few megabytes would keep one
-    core busy and the rest idle. If ``spread_by`` names a column, a table that is too small to reach
-    every core is dealt out by it. A larger table is never shuffled for this.
-    """
+    """The table ``name`` in ``folder``."""
 
     folder: str
     name: str
-    spread_by: str | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All its rows."""
-        stored = self._scan(spark)
-        return self._spread(stored, stored)
+        return spark.read.parquet(f"{self.folder}/{self.name}.parquet")
 
     def stream(self, spark: SparkSession, portions: int = 1) -> DataFrame:
         """All its rows as a stream, in about ``portions`` batches.
 
-        A batch is made of whole files. A table with too few to give every core one in each batch is
-        first split in scratch space.
+        A batch is made of whole files, so a table with fewer files than that is split first.
         """
-        stored = self._scan(spark)
-        reader = spark.readStream.schema(stored.schema).option("maxFileAge", ANY_FILE_AGE)
+        stored = self.read(spark)
         # A stream accepts a single file only if it is named by a pattern.
         source = f"{self.folder}/{{{self.name}.parquet}}"
-        if portions == 1:
-            return self._spread(reader.parquet(source), stored)
-        files_needed = portions * spark.sparkContext.defaultParallelism
-        if len(stored.inputFiles()) < files_needed:
+        if len(stored.inputFiles()) < portions:
             source = f"{new_folder(spark)}/portions"
-            rows_per_file = math.ceil(stored.count() / files_needed)
-            stored.write.option("maxRecordsPerFile", rows_per_file).parquet(source)
+            files = portions * spark.sparkContext.defaultParallelism
+            writer = stored.write.option("maxRecordsPerFile", math.ceil(stored.count() / files))
+            writer.parquet(source)
             stored = spark.read.schema(stored.schema).parquet(source)
         files_per_batch = max(1, math.ceil(len(stored.inputFiles()) / portions))
+        reader = spark.readStream.schema(stored.schema).option("maxFileAge", ANY_FILE_AGE)
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(source)
-
-    def _scan(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(f"{self.folder}/{self.name}.parquet")
-
-    def _spread(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
-        if self.spread_by is None:
-            return rows
-        spark = rows.sparkSession
-        cores = spark.sparkContext.defaultParallelism
-        splits = 0
-        for path in map(unquote, stored.inputFiles()):
-            splits += math.ceil(FileSystem(spark, path).size(path) / _SMALLEST_SPLIT_BYTES)
-            if splits >= cores:
-                return rows
-        return rows.repartition(cores, self.spread_by)

@@ -22,9 +22,6 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
-    def size(self, path: str) -> int:
-        return self._hadoop.getFileStatus(self._path(path)).getLen()
-
     def is_marked(self, folder: str) -> bool:
         """Whether :func:`write_marked` finished writing ``folder``."""
         return self.exists(f"{folder}/{MARKER}")
@@ -55,6 +52,9 @@ class FileSystem:
     def remove_file(self, path: str) -> None:
         self._hadoop.delete(self._path(path), False)
 
+    def remove_folder(self, folder: str) -> None:
+        self._hadoop.delete(self._path(folder), True)
+
     def remove_at_exit(self, folder: str) -> None:
         """Have the folder removed when the application ends."""
         self._hadoop.deleteOnExit(self._path(folder))
@@ -67,6 +67,7 @@ def task_file_system(location: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
 
 
-def write_marked(rows: DataFrame, folder: str) -> None:
-    """Write ``rows`` as Parquet to a new folder, and mark it once every file is in place."""
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+def write_marked(rows: DataFrame, folder: str, **options: str) -> None:
+    """Write ``rows`` as Parquet to a folder, and mark it once every file is in place."""
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer.parquet(folder, **options)

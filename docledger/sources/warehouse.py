@@ -1,13 +1,16 @@
 """Where tables are kept: Parquet folders under one root, named in one database of the catalog.
 
-A table's folder holds numbered versions. Replacing or resetting a table adds a version and deletes
-nothing, so readers never see half a table and a failed run leaves the old one in place. Storage is
-the only truth: the catalog can be refilled from it at any time.
+A table's folder holds numbered versions. Replacing or resetting a table adds a version, so readers
+never see half a table and a failed run leaves the old one in place. Storage is the only truth: the
+catalog can be refilled from it at any time.
 """
 
+from collections import defaultdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from docledger.scaling.ranking import first_per_key
 from docledger.sources.filesystem import MARKER, FileSystem, write_marked
 from docledger.sources.folder import ANY_FILE_AGE
 from docledger.streaming.trigger import run_until_idle
@@ -24,6 +27,7 @@ class Warehouse:
         self.database = database
         self.files = FileSystem(spark, root)
         self.root = self.files.qualified(root)
+        self._written: dict[str, list[str]] = defaultdict(list)
 
     def qualified(self, table: str) -> str:
         """The table's name in the catalog."""
@@ -62,9 +66,41 @@ class Warehouse:
         writer = stream.writeStream.format("parquet").option("path", self._rows(table, version))
         run_until_idle(writer, f"{self.folder(table, version)}/progress")
 
+    def append_unseen(self, table: str, version: int, stream: DataFrame, key: str) -> None:
+        """Add one row for each ``key`` that the table lacks, which makes a replayed batch harmless.
+
+        Copies are dropped before the shuffle, and of the stored rows only the keys are read.
+        """
+        folder = self._rows(table, version)
+        reader = self.spark.read.schema(stream.schema)
+        if not self.files.is_marked(folder):
+            write_marked(reader.parquet(), folder, mode="append")
+
+        def add(batch: DataFrame, _: int) -> None:
+            firsts = first_per_key(batch, [key], batch.drop(key).columns[:1])
+            unseen = firsts.join(reader.parquet(folder).select(key), key, "left_anti")
+            write_marked(unseen.select(*batch.columns), folder, mode="append")
+
+        run_until_idle(stream.writeStream.foreachBatch(add), f"{self.folder(table, version)}/progress")
+
     def replace(self, table: str, rows: DataFrame) -> None:
         """Store ``rows`` as the next version."""
-        write_marked(rows, self._rows(table, max(self.versions(table), default=0) + 1))
+        version = max(self.versions(table), default=0) + 1
+        write_marked(rows, self._rows(table, version))
+        self._written[table].append(self.folder(table, version))
+
+    def retire(self, table: str, keep: int) -> None:
+        """Remove all but the last ``keep`` versions that this very object wrote by :meth:`replace`.
+
+        What other applications stored is never removed, only listed by :meth:`superseded_folders`.
+        """
+        while len(self._written[table]) > max(keep, 1):
+            self.files.remove_folder(self._written[table].pop(0))
+
+    def snapshot(self, table: str) -> DataFrame | None:
+        """What :meth:`replace` last stored, whether or not the catalog knows it; else ``None``."""
+        version = self.current_version(table)
+        return self.spark.read.parquet(self._rows(table, version)) if version else None
 
     def stored_schema(self, table: str) -> StructType | None:
         """The columns of the current version; ``None`` until a first file has been committed."""

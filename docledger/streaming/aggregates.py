@@ -7,7 +7,7 @@ and return the stored result. There is no watermark, because no document is too
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docledger.functions.measures import ratio, utc_day
+from docledger.functions.measures import or_zero, ratio, utc_day
 from docledger.operators.gold import (
     SPEND_KEYS,
     SPEND_SUMS,
@@ -15,25 +15,47 @@ from docledger.operators.gold import (
     spend_sums,
     valid_documents,
 )
+from docledger.scaling.joins import lookup
 from docledger.schema import VALID
-from docledger.streaming.distinct import first_sightings
-from docledger.streaming.trigger import keep_upserted
+from docledger.sources.changes import ChangeTable
+from docledger.streaming.trigger import for_each_batch, keep_upserted
 
 
 def maintain_vendor_spend(documents: DataFrame, path: str) -> DataFrame:
-    """The rows of ``gold_vendor_spend``, at a cost in proportion to the new documents.
+    """The rows of ``gold_vendor_spend``, without reading any earlier document again.
 
-    Streams cannot count distinct values, so each document's first sighting in a group joins the
-    amounts as a row of its own, and those rows are counted.
+    Streams cannot count distinct values. The state therefore has an entry per document beside the one
+    with its group's sums, and each batch adds the entries that it created to the stored count.
     """
-    spend = spend_documents(valid_documents(documents))
-    identity = [*SPEND_KEYS, "document_id"]
-    entries = spend.select(*SPEND_KEYS, *SPEND_SUMS.values()).unionByName(
-        first_sightings(spend.select(*identity), identity), allowMissingColumns=True
+    is_sums, batch_time = F.col("is_sums"), F.col("batch_time")
+    entries = (
+        spend_documents(valid_documents(documents))
+        .select(*SPEND_KEYS, *SPEND_SUMS.values(), "document_id")
+        .withColumn("is_sums", F.explode(F.lit([True, False])))
+        .withColumns({amount: F.when(is_sums, F.col(amount)) for amount in SPEND_SUMS.values()})
+        .withColumn("document_id", F.when(~is_sums, F.col("document_id")))
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy(*SPEND_KEYS, "document_id")
+        .agg(*spend_sums(), (F.min(batch_time) == F.max(batch_time)).alias("is_new"))
     )
-    documents_seen = F.count("document_id").alias("document_count")
-    totals = entries.groupBy(*SPEND_KEYS).agg(documents_seen, *spend_sums())
-    return keep_upserted(totals, SPEND_KEYS, path)
+
+    def per_group(changed: DataFrame) -> DataFrame:
+        return changed.groupBy(*SPEND_KEYS).agg(
+            F.count_if(F.col("is_new") & F.isnotnull("document_id")).alias("document_count"),
+            *[F.max(name).alias(name) for name in SPEND_SUMS],
+        )
+
+    schema = per_group(entries).schema
+    spend = ChangeTable(documents.sparkSession, f"{path}/result", schema, SPEND_KEYS)
+
+    def apply(changed: DataFrame, batch_id: int) -> None:
+        counted = spend.read(before=batch_id).selectExpr(*SPEND_KEYS, "document_count AS earlier")
+        groups = lookup(per_group(changed), counted, SPEND_KEYS)
+        total = F.col("document_count") + or_zero("earlier")
+        spend.upsert(batch_id, groups.withColumn("document_count", total).drop("earlier"))
+
+    for_each_batch(entries, apply, path)
+    return spend.read()
 
 
 def monitor_validation(

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from docledger.analytics.duplicates import INVOICE_KEYS, with_invoice_keys
 from docledger.functions.keys import order_key
 from docledger.operators.gold import is_valid, of_type, valid_documents
-from docledger.scaling.joins import lookup
 from docledger.scaling.ranking import top_per_key
 from docledger.schema import INVOICE, PURCHASE_ORDER
+from docledger.sources.batches import BUCKETS, History
 from docledger.sources.changes import ChangeTable
 from docledger.sources.scratch import checkpoint
 from docledger.streaming.trigger import for_each_batch
@@ -19,24 +19,24 @@ from docledger.streaming.trigger import for_each_batch
 _CLOCK = ""
 
 
-def alert_duplicate_invoices(documents: DataFrame, path: str) -> DataFrame:
+def alert_duplicate_invoices(documents: DataFrame, path: str, buckets: int = BUCKETS) -> DataFrame:
     """One alert per vendor and invoice number that has come in two or more different files.
 
-    Each batch records its sightings, and revises the alerts of just the numbers among them.
+    Each batch records its sightings, and revises the alerts of just the numbers among them. It
+    reads only those of the history's ``buckets`` that hold these numbers.
     """
     spark = documents.sparkSession
     invoices = with_invoice_keys(of_type(valid_documents(documents), INVOICE)).select(
         *INVOICE_KEYS, "document_id", "ingested_at"
     )
-    sightings = ChangeTable(spark, f"{path}/sightings", invoices.schema)
-    schema = _duplicates(sightings.read(before=0)).schema
+    sightings = History(spark, f"{path}/sightings", invoices.schema, INVOICE_KEYS, buckets)
+    schema = _duplicates(spark.read.schema(invoices.schema).parquet()).schema
     alerts = ChangeTable(spark, f"{path}/result", schema, INVOICE_KEYS)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        sightings.append(batch_id, _earliest_sightings(batch))
-        touched = sightings.added_by(batch_id).select(*INVOICE_KEYS).distinct()
-        history = lookup(sightings.read(), touched, INVOICE_KEYS, "left_semi")
-        alerts.upsert(batch_id, _duplicates(history))
+        new = checkpoint(_earliest_sightings(batch))
+        sightings.record(batch_id, new)
+        alerts.upsert(batch_id, _duplicates(sightings.matching(new, before=batch_id).union(new)))
 
     for_each_batch(invoices, apply, path)
     return alerts.read()

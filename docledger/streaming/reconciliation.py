@@ -1,23 +1,29 @@
 """The invoice reconciliation, kept current while invoices and orders arrive in any order."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docledger.functions.keys import order_key, order_number
 from docledger.operators.gold import of_type, valid_documents
 from docledger.operators.reconciliation import reconcile
-from docledger.scaling.joins import lookup
 from docledger.schema import INVOICE, PURCHASE_ORDER
+from docledger.sources.batches import BUCKETS, History
 from docledger.sources.changes import ChangeTable
+from docledger.sources.scratch import scratch_table
 from docledger.streaming.trigger import for_each_batch
 
+_NOT_FOUND = "PO_NOT_FOUND"
 
-def maintain_reconciliation(documents: DataFrame, path: str) -> DataFrame:
+
+def maintain_reconciliation(documents: DataFrame, path: str, buckets: int = BUCKETS) -> DataFrame:
     """The rows of ``gold_invoice_po_reconciliation`` for a stream of ``silver_documents`` rows.
 
     Each batch joins its new invoices to all orders, and its new orders to the earlier invoices, so
     every pair is formed exactly once. A join of two streams would not do: it cannot take back
     PO_NOT_FOUND, and it would keep all invoices of a blanket order in one task's state.
+
+    A batch reads only those of the history's ``buckets`` that hold its order numbers. Rows that can
+    never change are appended to one table, and only those that await an order go to a keyed one.
     """
     spark = documents.sparkSession
     arriving = of_type(valid_documents(documents), INVOICE, PURCHASE_ORDER).select(
@@ -27,27 +33,40 @@ def maintain_reconciliation(documents: DataFrame, path: str) -> DataFrame:
         F.col("seller_name").alias("vendor_name"),
         "currency", "total_amount",
     )
-    seen = ChangeTable(spark, f"{path}/documents", arriving.schema)
-    nothing = seen.read(before=0)
-    schema = reconcile(nothing, nothing).schema.add("awaited", "string")
-    result = ChangeTable(spark, f"{path}/result", schema, ["awaited"])
+    seen = History(spark, f"{path}/documents", arriving.schema, ["po_number"], buckets)
+    nothing = spark.read.schema(arriving.schema).parquet()
+    shape = reconcile(nothing, nothing)
+    settled = ChangeTable(spark, f"{path}/settled", shape.schema)
+    pending = ChangeTable(spark, f"{path}/pending", _awaiting(shape).schema, ["awaited"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        seen.append(batch_id, batch)
-        new, earlier = seen.added_by(batch_id), seen.read(before=batch_id)
-        new_invoices, new_orders = of_type(new, INVOICE), of_type(new, PURCHASE_ORDER)
-        quoted_orders = _numbered_like(of_type(earlier, PURCHASE_ORDER), new_invoices)
-        waiting_invoices = _numbered_like(of_type(earlier, INVOICE), new_orders)
-        matches = reconcile(new_invoices, quoted_orders.union(new_orders)).union(
-            reconcile(waiting_invoices, new_orders)
-        )
-        awaited = F.when(F.col("match_status") == "PO_NOT_FOUND", F.upper("invoice_po_number"))
-        arrived = new_orders.select(F.col("po_number").alias("awaited"))
-        result.append(batch_id, matches.withColumn("awaited", awaited), removed=arrived)
+        new = scratch_table(batch)
+        seen.record(batch_id, new)
+        matches = scratch_table(_new_matches(new, seen.matching(new, before=batch_id)))
+        settled.append(batch_id, matches.where(F.col("match_status") != _NOT_FOUND))
+        arrived = of_type(new, PURCHASE_ORDER).select(F.col("po_number").alias("awaited"))
+        pending.append(batch_id, _awaiting(matches), removed=arrived.distinct())
 
     for_each_batch(arriving, apply, path)
-    return result.read().drop("awaited")
+    return _whole(settled, pending)
+
+
+def read_reconciliation(spark: SparkSession, path: str) -> DataFrame:
+    """What :func:`maintain_reconciliation` has stored under ``path``, for any application."""
+    return _whole(*[ChangeTable.open(spark, f"{path}/{part}") for part in ("settled", "pending")])
+
+
+def _whole(settled: ChangeTable, pending: ChangeTable) -> DataFrame:
+    return settled.read().union(pending.read().drop("awaited"))
+
+
+def _awaiting(matches: DataFrame) -> DataFrame:
+    missing = matches.where(F.col("match_status") == _NOT_FOUND)
+    return missing.withColumn("awaited", F.upper("invoice_po_number"))
 
 
-def _numbered_like(earlier: DataFrame, new: DataFrame) -> DataFrame:
-    return lookup(earlier, new.select("po_number").dropna().distinct(), ["po_number"], "left_semi")
+def _new_matches(new: DataFrame, earlier: DataFrame) -> DataFrame:
+    earlier = scratch_table(earlier)
+    for_new = reconcile(of_type(new, INVOICE), of_type(earlier.union(new), PURCHASE_ORDER))
+    for_earlier = reconcile(of_type(earlier, INVOICE), of_type(new, PURCHASE_ORDER))
+    return for_new.union(for_earlier.where(F.col("match_status") != _NOT_FOUND))

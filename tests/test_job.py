@@ -220,7 +220,7 @@ def test_the_command_line_works_on_the_dev_target_by_default(spark, target, tmp_
         storage_path = "{target.storage_path}"
         [settings]
         tolerance = 0.05
-        scan_decoder = "docledger.decoders.scans:salvage_office_text"
+        scan_decoder = "docledger.decoders.scans:needs_recognition"
         vocabulary.field_labels = "{tmp_path}/labels.csv"
         """
     )
@@ -252,16 +252,65 @@ def test_a_managed_table_of_the_same_name_is_left_alone(spark, target):
 def test_polling_recomputes_gold_only_when_silver_is_newer(spark, target):
     job = DocumentJob(spark, target, tables=["silver_documents", "gold_documents"])
     deliver(target, **{"scan 12:30_pdf": invoice_file("I-1")})
-    job.update(only_if_new=True)
-    job.update(only_if_new=True)
+    job.update()
+    job.update()
     assert job.warehouse.versions("gold_documents") == [1]
 
     deliver(target, b_pdf=invoice_file("I-2"))
     job.update(through="silver_documents")
-    job.update(only_if_new=True)
+    job.update()
     assert job.read("gold_documents").count() == 2
 
 
+def test_a_job_retires_the_gold_versions_that_it_wrote_and_no_others(spark, target):
+    tables = ["silver_documents", "gold_documents"]
+    deliver(target, a_pdf=invoice_file("I-1"))
+    DocumentJob(spark, target, tables=tables).update()
+    job = DocumentJob(spark, target, Settings(kept_versions=2), tables=tables)
+    for _ in range(10):
+        job.update(only_if_new=False)
+    assert job.warehouse.versions("gold_documents") == [1, 10, 11]
+    assert job.read("gold_documents").count() == 1
+
+
+def test_a_run_whose_claim_has_expired_publishes_nothing(spark, target):
+    job = DocumentJob(spark, target, Settings(claim_expiry_seconds=1e-6), tables=["gold_documents"])
+    with pytest.raises(TablesBusyError, match="expired"):
+        job.update()
+    assert job.warehouse.versions("gold_documents") == []
+
+
+def test_after_an_outage_of_the_model_a_plain_update_catches_up(spark, target):
+    class Unreachable(LabelMatcher):
+        def __call__(self, texts, schema):
+            raise TimeoutError("no answer")
+
+    def job_with(kind):
+        settings = Settings(model=kind(Vocabulary.plain_english()))
+        return DocumentJob(spark, target, settings, tables=HEADER_TABLES)
+
+    deliver(target, a_pdf=invoice_file("I-1"), b_pdf=invoice_file("I-2"))
+    with pytest.raises(StreamingQueryException, match="TimeoutError: no answer"):
+        job_with(Unreachable).update()
+    job = job_with(LabelMatcher)
+    job.update()
+    assert in_order(job.read("silver_documents"), "validation_status") == ["VALID"] * 2
+
+
+def test_content_is_stored_and_parsed_once_even_if_a_batch_is_replayed(spark, target):
+    job = DocumentJob(spark, target, Settings(deduplicate_content=True), tables=HEADER_TABLES[:2])
+    job.update()
+    deliver(target, a_pdf=invoice_file("I-1"), b_pdf=invoice_file("I-1"))
+    job.update()
+    # As if the job had died after storing the batch, but before recording that it had.
+    for record in Path(target.storage_path).glob("bronze_documents/*/progress/commits/*0*"):
+        record.unlink()
+    deliver(target, c_pdf=invoice_file("I-1"), d_pdf=invoice_file("I-2"))
+    job.update()
+    for name in job.tables:
+        assert in_order(job.read(name), "source_file_path") == ["a.pdf", "d.pdf"]
+
+
 def test_another_file_format_feeds_a_stream_that_others_can_read(spark, target, tmp_path):
     plain_text = {"txt": lambda content: [content.decode().split("\n")]}
     settings = Settings(extensions=["txt"], decoders=plain_text)

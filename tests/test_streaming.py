@@ -4,17 +4,22 @@ import shutil
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.streaming import StreamingQuery
 
 from docledger.operators.headers import validate_documents
 from docledger.queries import sql
 from docledger.session import stream_session
+from docledger.sources.batches import History
 from docledger.sources.changes import ChangeTable
+from docledger.sources.datasets import Dataset
 from docledger.streaming.aggregates import maintain_vendor_spend, monitor_validation
 from docledger.streaming.alerts import alert_duplicate_invoices, alert_unbilled_orders
-from docledger.streaming.reconciliation import maintain_reconciliation
+from docledger.streaming.reconciliation import maintain_reconciliation, read_reconciliation
+from docledger.streaming.trigger import for_each_batch
 from tests.builders import EXTRACTED_SCHEMA, NOON, file_row, invoice, order, write_extracted
-from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows, final_plan
 from tests.crowded import crowded_rows
 
 JOBS = {
@@ -66,6 +71,49 @@ def test_a_missing_order_is_replaced_when_it_comes_and_a_revision_adds_a_row(fee
     assert statuses(901, order(currency="EUR")) == ["CURRENCY_MISMATCH", "MATCHED"]
 
 
+def test_settled_matches_are_read_without_a_join_or_a_shuffle(spark, scattered, feed, tmp_path):
+    feed(maintain_reconciliation, invoice(), invoice(purchase_order_number="PO-2"))
+    result = feed(maintain_reconciliation, order())
+    assert_same_rows(read_reconciliation(spark, str(tmp_path / "job")), result)
+    down_to_settled, found, _ = final_plan(result).partition("/settled/")
+    assert found and "Exchange" not in down_to_settled and "Join" not in down_to_settled
+
+
+def test_a_small_batch_reads_only_its_buckets_of_the_history(spark, tmp_path):
+    rows = spark.range(500).toDF("key")
+    history = History(spark, str(tmp_path), rows.schema, ["key"], buckets=8)
+    for batch_id, batch in [(0, rows), (0, rows), (1, rows.limit(0)), (2, rows), (3, rows)]:
+        history.record(batch_id, batch)
+    found = history.matching(rows.where("key = 7"), before=3)
+    assert found.collect() == [(7,), (7,)] and len(found.inputFiles()) == 2
+    with pytest.raises(ValueError, match="another number of buckets"):
+        History(spark, str(tmp_path), rows.schema, ["key"], buckets=16)
+
+
+def test_the_spend_stream_reads_each_row_once_without_python(feed, monkeypatch, capsys):
+    read, stop = [], StreamingQuery.stop
+
+    def inspect(query):
+        read.extend(batch.numInputRows for batch in query.recentProgress)
+        query.explain()
+        stop(query)
+
+    monkeypatch.setattr(StreamingQuery, "stop", inspect)
+    spend = feed(maintain_vendor_spend, *[arriving(0, invoice())] * 5).first()
+    assert (spend.document_count, spend.total_spend, sum(read)) == (1, 550, 5)
+    plan = capsys.readouterr().out
+    assert "partial_sum" in plan and "Arrow" not in plan
+
+
+def test_a_table_with_enough_files_is_streamed_from_where_it_lies(spark, tmp_path):
+    spark.range(30, numPartitions=3).write.parquet(f"{tmp_path}/rows.parquet")
+    stream = Dataset(str(tmp_path), "rows").stream(spark, portions=3).select(F.input_file_name())
+    batches = []
+    for_each_batch(stream, lambda rows, _: batches.append(set(rows.collect())), str(tmp_path))
+    assert [len(files) for files in batches] == [1, 1, 1]
+    assert all("/rows.parquet/" in name for files in batches for (name,) in files)
+
+
 def test_an_alert_is_raised_as_its_deadline_passes_and_withdrawn_by_a_late_row(feed):
     def alerts(*rows):
         return [row.po_number for row in feed(alert_unbilled_orders, *rows).collect()]
