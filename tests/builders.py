@@ -6,7 +6,7 @@ import json
 import zipfile
 import zlib
 from collections.abc import Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 from xml.sax.saxutils import escape
 
@@ -37,6 +37,10 @@ PARSED_SCHEMA = pa.schema(
 EXTRACTED_SCHEMA = pa.schema(
     [*PARSED_SCHEMA, ("extracted_document", pa.string()), ("extracted_at", _INSTANT)]
 )
+REVIEWS = (
+    "document_id string, document_type string, document_number string, document_date date, "
+    "seller_name string, total_amount decimal(18,2)"
+)
 
 
 def item(**changes) -> dict:
@@ -90,6 +94,19 @@ def file_row(path: str, **changes) -> dict:
     } | changes
 
 
+def document(name: str, build=invoice, day: int = 0, total: float = 100, **changes) -> dict:
+    """An extracted file whose id and path are ``name``, issued ``day`` days into 2024."""
+    issued = str(date(2024, 1, 1) + timedelta(day))
+    fields = {"document_date": issued, "buyer_name": "Us", **amounting_to(total), **changes}
+    return file_row(name, document_id=name, extracted_document=build(**fields))
+
+
+def receipt(name: str, pays: str, **changes) -> dict:
+    """A :func:`document` that shows the payment of the invoice with the number ``pays``."""
+    fields = {"document_type": "receipt", "invoice_number": pays, "purchase_order_number": None}
+    return document(name, **fields | changes)
+
+
 def parsed_row(path: str, *pages: Sequence[str | None], **changes) -> dict:
     """A parsed file with the given lines on each page."""
     lines = [(page, text) for page, texts in enumerate(pages, 1) for text in texts]
@@ -122,6 +139,12 @@ def silver(spark: SparkSession, *rows: dict | str | None) -> DataFrame:
     return validate_documents(extracted_frame(spark, *rows))
 
 
+def reviews(spark: SparkSession, **labels: dict) -> DataFrame:
+    """What clerks read, by document id."""
+    rows = [{"document_id": name, **read} for name, read in labels.items()]
+    return spark.createDataFrame(rows, REVIEWS)
+
+
 def write_extracted(path: Path, *rows: dict | str | None) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(extracted_table(*rows), path)

@@ -5,6 +5,7 @@ import re
 from collections import Counter
 from contextlib import redirect_stdout
 from datetime import datetime
+from decimal import Decimal
 from pathlib import Path
 
 import duckdb
@@ -16,6 +17,17 @@ def bag(frame: DataFrame) -> Counter:
     return _bag(row.values() for row in frame.toArrow().to_pylist())
 
 
+def as_lines(frame: DataFrame) -> list[str]:
+    """The rows as sorted lines of text, with numbers in their shortest form and ``-`` for null."""
+
+    def show(value) -> str:
+        if isinstance(value, float | Decimal):
+            return f"{round(float(value), 4):.12g}"
+        return "-" if value is None else str(value)
+
+    return sorted(" ".join(map(show, row)) for row in frame.collect())
+
+
 def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
     assert actual.dtypes == expected.dtypes
     _assert_same_bags(bag(actual), bag(expected))

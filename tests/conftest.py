@@ -1,13 +1,15 @@
 """One small Spark session for all tests, set up to expose what a cluster would."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from docledger.session import build_session
+from tests.builders import write_extracted
+from tests.comparison import as_lines
 from tests.crowded import write_crowded_tables
 
 
@@ -80,3 +82,15 @@ def crowded_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     folder = tmp_path_factory.mktemp("crowded")
     write_crowded_tables(folder)
     return str(folder)
+
+
+@pytest.fixture
+def report(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable:
+    """Run a query on a few extracted rows, and give each result row as a line of ``columns``."""
+
+    def run(query: Callable, rows: list[dict], columns: str) -> list[str]:
+        folder = tmp_path_factory.mktemp("worked")
+        write_extracted(folder / "extracted_documents.parquet", *rows)
+        return as_lines(query(spark, str(folder)).select(columns.split()))
+
+    return run

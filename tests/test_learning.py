@@ -16,13 +16,17 @@ from docledger.operators.copies import valid_originals
 from docledger.operators.parse import readable_documents
 from docledger.queries import inputs, learning
 from docledger.sources.vocabulary import Vocabulary
-from tests.builders import amounting_to, file_row, invoice, item, parsed_frame, parsed_row, silver
-from tests.comparison import assert_same_rows
-
-REVIEWS = (
-    "document_id string, document_type string, document_number string, document_date date, "
-    "seller_name string, total_amount decimal(18,2)"
+from tests.builders import (
+    REVIEWS,
+    amounting_to,
+    file_row,
+    invoice,
+    item,
+    parsed_frame,
+    parsed_row,
+    silver,
 )
+from tests.comparison import assert_same_rows
 
 
 def spoiled(labels, digest, **wrong):

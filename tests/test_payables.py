@@ -1,25 +1,12 @@
 """Worked examples of the payables controls, small enough to follow by hand."""
 
-from datetime import date, timedelta
-
 from docledger.analytics.case_files import document_families
 from docledger.analytics.duplicates import suspected_double_billing
 from docledger.analytics.orders import cumulative_billing
 from docledger.analytics.payments import early_payment_discounts
 from docledger.analytics.prices import allocate_header_charges
 from docledger.analytics.suggestions import suggest_purchase_orders
-from tests.builders import amounting_to, file_row, invoice, item, order, silver
-
-
-def document(name, build=invoice, day=0, total=100, **changes):
-    issued = str(date(2024, 1, 1) + timedelta(day))
-    fields = {"document_date": issued, "buyer_name": "Us", **amounting_to(total), **changes}
-    return file_row(name, document_id=name, extracted_document=build(**fields))
-
-
-def receipt(name, pays, **changes):
-    fields = {"document_type": "receipt", "invoice_number": pays, "purchase_order_number": None}
-    return document(name, **fields | changes)
+from tests.builders import document, item, order, receipt, silver
 
 
 def test_instalments_overbill_the_latest_revision_of_an_order(spark):
