@@ -93,8 +93,9 @@ def fit_toxicity(
     """Learn from ``labels`` (``doc_id``, ``toxic`` 0 or 1) of at most ``max_documents`` ids.
 
     The ids are drawn by their hash. Null ids and labels are ignored, and where labels disagree toxic
-    wins. A family of near copies weighs as one text. The law and the final scale are fitted on texts
-    that their lexicon has not seen. Without examples of both kinds nothing is found toxic.
+    wins. An id gives one text, the greatest if it has several, and a family of near copies weighs as
+    one. The law and the final scale are fitted on texts that their lexicon has not seen. Without
+    examples of both kinds nothing is found toxic.
     """
     examples = _weighted_examples(documents, labels, max_documents)
     counts = scratch_table(_count_forms(examples))
@@ -152,19 +153,17 @@ def _weighted_examples(documents: DataFrame, labels: DataFrame, max_documents: i
         .limit(max_documents)
     )
     labelled = keyed_texts(documents).join(F.broadcast(chosen), "doc_id")
-    sample = scratch_table(labelled.groupBy("text_hash", "text").agg(F.max("toxic").alias("toxic")))
-    hashed = sample.select("text_hash", "text")
-    sketches = scratch_table(map_texts(hashed, _least_hashes, "least array<long>"))
-    members = sketches.select("text_hash", F.explode("least").alias("family"))
-    sizes = in_shared_groups(members, "family", "text_hash").groupBy("text_hash").agg(
-        F.max("size").alias("size")
-    )
-    weights = sketches.join(sizes, "text_hash", "left").select(
-        "text_hash",
+    sample = scratch_table(labelled.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")))
+    sketches = scratch_table(map_texts(sample.drop("toxic"), _least_hashes, "least array<long>"))
+    members = sketches.select("doc_id", F.explode("least").alias("family"))
+    related = in_shared_groups(members, "family", "doc_id")
+    sizes = related.groupBy("doc_id").agg(F.max("size").alias("size"))
+    weights = sketches.join(sizes, "doc_id", "left").select(
+        "doc_id",
         (1 / F.coalesce("size", F.lit(1))).alias("weight"),
         (F.pmod(F.hash(F.col("least")[0]), F.lit(_CALIBRATION_FOLDS)) == 0).alias("calibrates"),
     )
-    return sample.join(F.broadcast(scratch_table(weights)), "text_hash").drop("text_hash")
+    return sample.join(F.broadcast(scratch_table(weights)), "doc_id").drop("doc_id")
 
 
 def _least_hashes(texts: pa.Array) -> list[pa.Array]:
