@@ -27,12 +27,19 @@ _REMEMBERED_BYTES = 32 << 20
 _TEXTS_PER_CALL = 2_000
 
 _SPACE = byte_class(rb"[\x20\x09-\x0D]")
+_LINE_FEED = byte_class(rb"\n")
 _VISIBLE = byte_class(rb"[\x21-\x7E]")
 _ALPHANUMERIC = byte_class(rb"[A-Za-z0-9]")
 _SENTENCE_MARK = byte_class(rb"[.,;:!?]")
 # These begin two-byte characters, none of which is white space.
 _VISIBLE_LEAD = byte_class(rb"[\xC3-\xDF]")
 
+# A fragment that the tokenizer would not split further: Latin or Cyrillic letters after one space.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ſА-я]+$"
+# Byte-level vocabularies spell the bytes that are no visible Latin-1 character from U+0100 on.
+_INVISIBLE = dict(zip([*range(0x21), *range(0x7F, 0xA1), 0xAD], itertools.count(0x100)))
+_BYTE_SYMBOLS = np.array([_INVISIBLE.get(value, value) for value in range(256)], "<u2")
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in ``folder``, by default the one that TOKENIZER_DIR names."""
@@ -70,7 +77,7 @@ class Encoder:
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids end to end, and the bounds of each text among them."""
         if not self._by_fragment:
-            encoded = self._call_tokenizer(column)
+            encoded = _as_array(self._encode_texts(column))
             return encoded.values.to_numpy(), encoded.offsets.to_numpy()
         texts = Texts.of(column)
         cuts = _fragment_bounds(texts)
@@ -84,26 +91,42 @@ class Encoder:
         if self._fragments.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
             self._forget()
         places = pc.index_in(fragments, self._fragments).fill_null(-1).to_numpy().copy()
-        is_new = places < 0
-        new = fragments.filter(is_new)
-        places[is_new] = len(self._fragments) + np.arange(len(new))
-        self._fragments = pa.concat_arrays([self._fragments, new])
-        self._ids = pa.concat_arrays([self._ids, self._call_tokenizer(new)])
+        unknown = np.flatnonzero(places < 0)
+        is_word = np.array(pc.match_substring_regex(fragments.take(unknown), _PLAIN_WORD), bool)
+        words, others = unknown[is_word], unknown[~is_word]
+        new = np.concatenate([words, others])
+        places[new] = len(self._fragments) + np.arange(len(new))
+        ids = itertools.chain(
+            self._encode_words(fragments.take(words)), self._encode_texts(fragments.take(others))
+        )
+        self._fragments = pa.concat_arrays([self._fragments, fragments.take(new)])
+        self._ids = pa.concat_arrays([self._ids, _as_array(ids)])
         return self._ids.take(places)
 
     def _forget(self) -> None:
         self._fragments = pa.array([], pa.large_string())
         self._ids = pa.array([], pa.large_list(pa.uint32()))
 
-    def _call_tokenizer(self, texts: pa.Array) -> pa.Array:
-        sizes, ids = [], [np.empty(0, ID_TYPE)]
+    def _encode_texts(self, texts: pa.Array) -> Iterator[list[int]]:
         for first in range(0, len(texts), _TEXTS_PER_CALL):
             some = texts.slice(first, _TEXTS_PER_CALL).to_pylist()
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            lists = [encoding.ids for encoding in encodings]
-            sizes.extend(map(len, lists))
-            ids.append(np.fromiter(itertools.chain.from_iterable(lists), ID_TYPE))
-        return pa.LargeListArray.from_arrays(offsets_of(sizes), np.concatenate(ids))
+            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                yield encoding.ids
+
+    def _encode_words(self, words: pa.Array) -> Iterator[list[int]]:
+        """Plain words go straight to the tokenizer's model, which takes a third of the time."""
+        texts, merge = Texts.of(words), self._tokenizer.model.tokenize
+        spelled = _BYTE_SYMBOLS[np.frombuffer(texts.raw, np.uint8)].tobytes().decode("utf-16-le")
+        for start, end in itertools.pairwise(texts.offsets.tolist()):
+            yield [token.id for token in merge(spelled[start:end])]
+
+
+def _as_array(lists: Iterable[list[int]]) -> pa.Array:
+    ids, offsets = [], [0]
+    for some in lists:
+        ids += some
+        offsets.append(len(ids))
+    return pa.LargeListArray.from_arrays(np.array(offsets), np.array(ids, ID_TYPE))
 
 
 def _splits_at_fixed_boundaries(definition: dict) -> bool:
@@ -115,19 +138,23 @@ def _splits_at_fixed_boundaries(definition: dict) -> bool:
         and not splitter.get("add_prefix_space")
         and not definition.get("normalizer")
         and not definition["model"].get("dropout")
-        and not any(
-            token["rstrip"] or token["single_word"] or re.search(r"[\s.,;:!?]", token["content"])
-            for token in definition.get("added_tokens", [])
-        )
+        and all(map(_lies_within_a_fragment, definition.get("added_tokens", [])))
     )
 
 
+def _lies_within_a_fragment(added_token: dict) -> bool:
+    """True for the usual kind, such as ``<|endoftext|>``, which is never part of a plain word."""
+    looks_around = any(added_token[flag] for flag in ("lstrip", "rstrip", "single_word"))
+    return not looks_around and bool(re.fullmatch(r"[<\[][^\s.,;:!?]*", added_token["content"]))
+
+
 def _fragment_bounds(texts: Texts) -> np.ndarray:
-    """Cut between texts, before a run of white space, and between a word and a sentence mark."""
+    """Cut between texts, before white space, after a lone line feed and before a sentence mark."""
     is_visible = texts.mask(_VISIBLE).copy()
     is_visible[1:] |= texts.mask(_VISIBLE_LEAD)[:-1]
     is_cut = np.zeros(len(texts.raw) + 1, bool)
     is_cut[1:-1] = is_visible[:-1] & texts.mask(_SPACE)[1:]
     is_cut[1:-1] |= texts.mask(_ALPHANUMERIC)[:-1] & texts.mask(_SENTENCE_MARK)[1:]
+    is_cut[1:-1] |= is_cut[:-2] & texts.mask(_LINE_FEED)[:-1] & is_visible[1:]
     is_cut[texts.offsets] = True
     return np.flatnonzero(is_cut)
