@@ -3,11 +3,17 @@
 import argparse
 import pkgutil
 from collections.abc import Callable, Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from docledger.plans.job import DocumentJob
-from docledger.plans.review import REVIEW_TABLE, publish_review_table
+from docledger.plans.review import (
+    PAYMENT_TABLE,
+    REVIEW_TABLE,
+    publish_payment_run,
+    publish_review_table,
+)
 from docledger.plans.tables import TABLES
 from docledger.plans.target import DEFAULT_TARGET, Settings, Target, read_config
 from docledger.queries.catalog import all_queries
@@ -42,8 +48,11 @@ def _parser() -> argparse.ArgumentParser:
     scope.add_argument("--all", action="store_true", help="also parse and extract every file again")
     command("status", _status, on_target)
     command("review", _review, on_target)
+    command("correct", _correct, on_target).add_argument("reviews", help="a Parquet or CSV table")
+    command("reextract", _reextract, on_target)
+    command("pay", _pay, on_target).add_argument("run_date", type=date.fromisoformat)
     superseded = command("superseded", _superseded, on_target)
-    superseded.add_argument("results", nargs="*", help="result folders of streaming jobs to include")
+    superseded.add_argument("results", nargs="*", help="result folders of streaming jobs")
     query = command("query", _query)
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="one of %(choices)s")
     query.add_argument("data_dir", help="a folder of <table>.parquet files")
@@ -80,10 +89,30 @@ def _review(spark: SparkSession, options: argparse.Namespace) -> None:
     print(f"{rejected.count()} rejected rows")
 
 
+def _correct(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Carry clerks' reviews into silver and gold."""
+    _job(spark, options).apply_reviews(_read_table(spark, options.reviews))
+
+
+def _reextract(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Extract the rejected documents again, with the vocabulary as it is configured now."""
+    job = _job(spark, options)
+    job.reextract_rejected(job.settings.vocabulary)
+
+
+def _pay(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Replace the table of proposed payments."""
+    job = _job(spark, options)
+    job.attach()
+    documents = job.read("silver_documents")
+    decisions = publish_payment_run(documents, job.target, options.run_date, job.settings.tolerance)
+    decisions.groupBy("decision").count().show()
+
+
 def _superseded(spark: SparkSession, options: argparse.Namespace) -> None:
     """List the folders of old table versions, which may be deleted."""
     warehouse = _job(spark, options).warehouse
-    for table in (*TABLES, REVIEW_TABLE):
+    for table in (*TABLES, REVIEW_TABLE, PAYMENT_TABLE):
         for folder in warehouse.superseded_folders(table):
             print(folder)
     for path in options.results:

@@ -29,5 +29,5 @@ class CommandDecoder:
 
 
 def needs_recognition(content: bytes) -> list[list[str]]:
-    """Stands in where no OCR is installed, so that the file's error row says what it is waiting for."""
+    """Stands in where no OCR is installed, so that the error row says what is missing."""
     raise ValueError("needs a decoder that recognises characters")

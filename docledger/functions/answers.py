@@ -40,8 +40,8 @@ _JSON_KINDS = {
 def parse_answer(text: Column | str) -> Column:
     """The answer as a variant that the paths of this module point into; null for invalid JSON.
 
-    Spark stops reading at the end of the first JSON value. The text is therefore parsed as the first
-    element of an array whose second must be its own hash, which trailing text cannot supply.
+    Spark stops reading at the end of the first JSON value. The text is therefore parsed as the
+    first element of an array whose second must be its own hash, which trailing text cannot supply.
     """
     seal = F.xxhash64(text).cast("string")
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')))

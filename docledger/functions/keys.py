@@ -34,6 +34,11 @@ def vendor_key() -> Column:
     return F.upper("seller_name").alias("vendor_key")
 
 
+def buyer_key() -> Column:
+    """A document's buyer, whatever its case."""
+    return F.upper("buyer_name").alias("buyer_key")
+
+
 def invoice_key() -> Column:
     """A document's invoice number, whatever its case."""
     return F.upper("invoice_number").alias("invoice_key")

@@ -53,10 +53,10 @@ def document_layouts(parsed: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 def discover_layouts(parsed: DataFrame, vocabulary: Vocabulary, labels_shown: int = 5) -> DataFrame:
     """One row per layout: its traits, how many of its documents the rules fail on, and likely why.
 
-    The rules fail on a document if they cannot find or cannot convert one of the :data:`CORE_FIELDS`,
-    or find no item in its table. ``not_found_count`` of the failures call for a label, and the rest
-    for another style of value. Of the ``unknown_label_count`` labels that the vocabulary lacks,
-    ``unknown_labels`` shows the commonest; :func:`layout_labels` gives them all.
+    The rules fail on a document if they cannot find or cannot convert one of the
+    :data:`CORE_FIELDS`, or find no item in its table. ``not_found_count`` of the failures call for
+    a label, and the rest for another style of value. Of the ``unknown_label_count`` labels that the
+    vocabulary lacks, ``unknown_labels`` shows the commonest; :func:`layout_labels` gives them all.
     """
     documents = checkpoint(document_layouts(parsed, vocabulary))
     has_failed = F.array_size("missed") > 0
@@ -124,7 +124,7 @@ def _usage(documents: DataFrame, texts: str) -> DataFrame:
 
 
 def _commonest(documents: DataFrame, texts: str, count: int) -> DataFrame:
-    """The ``count`` commonest members of the array ``texts`` in each layout, and their ``total``."""
+    """Per layout, the ``count`` commonest members of the array ``texts``, and their ``total``."""
     usage = _usage(documents, texts)
     top = top_per_key(usage, ["layout_id"], [F.desc("count"), "text"], count, "place")
     in_order = F.sort_array(F.collect_list(F.struct("place", "text")))["text"]

@@ -69,7 +69,7 @@ def extracted_values(
 def stored_values(extracted: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """One row per path and stored value of any field of ``vocabulary``, a user's own included."""
 
-    def entries(node: Column, path_of: Callable, fields: Sequence[Field], position: Column) -> Column:
+    def entries(node: Column, path_of: Callable, fields: Sequence[Field], line: Column) -> Column:
         def entry(field: Field) -> Column:
             value = _typed(node, path_of(field.name), field.kind, MEASURE)
             columns = [
@@ -77,7 +77,7 @@ def stored_values(extracted: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                 for name, (data_type, kinds) in _VALUE_COLUMNS.items()
             ]
             name = F.lit(field.name).alias("field_name")
-            return F.struct(position.cast("int").alias("line_position"), name, *columns)
+            return F.struct(line.cast("int").alias("line_position"), name, *columns)
 
         return F.array(*map(entry, fields))
 

@@ -12,6 +12,7 @@ from docledger.functions.masking import mask_card_numbers
 from docledger.functions.measures import or_zero
 from docledger.functions.rules import Rules, first_outcome
 from docledger.operators.conversion import ANSWER, header_value, with_answer
+from docledger.scaling.joins import lookup
 from docledger.schema import (
     BUSINESS_TYPES,
     DEFAULT_TOLERANCE,
@@ -27,6 +28,7 @@ from docledger.schema import (
 _NUMBER_FIELDS = ("document_number", *OWN_NUMBER_FIELD.values())
 _AMOUNT_FIELDS = tuple(field.name for field in HEADER_FIELDS if field.kind == "number")
 _JUDGED_COLUMNS = ("document_type", "business_document_number", *_AMOUNT_FIELDS)
+_REVIEW = "_review"
 
 # How each field is tidied. Issuers print a discount with either sign, and it always reduces.
 _CLEANING = {
@@ -57,13 +59,21 @@ def normalize_headers(extracted: DataFrame, strict: bool = False) -> DataFrame:
 
 
 def validate_documents(
-    extracted: DataFrame, tolerance: Decimal = DEFAULT_TOLERANCE, strict: bool = False
+    extracted: DataFrame,
+    tolerance: Decimal = DEFAULT_TOLERANCE,
+    strict: bool = False,
+    corrections: DataFrame | None = None,
 ) -> DataFrame:
     """Normalize and judge every stored answer, giving all :data:`DOCUMENT_COLUMNS`.
 
     What the rules read is computed once. Any other field is read only if a later step selects it.
+    ``corrections`` has a row of header fields per ``document_id``; those not null replace the
+    answer's.
     """
-    others = dict(_normalized())
+    if corrections is not None:
+        reviews = corrections.select("document_id", F.struct(*HEADER_NAMES).alias(_REVIEW))
+        extracted = lookup(extracted, reviews, ["document_id"])
+    others = dict(_normalized(corrections is not None))
     judged = {name: others.pop(name) for name in _JUDGED_COLUMNS}
     return (
         computed_once(with_answer(extracted, strict), **judged)
@@ -101,8 +111,10 @@ def masked_payment_methods(headers: DataFrame) -> DataFrame:
 
 
 @cache
-def _normalized() -> dict[str, Column]:
+def _normalized(reviewed: bool = False) -> dict[str, Column]:
     values = {field.name: header_value(field) for field in HEADER_FIELDS}
+    if reviewed:
+        values = {name: F.coalesce(F.col(_REVIEW)[name], value) for name, value in values.items()}
     for name, steps in _CLEANING.items():
         for step in steps:
             values[name] = step(values[name])

@@ -66,7 +66,8 @@ class Model(Protocol):
         """For each whole text, its header fields by name and a list of ``line_items``.
 
         Values may be given as they are printed, or as Python numbers and dates. For a text that it
-        cannot read it returns a :class:`DocumentError`. Anything that it raises counts as an outage.
+        cannot read it returns a :class:`DocumentError`. Anything that it raises counts as an
+        outage.
         """
 
 
@@ -102,9 +103,10 @@ class AnswerStore:
     def ask_for_new(self, parsed: DataFrame) -> int:
         """Ask about one readable copy of each document without an answer; return how many.
 
-        Answers are committed in instalments, so a job that fails loses only the one under way. A call
-        that raises is repeated after each of ``retry_seconds``. If that does not help, the answers so
-        far are committed and :class:`ModelUnavailableError` stops the caller from moving on.
+        Answers are committed in instalments, so a job that fails loses only the one under way. A
+        call that raises is repeated after each of ``retry_seconds``. If that does not help, the
+        answers so far are committed and :class:`ModelUnavailableError` stops the caller from moving
+        on.
         """
         texts = readable_documents(parsed).select(
             "document_id", F.array_join(f"{ELEMENTS}.text", "\n").alias("text")
@@ -121,7 +123,8 @@ class AnswerStore:
             is_due = F.pmod(F.xxhash64("document_id"), F.lit(instalments)) == number
             due = pending.where(is_due).repartition(tasks, "document_id")
             outcomes = scratch_table(self._ask(due).withColumn("findings", _without_cards()))
-            outcomes.where(F.isnull("outage")).drop("outage").write.mode("append").parquet(self.path)
+            answered = outcomes.where(F.isnull("outage")).drop("outage")
+            answered.write.mode("append").parquet(self.path)
             if failed := outcomes.where(F.isnotnull("outage")).first():
                 raise ModelUnavailableError(f"the model {self.model.name} failed: {failed.outage}")
         return count

@@ -3,22 +3,29 @@
 import math
 from collections.abc import Collection, Iterable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
+from dataclasses import replace
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from docledger.operators.model_extraction import AnswerStore
+from docledger.operators.repairs import extract_unless_kept, merge_reviews, valid_extractions
 from docledger.plans.lease import RunLease
 from docledger.plans.tables import APPEND_TABLES, GOLD_TABLES, TABLES, WATCHED_FOLDER, Table
 from docledger.plans.target import Settings, Target
 from docledger.plans.totals import control_totals
 from docledger.session import stream_session
 from docledger.sources.datasets import Dataset
+from docledger.sources.filesystem import write_marked
 from docledger.sources.folder import read_folder
+from docledger.sources.vocabulary import Vocabulary
 from docledger.sources.warehouse import Warehouse
 from docledger.streaming.trigger import run_until_idle
 
+_EXTRACTIONS, _HEADERS = "silver_extracted_documents", "silver_documents"
+_CORRECTIONS = "review_corrections"
+
 _MANY_FILES = {
     # Spark charges 4 MB for opening a file, which would put only 32 documents into each task.
     "spark.sql.files.openCostInBytes": str(256 << 10),
@@ -66,8 +73,9 @@ class DocumentJob:
         """Process what is new, and replace the gold tables. Stop after table ``through`` if given.
 
         A run that stopped anywhere is continued from there. An append table whose input has been
-        refreshed is rebuilt, since it would otherwise hold every row twice. Gold is left alone while
-        it is newer than all silver, which makes frequent polling cheap, unless ``only_if_new`` is off.
+        refreshed is rebuilt, since it would otherwise hold every row twice. Gold is left alone
+        while it is newer than all silver, which makes frequent polling cheap, unless
+        ``only_if_new`` is off.
         """
         last = _selected([through], self.tables)[0] if through else self.tables[-1]
         names = self.tables[: self.tables.index(last) + 1]
@@ -91,6 +99,34 @@ class DocumentJob:
         """Forget all rows and all ingested paths, and start over from the folder as it is now."""
         self.refresh(self.tables)
 
+    def apply_reviews(self, reviews: DataFrame) -> None:
+        """Let clerks' labels replace the extracted values, and validate and publish again.
+
+        ``reviews`` has a ``document_id`` and any header fields; a null label changes nothing.
+        Nothing is extracted again. The labels are stored, so they outlast refreshes and reach later
+        copies.
+        """
+        _selected([_HEADERS], self.tables)
+        with self._lease() as lease:
+            merged = merge_reviews(self.warehouse.snapshot(_CORRECTIONS), reviews)
+            self.warehouse.replace(_CORRECTIONS, merged)
+            self.attach()
+            self._rebuild_from(_HEADERS, self._next_version(), lease)
+
+    def reextract_rejected(self, vocabulary: Vocabulary) -> None:
+        """Adopt ``vocabulary``, and extract the rows that are not valid again from their parses.
+
+        Valid rows keep their extraction. If this stops midway, the next :meth:`update` finishes it.
+        """
+        _selected([_EXTRACTIONS, _HEADERS], self.tables)
+        self.settings = replace(self.settings, vocabulary=vocabulary)
+        with self._lease() as lease:
+            self.attach()
+            version = self._next_version()
+            kept = valid_extractions(self.warehouse.read(_HEADERS))
+            write_marked(kept, f"{self.warehouse.folder(_EXTRACTIONS, version)}/kept")
+            self._rebuild_from(_EXTRACTIONS, version, lease)
+
     def attach(self) -> list[str]:
         """Enter the stored tables into a catalog that has lost them, and return their names."""
         return self._attach(self.tables)
@@ -145,20 +181,46 @@ class DocumentJob:
         versions = [self.warehouse.current_version(name) for name in chain]
         *upstream, own = versions[: chain.index(table.name) + 1]
         is_current = own > max(upstream, default=0)
-        return own if is_current and not reset else max(versions) + 1
+        return own if is_current and not reset else self._next_version()
+
+    def _next_version(self) -> int:
+        started = [max(self.warehouse.versions(table.name), default=0) for table in APPEND_TABLES]
+        return max(started) + 1
+
+    def _rebuild_from(self, name: str, version: int, lease: RunLease) -> None:
+        self._append(TABLES[name], version)
+        later = self.tables[self.tables.index(name) + 1 :]
+        self._append_all(later, lease, reset=False)
+        self._publish(later, lease)
 
     def _append(self, table: Table, version: int) -> None:
-        if table.name == "silver_extracted_documents" and self.settings.model:
-            rows = self._model_answers(table, version)
+        folder = self.warehouse.folder(table.name, version)
+        if table.name == _EXTRACTIONS:
+            rows = self._extractions(table, folder)
         else:
             rows = self._derive(table, streaming=True)
         if table.name == "bronze_documents" and self.settings.deduplicate_content:
             self.warehouse.append_unseen(table.name, version, rows, "document_id")
         else:
             self.warehouse.append(table.name, version, rows)
+        self.warehouse.files.touch(f"{folder}/caught-up")
         self._register(table, rows.schema)
 
-    def _model_answers(self, table: Table, version: int) -> DataFrame:
+    def _extractions(self, table: Table, folder: str) -> DataFrame:
+        """Until a version has caught up, it reuses the extractions that it was told to keep."""
+
+        def extract(parsed: DataFrame) -> DataFrame:
+            if self.settings.model:
+                return self._model_answers(parsed, folder)
+            return table.build(parsed, self.settings)
+
+        files, parsed = self.warehouse.files, self._input(*table.inputs, streaming=True)
+        if files.exists(f"{folder}/caught-up") or not files.is_marked(f"{folder}/kept"):
+            return extract(parsed)
+        kept = self.warehouse.spark.read.parquet(f"{folder}/kept")
+        return extract_unless_kept(parsed, kept, extract)
+
+    def _model_answers(self, parsed: DataFrame, folder: str) -> DataFrame:
         """The store lies outside the table's versions, so that not even a refresh pays again."""
         store = AnswerStore(
             self.warehouse.spark,
@@ -166,11 +228,8 @@ class DocumentJob:
             self.settings.model,
             self.settings.vocabulary,
         )
-        parsed = self._input(*table.inputs, streaming=True)
-        run_until_idle(
-            parsed.writeStream.foreachBatch(lambda batch, _: store.ask_for_new(batch)),
-            f"{self.warehouse.folder(table.name, version)}/model_progress",
-        )
+        asking = parsed.writeStream.foreachBatch(lambda batch, _: store.ask_for_new(batch))
+        run_until_idle(asking, f"{folder}/model_progress")
         return store.attach(parsed)
 
     def _gold_is_stale(self) -> bool:
@@ -208,6 +267,8 @@ class DocumentJob:
 
     def _derive(self, table: Table, streaming: bool) -> DataFrame:
         inputs = [self._input(name, streaming) for name in table.inputs]
+        if table.name == _HEADERS:
+            return table.build(*inputs, self.settings, self.warehouse.snapshot(_CORRECTIONS))
         return table.build(*inputs) if table in GOLD_TABLES else table.build(*inputs, self.settings)
 
     def _input(self, name: str, streaming: bool) -> DataFrame:

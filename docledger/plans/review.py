@@ -1,15 +1,19 @@
-"""The work list for the clerks who correct rejected documents."""
+"""Work lists for clerks: the rejected documents to correct, and the payments to release."""
 
+from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from docledger.analytics.payment_run import payment_decisions, proposed_payments
 from docledger.analytics.validation import rejected_documents
 from docledger.plans.target import Target
 from docledger.schema import DEFAULT_TOLERANCE
 from docledger.sources.warehouse import Warehouse
 
 REVIEW_TABLE = "rejected_documents"
+PAYMENT_TABLE = "proposed_payments"
 
 
 def publish_review_table(
@@ -17,8 +21,17 @@ def publish_review_table(
 ) -> DataFrame:
     """Replace the target's review table with the rejected ``documents``, and read it back."""
     warehouse = Warehouse(documents.sparkSession, target.database, target.storage_path)
-    rejected = rejected_documents(documents, tolerance)
-    warehouse.replace(REVIEW_TABLE, rejected)
     comment = "The documents that gold leaves out, with the rules that they break"
-    warehouse.register(REVIEW_TABLE, rejected.schema, comment, "silver")
-    return warehouse.read(REVIEW_TABLE)
+    rejected = rejected_documents(documents, tolerance)
+    return warehouse.publish(REVIEW_TABLE, rejected, comment, "silver")
+
+
+def publish_payment_run(
+    documents: DataFrame, target: Target, run_date: date, tolerance: Decimal = DEFAULT_TOLERANCE
+) -> DataFrame:
+    """Replace the target's table of proposed payments, and return the decision on each invoice."""
+    warehouse = Warehouse(documents.sparkSession, target.database, target.storage_path)
+    decisions = payment_decisions(documents, run_date, tolerance)
+    payments = proposed_payments(decisions).withColumn("run_date", F.lit(run_date))
+    warehouse.publish(PAYMENT_TABLE, payments, "What each buyer should pay each vendor", "gold")
+    return decisions

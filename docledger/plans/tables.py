@@ -12,6 +12,7 @@ from docledger.operators.ingest import ingest
 from docledger.operators.lines import document_lines
 from docledger.operators.parse import parse_documents
 from docledger.operators.reconciliation import reconcile
+from docledger.plans.target import Settings
 
 WATCHED_FOLDER = "watched_folder"
 
@@ -36,6 +37,12 @@ class Table:
         return self.name.partition("_")[0]
 
 
+def _validate(
+    answers: DataFrame, settings: Settings, corrections: DataFrame | None = None
+) -> DataFrame:
+    return validate_documents(answers, settings.tolerance, settings.strict, corrections)
+
+
 # A chain of streams: each table appends what is new in the one before it.
 APPEND_TABLES = (
     Table(
@@ -63,7 +70,7 @@ APPEND_TABLES = (
         "silver_documents",
         "One typed header per file, with the outcome of its checks",
         ("silver_extracted_documents",),
-        lambda answers, settings: validate_documents(answers, settings.tolerance, settings.strict),
+        _validate,
     ),
     Table(
         "silver_document_lines",

@@ -10,6 +10,7 @@ from docledger.queries import (
     intake,
     learning,
     payables,
+    repairs,
     runs,
     spend,
     streams,
@@ -22,7 +23,9 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 def all_queries() -> dict[str, Query]:
     """Every public function of the query modules."""
-    modules = (runs, tables, extraction, intake, validation, payables, spend, streams, learning)
+    modules = (
+        runs, repairs, tables, extraction, intake, validation, payables, spend, streams, learning,
+    )
     return {
         name: function
         for module in modules

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from docledger.operators import gold
 from docledger.operators.headers import normalize_headers, validate_documents
 from docledger.plans.job import DocumentJob
-from docledger.plans.target import Target
+from docledger.plans.target import Settings, Target
 from docledger.sources.archive import unpack_files
 from docledger.sources.datasets import Dataset
 from docledger.sources.scratch import new_folder
@@ -80,6 +80,14 @@ def scratch_target(spark: SparkSession) -> Target:
     return Target(f"{folder}/inbox", f"docledger_{uuid.uuid4().hex}", f"{folder}/tables")
 
 
+def job_from_parsed(
+    spark: SparkSession, data_dir: str, known: Vocabulary, tables: Sequence[str] | None = None
+) -> DocumentJob:
+    """A job in scratch space that starts from the parsed files."""
+    given = {"silver_parsed_documents": Dataset(data_dir, PARSED)}
+    return DocumentJob(spark, scratch_target(spark), Settings(known), given=given, tables=tables)
+
+
 def deliver(spark: SparkSession, data_dir: str, delivery: str, target: Target) -> None:
     """Put the files of an archived delivery into the target's watched folder."""
     unpack_files(read(spark, data_dir, delivery), target.source_path)

@@ -4,7 +4,17 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docledger.analytics import case_files, duplicates, matching, orders, payments, suggestions
+from docledger.analytics import (
+    case_files,
+    credits,
+    duplicates,
+    matching,
+    orders,
+    payments,
+    suggestions,
+)
+from docledger.operators.headers import validate_documents
+from docledger.plans.review import publish_payment_run
 from docledger.queries import inputs
 
 YEAR_END = date(2024, 12, 31)
@@ -62,6 +72,24 @@ def early_payment_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return payments.early_payment_discounts(inputs.documents(spark, data_dir))
 
 
+def settlement_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The early payment discounts once the settlement documents are counted as well."""
+    settlements = inputs.read(spark, data_dir, inputs.SETTLEMENTS)
+    extracted = inputs.extracted(spark, data_dir).unionByName(settlements)
+    return payments.early_payment_discounts(validate_documents(extracted))
+
+
+def match_credit_notes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credit notes set against the invoices that they reverse, and net spend per vendor."""
+    return credits.match_credit_notes(inputs.documents(spark, data_dir))
+
+
+def propose_payment_run(spark: SparkSession, data_dir: str, run_date: date = YEAR_END) -> DataFrame:
+    """Store a payment per buyer, vendor and currency, and give the decision on each invoice."""
+    documents = inputs.documents(spark, data_dir)
+    return publish_payment_run(documents, inputs.scratch_target(spark), run_date)
+
+
 def purchase_cycle_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usual days from order to invoice to payment, per vendor."""
     return payments.purchase_cycle_times(inputs.documents(spark, data_dir))

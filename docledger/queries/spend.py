@@ -42,7 +42,7 @@ def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated spread of totals per type and currency."""
+    """The spread of totals per type and currency."""
     return spend.amount_quantiles(inputs.valid_documents(spark, data_dir))
 
 

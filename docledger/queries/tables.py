@@ -6,7 +6,6 @@ from docledger.operators.conversion import extracted_values
 from docledger.operators.headers import PAYLOAD_COLUMNS
 from docledger.operators.parse import parse_outcomes
 from docledger.plans.job import DocumentJob
-from docledger.plans.target import Settings
 from docledger.queries import inputs
 from docledger.schema import FILE_COLUMNS
 from docledger.sources.datasets import Dataset
@@ -25,13 +24,8 @@ def silver_parsed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_extracted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The business fields that the vocabulary finds in each parsed document."""
-    job = DocumentJob(
-        spark,
-        inputs.scratch_target(spark),
-        Settings(inputs.vocabulary(spark, data_dir)),
-        given={"silver_parsed_documents": Dataset(data_dir, inputs.PARSED)},
-        tables=["silver_extracted_documents"],
-    )
+    vocabulary = inputs.vocabulary(spark, data_dir)
+    job = inputs.job_from_parsed(spark, data_dir, vocabulary, ["silver_extracted_documents"])
     return extracted_values(_last_table(job))
 
 

@@ -76,11 +76,11 @@ class History:
             write_marked(bucketed, self._folders.new(batch_id), partitionBy="bucket")
 
     def matching(self, rows: DataFrame, before: int) -> DataFrame:
-        """The rows of earlier batches that share their keys, none of them null, with one of ``rows``."""
+        """The rows of earlier batches with the keys of one of ``rows``. Nulls match nothing."""
         wanted = rows.select(*self._keys).dropna().distinct()
-        touched = [f"bucket={row.bucket}" for row in wanted.select(self._bucket).distinct().collect()]
+        touched = wanted.select(self._bucket).distinct().collect()
         # The marker lets the pattern match even in a folder that has none of these buckets.
-        pattern = "{" + ",".join([MARKER, *touched]) + "}"
+        pattern = "{" + ",".join([MARKER, *[f"bucket={row.bucket}" for row in touched]]) + "}"
         folders = [f"{folder}/{pattern}" for _, folder in self._folders.complete(before)]
         stored = self._spark.read.schema(self._schema).parquet(*folders)
         return lookup(stored, wanted, self._keys, "left_semi")

@@ -29,9 +29,9 @@ class Vocabulary:
     ) -> "Vocabulary":
         """Load the two configuration tables; one that is left out counts as empty.
 
-        ``field_labels`` has ``printed_label``, ``field_name``, ``field_type``, ``field_scope`` (header
-        or line) and optionally a ``description`` for models. ``value_aliases`` has ``printed_value``,
-        ``field_name`` (document_type or currency) and ``meaning``.
+        ``field_labels`` has ``printed_label``, ``field_name``, ``field_type``, ``field_scope``
+        (header or line) and optionally a ``description`` for models. ``value_aliases`` has
+        ``printed_value``, ``field_name`` (document_type or currency) and ``meaning``.
         """
         labels, aliases = _entries(field_labels), _entries(value_aliases)
 

@@ -81,7 +81,8 @@ class Warehouse:
             unseen = firsts.join(reader.parquet(folder).select(key), key, "left_anti")
             write_marked(unseen.select(*batch.columns), folder, mode="append")
 
-        run_until_idle(stream.writeStream.foreachBatch(add), f"{self.folder(table, version)}/progress")
+        writer = stream.writeStream.foreachBatch(add)
+        run_until_idle(writer, f"{self.folder(table, version)}/progress")
 
     def replace(self, table: str, rows: DataFrame) -> None:
         """Store ``rows`` as the next version."""
@@ -89,6 +90,12 @@ class Warehouse:
         write_marked(rows, self._rows(table, version))
         self._written[table].append(self.folder(table, version))
 
+    def publish(self, table: str, rows: DataFrame, comment: str, quality: str) -> DataFrame:
+        """:meth:`replace` and :meth:`register` a table, and read it back."""
+        self.replace(table, rows)
+        self.register(table, rows.schema, comment, quality)
+        return self.read(table)
+
     def retire(self, table: str, keep: int) -> None:
         """Remove all but the last ``keep`` versions that this very object wrote by :meth:`replace`.
 

@@ -24,8 +24,8 @@ from docledger.streaming.trigger import for_each_batch, keep_upserted
 def maintain_vendor_spend(documents: DataFrame, path: str) -> DataFrame:
     """The rows of ``gold_vendor_spend``, without reading any earlier document again.
 
-    Streams cannot count distinct values. The state therefore has an entry per document beside the one
-    with its group's sums, and each batch adds the entries that it created to the stored count.
+    Streams cannot count distinct values. The state therefore has an entry per document beside the
+    one with its group's sums, and each batch adds the entries that it created to the stored count.
     """
     is_sums, batch_time = F.col("is_sums"), F.col("batch_time")
     entries = (

@@ -30,6 +30,7 @@ CROSS_ROW_QUERIES = """
     suggest_purchase_orders suspected_double_billing tax_rate_deviations three_way_match
     top_vendors_by_month unit_price_history unit_price_outliers vendor_concentration
     vendor_quality_scorecard vendor_spend_trend early_payment_discounts purchase_cycle_times
+    propose_payment_run
 """.split()
 
 

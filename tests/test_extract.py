@@ -143,7 +143,8 @@ def test_one_bad_answer_does_not_cost_the_others_and_is_stored_with_its_reason(s
     parsed, store = parsed_frame(spark, *rows), AnswerStore(spark, str(tmp_path), model, ENGLISH)
     assert store.extract(parsed).where("extracted_document IS NOT NULL").count() == 14
     assert store.ask_for_new(parsed) == 0 and asked.value == 17
-    assert dict(store.failures().collect()) == {"3": "the answer was malformed twice", "4": "illegible"}
+    failures = dict(store.failures().collect())
+    assert failures == {"3": "the answer was malformed twice", "4": "illegible"}
 
 
 def test_fields_added_as_data_reach_the_stored_answer_and_the_model(spark, tmp_path):

@@ -60,7 +60,7 @@ def test_dates(spark):
         " 2024-03-09T23:59:00+11:00 ": date(2024, 3, 9),
         "2024-03-09 10:00": date(2024, 3, 9),
         "2024-03-09 9:05:00.25 PM UTC": date(2024, 3, 9),
-        **dict.fromkeys(["2024-03-09 30 days net", "2024-03-09 2024-04-01", "2024-03-09 1:00 or so"]),
+        **dict.fromkeys(["2024-03-09 30 days net", "2024-03-09 2024-04-01", "2024-03-09 1:00 on"]),
         "2024-3": date(2024, 3, 1),
         2024: date(2024, 1, 1),
         "9999-12-31": date(9999, 12, 31),

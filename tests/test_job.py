@@ -1,5 +1,6 @@
 """The job as a whole: increments, failures, refreshes and environments, on made-up files."""
 
+import hashlib
 import os
 import shutil
 import time
@@ -236,6 +237,14 @@ def test_the_command_line_works_on_the_dev_target_by_default(spark, target, tmp_
     assert "123.45" in run("status")
     assert run("review") == "1 rejected rows\n"
     assert run("superseded").count("silver_documents/version-") == 1
+    digest = hashlib.sha256(invoice_file("I-1", "123.45")).hexdigest()
+    (tmp_path / "reviews.csv").write_text(
+        f"document_id,document_type,invoice_number,subtotal\n{digest},Invoice,I-1,123.45\n"
+    )
+    run("correct", str(tmp_path / "reviews.csv"))
+    run("reextract")
+    assert "HOLD_INCOMPLETE" in run("pay", "2024-12-31")
+    assert spark.table(f"{target.database}.proposed_payments").isEmpty()
     with pytest.raises(ValueError, match="unknown target 'prod'"):
         run("update", "--target", "prod")
 

@@ -194,7 +194,8 @@ def test_a_layout_fails_if_its_values_do_not_convert_and_all_its_labels_are_coun
     header = ["Date: 2024/03/09", "Vendor: A", "Currency: dollars", "Subtotal: 1", "Total: ten"]
     parsed = parsed_frame(spark, parsed_row("a", header + [f"extra {n}: x" for n in range(7)]))
     layout = discover_layouts(parsed, Vocabulary.plain_english(), labels_shown=2).first()
-    assert (layout.failed_count, layout.missed_fields) == (1, "currency, document_date, total_amount")
+    assert (layout.failed_count, layout.not_found_count) == (1, 0)
+    assert layout.missed_fields == "currency, document_date, total_amount"
     assert (layout.unknown_label_count, layout.unknown_labels) == (7, "extra 0, extra 1")
     labels = layout_labels(parsed, Vocabulary.plain_english()).collect()
     assert sorted(labels) == [(layout.layout_id, f"extra {n}", 1) for n in range(7)]

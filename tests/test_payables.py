@@ -6,6 +6,7 @@ from docledger.analytics.orders import cumulative_billing
 from docledger.analytics.payments import early_payment_discounts
 from docledger.analytics.prices import allocate_header_charges
 from docledger.analytics.suggestions import suggest_purchase_orders
+from docledger.queries.payables import settlement_discounts
 from tests.builders import document, item, order, receipt, silver
 
 
@@ -77,7 +78,8 @@ def test_discount_terms_are_read_in_their_usual_spellings(spark):
     lookalikes = ["2/10/2023 agreement, net 30", "50% deposit, net 30", "Net 30, then 1.5% 30 days"]
     documents = silver(spark, *[document(t, payment_terms=t) for t in (*offers, *lookalikes)])
     rows = early_payment_discounts(documents).collect()
-    assert {r.document_id: (r.discount_percent, r.discount_deadline.day - 1) for r in rows} == offers
+    found = {row.document_id: (row.discount_percent, row.discount_deadline.day - 1) for row in rows}
+    assert found == offers
 
 
 def test_left_over_cents_go_to_the_largest_remainders_and_then_to_the_first_lines(spark):
@@ -100,3 +102,9 @@ def test_a_family_follows_corrections_but_not_placeholders_or_other_vendors(spar
     families = document_families(documents).orderBy("document_id").collect()
     assert [row.family_id for row in families] == ["a order"] * 4 + ["e stranger"]
     assert families[0][-4:] == (4, 1, 2, 1)
+
+
+def test_the_settlement_documents_show_every_outcome_of_a_discount(spark, medium_dir):
+    statuses = {row.discount_status for row in settlement_discounts(spark, medium_dir).collect()}
+    assert statuses >= {"TAKEN", "MISSED", "DEDUCTED_LATE", "NOT_DEDUCTED"}
+    assert statuses >= {"PARTLY_PAID", "NOT_PAID"}

@@ -34,7 +34,8 @@ def test_payments_may_be_two_cents_off_and_must_be_in_an_agreeable_currency(repo
 def test_age_buckets_include_their_last_day(report):
     overdue = (-1, 0, 1, 30, 31, 60, 61, 90, 91)
     rows = [bill(f"{days}", due_date=str(date(2024, 12, 31) - timedelta(days))) for days in overdue]
-    rows += [bill("open"), receipt("r", "open", total=99.97), bill("x"), receipt("s", "x", total=99.98)]
+    rows += [bill("open"), receipt("r", "open", total=99.97)]
+    rows += [bill("x"), receipt("s", "x", total=99.98)]
     columns = "age_bucket invoice_count open_amount oldest_due_date"
     assert report(payables.payables_aging, rows, columns) == [
         "DAYS_1_30 2 200 2024-12-01",
@@ -133,9 +134,9 @@ def test_the_original_of_a_resent_invoice_is_the_first_to_arrive(report):
 def test_an_alert_counts_documents_and_dates_from_the_second(report):
     def alerts(*arguments):
         found = streams.stream_duplicate_invoice_alerts(*arguments)
-        return found.selectExpr("*", "timestampdiff(HOUR, first_seen_at, duplicate_seen_at) AS hours")
+        return found.selectExpr("*", "timestampdiff(HOUR, first_seen_at, duplicate_seen_at) AS lag")
 
-    assert report(alerts, RESENT, "vendor_key number_key document_count hours") == ["ACME INV1 3 24"]
+    assert report(alerts, RESENT, "vendor_key number_key document_count lag") == ["ACME INV1 3 24"]
 
 
 def test_due_dates_against_terms(report):
@@ -180,3 +181,59 @@ def test_cycle_times_take_the_lower_middle_and_the_last_payment(report):
         "invoice_to_payment 1 7",
         "order_to_invoice 4 3",
     ]
+
+
+def credit(name, total=-30, price=-25, **changes):
+    lines = [item(description="SMALL RING", unit_price=price)]
+    return bill(name, total=total, line_items=lines, **changes)
+
+
+def test_a_credit_note_reverses_the_latest_invoice_with_one_of_its_lines(report, scattered):
+    rows = [
+        *[bill(name, day=day) for name, day in {"a": 0, "b": 5, "c": 5, "d": 9}.items()],
+        credit("same day", day=5),
+        credit("twice", -90, day=8),
+        credit("too early", day=-1),
+        credit("other price", price=24, day=9),
+        credit("no currency", currency=None, day=9),
+        credit("does not add up", subtotal=-30.03, day=9),
+    ]
+    columns = "document_id reversed_document_id net_amount vendor_net_spend"
+    assert report(payables.match_credit_notes, rows, columns) == [
+        "a - 100 220",
+        "b - -20 220",
+        "c - 100 220",
+        "d - 100 220",
+        "no currency - -30 -30",
+        "other price - -30 220",
+        "same day b 0 220",
+        "too early - -30 220",
+        "twice b 0 220",
+    ]
+
+
+def test_each_decision_of_a_payment_run(report):
+    def due(name, **changes):
+        return bill(name, **{"due_date": "2024-12-31"} | changes)
+
+    rows = [
+        *[due("a"), credit("credit for a"), receipt("for a", "a", total=20)],
+        due("b", due_date=None, payment_terms="Net 30", notes="Replaces invoice f"),
+        *[due("c", buyer_name=None), receipt("for c", "c", total=99.98)],
+        due("d", currency=""),
+        due("e", invoice_number="A."),
+        due("f"),
+        due("g", purchase_order_number="PO-9"),
+        due("h", due_date="2025-01-01"),
+    ]
+    columns = "document_id open_amount decision payment_total"
+    assert report(payables.propose_payment_run, rows, columns) == [
+        "a 50 PAY 150",
+        "b 100 PAY 150",
+        "c 0.02 SETTLED -",
+        "d 100 HOLD_INCOMPLETE -",
+        "e 100 HOLD_DUPLICATE -",
+        "f 100 HOLD_SUPERSEDED -",
+        "g 100 HOLD_ORDER -",
+        "h 100 NOT_DUE -",
+    ]

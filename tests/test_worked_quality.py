@@ -15,14 +15,16 @@ ENGLISH = Vocabulary.plain_english()
 
 COPIES = [
     document("d", total=-5) | {"source_file_path": "b", "parsed_document": {"page_count": 9}},
-    *[document("d", notes="") | {"source_file_path": "c", "parsed_document": {"page_count": 2}}] * 2,
+    document("d", notes="") | {"source_file_path": "c", "parsed_document": {"page_count": 2}},
+    document("d", notes="") | {"source_file_path": "c", "parsed_document": {"page_count": 2}},
     document("d", currency=" usd") | {"source_file_path": "a", "ingested_at": NOON + timedelta(1)},
     document("e", document_type="memo", total_amount=-1),
 ]
 
 
 def test_rejections_name_every_broken_rule(report):
-    assert report(validation.rejected_documents, COPIES, "document_id failed_rules has_valid_copy") == [
+    columns = "document_id failed_rules has_valid_copy"
+    assert report(validation.rejected_documents, COPIES, columns) == [
         "d INVALID_TOTAL_AMOUNT True",
         "e UNSUPPORTED_DOCUMENT_TYPE,INVALID_TOTAL_AMOUNT,TOTAL_MISMATCH False",
     ]
@@ -159,7 +161,7 @@ def test_an_unknown_label_has_a_nearest_one_within_two_edits(spark):
 
 def test_accuracy_compares_text_exactly_and_amounts_by_value(spark):
     pages = {"a": ["Vendor: ACME", "Total: $5"], "b": ["Total: 6"], "c": ["Vendor: Acme"]}
-    parsed = parsed_frame(spark, *[parsed_row(n, lines, document_id=n) for n, lines in pages.items()])
+    parsed = parsed_frame(spark, *[parsed_row(n, p, document_id=n) for n, p in pages.items()])
     read = {"total_amount": Decimal("5.00")}
     labels = reviews(spark, a=read | {"seller_name": "Acme"}, b=read, c=read, absent=read)
     assert as_lines(extraction_accuracy(parsed, labels, ENGLISH)) == [
@@ -170,7 +172,7 @@ def test_accuracy_compares_text_exactly_and_amounts_by_value(spark):
 
 def test_a_label_is_suggested_from_four_agreements_in_five(spark):
     pages = [
-        [f"Payable: {5 if n else 9}", f"Goods: {5 if n > 1 else 9}", "Total: 5", f"Rare {n // 2}: 5"]
+        [f"Payable: {5 if n else 9}", f"Goods: {5 if n > 1 else 9}", "Total: 5", f"R{n // 2}: 5"]
         for n in range(5)
     ]
     parsed = parsed_frame(spark, *[parsed_row(n, p, document_id=n) for n, p in zip("abcde", pages)])

@@ -28,7 +28,7 @@ def test_a_tax_rate_may_be_half_a_point_from_the_lower_median(report):
 
 def test_a_price_that_returns_starts_a_new_period(report):
     days = [(10,), (9, 10), (15,), (10, 0)]
-    rows = [document(f"{n}", day=2 * n, line_items=priced(*prices)) for n, prices in enumerate(days)]
+    rows = [document(f"{n}", day=2 * n, line_items=priced(*seen)) for n, seen in enumerate(days)]
     columns = "valid_from valid_to unit_price day_count price_change"
     assert report(spend.unit_price_history, rows, columns) == [
         "2024-01-01 2024-01-05 10 2 -",
