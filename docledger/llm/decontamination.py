@@ -1,8 +1,8 @@
 """Find benchmark items in documents, whether copied or reworded.
 
-Every passage of every document is projected into a latent semantic space and compared by cosine with
-the benchmark's passages. Candidates are then verified on the words themselves: a leak shares a long
-common subsequence with the item, or a shorter one and the item's answer.
+Every passage of every document is projected into a latent semantic space and compared by cosine
+with the benchmark's passages. Candidates are then verified on the words themselves: a leak shares a
+long common subsequence with the item, or a shorter one and the item's answer.
 
 The space has a dimension per word of the benchmark, since no other word can be part of a common
 subsequence. The benchmark is the query set and is sent to the tasks in blocks of bounded size; the
@@ -38,21 +38,26 @@ from docledger.sources.scratch import scratch_table
 
 _CLOSING_WORDS = 4
 _COSINES_AT_ONCE = 1 << 20
-_CANDIDATES_AT_ONCE = 2_048
+_CANDIDATES_AT_ONCE = 8_192
+_SIGNATURE_SIZE = 512
 _LEAK_COLUMNS = (
     "doc_id long, text_hash long, item_id long, start long, end long,"
     " cosine double, overlap double, answer_found boolean"
 )
 
+# The passage, the probe and the cosine of each pair.
+_Candidates = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Settings:
     """How leaks are searched for.
 
     ``overlap`` is the share of an item's passage that a common subsequence covers, both by count of
-    words and by their IDF. It must reach ``min_overlap``, or ``min_overlap_with_answer`` if the answer
-    stands nearby. Items of under ``min_item_words`` words prove nothing and never match. A block of
-    the benchmark holds ``block_chars`` characters plus one item, and costs two passes over the corpus.
+    words and by their IDF. It must reach ``min_overlap``, or ``min_overlap_with_answer`` if the
+    answer stands nearby. Items of under ``min_item_words`` words prove nothing and never match. A
+    block of the benchmark holds ``block_chars`` characters plus one item, and costs two passes over
+    the corpus.
     """
 
     rank: int = 128
@@ -84,11 +89,12 @@ def find_leaks(
 ) -> DataFrame:
     """One row per document and item (``item_id``, ``text``) found in it, with the best passage.
 
-    Gives ``doc_id``, ``text_hash``, ``item_id``, the passage's ``start`` and ``end`` in code points,
-    ``cosine``, ``overlap`` and ``answer_found``. Of equally good passages the first is shown. Without
-    an ``answer_column``, or where that has no word, an item's last four words are its answer. Case and
-    punctuation are ignored. Null and empty texts match nothing, on either side, and repeated rows
-    count once. Texts and items of any length are searched whole. Other columns are ignored.
+    Gives ``doc_id``, ``text_hash``, ``item_id``, the passage's ``start`` and ``end`` in code
+    points, ``cosine``, ``overlap`` and ``answer_found``. Of equally good passages the first is
+    shown. Without an ``answer_column``, or where that has no word, an item's last four words are
+    its answer. Case and punctuation are ignored. Null and empty texts match nothing, on either
+    side, and repeated rows count once. Texts and items of any length are searched whole. Other
+    columns are ignored.
     """
     corpus = keyed_texts(documents)
     items = scratch_table(_in_blocks(benchmark, answer_column, settings.block_chars))
@@ -150,7 +156,8 @@ def _search(corpus: DataFrame, block: DataFrame, settings: Settings) -> DataFram
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches):
             passages = Passages.of(batch["text"], probes.vocabulary)
-            for candidates in _candidates(passages, space, targets, settings.min_cosine):
+            close = _candidates(passages, space, targets, settings.min_cosine)
+            for candidates in _with_enough_words(close, passages, probes, space.idf, settings):
                 rows, *details = _verify(passages, probes, space.idf, settings, *candidates)
                 keys = batch.select(KEY).take(rows).columns
                 yield pa.record_batch([*keys, *details], schema=arrow_schema)
@@ -164,7 +171,7 @@ def _cut_probes(items: pa.Table, min_item_words: int) -> _Probes:
     vocabulary = pa.concat_arrays([words.values, answer_words.values]).unique()
     texts = np.split(term_numbers(words.values, vocabulary), words.bounds[1:-1])
     stated = np.split(term_numbers(answer_words.values, vocabulary), answer_words.bounds[1:-1])
-    answers = [given if len(given) else text[-_CLOSING_WORDS:] for text, given in zip(texts, stated)]
+    answers = [own if len(own) else text[-_CLOSING_WORDS:] for text, own in zip(texts, stated)]
     terms, owners = [], []
     for place, text in enumerate(texts):
         if len(text) >= min_item_words:
@@ -173,13 +180,14 @@ def _cut_probes(items: pa.Table, min_item_words: int) -> _Probes:
                 terms.append(np.pad(text[first : first + STRIDE], (0, STRIDE))[:STRIDE])
                 owners.append(place)
     terms, owners = np.array(terms, np.int32).reshape(-1, STRIDE), np.array(owners, np.int64)
-    return _Probes(vocabulary, terms, owners, items["item_id"].combine_chunks(), words.counts, answers)
+    item_ids = items["item_id"].combine_chunks()
+    return _Probes(vocabulary, terms, owners, item_ids, words.counts, answers)
 
 
 def _candidates(
     passages: Passages, space: LatentSpace, targets: np.ndarray, min_cosine: float
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Passage, probe and cosine of every pair that is close enough, a bounded number at a time."""
+) -> Iterator[_Candidates]:
+    """Every pair of a passage and a probe that is close enough, a bounded number at a time."""
     halves = space.project(passages.halves)
     step = max(1, _COSINES_AT_ONCE // max(len(targets), 1))
     for first in range(0, len(passages.firsts), step):
@@ -191,6 +199,24 @@ def _candidates(
             yield first + some // len(targets), some % len(targets), cosines[some]
 
 
+def _with_enough_words(
+    candidates: Iterator[_Candidates],
+    passages: Passages,
+    probes: _Probes,
+    idf: np.ndarray,
+    settings: Settings,
+) -> Iterator[_Candidates]:
+    """Skip pairs that share too little even in any order. This is cheap, and loses no leak."""
+    least = min(settings.min_overlap, settings.min_overlap_with_answer) - 1e-3
+    may_hold = np.zeros((len(passages.firsts), _SIGNATURE_SIZE), bool)
+    np.put_along_axis(may_hold, passages.whole() % _SIGNATURE_SIZE, True, axis=1)
+    for chosen, asked, cosines in candidates:
+        terms = probes.terms[asked]
+        shared = (idf[terms] * may_hold[chosen[:, None], terms % _SIGNATURE_SIZE]).sum(axis=1)
+        if (possible := shared >= least * idf[terms].sum(axis=1)).any():
+            yield chosen[possible], asked[possible], cosines[possible]
+
+
 def _verify(
     passages: Passages,
     probes: _Probes,
@@ -200,7 +226,7 @@ def _verify(
     asked: np.ndarray,
     cosines: np.ndarray,
 ) -> list:
-    """Row, item id, start, end, cosine, overlap and answer check of the candidates that are leaks."""
+    """Row, item id, start, end, cosine, overlap and answer check of each verified leak."""
     terms, offered = probes.terms[asked], passages.whole(chosen)
     shares = [
         heaviest_common_subsequence(terms, weights, offered) / weights.sum(axis=1)
@@ -215,8 +241,8 @@ def _verify(
     for place in np.flatnonzero(overlaps >= settings.min_overlap_with_answer):
         answer, (origin, limit) = probes.answers[items[place]], words.bounds[rows[place] :][:2]
         reach = probes.item_lengths[items[place]] + len(answer)
-        nearby = passages.terms[max(firsts[place] - reach, origin) : min(ends[place] + reach, limit)]
-        has_answer[place] = _contains(nearby, answer)
+        nearby = slice(max(firsts[place] - reach, origin), min(ends[place] + reach, limit))
+        has_answer[place] = _contains(passages.terms[nearby], answer)
 
     leaks = np.flatnonzero((overlaps >= settings.min_overlap) | has_answer)
     return [

@@ -1,6 +1,5 @@
 """Copies and paraphrases of benchmark items are found, and little is lost by searching an index."""
 
-import random
 from collections import Counter
 
 import numpy as np
@@ -60,7 +59,9 @@ def test_the_randomised_svd_captures_nearly_what_the_exact_one_does(spark):
     assert np.allclose(space.idf[1:], np.log(202 / (frequencies + 1)))
     matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
     exact = np.linalg.svd(matrix, compute_uv=False)[:20]
-    assert np.sum((matrix @ space.basis) ** 2) > 0.9 * np.sum(exact**2)
+    directions = space.basis / np.linalg.norm(space.basis, axis=0)
+    assert np.allclose(directions.T @ directions, np.eye(20), atol=1e-4)
+    assert np.sum((matrix @ directions) ** 2) > 0.9 * np.sum(exact**2)
 
 
 def test_recall_against_verifying_every_pair(spark):
@@ -78,7 +79,7 @@ def test_recall_against_verifying_every_pair(spark):
 
 
 def test_a_loose_paraphrase_counts_only_with_its_answer(spark):
-    question = " ".join(f"word{n}" for n in range(30))
+    question = " ".join(f"word{n}" for n in range(25))
     columns = "item_id long, text string, solution string"
     benchmark = spark.createDataFrame([(7, question, "Forty-two")], columns)
     rows = [
@@ -88,12 +89,13 @@ def test_a_loose_paraphrase_counts_only_with_its_answer(spark):
         (4, "é😀 " + hidden(4, question.upper().replace(" ", ",\n"))),
         (5, prose(5, 20_000)),
     ]
-    leaks = sorted(find_leaks(documents(spark, rows), benchmark, answer_column="solution").collect())
+    found = find_leaks(documents(spark, rows), benchmark, answer_column="solution")
+    leaks = sorted(found.collect())
     assert [(leak.doc_id, leak.overlap, leak.answer_found) for leak in leaks] == [
-        (1, 0.5, True),
+        (1, 0.52, True),
         (4, 1.0, False),
     ]
-    assert rows[3][1][leaks[1].start : leaks[1].end].count("WORD") == 30
+    assert rows[3][1][leaks[1].start : leaks[1].end].count("WORD") == 25
 
 
 def test_odd_rows_against_an_odd_benchmark_in_several_blocks(spark):
@@ -103,7 +105,7 @@ def test_odd_rows_against_an_odd_benchmark_in_several_blocks(spark):
     options = {"benchmark": benchmark_of(spark, items), "settings": Settings(block_chars=200)}
     flagged = flag_contaminated(documents(spark, ODD_ROWS), **options).collect()
     assert Counter(row.doc_id for row in flagged) == Counter(doc_id for doc_id, _ in ODD_ROWS)
-    found = [(row.doc_id, [leak.item_id for leak in row.leaks]) for row in flagged if row.contaminated]
+    found = [(n, [leak.item_id for leak in leaks]) for n, is_hit, leaks in flagged if is_hit]
     assert sorted(found) == [(-5, [7]), (9006, [4]), (9008, [5, 6]), (9008, [5, 6])]
 
 
