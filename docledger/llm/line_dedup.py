@@ -29,7 +29,7 @@ MIN_WORDS = 50
 def remove_repeated_lines(
     documents: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS
 ) -> DataFrame:
-    """All rows and columns of ``documents``, with every later occurrence of a run cut from ``text``.
+    """All rows and columns of ``documents``, with later occurrences of runs cut from ``text``.
 
     ``removed_lines`` lists the deleted line numbers, from 0, and replaces a column of that name.
     Earlier means a smaller ``doc_id`` (null first; equal ids by the hash of their text) or, within

@@ -23,7 +23,9 @@ from docledger.sources.scratch import scratch_table
 
 CAPACITY = 2_048
 
-_SLOT_COLUMNS = ("length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset")
+_SLOT_COLUMNS = (
+    "length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset",
+)
 
 
 def cut_pieces(
@@ -31,8 +33,8 @@ def cut_pieces(
 ) -> DataFrame:
     """Encode each whole text, append ``end_id`` and cut the ids after every ``capacity``.
 
-    Gives ``doc_id``, ``start`` (the document's ids before the piece), ``length``, ``doc_tokens`` and
-    ``ids`` (little-endian uint32). A null or empty text is its end id alone. Every row counts,
+    Gives ``doc_id``, ``start`` (the document's ids before the piece), ``length``, ``doc_tokens``
+    and ``ids`` (little-endian uint32). A null or empty text is its end id alone. Every row counts,
     whether or not its id is null or repeated. Other columns are ignored.
     """
     if capacity < 1:
@@ -57,9 +59,9 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """All rows and columns of ``pieces`` with their ``sequence_id`` and their ``offset`` in it.
 
     Sequences are numbered from 0 and filled from offset 0, both without gaps. Pieces of one length
-    take their places in the order of a hash of ``doc_id`` and ``start``, which mixes the sources and
-    does not depend on the partitioning; pieces equal in all three may swap places. Columns with the
-    two new names are replaced. No pieces give no rows.
+    take their places in the order of a hash of ``doc_id`` and ``start``, which mixes the sources
+    and does not depend on the partitioning; pieces equal in all three may swap places. Columns with
+    the two new names are replaced. No pieces give no rows.
     """
     spark = pieces.sparkSession
     stored = scratch_table(pieces.drop("sequence_id", "offset"))

@@ -57,10 +57,12 @@ def judge_quality(
     base_failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     )
-    measured = scratch_table(text_statistics(documents, *_LABELS).withColumn("base_failed", base_failed))
-    features = {name: F.expr(f"if(base_failed, NULL, {rule})") for name, (rule, _) in _FEATURES.items()}
+    statistics = text_statistics(documents, *_LABELS)
+    measured = scratch_table(statistics.withColumn("base_failed", base_failed))
+    passed = ~F.col("base_failed")
+    features = {name: F.when(passed, F.expr(rule)) for name, (rule, _) in _FEATURES.items()}
     described = measured.withColumns(features)
-    vectors = scratch_table(described.where("NOT base_failed").select(*_LABELS, *features).distinct())
+    vectors = scratch_table(described.where(passed).select(*_LABELS, *features).distinct())
 
     chosen = scratch_table(_choose_groups(vectors, min_group_size))
     offered = vectors.select(F.explode(_groups_finest_first()).alias("group"), *features)
@@ -73,7 +75,7 @@ def judge_quality(
     return (
         lookup(described, judges, _LABELS)
         .select(*measured.columns, "group", F.sqrt(squared_distance([*features])).alias("distance"))
-        .withColumn("kept", ~F.col("base_failed") & is_usual)
+        .withColumn("kept", passed & is_usual)
     )
 
 

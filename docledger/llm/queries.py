@@ -57,7 +57,7 @@ def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's toxicity and toxic passages. A fifth of the labels is held out for testing."""
+    """Each document's toxicity and toxic passages. A fifth of the labels is held out."""
     documents, labels = _documents(spark, sf_dir), Dataset(sf_dir, "labels").read(spark)
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
     scored = score_toxicity(documents, fit_toxicity(documents, labels.where(~held_out)))

@@ -26,7 +26,7 @@ def document_key(documents: DataFrame, *labels: str) -> Column:
 
 
 def without_documents(documents: DataFrame, unwanted: DataFrame, *labels: str) -> DataFrame:
-    """The rows of ``documents``, with all columns, whose key and ``labels`` are not ``unwanted``."""
+    """The whole rows of ``documents`` whose key and ``labels`` are not ``unwanted``."""
     keys = unwanted.select(F.struct(*KEY, *labels).alias("unwanted"))
     return documents.join(keys, document_key(documents, *labels) == keys["unwanted"], "left_anti")
 

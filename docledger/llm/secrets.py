@@ -18,7 +18,7 @@ from docledger.sources.scratch import scratch_table
 
 @dataclass(frozen=True)
 class Rule:
-    """The leftmost non-overlapping matches of ``pattern`` whose ``group`` has ``min_length`` or more.
+    """The leftmost non-overlapping matches of ``pattern`` whose ``group`` reaches ``min_length``.
 
     The pattern must mean the same to Java and to Python, and must not match the empty string.
     """
@@ -32,7 +32,8 @@ class Rule:
 BASE_RULES = (
     Rule(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"(?i)(password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         min_length=12,
         group=2,
     ),
@@ -55,7 +56,7 @@ RULES = (
 def scan_secrets(
     documents: DataFrame, rules: Sequence[Rule] = RULES, postings: DataFrame | None = None
 ) -> DataFrame:
-    """For each row: ``doc_id`` and the ``findings`` (``start``, ``rule``, ``kind``, ``end``) in its text.
+    """For each row: ``doc_id`` and its ``findings`` (``start``, ``rule``, ``kind``, ``end``).
 
     A finding is a whole match, in code points with the end exclusive. Findings are ordered by start
     and then by ``rule``, the place in ``rules``; those of different rules may overlap. A rule that
@@ -97,7 +98,8 @@ def _findings(rule: Rule, place: int) -> Column:
 
     def describe(match: Column, end: Column) -> Column:
         start = (end - F.length(match)).alias("start")
-        return F.struct(start, F.lit(place).alias("rule"), F.lit(rule.kind).alias("kind"), end.alias("end"))
+        named = F.lit(place).alias("rule"), F.lit(rule.kind).alias("kind")
+        return F.struct(start, *named, end.alias("end"))
 
     def keep_if_long(span: Column, value: Column) -> Column:
         return F.when(F.length(value) >= rule.min_length, span)

@@ -9,8 +9,8 @@ import numpy as np
 def maximal_segments(rises: Iterable[tuple[int, float, float]]) -> list[tuple[int, int, float]]:
     """All maximal segments as (first, last, score), in linear time (Ruzzo and Tompa, 1999).
 
-    ``rises`` are the elements with a positive score: their position and the running total before and
-    after them. The elements between them matter only through these totals.
+    ``rises`` are the elements with a positive score: their position and the running total before
+    and after them. The elements between them matter only through these totals.
     """
     # Each entry: first, last, total before, total after, and the nearest entry that starts lower.
     stack: list[tuple[int, int, float, float, int]] = []

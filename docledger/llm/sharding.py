@@ -20,7 +20,7 @@ MAX_TABLE_SIZE = 5_000_011
 
 def lookup_table(shards: Sequence[int], size: int = TABLE_SIZE) -> list[int]:
     """The owner of each slot. A hundred slots per shard keep the shares within one percent."""
-    if not 2 <= size <= MAX_TABLE_SIZE or any(size % n == 0 for n in range(2, math.isqrt(size) + 1)):
+    if size > MAX_TABLE_SIZE or not _is_prime(size):
         raise ValueError(f"the table size must be a prime of at most {MAX_TABLE_SIZE}")
     if not 0 < len(set(shards)) == len(shards) <= size:
         raise ValueError("shards must be distinct, and between one and the table size in number")
@@ -36,9 +36,10 @@ def assign_shards(
 ) -> DataFrame:
     """All rows and columns of ``documents`` with their ``slot`` and ``shard``, without a shuffle.
 
-    The slot is a hash of ``doc_id``, so copies of one text and the rows of one source spread evenly,
-    and rows with the same id stay together. A row without an id is placed by its text, which may be
-    null too. Columns already named ``slot`` or ``shard`` are replaced. No rows give no rows.
+    The slot is a hash of ``doc_id``, so copies of one text and the rows of one source spread
+    evenly, and rows with the same id stay together. A row without an id is placed by its text,
+    which may be null too. Columns already named ``slot`` or ``shard`` are replaced. No rows give no
+    rows.
     """
     owners = pa.array(lookup_table(shards, table_size), pa.int32())
     slots = pa.array(range(table_size), pa.int32())
@@ -61,6 +62,10 @@ def write_shards(
     return documents.sparkSession.read.schema(placed.schema).parquet(folder)
 
 
+def _is_prime(number: int) -> bool:
+    return number > 1 and all(number % factor for factor in range(2, math.isqrt(number) + 1))
+
+
 def _preferences(shard: int, size: int) -> Iterator[int]:
     """Every slot once: as the size is prime, any stride walks the whole table."""
     name = str(shard).encode()

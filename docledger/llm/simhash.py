@@ -2,8 +2,9 @@
 
 Two fingerprints that differ in at most k bits, cut into m blocks, agree in at least m - k of them.
 Each choice of m - k blocks is therefore a bucket key, and only fingerprints in the same bucket are
-compared. Equal fingerprints are merged first, a crowded bucket is cut into tiles for many tasks, and
-a task passes on a spanning forest of the links it verified instead of the pairs. No link is lost.
+compared. Equal fingerprints are merged first, a crowded bucket is cut into tiles for many tasks,
+and a task passes on a spanning forest of the links it verified instead of the pairs. No link is
+lost.
 """
 
 import itertools
@@ -38,9 +39,9 @@ def near_duplicate_classes(
 ) -> DataFrame:
     """For each row: ``doc_id``, ``text_hash``, ``fingerprint``, ``component_id`` and ``is_first``.
 
-    Fingerprints within ``max_distance`` bits are linked, and ``component_id`` is the smallest id that
-    links lead to; it is null if the whole class has no id. ``is_first`` marks the document with that
-    id, with ties going to the smaller ``text_hash``. Repeated rows get equal results. See
+    Fingerprints within ``max_distance`` bits are linked, and ``component_id`` is the smallest id
+    that links lead to; it is null if the whole class has no id. ``is_first`` marks the document
+    with that id, with ties going to the smaller ``text_hash``. Repeated rows get equal results. See
     :func:`fingerprints` for short and null texts. No rows give no rows; other columns are ignored.
     """
     rows = scratch_table(fingerprints(documents, shingle_words))
@@ -92,8 +93,8 @@ def close_links(
 ) -> DataFrame:
     """Edges (``node``, ``neighbour``) that connect exactly what the close pairs would connect.
 
-    ``nodes`` holds each ``fingerprint`` once. A bucket is cut into slices of about ``per_slice``, and
-    every two slices meet in one tile, so that no task holds more however crowded the bucket is.
+    ``nodes`` holds each ``fingerprint`` once. A bucket is cut into slices of about ``per_slice``,
+    and every two slices meet in one tile, so that no task holds more however crowded the bucket is.
     """
     if not 0 <= max_distance <= 16:
         raise ValueError("max_distance must lie between 0 and 16")
@@ -107,13 +108,14 @@ def close_links(
         F.pmod(F.hash("fingerprint"), slices).alias("own"),
         F.explode(F.sequence(F.lit(0), slices - 1)).alias("other"),
     )
-    members = members.withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
-    tile = ["bucket", "low", "high"]
-    tiles = deal_out(members, tile).groupBy(*tile).agg(F.collect_list("fingerprint").alias("tile"))
+    pair = {"low": F.least("own", "other"), "high": F.greatest("own", "other")}
+    dealt = deal_out(members.withColumns(pair), ["bucket", *pair])
+    tiles = dealt.groupBy("bucket", *pair).agg(F.collect_list("fingerprint").alias("tile"))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch(_spanning_links(batch["tile"], max_distance), ["node", "neighbour"])
+            links = _spanning_links(batch["tile"], max_distance)
+            yield pa.record_batch(links, ["node", "neighbour"])
 
     return tiles.select("tile").mapInArrow(verify, "node long, neighbour long").distinct()
 

@@ -29,10 +29,10 @@ _BATCH_BYTES = 8 << 20
 
 
 def count_tokens(documents: DataFrame, vocabulary: Iterable[str]) -> DataFrame:
-    """For each row: ``doc_id``, ``n_words``, ``n_tokens`` and ``n_unknown_words`` of its whole text.
+    """For each row: ``doc_id``, ``n_words``, ``n_tokens`` and ``n_unknown_words``.
 
-    Words end at ASCII white space, and each ASCII punctuation mark is a word. Pieces that continue a
-    word start with ``##``. A word of any length is matched; one that the vocabulary cannot spell
+    Words end at ASCII white space, and each ASCII punctuation mark is a word. Pieces that continue
+    a word start with ``##``. A word of any length is matched; one that the vocabulary cannot spell
     counts as a single unknown token. Null and empty texts count zero. Null and repeated ids are
     carried along, no rows give no rows, and other columns are ignored.
     """
@@ -42,7 +42,7 @@ def count_tokens(documents: DataFrame, vocabulary: Iterable[str]) -> DataFrame:
         automaton = shared.value
         words = split_words(texts, alone=_PUNCTUATION)
         distinct, codes = words.encoded()
-        counts = np.array([count_pieces(automaton, word) for word in distinct.to_pylist()], np.int32)
+        counts = np.array([count_pieces(automaton, word) for word in distinct.to_pylist()], int)
         unknown = sum_runs((counts == 0)[codes], words.bounds)
         return [words.counts, sum_runs(counts[codes], words.bounds) + unknown, unknown]
 

@@ -5,8 +5,8 @@ compresses better than the ids do. A store is a folder with:
 
 ``tokens-<shard>-<attempt>.bin``
     Chunks end to end. A chunk is its number of ids (uint32), bits per plane (uint8) and number of
-    planes (uint8), then each plane's size (uint32), then the planes as checksummed zstandard frames,
-    lowest bits first. Numbers are little-endian. Only the last chunk of a file may be short.
+    planes (uint8), then each plane's size (uint32), then the planes as checksummed zstandard
+    frames, lowest bits first. Numbers are little-endian. Only a file's last chunk may be short.
 ``index``
     Parquet with a row per chunk: its ``file``, ``byte_offset`` and ``n_bytes``, its ``n_ids``, the
     number of ids before it in the store (``start``) and the ``documents`` that begin in it.
@@ -93,7 +93,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     arrow_schema = to_arrow_schema(schema)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        entries = (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))
+        entries = (entry.as_py() for batch in batches for entry in batch.to_struct_array())
         for rows in _read_documents(folder, entries):
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 

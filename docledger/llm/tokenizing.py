@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from docledger.llm.batches import Texts, binary_array, bounded, byte_class, offsets_of
+from docledger.llm.batches import Texts, binary_array, bounded, byte_class
 
 ID_TYPE = np.dtype("<u4")
 
@@ -54,7 +54,7 @@ def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
 def encode_batches(
     batches: Iterable[pa.RecordBatch], definition: str, end_id: int
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Batches of rows with the number of ids of each ``text`` and all those ids, end ids included."""
+    """Batches of rows, the number of ids of each ``text`` and all those ids, end ids included."""
     encoder = None
     for batch in bounded(batches, _BATCH_BYTES):
         encoder = encoder or Encoder(definition)

@@ -1,9 +1,10 @@
 """Find toxic passages as the maximal-scoring segments of word log-odds.
 
 Words that labelled toxic texts use far more than others score their log-odds, smoothed by a
-Dirichlet prior; all other words share one slightly negative score. A linear scan finds every segment
-that cannot be improved, so a short tirade in a long text is not averaged away. An extreme-value law
-says how surprising each segment is for the length of its text, and the surprises are added up.
+Dirichlet prior; all other words share one slightly negative score. A linear scan finds every
+segment that cannot be improved, so a short tirade in a long text is not averaged away. An
+extreme-value law says how surprising each segment is for the length of its text, and the surprises
+are added up.
 """
 
 import itertools
@@ -17,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docledger.llm.batches import Words, bounded, enumerate_runs, map_texts, split_terms
+from docledger.llm.batches import Words, bounded, enumerate_runs, map_texts, split_terms, sum_runs
 from docledger.llm.rows import in_shared_groups, keyed_texts
 from docledger.llm.segments import ExtremeValueLaw, maximal_segments, p_value
 from docledger.sources.scratch import scratch_table
@@ -56,7 +57,7 @@ class Lexicon:
         places = [pc.index_in(forms, self.forms).fill_null(-1) for forms in _forms_of(distinct)]
         scores = np.append(self.log_odds, self.neutral)[np.array(places)].max(axis=0)[codes]
         found = []
-        for row in np.unique(np.searchsorted(words.bounds, np.flatnonzero(scores > 0), "right") - 1):
+        for row in np.flatnonzero(sum_runs(scores > 0, words.bounds)):
             origin, end = words.bounds[row : row + 2]
             totals = np.concatenate([[0], np.cumsum(scores[origin:end])])
             hits = np.flatnonzero(scores[origin:end] > 0)
@@ -92,10 +93,10 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id``, ``toxic`` 0 or 1) of at most ``max_documents`` ids.
 
-    The ids are drawn by their hash. Null ids and labels are ignored, and where labels disagree toxic
-    wins. An id gives one text, the greatest if it has several, and a family of near copies weighs as
-    one. The law and the final scale are fitted on texts that their lexicon has not seen. Without
-    examples of both kinds nothing is found toxic.
+    The ids are drawn by their hash. Null ids and labels are ignored, and where labels disagree
+    toxic wins. An id gives one text, the greatest if it has several, and a family of near copies
+    weighs as one. The law and the final scale are fitted on texts that their lexicon has not seen.
+    Without examples of both kinds nothing is found toxic.
     """
     examples = _weighted_examples(documents, labels, max_documents)
     counts = scratch_table(_count_forms(examples))
@@ -141,8 +142,8 @@ def _forms_of(words: pa.Array) -> list[pa.Array]:
 def _weighted_examples(documents: DataFrame, labels: DataFrame, max_documents: int) -> DataFrame:
     """``text``, ``toxic``, ``weight`` and whether the example ``calibrates``.
 
-    Near copies would make all their ordinary words look telling. They mostly share the least hash of
-    their word triples, which divides their weight and keeps them on one side of the split.
+    Near copies would make all their ordinary words look telling. They mostly share the least hash
+    of their word triples, which divides their weight and keeps them on one side of the split.
     """
     chosen = (
         labels.select(labels["doc_id"].cast("long"), labels["toxic"].cast("boolean"))
@@ -172,7 +173,8 @@ def _least_hashes(texts: pa.Array) -> list[pa.Array]:
     encoded = distinct.cast(pa.large_binary()).to_pylist()
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, encoded), np.uint64, len(distinct))[codes]
     rows, _ = enumerate_runs(words.counts)
-    ahead = [np.minimum(np.arange(len(codes)) + step, words.bounds[rows + 1] - 1) for step in (1, 2)]
+    lasts = words.bounds[rows + 1] - 1
+    ahead = [np.minimum(np.arange(len(codes)) + step, lasts) for step in (1, 2)]
     triples = hashes + 3 * hashes[ahead[0]] + 5 * hashes[ahead[1]]
     least = np.zeros((len(texts), _SKETCHES), np.int64)
     has_words = words.counts > 0
@@ -202,11 +204,12 @@ def _count_batch(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     distinct, codes = words.encoded()
     owners, _ = enumerate_runs(words.counts)
     weights, is_toxic = batch["weight"].to_numpy(), batch["toxic"].to_numpy(zero_copy_only=False)
+    by_class = weights * is_toxic, weights * ~is_toxic
     for forms in map(pc.dictionary_encode, _forms_of(distinct)):
         size = len(forms.dictionary)
         pairs = np.sort(owners << 32 | forms.indices.to_numpy()[codes])
         rows, places = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], 1 << 32)
-        totals = [np.bincount(places, (weights * kind)[rows], size) for kind in (is_toxic, ~is_toxic)]
+        totals = [np.bincount(places, weight[rows], size) for weight in by_class]
         names, fold = forms.dictionary.cast(pa.string()), pa.repeat(batch["calibrates"][0], size)
         yield pa.record_batch(
             [names, fold, *np.array(totals, float)], ["form", "calibrates", "toxic", "harmless"]

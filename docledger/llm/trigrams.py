@@ -28,16 +28,16 @@ _EMPTY_WIDTH = (syntax.AT, syntax.ASSERT, syntax.ASSERT_NOT)
 
 
 def trigram_query(pattern: str) -> Query:
-    """What every text with a match of ``pattern`` satisfies; ``ANY_TEXT`` if no trigram is needed."""
+    """What every text with a match of ``pattern`` satisfies; ``ANY_TEXT`` if nothing is needed."""
     strings, query = _analyse_sequence(_parser.parse(pattern))
     return _both(query, _one_of(strings))
 
 
 def build_index(documents: DataFrame, trigrams: Iterable[str] | None = None) -> DataFrame:
-    """The postings: a row per lower-case ``trigram`` and document (``doc_id``, ``text_hash``) with it.
+    """The postings: a row per lower-case ``trigram`` and document (``doc_id``, ``text_hash``).
 
-    With ``trigrams`` only those are indexed, which is all that a known set of queries needs. Without,
-    the index serves any later query too, at many times the size.
+    With ``trigrams`` only those are indexed, which is all that a known set of queries needs.
+    Without, the index serves any later query too, at many times the size.
     """
     wanted = "(?s)..." if trigrams is None else _prefix_tree(sorted(set(trigrams)))
     found = F.regexp_extract_all("text", F.lit(f"(?i)(?=({wanted}))"), 1)
@@ -46,10 +46,10 @@ def build_index(documents: DataFrame, trigrams: Iterable[str] | None = None) ->
 
 
 def search_index(postings: DataFrame, queries: Mapping[str, Query]) -> DataFrame:
-    """The documents that satisfy any of the named ``queries``, with those names as ``candidate_for``.
+    """The documents that satisfy any of ``queries``, with their names as ``candidate_for``.
 
-    The posting lists are intersected by grouping on the document, so that a trigram which every text
-    holds never gathers in one task. No query may be ``ANY_TEXT``.
+    The posting lists are intersected by grouping on the document, so that a trigram which every
+    text holds never gathers in one task. No query may be ``ANY_TEXT``.
     """
 
     def satisfies(query: Query) -> Column:
@@ -126,7 +126,7 @@ def _one_of(strings: set[str] | None) -> Query:
     if strings is None:
         return ANY_TEXT
     return _simplified(
-        frozenset(string[start : start + 3] for start in range(len(string) - 2)) for string in strings
+        frozenset(text[start : start + 3] for start in range(len(text) - 2)) for text in strings
     )
 
 

@@ -23,9 +23,9 @@ SCHEMA = pa.schema(
 
 # Names that the operators use for columns of their own.
 CLASHING_COLUMNS = (
-    "a.b", "band", "count", "distance", "document", "findings", "fingerprint", "group", "ids", "kept",
-    "leaks", "length", "n_words", "offset", "piece", "rank", "removed", "removed_lines", "row",
-    "score", "shard", "slot", "start", "text_hash", "toxic", "unwanted", "weight",
+    "a.b", "band", "count", "distance", "document", "findings", "fingerprint", "group", "ids",
+    "kept", "leaks", "length", "n_words", "offset", "piece", "rank", "removed", "removed_lines",
+    "row", "score", "shard", "slot", "start", "text_hash", "toxic", "unwanted", "weight",
 )
 
 _SYLLABLES = "ba de fi go hu ja ke li mo nu pa re si to vu wé zö".split()

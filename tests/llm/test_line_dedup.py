@@ -20,7 +20,8 @@ def removed_by_brute_force(texts, min_lines, min_words):
         for first in range(len(lines)):
             for last in range(first, len(lines)):
                 run = tuple(line for _, line in lines[first : last + 1])
-                if run in seen and (len(run) >= min_lines or len(" ".join(run).split()) >= min_words):
+                counts = len(run) >= min_lines or len(" ".join(run).split()) >= min_words
+                if counts and run in seen:
                     removed.update(range(lines[first][0], lines[last][0] + 1))
                 seen.add(run)
         result.append(sorted(removed))

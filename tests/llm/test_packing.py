@@ -60,7 +60,7 @@ def test_the_plan_for_a_trillion_pieces_stays_small():
 
 
 def test_odd_rows_can_be_put_together_again_from_the_sequences(spark, scattered):
-    rows = [*[(n, prose(n, n)) for n in range(80)], *[(100 + n, "copy") for n in range(90)], *ODD_ROWS]
+    rows = [(n, prose(n, n)) for n in range(80)] + [(n, "copy") for n in range(100, 190)] + ODD_ROWS
     pieces = cut_pieces(documents(spark, rows), tokenizer_file(queries.TOKENIZER), 1, 100)
     placed = place_pieces(pieces, 100)
     sizes = sequence_sizes(placed.collect())

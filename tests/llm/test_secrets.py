@@ -16,7 +16,11 @@ from tests.comparison import final_plan
 from tests.llm.corpus import ODD_ROWS, documents
 
 ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-PLAIN_RULES = [("assign", ASSIGN, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)]
+PLAIN_RULES = [
+    ("assign", ASSIGN, 2, 12),
+    ("access", "AKIA[A-Z0-9]+", 0, 18),
+    ("hex", "[0-9a-f]+", 0, 16),
+]
 
 PATTERNS = st.recursive(
     st.sampled_from(["a", "B", "abc", "cab", "[ab]", "[^a]", ".", r"\b", "(?=ab)", "(?!ca)", "é"]),
@@ -99,7 +103,8 @@ def test_a_full_index_serves_a_new_rule_and_decides_what_is_read(spark):
     postings, rule = build_index(given.where("doc_id < 4")), Rule("pin", r"PIN-\d+")
     candidates = search_index(postings, {"pin": trigram_query(rule.pattern)})
     assert {row.doc_id for row in candidates.collect()} == {1, 2}
-    assert [row.doc_id for row in scan_secrets(given, [rule], postings).collect() if row.findings] == [1]
+    scanned = scan_secrets(given, [rule], postings).collect()
+    assert [row.doc_id for row in scanned if row.findings] == [1]
 
 
 def test_rules_without_any_trigram(spark):

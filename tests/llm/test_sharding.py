@@ -23,7 +23,9 @@ def test_adding_or_removing_a_shard_moves_little_more_than_its_share(after):
     assert 1 / 66 < moved / TABLE_SIZE < 1.5 / 64
 
 
-@pytest.mark.parametrize(("shards", "size"), [([0], 9), ([0], 1), ([], 7), ([1, 1], 7), (range(8), 7)])
+@pytest.mark.parametrize(
+    ("shards", "size"), [([0], 9), ([0], 1), ([], 7), ([1, 1], 7), (range(8), 7)]
+)
 def test_impossible_tables_are_refused(shards, size):
     with pytest.raises(ValueError):
         lookup_table(shards, size)

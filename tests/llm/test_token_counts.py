@@ -57,7 +57,8 @@ def test_equals_the_tokenizer_library_on_odd_rows(spark):
 def test_a_word_of_a_million_letters_is_counted_whole(spark, tmp_path):
     (tmp_path / "vocab.txt").write_text(f"x\n##x\n##{'x' * 999}y\n")
     vocabulary = read_vocabulary(str(tmp_path / "vocab.txt"))
-    assert count_tokens(documents(spark, [(1, "x" * 10**6)]), vocabulary).first() == (1, 1, 10**6, 0)
+    counted = count_tokens(documents(spark, [(1, "x" * 10**6)]), vocabulary)
+    assert counted.first() == (1, 1, 10**6, 0)
 
 
 def test_no_rows(spark, folder_of):

@@ -45,7 +45,8 @@ def segments_by_brute_force(scores, start, end):
     first, stop = max(spans, key=lambda s: (sum(scores[s[0] : s[1]]), s[0] - s[1]), default=(0, 0))
     if sum(scores[first:stop]) <= 0:
         return []
-    before, after = (segments_by_brute_force(scores, *side) for side in [(start, first), (stop, end)])
+    before = segments_by_brute_force(scores, start, first)
+    after = segments_by_brute_force(scores, stop, end)
     return [*before, (first, stop - 1, sum(scores[first:stop])), *after]
 
 
