@@ -1,4 +1,4 @@
-"""Minimum-covariance-determinant estimates for groups of any size (Rousseeuw and Van Driessen, 1999).
+"""Minimum-covariance-determinant estimates per group (Rousseeuw and Van Driessen, 1999).
 
 A concentration step keeps the vectors closest to the current estimate and takes their mean and
 covariance, which never raises the determinant. Finding the closest would need a sort of each group.
@@ -22,6 +22,7 @@ SUPPORT = 0.75
 MAX_STEPS = 20
 
 _SHELLS_PER_E_FOLD = 32
+_GRID_STEPS_PER_FLOOR = 8
 _SETTLED_GAIN = 0.02
 _QUARTILE_RANGE = 2 * NormalDist().inv_cdf(0.75)
 _MODEL_COLUMNS = (
@@ -36,7 +37,7 @@ def fit_robust_models(
     support: float = SUPPORT,
     max_steps: int = MAX_STEPS,
 ) -> DataFrame:
-    """For each ``group``, the ``centre`` and ``whitening`` matrix of its tightest ``support`` share.
+    """Per ``group``, the ``centre`` and ``whitening`` matrix of its tightest ``support`` share.
 
     ``floors`` names the columns of ``vectors``, each with a standard deviation that is added to the
     estimate. That keeps it invertible when a statistic is the same for most of a group. The search
@@ -52,7 +53,8 @@ def fit_robust_models(
 
     settled, moving = [], scratch_table(_first_models(vectors, floors))
     for _ in range(max_steps):
-        shells = lookup(vectors, moving, ["group"], "inner").groupBy("group", "log_determinant", shell)
+        measured = lookup(vectors, moving, ["group"], "inner")
+        shells = measured.groupBy("group", "log_determinant", shell)
         moments = shells.agg(F.expr(f"array({sums})").alias("moments"))
         models = scratch_table(moments.groupBy("group").applyInArrow(concentrate, _MODEL_COLUMNS))
         settled.append(models.where("is_settled"))
@@ -85,8 +87,14 @@ def _cube_root_law(degrees: int) -> NormalDist:
 
 
 def _first_models(vectors: DataFrame, floors: Mapping[str, float]) -> DataFrame:
-    quartiles = vectors.groupBy("group").agg(
-        *[F.percentile_approx(name, [0.25, 0.5, 0.75], 1_000).alias(name) for name in floors]
+    """Values are counted on a fine grid first, so that one task gets a group's grid and no more."""
+    steps = {name: floor / _GRID_STEPS_PER_FLOOR for name, floor in floors.items()}
+    rounded = F.array(*[F.rint(F.col(name) / step) * step for name, step in steps.items()])
+    cells = vectors.select("group", F.posexplode(rounded).alias("axis", "value"))
+    counted = cells.groupBy(*cells.columns).count()
+    percentiles = "percentile(if(axis = {}, value, NULL), array(0.25, 0.5, 0.75), count)"
+    quartiles = counted.groupBy("group").agg(
+        *[F.expr(percentiles.format(axis)).alias(name) for axis, name in enumerate(floors)]
     )
     inverse_scales = {
         name: f"1 / hypot(({name}[2] - {name}[0]) / {_QUARTILE_RANGE}d, {floor}d)"
@@ -119,7 +127,8 @@ def _concentrate(shells: pa.Table, floors: np.ndarray, support: float) -> pa.Tab
     if support < 1:
         radius = chi_square_quantile(support, size)
         narrowing = _cube_root_law(size + 2).cdf((radius / (size + 2)) ** (1 / 3))
-    factor = np.linalg.cholesky((squares - np.outer(centre, centre)) / narrowing + np.diag(floors**2))
+    covariance = (squares - np.outer(centre, centre)) / narrowing + np.diag(floors**2)
+    factor = np.linalg.cholesky(covariance)
     log_determinant = 2 * float(np.log(factor.diagonal()).sum())
     model = {
         "group": shells["group"][0].as_py(),
