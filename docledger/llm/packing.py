@@ -3,7 +3,7 @@
 A document is cut only where it is longer than a sequence. Pieces of equal length are
 interchangeable, so the plan is made on the histogram of lengths, which has at most one entry per
 position of a sequence however large the corpus is. Each piece then finds its place from its rank
-among the pieces of its length.
+among the pieces of its length. Padding is small as long as there are short pieces to fill the gaps.
 """
 
 from collections import Counter
