@@ -83,6 +83,8 @@ class DocumentJob:
             self._append_all(names, lease, reset=False)
             if not only_if_new or self._gold_is_stale():
                 self._publish(names, lease)
+            else:
+                self._attach(name for name in names if TABLES[name] in GOLD_TABLES)
 
     def refresh(self, tables: Collection[str]) -> None:
         """Forget the rows and the progress of ``tables``, and rebuild them from their inputs.

@@ -63,6 +63,7 @@ class Warehouse:
 
     def append(self, table: str, version: int, stream: DataFrame) -> None:
         """Add the stream's new rows. Spark's sink log hides files until their batch is complete."""
+        self._refuse_if_present(table, version, MARKER)
         writer = stream.writeStream.format("parquet").option("path", self._rows(table, version))
         run_until_idle(writer, f"{self.folder(table, version)}/progress")
 
@@ -71,6 +72,7 @@ class Warehouse:
 
         Copies are dropped before the shuffle, and of the stored rows only the keys are read.
         """
+        self._refuse_if_present(table, version, _SINK_LOG)
         folder = self._rows(table, version)
         reader = self.spark.read.schema(stream.schema)
         if not self.files.is_marked(folder):
@@ -154,6 +156,11 @@ class Warehouse:
         tag = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(table)} ('quality')")
         return tag.first().value
 
+    def _refuse_if_present(self, table: str, version: int, trace: str) -> None:
+        """A sink log hides files that it does not list, so the two ways to append must not mix."""
+        if self.files.exists(f"{self._rows(table, version)}/{trace}"):
+            raise ValueError(f"refresh {table} before switching its deduplication on or off")
+
     def _rows(self, table: str, version: int) -> str:
         return f"{self.folder(table, version)}/rows"
 

@@ -262,8 +262,10 @@ def test_polling_recomputes_gold_only_when_silver_is_newer(spark, target):
     job = DocumentJob(spark, target, tables=["silver_documents", "gold_documents"])
     deliver(target, **{"scan 12:30_pdf": invoice_file("I-1")})
     job.update()
+    forget_catalog(spark, target)
     job.update()
     assert job.warehouse.versions("gold_documents") == [1]
+    assert job.read("gold_documents").count() == 1
 
     deliver(target, b_pdf=invoice_file("I-2"))
     job.update(through="silver_documents")
@@ -318,6 +320,8 @@ def test_content_is_stored_and_parsed_once_even_if_a_batch_is_replayed(spark, ta
     job.update()
     for name in job.tables:
         assert in_order(job.read(name), "source_file_path") == ["a.pdf", "d.pdf"]
+    with pytest.raises(ValueError, match="refresh bronze_documents"):
+        DocumentJob(spark, target, tables=job.tables).update()
 
 
 def test_another_file_format_feeds_a_stream_that_others_can_read(spark, target, tmp_path):
