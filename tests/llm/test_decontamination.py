@@ -91,10 +91,9 @@ def test_a_loose_paraphrase_counts_only_with_its_answer(spark):
     ]
     found = find_leaks(documents(spark, rows), benchmark, answer_column="solution")
     leaks = sorted(found.collect())
-    assert [(leak.doc_id, leak.overlap, leak.answer_found) for leak in leaks] == [
-        (1, 0.52, True),
-        (4, 1.0, False),
-    ]
+    assert [(leak.doc_id, leak.answer_found) for leak in leaks] == [(1, True), (4, False)]
+    # The 13 words that remain are in more documents than the other 12, and so weigh less.
+    assert 0.45 < leaks[0].overlap < 13 / 25 and leaks[1].overlap == 1
     assert rows[3][1][leaks[1].start : leaks[1].end].count("WORD") == 25
 
 
