@@ -66,8 +66,10 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each class of :func:`near_duplicate_classes`, with all its columns."""
     classes = near_duplicate_classes(documents, shingle_words, max_distance)
-    firsts = classes.where("is_first").select(F.struct(*KEY).alias("document")).distinct()
-    rows = documents.select(F.struct("*").alias("row"), document_key(documents).alias("document"))
+    # With the key as one string, the join can reuse the grouping's shuffle of the texts.
+    name, own_name = F.to_json(F.struct(*KEY)), F.to_json(document_key(documents))
+    firsts = classes.where("is_first").select(name.alias("document")).distinct()
+    rows = documents.select(F.struct("*").alias("row"), own_name.alias("document"))
     once = rows.groupBy("document").agg(F.first("row").alias("row"))
     return once.join(firsts, "document").select("row.*")
 
