@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 512 << 10
 
 
 def byte_class(pattern: bytes) -> bytes:
@@ -135,6 +135,8 @@ def bounded(batches: Iterable[pa.RecordBatch], size: int = BATCH_BYTES) -> Itera
         firsts = np.flatnonzero(np.diff(portions, prepend=-1))
         for first, end in itertools.pairwise([*firsts, len(batch)]):
             yield batch.slice(first, end - first)
+            # Workers are reused, and would otherwise hold on to their peak for good.
+            pa.default_memory_pool().release_unused()
 
 
 def map_texts(

@@ -8,6 +8,7 @@ import itertools
 import json
 import os
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from pathlib import Path
 
@@ -22,7 +23,7 @@ from docledger.llm.batches import Texts, binary_array, bounded, byte_class
 
 ID_TYPE = np.dtype("<u4")
 
-_BATCH_BYTES = 4 << 20
+_BATCH_BYTES = 2 << 20
 _REMEMBERED_BYTES = 32 << 20
 _TEXTS_PER_CALL = 2_000
 
@@ -68,10 +69,10 @@ class Encoder:
     def __init__(self, definition: str) -> None:
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._by_fragment = _splits_at_fixed_boundaries(json.loads(definition))
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_fragment = _splits_at_fixed_boundaries(json.loads(definition))
         self._forget()
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -90,7 +91,10 @@ class Encoder:
         """The ids of distinct ``fragments``; only those not seen before go to the tokenizer."""
         if self._fragments.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
             self._forget()
-        places = pc.index_in(fragments, self._fragments).fill_null(-1).to_numpy().copy()
+        # The hash table is built on the batch's fragments, which are the fewer.
+        wanted_at = pc.index_in(self._fragments, fragments)
+        places = np.full(len(fragments), -1)
+        places[wanted_at.drop_null().to_numpy()] = np.flatnonzero(wanted_at.is_valid())
         unknown = np.flatnonzero(places < 0)
         is_word = np.array(pc.match_substring_regex(fragments.take(unknown), _PLAIN_WORD), bool)
         words, others = unknown[is_word], unknown[~is_word]
@@ -122,11 +126,11 @@ class Encoder:
 
 
 def _as_array(lists: Iterable[list[int]]) -> pa.Array:
-    ids, offsets = [], [0]
+    ids, offsets = array("I"), array("q", [0])
     for some in lists:
-        ids += some
+        ids.fromlist(some)
         offsets.append(len(ids))
-    return pa.LargeListArray.from_arrays(np.array(offsets), np.array(ids, ID_TYPE))
+    return pa.LargeListArray.from_arrays(np.asarray(offsets), np.asarray(ids, ID_TYPE))
 
 
 def _splits_at_fixed_boundaries(definition: dict) -> bool:
