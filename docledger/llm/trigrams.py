@@ -2,7 +2,7 @@
 
 A query is a set of alternatives, each a set of trigrams. A text can only match if it holds all
 trigrams of some alternative, ignoring case. The index is built and searched with built-in Spark
-functions; only the analysis of the expressions runs on the driver.
+functions; only the analysis of the expressions is plain Python.
 """
 
 import itertools
