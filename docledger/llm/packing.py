@@ -1,13 +1,17 @@
 """Pack documents into training sequences by minimum bin slack (Gupta and Ho, 1999).
 
-A document is cut only where it is longer than a sequence. Pieces of equal length are
+A document is first cut only where it is longer than a sequence. Pieces of equal length are
 interchangeable, so the plan is made on the histogram of lengths, which has at most one entry per
 position of a sequence however large the corpus is. Each piece then finds its place from its rank
-among the pieces of its length. Padding is small as long as there are short pieces to fill the gaps.
+among the pieces of its length.
+
+A corpus may lack short pieces to fill the gaps. The emptiest planned sequences are then laid end to
+end and cut anew, which costs at most one more cut per piece.
 """
 
+import itertools
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +26,39 @@ from docledger.llm.tokenizing import ID_TYPE, encode_batches, share_tokenizer
 from docledger.sources.scratch import scratch_table
 
 CAPACITY = 2_048
+MAX_PADDING = 0.01
+
+# Multisets of lengths, each with the number of sequences to fill that way.
+Plan = Sequence[tuple[Counter, int]]
 
-_SLOT_COLUMNS = (
-    "length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset",
-)
+_SLOT_COLUMNS = ("length", "first_rank", "end_rank", "per_sequence", "first_position", "stride")
+_PACKED_COLUMNS = ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def pack_documents(
+    documents: DataFrame,
+    tokenizer_path: str,
+    end_id: int,
+    capacity: int = CAPACITY,
+    max_padding: float = MAX_PADDING,
+    with_ids: bool = True,
+) -> DataFrame:
+    """The columns of :func:`cut_pieces`, with ``ids_crc32``, ``sequence_id`` and ``offset``.
+
+    Whatever the lengths of the texts, padding takes at most ``max_padding`` times the number of
+    ids, plus one sequence. Without ``with_ids`` the ids are left out, and are stored and shuffled
+    only if pieces must be cut again. Odd and missing rows are treated as by :func:`cut_pieces`.
+    """
+    pieces = cut_pieces(documents, tokenizer_path, end_id, capacity)
+    pieces = pieces.withColumn("ids_crc32", F.crc32("ids"))
+    stored = scratch_table(pieces if with_ids else pieces.drop("ids"))
+    tight, loose = split_plan(_plan_for(stored, capacity), capacity, max_padding)
+    if loose and not with_ids:
+        stored = scratch_table(pieces)
+    placed = _follow_plan(stored, tight, loose, capacity)
+    if loose:
+        placed = _cut_overhangs(placed, capacity)
+    return placed.select(*_PACKED_COLUMNS, *(["ids"] if with_ids else []))
 
 
 def cut_pieces(
@@ -61,24 +94,10 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     Sequences are numbered from 0 and filled from offset 0, both without gaps. Pieces of one length
     take their places in the order of a hash of ``doc_id`` and ``start``, which mixes the sources
     and does not depend on the partitioning; pieces equal in all three may swap places. Columns with
-    the two new names are replaced. No pieces give no rows.
+    the two new names are replaced. No piece is cut, and no pieces give no rows.
     """
-    spark = pieces.sparkSession
     stored = scratch_table(pieces.drop("sequence_id", "offset"))
-    histogram = dict(stored.groupBy(F.least("length", F.lit(capacity + 1))).count().collect())
-    slots = np.array(list(_slots(plan_sequences(histogram, capacity))), np.int64)
-    columns = list(slots.reshape(-1, len(_SLOT_COLUMNS)).T)
-    plan = spark.createDataFrame(pa.table(columns, _SLOT_COLUMNS))
-    return (
-        _ranked_by_length(stored)
-        .join(F.broadcast(plan), "length")
-        .where("first_rank <= rank AND rank < end_rank")
-        .selectExpr(
-            "piece.*",
-            "first_sequence + (rank - first_rank) div per_sequence AS sequence_id",
-            "first_offset + (rank - first_rank) % per_sequence * length AS offset",
-        )
-    )
+    return _follow_plan(stored, _plan_for(stored, capacity), [], capacity)
 
 
 def assemble_sequences(placed: DataFrame, pad_id: int, capacity: int = CAPACITY) -> DataFrame:
@@ -147,16 +166,78 @@ def fullest_multiset(available: Mapping[int, int], room: int) -> Counter:
     return chosen
 
 
-def _slots(plan: Iterator[tuple[Counter, int]]) -> Iterator[tuple[int, ...]]:
-    """Which ranks of each length go where, as ``_SLOT_COLUMNS``."""
-    ranks, sequence = Counter(), 0
-    for lengths, repeats in plan:
-        offset = 0
+def split_plan(plan: Plan, capacity: int, max_padding: float) -> tuple[Plan, Plan]:
+    """The fullest multisets, as far as their padding can be afforded, and the others."""
+    ordered = sorted(plan, key=lambda entry: -_filled(entry[0]))
+    budget = max_padding * sum(_filled(lengths) * repeats for lengths, repeats in ordered)
+    paddings = [(capacity - _filled(lengths)) * repeats for lengths, repeats in ordered]
+    # However the pieces are cut, one sequence may stay partly empty.
+    if sum(paddings) <= budget + capacity:
+        return ordered, []
+    affordable = sum(padding <= budget for padding in itertools.accumulate(paddings))
+    return ordered[:affordable], ordered[affordable:]
+
+
+def _filled(lengths: Counter) -> int:
+    return sum(length * count for length, count in lengths.items())
+
+
+def _plan_for(pieces: DataFrame, capacity: int) -> Plan:
+    histogram = dict(pieces.groupBy(F.least("length", F.lit(capacity + 1))).count().collect())
+    return list(plan_sequences(histogram, capacity))
+
+
+def _follow_plan(pieces: DataFrame, tight: Plan, loose: Plan, capacity: int) -> DataFrame:
+    """Add ``sequence_id`` and ``offset``. A piece of ``loose`` may overhang its sequence."""
+    slots = np.array(list(_slots(tight, loose, capacity)), np.int64)
+    columns = list(slots.reshape(-1, len(_SLOT_COLUMNS)).T)
+    plan = pieces.sparkSession.createDataFrame(pa.table(columns, _SLOT_COLUMNS))
+    position = (
+        "(first_position + (rank - first_rank) div per_sequence * stride"
+        " + (rank - first_rank) % per_sequence * length)"
+    )
+    return (
+        _ranked_by_length(pieces)
+        .join(F.broadcast(plan), "length")
+        .where("first_rank <= rank AND rank < end_rank")
+        .selectExpr(
+            "piece.*",
+            f"{position} div {capacity} AS sequence_id",
+            f"{position} % {capacity} AS offset",
+        )
+    )
+
+
+def _slots(tight: Plan, loose: Plan, capacity: int) -> Iterator[tuple[int, ...]]:
+    """Which ranks of each length go where in all sequences end to end, as ``_SLOT_COLUMNS``."""
+    strides = [capacity] * len(tight) + [_filled(lengths) for lengths, _ in loose]
+    ranks, origin = Counter(), 0
+    for (lengths, repeats), stride in zip([*tight, *loose], strides):
+        position = origin
         for length, count in lengths.items():
-            yield length, ranks[length], ranks[length] + count * repeats, count, sequence, offset
+            yield length, ranks[length], ranks[length] + count * repeats, count, position, stride
             ranks[length] += count * repeats
-            offset += length * count
-        sequence += repeats
+            position += length * count
+        origin += stride * repeats
+
+
+def _cut_overhangs(placed: DataFrame, capacity: int) -> DataFrame:
+    """What overhangs a sequence becomes the first piece of the next one."""
+    room, skipped = capacity - F.col("offset"), F.col("skipped")
+    beginnings = F.array_compact(F.array(F.lit(0), F.when(F.col("length") > room, room)))
+    offset = (F.col("offset") + skipped) % capacity
+    length = F.least(F.col("length") - skipped, capacity - offset)
+    first_byte, n_bytes = ((count * ID_TYPE.itemsize).cast("int") for count in (skipped, length))
+    parts = placed.withColumn("skipped", F.explode(beginnings)).withColumns(
+        {
+            "start": F.col("start") + skipped,
+            "length": length,
+            "ids": F.substring("ids", first_byte + 1, n_bytes),
+            "sequence_id": F.col("sequence_id") + (skipped > 0).cast("long"),
+            "offset": offset,
+        }
+    )
+    return parts.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def _ranked_by_length(pieces: DataFrame) -> DataFrame:

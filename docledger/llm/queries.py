@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from docledger.llm.decontamination import flag_contaminated
 from docledger.llm.line_dedup import remove_repeated_lines
-from docledger.llm.packing import cut_pieces, place_pieces
+from docledger.llm.packing import pack_documents
 from docledger.llm.quality import judge_quality
 from docledger.llm.secrets import BASE_RULES, scan_secrets
 from docledger.llm.sharding import write_shards
@@ -79,9 +79,8 @@ def decontamination(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def packing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each piece of each document, with its checksum and its place in a sequence of 2,048 ids."""
-    pieces = cut_pieces(_documents(spark, sf_dir), tokenizer_file(TOKENIZER), PACKED_END_ID)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return place_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
+    documents = _documents(spark, sf_dir)
+    return pack_documents(documents, tokenizer_file(TOKENIZER), PACKED_END_ID, with_ids=False)
 
 
 def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Every id lies in exactly one piece, and sequences are as full as a subset sum can make them."""
 
 import itertools
+import math
 import random
 import zlib
 from collections import Counter
@@ -15,8 +16,10 @@ from docledger.llm.packing import (
     assemble_sequences,
     cut_pieces,
     fullest_multiset,
+    pack_documents,
     place_pieces,
     plan_sequences,
+    split_plan,
 )
 from docledger.llm.tokenizing import ID_TYPE, tokenizer_file
 from tests.comparison import bag
@@ -53,6 +56,16 @@ def test_a_plan_uses_each_piece_once(histogram):
     assert used == histogram
 
 
+@settings(deadline=None, database=None)
+@given(HISTOGRAMS, st.sampled_from([0, 0.01, 0.2]))
+def test_padding_is_bounded_for_any_lengths(histogram, max_padding):
+    tight, loose = split_plan(list(plan_sequences(histogram, 40)), 40, max_padding)
+    n_ids = sum(Counter(histogram).elements())
+    cut_anew = sum(sum(lengths.elements()) * repeats for lengths, repeats in loose)
+    n_sequences = sum(repeats for _, repeats in tight) + math.ceil(cut_anew / 40)
+    assert 0 <= 40 * n_sequences - n_ids <= max_padding * n_ids + 40
+
+
 def test_the_plan_for_a_trillion_pieces_stays_small():
     rng = random.Random(0)
     plan = list(plan_sequences({n: rng.randrange(10**9) + 1 for n in range(1, 2049)}, 2048))
@@ -79,6 +92,25 @@ def test_odd_rows_can_be_put_together_again_from_the_sequences(spark, scattered)
     )
 
 
+@pytest.mark.parametrize("with_ids", [False, True])
+def test_texts_of_just_over_half_a_sequence_are_cut_to_fill_it(spark, scattered, with_ids):
+    rows = [(n, f"{n}{' one two three' * 18}") for n in range(60)]
+    rows += [(60, None), (61, ""), (62, "long " * 230)]
+    path = tokenizer_file(queries.TOKENIZER)
+    pieces = pack_documents(documents(spark, rows), path, 1, 100, with_ids=with_ids).collect()
+    sizes = sequence_sizes(pieces)
+    assert max(sizes.values()) == 100 and 100 * (len(sizes) - 1) <= 1.01 * sizes.total()
+    assert len(pieces) <= len(rows) + len(sizes)
+
+    ids, covered = token_ids([text for _, text in rows], 1), [0] * len(rows)
+    for piece in sorted(pieces, key=lambda piece: piece.start):
+        own = np.array(ids[piece.doc_id][piece.start :][: piece.length], ID_TYPE)
+        assert (piece.start, piece.ids_crc32) == (covered[piece.doc_id], zlib.crc32(own))
+        assert piece.asDict().get("ids") == (own.tobytes() if with_ids else None)
+        covered[piece.doc_id] += piece.length
+    assert covered == list(map(len, ids))
+
+
 def test_places_do_not_depend_on_the_partitioning(spark, configure):
     columns = "id AS doc_id", "0L AS start", "id % 7 + 1 AS length", "'x' AS rank", "'x' AS offset"
     pieces = spark.range(500).selectExpr(*columns)
