@@ -3,8 +3,8 @@
 Two fingerprints that differ in at most k bits, cut into m blocks, agree in at least m - k of them.
 Each choice of m - k blocks is therefore a bucket key, and only fingerprints in the same bucket are
 compared. Equal fingerprints are merged first, a crowded bucket is cut into tiles for many tasks,
-and a task passes on a spanning forest of the links it verified instead of the pairs. No link is
-lost.
+and a task passes on a spanning forest of the links it verified instead of the pairs. In a huge
+family of near copies, those already known to be connected are not compared at all. No link is lost.
 """
 
 import itertools
@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docledger.llm.batches import Texts, enumerate_runs, map_texts, split_words
@@ -26,6 +26,7 @@ from docledger.sources.scratch import scratch_table
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 FINGERPRINTS_PER_SLICE = 1_024
+PAIRED_SLICES = 16
 
 _BITS = 64
 _SEED = 42
@@ -91,35 +92,38 @@ def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Da
 
 
 def close_links(
-    nodes: DataFrame, max_distance: int = MAX_DISTANCE, per_slice: int = FINGERPRINTS_PER_SLICE
+    nodes: DataFrame,
+    max_distance: int = MAX_DISTANCE,
+    per_slice: int = FINGERPRINTS_PER_SLICE,
+    paired_slices: int = PAIRED_SLICES,
 ) -> DataFrame:
     """Edges (``node``, ``neighbour``) that connect exactly what the close pairs would connect.
 
     ``nodes`` holds each ``fingerprint`` once. A bucket is cut into slices of about ``per_slice``,
-    and every two slices meet in one tile, so that no task holds more however crowded the bucket is.
+    and a tile holds two at most, however crowded the bucket is. With up to ``paired_slices`` slices
+    every two meet in a tile. A larger bucket is first searched slice by slice, which connects most
+    of a family of near copies; only those left outside its largest component then meet all slices.
     """
     if not 0 <= max_distance <= 16:
         raise ValueError("max_distance must lie between 0 and 16")
     masks = block_masks(_block_count(nodes.count(), max_distance), max_distance)
     keys = ", ".join(f"xxhash64({n}, fingerprint & {mask}L)" for n, mask in enumerate(masks))
     bucketed = nodes.selectExpr("fingerprint", f"explode(array({keys})) AS bucket")
-    slices = F.ceil(F.col("size") / per_slice)
-    members = in_shared_groups(bucketed, "bucket", "fingerprint").select(
-        "fingerprint",
-        "bucket",
-        F.pmod(F.hash("fingerprint"), slices).alias("own"),
-        F.explode(F.sequence(F.lit(0), slices - 1)).alias("other"),
+    members = scratch_table(
+        in_shared_groups(bucketed, "bucket", "fingerprint").select(
+            "fingerprint", "bucket", F.ceil(F.col("size") / per_slice).alias("slices")
+        )
     )
-    pair = {"low": F.least("own", "other"), "high": F.greatest("own", "other")}
-    dealt = deal_out(members.withColumns(pair), ["bucket", *pair])
-    tiles = dealt.groupBy("bucket", *pair).agg(F.collect_list("fingerprint").alias("tile"))
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            links = _spanning_links(batch["tile"], max_distance)
-            yield pa.record_batch(links, ["node", "neighbour"])
-
-    return tiles.select("tile").mapInArrow(verify, "node long, neighbour long").distinct()
+    is_huge, own = F.col("slices") > paired_slices, _own_slice("slices")
+    others = F.when(is_huge, F.array(own)).otherwise(_all_slices("slices"))
+    tiled = members.withColumn("other", F.explode(others)).withColumns(
+        {"row": F.least(own, "other"), "column": F.greatest(own, "other")}
+    )
+    links = _verify_tiles(tiled, max_distance)
+    if (huge := members.where(is_huge)).isEmpty():
+        return links
+    links = scratch_table(links)
+    return links.union(_verify_tiles(_stray_tiles(huge, links, per_slice), max_distance))
 
 
 def block_masks(blocks: int, max_distance: int) -> list[int]:
@@ -138,6 +142,50 @@ def _block_count(n_fingerprints: int, max_distance: int) -> int:
             return blocks
 
 
+def _own_slice(slices: str) -> Column:
+    """The bucket enters the hash, so that a fingerprint has other company in each of them."""
+    return F.pmod(F.hash("fingerprint", "bucket"), slices)
+
+
+def _all_slices(slices: str) -> Column:
+    return F.sequence(F.lit(0), F.col(slices) - 1)
+
+
+def _stray_tiles(members: DataFrame, links: DataFrame, per_slice: int) -> DataFrame:
+    """Tiles in which each member outside its bucket's largest component meets the whole bucket."""
+    known = connected_components(links).toDF("fingerprint", "component")
+    component = F.coalesce("component", "fingerprint")
+    named = lookup(members, known, ["fingerprint"]).withColumn("component", component)
+    named = scratch_table(named)
+    sizes = named.groupBy("bucket", "component").count()
+    buckets = sizes.groupBy("bucket").agg(
+        F.max(F.struct("count", "component"))["component"].alias("largest"),
+        F.ceil((F.sum("count") - F.max("count")) / per_slice).alias("stray_slices"),
+    )
+    unsettled = lookup(named, scratch_table(buckets.where("stray_slices > 0")), ["bucket"], "inner")
+    strays = (
+        unsettled.where("component != largest")
+        .withColumn("row", _own_slice("stray_slices"))
+        .withColumn("column", F.explode(_all_slices("slices")))
+    )
+    everyone = unsettled.withColumn("row", F.explode(_all_slices("stray_slices")))
+    return strays.unionByName(everyone.withColumn("column", _own_slice("slices")))
+
+
+def _verify_tiles(tiled: DataFrame, max_distance: int) -> DataFrame:
+    """The links among fingerprints that share their ``bucket``, ``row`` and ``column``."""
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            links = _spanning_links(batch["tile"], max_distance)
+            yield pa.record_batch(links, ["node", "neighbour"])
+
+    place = ["bucket", "row", "column"]
+    dealt = deal_out(tiled.select(*place, "fingerprint"), place)
+    tiles = dealt.groupBy(*place).agg(F.collect_list("fingerprint").alias("tile"))
+    return tiles.select("tile").mapInArrow(verify, "node long, neighbour long").distinct()
+
+
 def _shingle_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every shingle, and the row that it belongs to."""
     words = split_words(pc.ascii_lower(texts))

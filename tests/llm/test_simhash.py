@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 import xxhash
 
-from docledger.llm import queries
+from docledger.llm import queries, simhash
 from docledger.llm.simhash import block_masks, close_links, drop_near_duplicates
 from tests.llm.corpus import ODD_ROWS, documents, prose
 
@@ -59,8 +59,9 @@ def test_equals_brute_force_on_chains_of_edits_and_odd_rows(spark, scattered, fo
     assert Counter(map(tuple, result)) == Counter((n, f"{v:016x}", component(v)) for n, v in prints)
 
 
+@pytest.mark.parametrize("paired", [2, 1_000])
 @pytest.mark.parametrize("distance", [1, 4])
-def test_crowded_buckets_are_tiled_without_losing_a_link(spark, scattered, distance):
+def test_crowded_buckets_are_tiled_without_losing_a_link(spark, scattered, distance, paired):
     rng = random.Random(distance)
     bits = rng.sample(range(63), 4 + 6 * distance) + [63]
     unsigned = {sum(rng.getrandbits(1) << bit for bit in bits) for _ in range(400)}
@@ -68,7 +69,26 @@ def test_crowded_buckets_are_tiled_without_losing_a_link(spark, scattered, dista
     nodes = spark.createDataFrame(pa.table({"fingerprint": values}))
     expected = classes_of(values, close_pairs(values, distance))
     assert 10 < len(set(expected.values())) < len(values)
-    assert classes_of(values, close_links(nodes, distance, per_slice=2).collect()) == expected
+    links = close_links(nodes, distance, per_slice=2, paired_slices=paired)
+    assert classes_of(values, links.collect()) == expected
+
+
+def test_a_huge_family_costs_few_comparisons_and_keeps_its_fringe(spark, monkeypatch):
+    tiled_rows, verify = [], simhash._verify_tiles
+
+    def counted(tiled, distance):
+        tiled_rows.append(tiled.count())
+        return verify(tiled, distance)
+
+    monkeypatch.setattr(simhash, "_verify_tiles", counted)
+    # Each of the fringe is close to a single member of the family, and the stranger to none.
+    family, fringe, stranger = range(1_024), [15 << 10 | 5, 15 << 14 | 900], 31 << 16
+    values = [*family, *fringe, stranger]
+    nodes = spark.createDataFrame(pa.table({"fingerprint": values}))
+    classes = classes_of(values, close_links(nodes, per_slice=8).collect())
+    assert set(classes.values()) == {frozenset([*family, *fringe]), frozenset([stranger])}
+    # Five buckets hold the whole family; pairing their 128 slices would copy it 640 times.
+    assert sum(tiled_rows) < 25 * len(values)
 
 
 @pytest.mark.parametrize("blocks", [5, 6, 8])
