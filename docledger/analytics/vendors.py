@@ -2,7 +2,7 @@
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -47,7 +47,7 @@ def vendor_name_clusters(documents: DataFrame) -> DataFrame:
     keyed = checkpoint(names).where(F.col("name_key") != "").withColumn("node", _digest("name_key"))
     keys = deal_out(keyed.select("node", "name_key").distinct(), ["node"])
     # A key becomes some fifty rows. Unless they are written out, Spark may try to broadcast them.
-    patterns = scratch_table(_edit_patterns(keys).select("node", _digest("pattern").alias("token")))
+    patterns = scratch_table(_edit_patterns(keys))
 
     members = with_components(keyed, link_by_token(patterns))
     clusters = members.groupBy("component").agg(
@@ -84,14 +84,28 @@ def consolidated_vendor_spend(documents: DataFrame) -> DataFrame:
 
 
 def _edit_patterns(keys: DataFrame) -> DataFrame:
-    """Each key with a wildcard put in place of one character, and put into one gap."""
-    key, cut, skipped = F.col("name_key"), F.col("cut"), F.col("skipped")
-    return (
-        keys.withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(key))))
-        .withColumn("skipped", F.explode(F.lit([0, 1])))
-        .where(cut + skipped <= F.length(key))
-        .withColumn("pattern", F.overlay(key, F.lit("?"), cut + 1, skipped))
+    """A ``token`` for each key with a wildcard put in place of one character, or into one gap.
+
+    A token is a hash of what precedes the wildcard and one of what follows. Both are running XORs
+    over characters and their distance from that end, so a name costs its length and not its square.
+    """
+    # The closing mark gives the gap after the last character a row.
+    marked = keys.select("node", F.concat("name_key", F.lit("?")).alias("key"))
+    characters = marked.withColumn("size", F.length("key")).select(
+        "node", "size", F.posexplode(F.split("key", "")).alias("place", "character")
+    )
+    from_end = F.col("size") - F.col("place") - 1
+    forward, backward = F.xxhash64("character", "place"), F.xxhash64("character", from_end)
+    running = Window.partitionBy("node").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    hashed = characters.withColumns(
+        {
+            "before": F.bit_xor(forward).over(running.orderBy("place")).bitwiseXOR(forward),
+            "after": F.bit_xor(backward).over(running.orderBy(F.desc("place"))),
+        }
     )
+    replaced = F.struct("before", F.col("after").bitwiseXOR(backward).alias("after"))
+    tokens = F.array(F.struct("before", "after"), F.when(from_end > 0, replaced))
+    return hashed.select("node", F.explode(tokens).alias("token")).where(F.isnotnull("token"))
 
 
 def _digest(text: str) -> Column:

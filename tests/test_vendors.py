@@ -54,6 +54,14 @@ def test_clusters_of_dense_made_up_names(spark, scattered):
     assert_clusters_equal_all_pairs(clusters)
 
 
+def test_very_long_names_are_compared_whole(spark):
+    half = "".join(random.Random(0).choices("ABCDEFGH", k=15_000))
+    names = [f"{half}{middle}{half}" for middle in ("", "X", "ZZZ")]
+    documents = spark.createDataFrame(list(zip("abc", names)), ["document_id", "seller_name"])
+    sizes = dict(vendor_name_clusters(documents).select("seller_name", "cluster_size").collect())
+    assert [sizes[name] for name in names] == [2, 2, 1]
+
+
 def test_clusters_of_the_sample_vendors(spark, medium_dir):
     assert_clusters_equal_all_pairs(spend.vendor_name_clusters(spark, medium_dir).collect())
 
