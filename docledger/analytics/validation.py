@@ -10,12 +10,12 @@ from docledger.functions.keys import vendor_key
 from docledger.functions.measures import or_zero, ratio
 from docledger.functions.rules import all_outcomes, first_outcome
 from docledger.operators.copies import first_copies, valid_originals
-from docledger.operators.gold import valid_documents
 from docledger.operators.headers import header_rules
 from docledger.operators.lines import judged_lines
 from docledger.scaling.joins import lookup
 from docledger.scaling.ranking import most_frequent
 from docledger.schema import BUSINESS_TYPES, DEFAULT_TOLERANCE, MONEY, MONEY_SUM, VALID
+from docledger.sources.scratch import scratch_table
 
 SWEPT_TOLERANCES = tuple(map(Decimal, ("0.00", "0.01", "0.02", "0.05", "0.10", "1.00")))
 LARGEST_ROUNDING_GAP = Decimal("0.10")
@@ -26,14 +26,19 @@ def rejected_documents(documents: DataFrame, tolerance: Decimal = DEFAULT_TOLERA
 
     ``has_valid_copy`` marks those that need no attention, since another copy got through.
     """
-    valid_ids = valid_documents(documents).select("document_id", F.lit(True).alias("found"))
-    rejected = documents.where(F.col("validation_status") != VALID).select(
-        "document_id", "source_file_path", "document_type", "business_document_number",
+    details = F.struct(
+        "source_file_path", "document_type", "business_document_number",
         "seller_name", "total_amount", "total_variance", "validation_status",
         all_outcomes(header_rules(tolerance)).alias("failed_rules"),
         F.col("parsed_document.error").alias("parse_error"),
         "extracted_document",
     )
+    is_valid = F.col("validation_status") == VALID
+    # Stored so that each answer is parsed once. Of a valid row only the id is written.
+    verdicts = is_valid.alias("is_valid"), F.when(~is_valid, details).alias("details")
+    judged = scratch_table(documents.select("document_id", *verdicts))
+    valid_ids = judged.where("is_valid").select("document_id", F.lit(True).alias("found"))
+    rejected = judged.where("NOT is_valid").select("document_id", "details.*")
     marked = lookup(rejected, valid_ids.distinct(), ["document_id"])
     return marked.withColumn("has_valid_copy", F.isnotnull("found")).drop("found")
 

@@ -7,7 +7,7 @@ from docledger.operators.extract import extract_fields
 from docledger.operators.gold import valid_document_lines
 from docledger.operators.headers import validate_documents
 from docledger.operators.lines import document_lines
-from docledger.queries import inputs, intake
+from docledger.queries import inputs, intake, validation
 from docledger.sources.vocabulary import Vocabulary
 from tests.comparison import final_plan
 
@@ -23,6 +23,10 @@ def test_an_answer_is_parsed_once_and_unused_fields_are_never_read(spark, small_
     assert "bill_to_address" not in plan
 
 
+def test_the_search_for_valid_copies_does_not_parse_the_answers_again(spark, small_dir):
+    assert "parseJson" not in final_plan(validation.rejected_documents(spark, small_dir))
+
+
 def test_parsed_text_becomes_validated_lines_without_a_shuffle_or_python(spark, small_dir):
     parsed = inputs.read(spark, small_dir, inputs.PARSED)
     lines = document_lines(validate_documents(extract_fields(parsed, Vocabulary.plain_english())))
