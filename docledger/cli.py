@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docledger.plans.job import DocumentJob
+from docledger.plans.job import CORRECTIONS, DocumentJob
 from docledger.plans.review import (
     PAYMENT_TABLE,
     REVIEW_TABLE,
@@ -50,6 +50,7 @@ def _parser() -> argparse.ArgumentParser:
     command("review", _review, on_target)
     command("correct", _correct, on_target).add_argument("reviews", help="a Parquet or CSV table")
     command("reextract", _reextract, on_target)
+    command("erase", _erase, on_target).add_argument("ids", help="a Parquet or CSV table")
     command("pay", _pay, on_target).add_argument("run_date", type=date.fromisoformat)
     superseded = command("superseded", _superseded, on_target)
     superseded.add_argument("results", nargs="*", help="result folders of streaming jobs")
@@ -100,6 +101,12 @@ def _reextract(spark: SparkSession, options: argparse.Namespace) -> None:
     job.reextract_rejected(job.settings.vocabulary)
 
 
+def _erase(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Take documents out of all tables for good, and list the old folders that you must delete."""
+    for folder in _job(spark, options).erase(_read_table(spark, options.ids)):
+        print(folder)
+
+
 def _pay(spark: SparkSession, options: argparse.Namespace) -> None:
     """Replace the table of proposed payments."""
     job = _job(spark, options)
@@ -112,7 +119,7 @@ def _pay(spark: SparkSession, options: argparse.Namespace) -> None:
 def _superseded(spark: SparkSession, options: argparse.Namespace) -> None:
     """List the folders of old table versions, which may be deleted."""
     warehouse = _job(spark, options).warehouse
-    for table in (*TABLES, REVIEW_TABLE, PAYMENT_TABLE):
+    for table in (*TABLES, CORRECTIONS, REVIEW_TABLE, PAYMENT_TABLE):
         for folder in warehouse.superseded_folders(table):
             print(folder)
     for path in options.results:

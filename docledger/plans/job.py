@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from docledger.operators.model_extraction import AnswerStore
 from docledger.operators.repairs import extract_unless_kept, merge_reviews, valid_extractions
+from docledger.plans.handover import ID, Handover
 from docledger.plans.lease import RunLease
 from docledger.plans.tables import APPEND_TABLES, GOLD_TABLES, TABLES, WATCHED_FOLDER, Table
 from docledger.plans.target import Settings, Target
@@ -23,8 +24,14 @@ from docledger.sources.vocabulary import Vocabulary
 from docledger.sources.warehouse import Warehouse
 from docledger.streaming.trigger import run_until_idle
 
+CORRECTIONS = "review_corrections"
+
+_FILES, _PARSES = "bronze_documents", "silver_parsed_documents"
 _EXTRACTIONS, _HEADERS = "silver_extracted_documents", "silver_documents"
-_CORRECTIONS = "review_corrections"
+_ERASED, _MODEL_ANSWERS = "erased_ids", "model_answers"
+
+# An erasure carries the rows of these tables over. Those after them are cheap to derive again.
+_CARRIED = (_FILES, _PARSES, _EXTRACTIONS)
 
 _MANY_FILES = {
     # Spark charges 4 MB for opening a file, which would put only 32 documents into each task.
@@ -110,8 +117,8 @@ class DocumentJob:
         """
         _selected([_HEADERS], self.tables)
         with self._lease() as lease:
-            merged = merge_reviews(self.warehouse.snapshot(_CORRECTIONS), reviews)
-            self.warehouse.replace(_CORRECTIONS, merged)
+            merged = merge_reviews(self.warehouse.snapshot(CORRECTIONS), reviews)
+            self.warehouse.replace(CORRECTIONS, self._without_erased(merged))
             self.attach()
             self._rebuild_from(_HEADERS, self._next_version(), lease)
 
@@ -129,6 +136,35 @@ class DocumentJob:
             write_marked(kept, f"{self.warehouse.folder(_EXTRACTIONS, version)}/kept")
             self._rebuild_from(_EXTRACTIONS, version, lease)
 
+    def erase(self, documents: DataFrame) -> list[str]:
+        """Update all tables, and take every ``document_id`` of ``documents`` out of them for good.
+
+        Their paths still count as ingested, and their bytes are never taken in again, not even by a
+        refresh. No remaining document is parsed or extracted again. Null ids are ignored. If this
+        stops midway, call it again.
+
+        Of the earlier versions, only those that this object wrote are removed. The result lists the
+        folders that may still hold erased content, and **the erasure is complete only once you have
+        deleted them**. Work lists and stream results that were derived from the tables are not
+        touched, and neither is the watched folder.
+        """
+        _selected(TABLES, self.tables)
+        with self._lease() as lease:
+            ids = documents.select(documents[ID].cast("string")).dropna()
+            if (earlier := self.warehouse.snapshot(_ERASED)) is not None:
+                ids = earlier.union(ids)
+            self.warehouse.replace(_ERASED, ids.distinct())
+            if (corrections := self.warehouse.snapshot(CORRECTIONS)) is not None:
+                self.warehouse.replace(CORRECTIONS, self._without_erased(corrections))
+
+            self._append_all(_CARRIED, lease, reset=False)
+            handovers = self._hand_over() if self._holds_erased(self.warehouse.read(_FILES)) else []
+            self._append_all(self.tables, lease, reset=False)
+            self._publish(self.tables, lease)
+            for handover in handovers:
+                handover.release()
+            return self._purge()
+
     def attach(self) -> list[str]:
         """Enter the stored tables into a catalog that has lost them, and return their names."""
         return self._attach(self.tables)
@@ -140,7 +176,7 @@ class DocumentJob:
     def stream(self, table: str) -> DataFrame:
         """A stored append table as a stream, in a session that is tuned for streams."""
         warehouse = self.warehouse
-        if table == "bronze_documents":
+        if table == _FILES:
             session = stream_session(warehouse.spark, _WIDE_ROWS)
             warehouse = Warehouse(session, warehouse.database, warehouse.root)
         return warehouse.stream(table, self.settings.bytes_per_batch)
@@ -171,7 +207,32 @@ class DocumentJob:
             self._register(TABLES[name], schemas[name])
         return found
 
-    def _append_all(self, names: list[str], lease: RunLease, reset: bool) -> None:
+    def _without_erased(self, rows: DataFrame) -> DataFrame:
+        erased = self.warehouse.snapshot(_ERASED)
+        return rows if erased is None else rows.join(erased, ID, "left_anti")
+
+    def _holds_erased(self, rows: DataFrame) -> bool:
+        return not rows.join(self.warehouse.snapshot(_ERASED), ID, "left_semi").isEmpty()
+
+    def _hand_over(self) -> list[Handover]:
+        """Bronze comes last, so that a stop in between never leaves a table to be derived again."""
+        session, handovers = stream_session(self.warehouse.spark, _WIDE_ROWS), []
+        for version, name in reversed(list(enumerate(_CARRIED, self._next_version()))):
+            rows = session.table(self.warehouse.qualified(name))
+            current = self.warehouse.folder(name, self.warehouse.current_version(name))
+            handover = Handover(session, self.warehouse.open_version(name, version))
+            handover.prepare(self._without_erased(rows), rows, Handover(session, current))
+            handovers.append(handover)
+        return handovers
+
+    def _purge(self) -> list[str]:
+        left = [folder for name in (*TABLES, CORRECTIONS) for folder in self.warehouse.purge(name)]
+        root = f"{self.warehouse.root}/{_MODEL_ANSWERS}"
+        reader = self.warehouse.spark.read.schema(f"{ID} string")
+        stores = [f"{root}/{name}" for name in self.warehouse.files.entries(root)]
+        return left + [store for store in stores if self._holds_erased(reader.parquet(store))]
+
+    def _append_all(self, names: Collection[str], lease: RunLease, reset: bool) -> None:
         for table in APPEND_TABLES:
             if table.name in names:
                 self._append(table, self._version_to_write(table, reset))
@@ -179,6 +240,11 @@ class DocumentJob:
 
     def _version_to_write(self, table: Table, reset: bool) -> int:
         """Append tables draw versions from one sequence, so a lower number means built earlier."""
+        if table.name in _CARRIED and not reset:
+            # A handover that waits to be started holds as long as no later version was begun.
+            waiting = self._next_version() - len(_CARRIED) + _CARRIED.index(table.name)
+            if Handover(self.spark, self.warehouse.folder(table.name, waiting)).is_prepared():
+                return waiting
         chain = [link.name for link in APPEND_TABLES]
         versions = [self.warehouse.current_version(name) for name in chain]
         *upstream, own = versions[: chain.index(table.name) + 1]
@@ -196,19 +262,37 @@ class DocumentJob:
         self._publish(later, lease)
 
     def _append(self, table: Table, version: int) -> None:
-        folder = self.warehouse.folder(table.name, version)
-        if table.name == _EXTRACTIONS:
-            rows = self._extractions(table, folder)
-        else:
-            rows = self._derive(table, streaming=True)
-        if table.name == "bronze_documents" and self.settings.deduplicate_content:
-            self.warehouse.append_unseen(table.name, version, rows, "document_id")
+        folder = self.warehouse.open_version(table.name, version)
+        rows = self._new_rows(table, folder)
+        if table.name == _FILES and self.settings.deduplicate_content:
+            self.warehouse.append_unseen(table.name, version, rows, ID)
         else:
             self.warehouse.append(table.name, version, rows)
         self.warehouse.files.touch(f"{folder}/caught-up")
         self._register(table, rows.schema)
 
-    def _extractions(self, table: Table, folder: str) -> DataFrame:
+    def _new_rows(self, table: Table, folder: str) -> DataFrame:
+        if table.name not in _CARRIED:
+            return self._derive(table, streaming=True)
+        handover = Handover(self.warehouse.spark, folder)
+        if handover.is_prepared():
+            handover = Handover(stream_session(self.warehouse.spark, _WIDE_ROWS), folder)
+        arrivals = self._input(*table.inputs, streaming=True)
+        if table.name == _FILES:
+            rows = handover.unseen(self._without_erased(table.build(arrivals, self.settings)))
+            if self.settings.deduplicate_content:
+                rows = handover.unseen(rows, ID)
+        else:
+            # Unlike the watched folder, a table never offers a path again once it has been read.
+            if not self.warehouse.files.exists(f"{folder}/caught-up"):
+                arrivals = handover.unseen(arrivals)
+            if table.name == _EXTRACTIONS:
+                rows = self._extractions(table, folder, arrivals)
+            else:
+                rows = table.build(arrivals, self.settings)
+        return handover.with_carried(rows, self.settings.bytes_per_batch)
+
+    def _extractions(self, table: Table, folder: str, parsed: DataFrame) -> DataFrame:
         """Until a version has caught up, it reuses the extractions that it was told to keep."""
 
         def extract(parsed: DataFrame) -> DataFrame:
@@ -216,7 +300,7 @@ class DocumentJob:
                 return self._model_answers(parsed, folder)
             return table.build(parsed, self.settings)
 
-        files, parsed = self.warehouse.files, self._input(*table.inputs, streaming=True)
+        files = self.warehouse.files
         if files.exists(f"{folder}/caught-up") or not files.is_marked(f"{folder}/kept"):
             return extract(parsed)
         kept = self.warehouse.spark.read.parquet(f"{folder}/kept")
@@ -226,7 +310,7 @@ class DocumentJob:
         """The store lies outside the table's versions, so that not even a refresh pays again."""
         store = AnswerStore(
             self.warehouse.spark,
-            f"{self.warehouse.root}/model_answers",
+            f"{self.warehouse.root}/{_MODEL_ANSWERS}",
             self.settings.model,
             self.settings.vocabulary,
         )
@@ -270,7 +354,7 @@ class DocumentJob:
     def _derive(self, table: Table, streaming: bool) -> DataFrame:
         inputs = [self._input(name, streaming) for name in table.inputs]
         if table.name == _HEADERS:
-            return table.build(*inputs, self.settings, self.warehouse.snapshot(_CORRECTIONS))
+            return table.build(*inputs, self.settings, self.warehouse.snapshot(CORRECTIONS))
         return table.build(*inputs) if table in GOLD_TABLES else table.build(*inputs, self.settings)
 
     def _input(self, name: str, streaming: bool) -> DataFrame:

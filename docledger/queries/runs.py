@@ -1,7 +1,8 @@
-"""Whole runs of the job: first load, later deliveries, restarts, refreshes and environments."""
+"""Whole runs of the job: first load, deliveries, restarts, refreshes, erasure and environments."""
 
 import math
 from dataclasses import asdict
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ from docledger.schema import DEFAULT_TOLERANCE
 from docledger.sources.datasets import Dataset
 from docledger.sources.scratch import scratch_table
 
+RETENTION_LIMIT = date(2023, 7, 1)
+
 _TOTALS = ("table_name", "quality", "row_count", "document_count", "amount_sum")
 
 
@@ -88,6 +91,28 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.read("gold_invoice_po_reconciliation")
 
 
+def erase_documents(
+    spark: SparkSession, data_dir: str, retention_limit: date = RETENTION_LIMIT
+) -> DataFrame:
+    """Erase what is dated before the limit, then take a delivery; total each table at each step."""
+    job = _scratch_job(spark, data_dir)
+
+    def totals(phase: str) -> DataFrame:
+        counted = job.control_totals().select(F.lit(phase).alias("phase"), *_TOTALS)
+        return scratch_table(counted.drop("quality"))
+
+    inputs.deliver(spark, data_dir, inputs.FIRST_DELIVERY, job.target)
+    job.update()
+    before = totals("before")
+
+    job.erase(job.read("silver_documents").where(F.col("document_date") < retention_limit))
+    erased = totals("erased")
+
+    inputs.deliver(spark, data_dir, inputs.SECOND_DELIVERY, job.target)
+    job.update()
+    return before.union(erased).union(totals("updated"))
+
+
 def update_environments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run prod on the first delivery and dev on the second, and give the control totals of both."""
     config = {"targets": {name: asdict(inputs.scratch_target(spark)) for name in ("dev", "prod")}}

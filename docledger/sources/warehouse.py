@@ -28,6 +28,7 @@ class Warehouse:
         self.files = FileSystem(spark, root)
         self.root = self.files.qualified(root)
         self._written: dict[str, list[str]] = defaultdict(list)
+        self._made: set[str] = set()
 
     def qualified(self, table: str) -> str:
         """The table's name in the catalog."""
@@ -37,6 +38,14 @@ class Warehouse:
         """The folder that holds a version's ``rows`` and, for an append table, its ``progress``."""
         return f"{self.root}/{table}/{_VERSION_PREFIX}{version:06d}"
 
+    def open_version(self, table: str, version: int) -> str:
+        """The :meth:`folder`. If it has to be made, it is one that this object may remove again."""
+        folder = self.folder(table, version)
+        if not self.files.exists(folder):
+            self.files.make_folder(folder)
+            self._made.add(folder)
+        return folder
+
     def versions(self, table: str) -> list[int]:
         """All versions that were ever started, oldest first."""
         names = self.files.entries(f"{self.root}/{table}", _VERSION_PREFIX)
@@ -89,8 +98,9 @@ class Warehouse:
     def replace(self, table: str, rows: DataFrame) -> None:
         """Store ``rows`` as the next version."""
         version = max(self.versions(table), default=0) + 1
+        folder = self.open_version(table, version)
         write_marked(rows, self._rows(table, version))
-        self._written[table].append(self.folder(table, version))
+        self._written[table].append(folder)
 
     def publish(self, table: str, rows: DataFrame, comment: str, quality: str) -> DataFrame:
         """:meth:`replace` and :meth:`register` a table, and read it back."""
@@ -106,6 +116,12 @@ class Warehouse:
         while len(self._written[table]) > max(keep, 1):
             self.files.remove_folder(self._written[table].pop(0))
 
+    def purge(self, table: str) -> list[str]:
+        """Remove the earlier versions that this very object made, and return the others."""
+        for folder in self._made.intersection(self.superseded_folders(table)):
+            self.files.remove_folder(folder)
+        return self.superseded_folders(table)
+
     def snapshot(self, table: str) -> DataFrame | None:
         """What :meth:`replace` last stored, whether or not the catalog knows it; else ``None``."""
         version = self.current_version(table)

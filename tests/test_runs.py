@@ -100,3 +100,16 @@ def test_content_is_ingested_once_across_runs(spark, medium_dir):
     keys = ["document_id", "delivery"]
     assert_same_rows(stored.select(keys), audit.where(F.col("outcome") == "NEW").select(keys))
     assert stored.join(audit, [*keys, "source_file_path"], "left_anti").isEmpty()
+
+
+def test_an_erasure_equals_a_run_without_those_files(spark, medium_dir, deliveries, tables_of):
+    first, second = deliveries
+    before = tables_of(first)
+    expired = before["silver_documents"].where(F.col("document_date") < runs.RETENTION_LIMIT)
+    stays = ~F.sha2("content", 256).isin([row.document_id for row in expired.collect()])
+    both = first.unionByName(second.join(first, "path", "left_anti"))
+    rows = runs.erase_documents(spark, medium_dir).collect()
+    assert len(rows) == 36 and not expired.isEmpty()
+    for phase, files in [("erased", first), ("updated", both)]:
+        counts = {row.table_name: row.row_count for row in rows if row.phase == phase}
+        assert counts == row_counts(tables_of(files.where(stays)))
