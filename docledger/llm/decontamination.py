@@ -1,8 +1,10 @@
 """Find benchmark items in documents, whether copied or reworded.
 
 Every passage of every document is projected into a latent semantic space and compared by cosine
-with the benchmark's passages. Candidates are then verified on the words themselves: a leak shares a
-long common subsequence with the item, or a shorter one and the item's answer.
+with the benchmark's passages. The words around a short item can drown it there, so an inverted
+index adds every other pair that shares enough words. Candidates are then verified on the words
+themselves: a leak shares a long common subsequence with the item, or a shorter one and the item's
+answer. No pair that would pass that check is skipped.
 
 The space has a dimension per word of the benchmark, since no other word can be part of a common
 subsequence. The benchmark is the query set and is sent to the tasks in blocks of bounded size; the
@@ -31,6 +33,7 @@ from docledger.llm.latent_space import (
     unit_rows,
 )
 from docledger.llm.rows import KEY, keyed_texts, without_documents
+from docledger.llm.term_index import TermIndex
 from docledger.scaling.joins import lookup
 from docledger.scaling.ranking import first_per_key
 from docledger.scaling.running import accumulate, sum_before
@@ -58,6 +61,10 @@ class Settings:
     answer stands nearby. Items of under ``min_item_words`` words prove nothing and never match. A
     block of the benchmark holds ``block_chars`` characters plus one item, and costs two passes over
     the corpus.
+
+    Whatever the cosine, a subsequence counts if it spans at most twice as many words as the item's
+    passage has. A few words that lie further apart often match by chance, so they count only in a
+    passage that also resembles the item as a whole, by ``min_cosine``.
     """
 
     rank: int = 128
@@ -68,6 +75,11 @@ class Settings:
     min_item_words: int = 5
     block_chars: int = 1_000_000
 
+    @property
+    def least_share(self) -> float:
+        """No leak shares less of a probe's IDF than this, even after rounding."""
+        return min(self.min_overlap, self.min_overlap_with_answer) - 1e-3
+
 
 @dataclass(frozen=True)
 class _Probes:
@@ -151,12 +163,13 @@ def _search(corpus: DataFrame, block: DataFrame, settings: Settings) -> DataFram
     probes = _cut_probes(block.toArrow().sort_by("text"), settings.min_item_words)
     space = fit_latent_space(corpus, block, probes.vocabulary, settings.rank, settings.fit_passages)
     targets = unit_rows(space.project(probes.terms))
+    index = TermIndex.of(probes.terms, space.idf, settings.least_share)
     arrow_schema = to_arrow_schema(StructType.fromDDL(_LEAK_COLUMNS))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches):
             passages = Passages.of(batch["text"], probes.vocabulary)
-            close = _candidates(passages, space, targets, settings.min_cosine)
+            close = _candidates(passages, space, targets, index, settings.min_cosine)
             for candidates in _with_enough_words(close, passages, probes, space.idf, settings):
                 rows, *details = _verify(passages, probes, space.idf, settings, *candidates)
                 keys = batch.select(KEY).take(rows).columns
@@ -185,15 +198,16 @@ def _cut_probes(items: pa.Table, min_item_words: int) -> _Probes:
 
 
 def _candidates(
-    passages: Passages, space: LatentSpace, targets: np.ndarray, min_cosine: float
+    passages: Passages, space: LatentSpace, targets: np.ndarray, index: TermIndex, min_cosine: float
 ) -> Iterator[_Candidates]:
-    """Every pair of a passage and a probe that is close enough, a bounded number at a time."""
+    """Every passage and probe that are close or may share enough, a bounded number at a time."""
     halves = space.project(passages.halves)
     step = max(1, _COSINES_AT_ONCE // max(len(targets), 1))
     for first in range(0, len(passages.firsts), step):
         firsts = passages.firsts[first : first + step]
         cosines = (unit_rows(halves[firsts] + halves[firsts + 1]) @ targets.T).ravel()
-        close = np.flatnonzero(cosines >= min_cosine)
+        may_hold = index.may_hold(passages.whole(slice(first, first + step))).ravel()
+        close = np.flatnonzero((cosines >= min_cosine) | may_hold)
         for start in range(0, len(close), _CANDIDATES_AT_ONCE):
             some = close[start : start + _CANDIDATES_AT_ONCE]
             yield first + some // len(targets), some % len(targets), cosines[some]
@@ -207,13 +221,12 @@ def _with_enough_words(
     settings: Settings,
 ) -> Iterator[_Candidates]:
     """Skip pairs that share too little even in any order. This is cheap, and loses no leak."""
-    least = min(settings.min_overlap, settings.min_overlap_with_answer) - 1e-3
     may_hold = np.zeros((len(passages.firsts), _SIGNATURE_SIZE), bool)
     np.put_along_axis(may_hold, passages.whole() % _SIGNATURE_SIZE, True, axis=1)
     for chosen, asked, cosines in candidates:
         terms = probes.terms[asked]
         shared = (idf[terms] * may_hold[chosen[:, None], terms % _SIGNATURE_SIZE]).sum(axis=1)
-        if (possible := shared >= least * idf[terms].sum(axis=1)).any():
+        if (possible := shared >= settings.least_share * idf[terms].sum(axis=1)).any():
             yield chosen[possible], asked[possible], cosines[possible]
 
 
@@ -228,11 +241,9 @@ def _verify(
 ) -> list:
     """Row, item id, start, end, cosine, overlap and answer check of each verified leak."""
     terms, offered = probes.terms[asked], passages.whole(chosen)
-    shares = [
-        heaviest_common_subsequence(terms, weights, offered) / weights.sum(axis=1)
-        for weights in (idf[terms], np.sign(terms).astype(np.float32))
-    ]
-    overlaps = np.minimum(*shares).astype(float).round(4)
+    overlaps = _overlaps(terms, offered, idf)
+    unlike = (overlaps >= settings.least_share) & (cosines < settings.min_cosine)
+    overlaps[unlike] = _overlaps_in_windows(terms[unlike], offered[unlike], idf)
     words, items = passages.words, probes.items[asked]
     rows, firsts = passages.rows[chosen], passages.first_words[chosen]
     ends = np.minimum(firsts + 2 * STRIDE, words.bounds[rows + 1])
@@ -256,6 +267,26 @@ def _verify(
     ]
 
 
+def _overlaps(terms: np.ndarray, offered: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    shares = [
+        heaviest_common_subsequence(terms, weights, offered) / weights.sum(axis=1)
+        for weights in (idf[terms], np.sign(terms).astype(np.float32))
+    ]
+    return np.minimum(*shares).astype(float).round(4)
+
+
+def _overlaps_in_windows(terms: np.ndarray, offered: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """The best overlap of each probe with any stretch of its passage that is twice as long."""
+    lengths, best = np.count_nonzero(terms, axis=1), np.zeros(len(terms))
+    for length in np.unique(lengths):
+        some = lengths == length
+        windows = sliding_window_view(offered[some], 2 * length, axis=1)
+        repeated = terms[some, :length].repeat(windows.shape[1], axis=0)
+        overlaps = _overlaps(repeated, windows.reshape(len(repeated), -1), idf)
+        best[some] = overlaps.reshape(windows.shape[:2]).max(axis=1)
+    return best
+
+
 def _contains(terms: np.ndarray, phrase: np.ndarray) -> bool:
     if len(terms) < len(phrase):
         return False

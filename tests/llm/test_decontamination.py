@@ -18,6 +18,7 @@ from docledger.llm.decontamination import (
     heaviest_common_subsequence,
 )
 from docledger.llm.latent_space import Passages, fit_latent_space
+from docledger.llm.term_index import TermIndex
 from tests.llm.corpus import ODD_ROWS, documents, prose
 
 TERMS = st.lists(st.integers(1, 4), min_size=1, max_size=8)
@@ -78,6 +79,37 @@ def test_recall_against_verifying_every_pair(spark):
     assert len(exhaustive) > 140 and len(indexed) >= 0.97 * len(exhaustive)
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(TERMS, min_size=1, max_size=5), TERMS, st.floats(0, 1))
+def test_the_index_finds_every_probe_that_shares_enough(probes, passage, share):
+    idf = np.array([0, 0.1, 1, 2.5, 9], np.float32)
+    terms = np.array([probe + [0] * (8 - len(probe)) for probe in probes])
+    shares = (idf[terms] * np.isin(terms, passage)).sum(axis=1) / idf[terms].sum(axis=1)
+    found = TermIndex.of(terms, idf, share - 1e-3).may_hold(np.array([passage]))[0]
+    assert found[shares >= share].all()
+
+
+def test_short_items_of_a_large_benchmark_are_all_found(spark):
+    items = [prose(5000 + n, 5 + n % 40) for n in range(4000)]
+    rows = [(n, hidden(n, items[n])) for n in range(200)]
+    rows += [(n, hidden(n, reworded(items[n], 6))) for n in range(200, 400) if n % 40 >= 10]
+    leaks = find_leaks(documents(spark, rows), benchmark_of(spark, items)).collect()
+    assert {leak.doc_id for leak in leaks if leak.doc_id == leak.item_id} == set(dict(rows))
+
+
+def test_words_far_apart_count_only_in_a_passage_that_resembles_the_item(spark):
+    words = [f"word{n}" for n in range(6)]
+    rows = [(gap, f" {prose(gap, gap)} ".join(words) + f" {prose(99, 60)}") for gap in (0, 1, 9)]
+    benchmark = benchmark_of(spark, [" ".join(words)])
+
+    def overlaps(min_cosine):
+        leaks = find_leaks(documents(spark, rows), benchmark, Settings(min_cosine=min_cosine))
+        return {leak.doc_id: leak.overlap for leak in leaks.collect()}
+
+    assert overlaps(min_cosine=2) == {0: 1, 1: 1}
+    assert overlaps(min_cosine=-2) == {0: 1, 1: 1, 9: 1}
+
+
 def test_a_loose_paraphrase_counts_only_with_its_answer(spark):
     question = " ".join(f"word{n}" for n in range(25))
     columns = "item_id long, text string, solution string"
