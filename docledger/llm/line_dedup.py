@@ -3,12 +3,15 @@
 A run counts if it has ``min_lines`` lines or ``min_words`` words, and a *window* is such a run of
 at most ``min_lines`` lines. The line with the least hash in a window is a fingerprint, so two
 occurrences of a run always share one (Schleimer, Wilkerson and Aiken, 2003). Only fingerprints are
-shuffled. Those that meet another are extended to the left and to the right.
+shuffled for this. Those that meet another are extended to the left and to the right.
 
 An extension is compared with all earlier positions at once, by grouping on its hash, so a line that
 a million documents share costs a million rows and no pairs. It need not outgrow a window, since the
 next fingerprint of a longer run lies within that distance and carries the match on.
 
+A shorter run counts if ``min_documents`` documents hold it, as menus and footers do. It need not
+contain a fingerprint, so such runs are counted apart, by their hashes.
+
 Everything here is a built-in Spark function.
 """
 
@@ -24,10 +27,14 @@ from docledger.sources.scratch import scratch_table
 
 MIN_LINES = 3
 MIN_WORDS = 50
+MIN_DOCUMENTS = 100
 
 
 def remove_repeated_lines(
-    documents: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS
+    documents: DataFrame,
+    min_lines: int = MIN_LINES,
+    min_words: int = MIN_WORDS,
+    min_documents: int = MIN_DOCUMENTS,
 ) -> DataFrame:
     """All rows and columns of ``documents``, with later occurrences of runs cut from ``text``.
 
@@ -40,7 +47,7 @@ def remove_repeated_lines(
     a text that is wholly repeated becomes empty. Texts of any length are read whole.
     """
     removals = (
-        repeated_windows(documents, min_lines, min_words)
+        repeated_windows(documents, min_lines, min_words, min_documents)
         .select("document", F.explode(F.sequence("first_line", "last_line")).alias("line"))
         .groupBy("document")
         .agg(F.sort_array(F.collect_set("line")).alias("removed"))
@@ -59,14 +66,17 @@ def remove_repeated_lines(
 
 
 def repeated_windows(
-    documents: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS
+    documents: DataFrame,
+    min_lines: int = MIN_LINES,
+    min_words: int = MIN_WORDS,
+    min_documents: int = MIN_DOCUMENTS,
 ) -> DataFrame:
     """Windows seen before: ``document``, ``first_line``, ``last_line`` and ``source_doc_id``.
 
     They overlap, and together cover exactly the later occurrences of all runs that count.
     """
-    if min_lines < 1 or min_words < 1:
-        raise ValueError("min_lines and min_words must be at least 1")
+    if min(min_lines, min_words, min_documents) < 1:
+        raise ValueError("min_lines, min_words and min_documents must be at least 1")
     reach = max(min_lines - 1, 1)
     lines = _with_neighbours(scratch_table(_hashed_lines(documents)), reach)
     windows = _windows_around(reach, min_lines, min_words)
@@ -79,8 +89,16 @@ def repeated_windows(
         matched.select("document", F.inline(F.array(*windows))).dropna().drop("least")
     )
     position = F.struct("document", "first_line")
+    widespread = in_shared_groups(
+        _short_runs(lines, reach, min_words),
+        "content",
+        "document",
+        earliest=F.min(position),
+        holders=F.count_distinct("document"),
+    ).where(F.col("holders") >= min_documents)
     return (
         in_shared_groups(extended, "content", "document", earliest=F.min(position))
+        .unionByName(widespread.drop("holders"))
         .where(position > F.col("earliest"))
         .withColumn("source_doc_id", F.col("earliest.document.doc_id"))
         .select("document", "first_line", "last_line", "source_doc_id")
@@ -128,3 +146,23 @@ def _windows_around(reach: int, min_lines: int, min_words: int) -> list[Column]:
             )
             windows.append(F.when(words >= (min_words if len(lines) < min_lines else 0), window))
     return windows
+
+
+def _short_runs(lines: DataFrame, reach: int, min_words: int) -> DataFrame:
+    """Single lines, and pairs around blank lines, of under ``min_words`` words.
+
+    These cover any longer run together with its blank lines, and are at least as widespread.
+    """
+    line, following = F.col("near")[reach], F.col("near")[reach + 1]
+
+    def run(*parts: Column) -> Column:
+        words = functools.reduce(operator.add, [part["words"] for part in parts])
+        window = F.struct(
+            F.xxhash64(*[part["hash"] for part in parts], words).alias("content"),
+            parts[0]["number"].alias("first_line"),
+            parts[-1]["number"].alias("last_line"),
+        )
+        return F.when(words < min_words, window)
+
+    around_blanks = F.when(following["number"] > line["number"] + 1, run(line, following))
+    return lines.select("document", F.inline(F.array(run(line), around_blanks))).dropna()

@@ -12,7 +12,13 @@ from tests.comparison import final_plan
 from tests.llm.corpus import ODD_ROWS, documents, prose
 
 
+def runs_of(text):
+    lines = tuple(line.strip() for line in text.split("\n") if line.strip())
+    return {lines[first:end] for end in range(len(lines) + 1) for first in range(end)}
+
+
 def removed_by_brute_force(texts, min_lines, min_words):
+    holders = Counter(run for text in texts for run in runs_of(text))
     seen, result = set(), []
     for text in texts:
         lines = [(n, line.strip()) for n, line in enumerate(text.split("\n")) if line.strip()]
@@ -21,7 +27,7 @@ def removed_by_brute_force(texts, min_lines, min_words):
             for last in range(first, len(lines)):
                 run = tuple(line for _, line in lines[first : last + 1])
                 counts = len(run) >= min_lines or len(" ".join(run).split()) >= min_words
-                if counts and run in seen:
+                if (counts or holders[run] >= 100) and run in seen:
                     removed.update(range(lines[first][0], lines[last][0] + 1))
                 seen.add(run)
         result.append(sorted(removed))
@@ -47,11 +53,20 @@ def test_a_much_shared_passage_stays_only_in_the_first_document(spark, folder_of
     rows = [(n, f"Home\n{prose(n, 20)}\n{passage}\n{prose(-n, 21)}") for n in range(1, 300)]
     result = queries.line_dedup(spark, folder_of(rows)).orderBy("doc_id").collect()
     assert result[0].text == rows[0][1]
-    assert [row.text for row in result[1:]] == [t.replace(passage + "\n", "") for _, t in rows[1:]]
+    own_lines = [f"{prose(n, 20)}\n{prose(-n, 21)}" for n, _ in rows[1:]]
+    assert [row.text for row in result[1:]] == own_lines
     sources = repeated_windows(documents(spark, rows)).select("source_doc_id").distinct()
     assert sources.collect() == [(1,)]
 
 
+def test_a_short_run_goes_once_a_hundred_documents_hold_it(spark):
+    rows = [(n, f"Menu\n\nLog in\ntop {n}\nFooter\nend {n}") for n in range(99)]
+    rows += [(99, "Menu\n\nLog in"), rows[5], (100, "\n".join(f"Yes\n{n}" for n in range(200)))]
+    result = remove_repeated_lines(documents(spark, rows)).collect()
+    expected = [(n, [0, 1, 2] if 0 < n < 100 else []) for n, _ in rows]
+    assert sorted((row.doc_id, row.removed_lines) for row in result) == sorted(expected)
+
+
 def test_odd_rows_and_extra_columns_pass_unchanged_without_python(spark, stored_plans):
     plans = stored_plans(line_dedup)
     given = documents(spark, [*ODD_ROWS, (9999, dict(ODD_ROWS)[9006]), (1, "same\n" * 50_000)])
