@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docledger.llm.batches import Words, bounded, enumerate_runs, offsets_of, split_terms
-from docledger.sources.scratch import scratch_table
+from docledger.sources.filesystem import FileSystem
+from docledger.sources.scratch import new_folder
 
 STRIDE = 32
 
@@ -23,9 +24,11 @@ MAX_COLUMNS = 1 << 15
 
 _OVERSAMPLING = 10
 _POWER_PASSES = 3
-_PASSAGES_PER_FIT_TASK = 4_000
+_FIT_TASKS_PER_CORE = 2
 _COLUMNS_PER_STRIP = 256
 _ROWS_IN_CACHE = 32
+_ROWS_PER_TILE = 64
+_BLOCK = {"sizes": np.uint8, "terms": np.int32, "counts": np.uint8}
 
 
 @dataclass(frozen=True)
@@ -90,55 +93,83 @@ def fit_latent_space(
 ) -> LatentSpace:
     """The space that best describes the ``text`` of ``focus`` and of ``corpus``, weighted equally.
 
-    Term frequencies are counted over all passages of the corpus. The singular vectors are fitted on
-    all of ``focus`` and on about ``fit_passages`` passages of the corpus, drawn by the hash of
-    their text. Copies of a drawn text count once, or one of them could burst that bound.
+    Term frequencies and singular vectors both come from every passage of every row. The texts are
+    read once, and the passes of the fit read their term counts from scratch space. The fit takes at
+    most one task per ``fit_passages`` passages, which changes only the speed.
     """
-    n_passages, frequencies = _passage_frequencies(corpus, vocabulary)
-    idf = np.log((n_passages + 2) / (frequencies + 1)).astype(np.float32)
-    idf[0] = 0
-    share = min(1.0, fit_passages / max(n_passages, 1))
-    is_drawn = F.shiftrightunsigned(F.xxhash64("text"), 11) < share * 2.0**53
-    drawn = corpus.select("text").where(is_drawn).distinct()
-    n_focus, _ = _passage_frequencies(focus, vocabulary)
-    weighted = drawn.select("text", F.lit(1 / max(share * n_passages, 1)).alias("weight")).union(
-        focus.select("text", F.lit(1 / max(n_focus, 1)))
-    )
-    tasks = 1 + int(share * n_passages + n_focus) // _PASSAGES_PER_FIT_TASK
-    sample = scratch_table(weighted.repartition(tasks))
-
-    shape = min(len(idf), MAX_COLUMNS), rank + _OVERSAMPLING
-    image = np.random.default_rng(0).standard_normal(shape, np.float32)
-    for _ in range(_POWER_PASSES + 1):
-        frame = np.linalg.qr(image).Q
-        image = _gram_product(sample, vocabulary, idf, frame)
+    spark = corpus.sparkSession
+    folder = new_folder(spark)
+    try:
+        counted = _store_counts(corpus, vocabulary, f"{folder}/corpus")
+        focused = _store_counts(focus, vocabulary, f"{folder}/focus")
+        n_passages, frequencies = _passage_frequencies(counted, len(vocabulary) + 1)
+        n_focus, _ = _passage_frequencies(focused, len(vocabulary) + 1)
+        idf = np.log((n_passages + 2) / (frequencies + 1)).astype(np.float32)
+        idf[0] = 0
+        weighted = counted.withColumn("weight", F.lit(1 / max(n_passages, 1))).union(
+            focused.withColumn("weight", F.lit(1 / max(n_focus, 1)))
+        )
+        # Every task sends a whole partial product, so their number must not grow with the corpus.
+        most_tasks = _FIT_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+        matrix = weighted.coalesce(min(1 + (n_passages + n_focus) // fit_passages, most_tasks))
+
+        shape = min(len(idf), MAX_COLUMNS), rank + _OVERSAMPLING
+        image = np.random.default_rng(0).standard_normal(shape, np.float32)
+        for _ in range(_POWER_PASSES + 1):
+            frame = np.linalg.qr(image).Q
+            image = _gram_product(matrix, idf, frame)
+    finally:
+        FileSystem(spark, folder).remove_folder(folder)
     energies, rotation = np.linalg.eigh(frame.T @ image)
     scales = np.maximum(energies[-rank:], 1 / max(n_focus, 1)) ** -0.5
     return LatentSpace(idf, frame @ (rotation[:, -rank:] * scales))
 
 
-def _passage_frequencies(corpus: DataFrame, vocabulary: pa.Array) -> tuple[int, np.ndarray]:
-    """The number of passages, and in how many of them each term occurs."""
-    size = len(vocabulary) + 1
+def _store_counts(texts: DataFrame, vocabulary: pa.Array, path: str) -> DataFrame:
+    """The sparse matrix of passages and terms, with a block of passages in each row.
+
+    A block has the number of distinct terms of each passage, those ``terms`` and their ``counts``.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(size, np.int64)
         for batch in bounded(batches):
             terms = np.sort(Passages.of(batch["text"], vocabulary).whole())
-            counts += np.bincount(terms[np.diff(terms, prepend=0) > 0], minlength=size)
-            counts[0] += len(terms)
+            is_first = np.diff(terms, prepend=np.int32(0)) > 0
+            is_last = (np.diff(terms, append=np.int32(0)) != 0) & (terms > 0)
+            counts = np.flatnonzero(is_last) - np.flatnonzero(is_first) + 1
+            block = zip([is_first.sum(axis=1), terms[is_first], counts], _BLOCK.values())
+            packed = [[values.astype(kind).tobytes()] for values, kind in block]
+            yield pa.record_batch(packed, list(_BLOCK))
+
+    columns = ", ".join(f"{name} binary" for name in _BLOCK)
+    texts.select("text").mapInArrow(count, columns).write.parquet(path)
+    return texts.sparkSession.read.schema(columns).parquet(path)
+
+
+def _blocks(batch: pa.RecordBatch) -> Iterator[list[np.ndarray]]:
+    for row in range(len(batch)):
+        yield [np.frombuffer(batch[name][row].as_py(), kind) for name, kind in _BLOCK.items()]
+
+
+def _passage_frequencies(matrix: DataFrame, size: int) -> tuple[int, np.ndarray]:
+    """The number of passages, and in how many of them each of ``size`` terms occurs."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(size, np.int64)
+        for batch in batches:
+            for sizes, terms, _ in _blocks(batch):
+                counts += np.bincount(terms, minlength=size)
+                counts[0] += len(sizes)
         yield pa.record_batch([np.flatnonzero(counts), counts[counts > 0]], ["term", "count"])
 
-    counted = corpus.select("text").mapInArrow(count, "term long, count long")
+    counted = matrix.mapInArrow(count, "term long, count long")
     totals = counted.groupBy("term").agg(F.sum("count").alias("count")).toArrow()
     frequencies = np.zeros(size, np.int64)
     frequencies[totals["term"].to_numpy()] = totals["count"].to_numpy()
     return int(frequencies[0]), frequencies
 
 
-def _gram_product(
-    sample: DataFrame, vocabulary: pa.Array, idf: np.ndarray, frame: np.ndarray
-) -> np.ndarray:
+def _gram_product(matrix: DataFrame, idf: np.ndarray, frame: np.ndarray) -> np.ndarray:
     """``A.T @ A @ frame``, where the weighted rows of ``A`` are unit-length TF-IDF passages.
 
     Each task multiplies its own rows. The partial products are added up in strips of columns.
@@ -146,16 +177,10 @@ def _gram_product(
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         product = np.zeros(frame.shape, np.float32)
-        for batch in bounded(batches):
-            passages = Passages.of(batch["text"], vocabulary)
-            terms = np.sort(passages.whole())
-            columns, values = terms % len(frame), _unit_tf_idf(terms, idf)
-            weights = batch["weight"].to_numpy()[passages.rows, None]
-            images = _weighted_sums(columns, values, frame) * weights
-            rows, places = np.nonzero(values)
-            columns, values = columns[rows, places].astype(np.intp), values[rows, places]
-            for axis, image in enumerate(images.T):
-                product[:, axis] += np.bincount(columns, values * image[rows], len(frame))
+        for batch in batches:
+            for block, weight in zip(_blocks(batch), batch["weight"].to_pylist()):
+                for columns, tile in _unit_tf_idf(*block, idf, len(frame)):
+                    product[columns] += tile.T @ (tile @ frame.take(columns, axis=0) * weight)
         firsts = range(0, len(frame), _COLUMNS_PER_STRIP)
         strips = [product[first : first + _COLUMNS_PER_STRIP].tobytes() for first in firsts]
         yield pa.record_batch([list(firsts), strips], ["first", "strip"])
@@ -165,7 +190,7 @@ def _gram_product(
         return pa.table([parts["first"][:1], [total.tobytes()]], parts.column_names)
 
     columns = "first long, strip binary"
-    strips = sample.mapInArrow(multiply, columns).groupBy("first").applyInArrow(add, columns)
+    strips = matrix.mapInArrow(multiply, columns).groupBy("first").applyInArrow(add, columns)
     product = np.zeros(frame.shape, np.float32)
     for first, strip in strips.collect():
         values = np.frombuffer(strip, np.float32).reshape(-1, frame.shape[1])
@@ -173,14 +198,23 @@ def _gram_product(
     return product
 
 
-def _unit_tf_idf(sorted_terms: np.ndarray, idf: np.ndarray) -> np.ndarray:
-    """What each word adds to its passage's vector. Repeat k adds 2k + 1 to a squared count."""
-    places = np.arange(sorted_terms.shape[1])
-    is_new = np.diff(sorted_terms, prepend=-1) > 0
-    repeats = places - np.maximum.accumulate(places * is_new, axis=1)
-    values = idf[sorted_terms]
-    lengths = np.sqrt(((2 * repeats + 1) * values**2).sum(axis=1, keepdims=True))
-    return (values / np.maximum(lengths, 1e-12)).astype(np.float32)
+def _unit_tf_idf(
+    sizes: np.ndarray, terms: np.ndarray, counts: np.ndarray, idf: np.ndarray, width: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The vectors of a few passages at a time: the columns that they use, and a dense tile."""
+    rows, bounds = np.repeat(np.arange(len(sizes)), sizes), offsets_of(sizes)
+    columns, values = (terms % width).astype(np.intp), idf[terms] * counts
+    values /= np.maximum(np.sqrt(np.bincount(rows, values**2)), 1e-12)[rows]
+    places = np.zeros(width, np.intp)
+    for first in range(0, len(sizes), _ROWS_PER_TILE):
+        some = slice(bounds[first], bounds[min(first + _ROWS_PER_TILE, len(sizes))])
+        is_used = np.zeros(width, bool)
+        is_used[columns[some]] = True
+        used = np.flatnonzero(is_used)
+        places[used] = np.arange(len(used))
+        tile = np.zeros(_ROWS_PER_TILE * len(used), np.float32)
+        np.add.at(tile, (rows[some] - first) * len(used) + places[columns[some]], values[some])
+        yield used, tile.reshape(_ROWS_PER_TILE, len(used))
 
 
 def _weighted_sums(columns: np.ndarray, values: np.ndarray, matrix: np.ndarray) -> np.ndarray:

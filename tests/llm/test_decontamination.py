@@ -65,6 +65,16 @@ def test_the_randomised_svd_captures_nearly_what_the_exact_one_does(spark):
     assert np.sum((matrix @ directions) ** 2) > 0.9 * np.sum(exact**2)
 
 
+def test_every_text_shapes_the_space_however_the_fit_is_divided(spark):
+    texts = [f"left{n} right{n} right{n}" for n in range(40)]
+    vocabulary = split_terms(pa.array(texts)).values.unique()
+    corpus, focus = documents(spark, enumerate(texts)), documents(spark, [(0, texts[0])])
+    space = fit_latent_space(corpus, focus, vocabulary, rank=40, fit_passages=4)
+    passages = np.hstack([np.zeros((40, 1)), np.kron(np.eye(40), [1, 2])]) / np.sqrt(5)
+    directions = space.basis / np.linalg.norm(space.basis, axis=0)
+    assert np.allclose(np.linalg.norm(passages @ directions, axis=1), 1, atol=1e-4)
+
+
 def test_recall_against_verifying_every_pair(spark):
     items = [prose(5000 + n, 15 + n % 60) for n in range(300)]
     rows = [(n, hidden(n, reworded(item, 4 + n % 9))) for n, item in enumerate(items[:150])]
