@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from docledger.llm import latent_space
 from docledger.sources.scratch import scratch_table
 from tests.llm.corpus import ODD_ROWS, documents, prose, token_ids
 
@@ -44,6 +45,21 @@ def test_every_decision_takes_effect(spark, folder_of):
     assert dict(lengths.collect()) == dict(zip(expected, map(len, token_ids(expected.values(), 1))))
 
 
+def test_decontamination_fits_on_every_passage_of_a_large_corpus(spark, folder_of, monkeypatch):
+    multiply, fitted = latent_space._gram_product, []
+
+    def record(matrix, *arguments):
+        fitted.append(matrix.agg(F.sum(F.length("sizes"))).first()[0])
+        return multiply(matrix, *arguments)
+
+    monkeypatch.setattr(latent_space, "_gram_product", record)
+    item = prose(-1, 30, 99)
+    docs = documents(spark, [(-1, item), *((n, f"note {n}") for n in range(50_000))])
+    kept = corpus_pipeline.decontamination(spark, docs, folder_of([], benchmark=[item]))
+    assert kept.agg(F.count("*"), F.min("doc_id")).first() == (50_000, 0)
+    assert fitted == [50_002] * 4
+
+
 @pytest.mark.parametrize(
     ("name", "lost"),
     [
