@@ -38,6 +38,10 @@ class Handover:
             return stream
         return stream.join(self._read_seen(), key, "left_anti").select(*stream.columns)
 
+    def seen_paths(self) -> DataFrame | None:
+        """The paths that the versions before had; ``None`` if nothing is taken over."""
+        return self._read_seen().select(PATH) if self.is_prepared() else None
+
     def with_carried(self, stream: DataFrame, bytes_per_batch: int) -> DataFrame:
         """``stream`` and the rows that are carried over."""
         if not self.is_prepared():

@@ -20,6 +20,7 @@ from docledger.session import stream_session
 from docledger.sources.datasets import Dataset
 from docledger.sources.filesystem import write_marked
 from docledger.sources.folder import read_folder
+from docledger.sources.listing import is_mounted, stream_listed
 from docledger.sources.vocabulary import Vocabulary
 from docledger.sources.warehouse import Warehouse
 from docledger.streaming.trigger import run_until_idle
@@ -72,9 +73,8 @@ class DocumentJob:
         names = list(TABLES)
         available = names[max(map(names.index, self.given), default=-1) + 1 :]
         self.tables = _selected(available if tables is None else tables, available)
-        self.warehouse = Warehouse(
-            stream_session(spark, _MANY_FILES), target.database, target.storage_path
-        )
+        session = stream_session(spark, _MANY_FILES)
+        self.warehouse = Warehouse(session, target.database, target.storage_path)
 
     def update(self, through: str | None = None, only_if_new: bool = True) -> None:
         """Process what is new, and replace the gold tables. Stop after table ``through`` if given.
@@ -273,11 +273,11 @@ class DocumentJob:
 
     def _new_rows(self, table: Table, folder: str) -> DataFrame:
         if table.name not in _CARRIED:
-            return self._derive(table, streaming=True)
+            return self._derive(table, folder)
         handover = Handover(self.warehouse.spark, folder)
         if handover.is_prepared():
             handover = Handover(stream_session(self.warehouse.spark, _WIDE_ROWS), folder)
-        arrivals = self._input(*table.inputs, streaming=True)
+        arrivals = self._input(*table.inputs, folder)
         if table.name == _FILES:
             rows = handover.unseen(self._without_erased(table.build(arrivals, self.settings)))
             if self.settings.deduplicate_content:
@@ -336,7 +336,7 @@ class DocumentJob:
             for name in table.inputs:
                 if name in written:
                     written[name].result()
-            rows = self._derive(table, streaming=False)
+            rows = self._derive(table, None)
             lease.confirm()
             self.warehouse.replace(table.name, rows)
             lease.confirm()
@@ -351,27 +351,35 @@ class DocumentJob:
         for future in written.values():
             future.result()
 
-    def _derive(self, table: Table, streaming: bool) -> DataFrame:
-        inputs = [self._input(name, streaming) for name in table.inputs]
+    def _derive(self, table: Table, sink: str | None) -> DataFrame:
+        """A stream for the version in the folder ``sink``, or without one all rows at once."""
+        inputs = [self._input(name, sink) for name in table.inputs]
         if table.name == _HEADERS:
             return table.build(*inputs, self.settings, self.warehouse.snapshot(CORRECTIONS))
         return table.build(*inputs) if table in GOLD_TABLES else table.build(*inputs, self.settings)
 
-    def _input(self, name: str, streaming: bool) -> DataFrame:
-        session = self.warehouse.spark
+    def _input(self, name: str, sink: str | None) -> DataFrame:
+        session, streaming = self.warehouse.spark, sink is not None
         if name == WATCHED_FOLDER:
-            return read_folder(
-                session,
-                self.target.source_path,
-                self.settings.extensions,
-                streaming=streaming,
-                files_per_batch=self.settings.files_per_batch,
-            )
+            return self._watched_files(sink)
         if name in self.given:
             return self.given[name].stream(session) if streaming else self.given[name].read(session)
         if name in self.tables:
             return self.stream(name) if streaming else self.warehouse.read(name)
-        return self._derive(TABLES[name], streaming)
+        return self._derive(TABLES[name], sink)
+
+    def _watched_files(self, sink: str | None) -> DataFrame:
+        """A version that Spark's file source began keeps it, since only that knows its progress."""
+        session, files, source = self.warehouse.spark, self.warehouse.files, self.target.source_path
+        extensions, limit = self.settings.extensions, self.settings.files_per_batch
+        if sink is None:
+            return read_folder(session, source, extensions)
+        listing = f"{sink}/listing"
+        has_begun = files.exists(f"{sink}/progress") or files.exists(f"{sink}/model_progress")
+        if is_mounted(session, source) and (files.exists(listing) or not has_begun):
+            ingested = Handover(session, sink).seen_paths()
+            return stream_listed(session, source, listing, extensions, limit, ingested)
+        return read_folder(session, source, extensions, streaming=True, files_per_batch=limit)
 
     def _register(self, table: Table, schema: StructType) -> None:
         self.warehouse.register(table.name, schema, table.comment, table.quality)

@@ -79,6 +79,19 @@ def test_erased_documents_leave_no_content_and_never_come_back(spark, target):
     assert paths(restarted) == ["a.pdf", "c.pdf", "d.pdf", "order.pdf"]
 
 
+def test_an_erasure_does_not_read_ingested_files_again(spark, target):
+    job = DocumentJob(spark, target)
+    deliver(target, a_pdf=FIRST, order_pdf=ORDER)
+    job.update(through="bronze_documents")
+    job.erase(ids(spark, ORDER))
+    deliver(target, b_pdf=SECOND)
+    job.update(through="bronze_documents")
+    (listing,) = Path(target.storage_path).glob("bronze_documents/*/listing")
+    assert pq.read_table(listing)["path"].to_pylist() == [b"b.pdf"]
+    stored = job.read("bronze_documents").collect()
+    assert sorted(row.source_file_path for row in stored) == ["a.pdf", "b.pdf"]
+
+
 def test_what_others_wrote_is_listed_and_left_in_place(spark, target):
     settings = Settings(deduplicate_content=True, model=LabelMatcher(Vocabulary.plain_english()))
     deliver(target, b_pdf=FIRST, order_pdf=ORDER)
