@@ -50,3 +50,13 @@ def test_a_table_begun_without_a_listing_ingests_no_path_twice(spark, tmp_path,
     deliver(job.target, a_pdf=b"changed", b_pdf=b"second")
     job.update()
     assert in_order(job.read(BRONZE), "document_content") == [b"first", b"second"]
+
+
+def test_each_target_has_a_listing_of_its_own(spark, tmp_path):
+    prod, dev = (bronze_job(spark, tmp_path / name) for name in ("listed_prod", "listed_dev"))
+    deliver(prod.target, a_pdf=b"prod", b_pdf=b"only prod")
+    deliver(dev.target, a_pdf=b"dev")
+    prod.update()
+    dev.update()
+    assert (listed(prod), listed(dev)) == (["a.pdf", "b.pdf"], ["a.pdf"])
+    assert in_order(dev.read(BRONZE), "document_content") == [b"dev"]
