@@ -59,7 +59,8 @@ def stream_session(spark: SparkSession, defaults: Mapping[str, str] | None = Non
 
     Whatever the caller has set explicitly wins over the tuning and over ``defaults``.
     """
-    tuning = _STREAM_DEFAULTS | (_single_machine_tuning(spark) if is_local(spark) else {})
+    tune = _single_machine_tuning if is_local(spark) else _cluster_tuning
+    tuning = _STREAM_DEFAULTS | tune(spark)
     session = spark.newSession()
     inherited = session.conf.getAll
     for key, value in {**tuning, **(defaults or {}), **spark.conf.getAll}.items():
@@ -75,6 +76,12 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def _cluster_tuning(spark: SparkSession) -> dict[str, str]:
+    # Even an idle run looks up the files of its last batch again, by default in up to 10,000 tasks.
+    tasks = max(4 * spark.sparkContext.defaultParallelism, 64)
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)}
+
+
 def _single_machine_tuning(spark: SparkSession) -> dict[str, str]:
     cores = str(spark.sparkContext.defaultParallelism)
     return {

@@ -60,3 +60,19 @@ def test_each_target_has_a_listing_of_its_own(spark, tmp_path):
     dev.update()
     assert (listed(prod), listed(dev)) == (["a.pdf", "b.pdf"], ["a.pdf"])
     assert in_order(dev.read(BRONZE), "document_content") == [b"dev"]
+
+
+def test_the_progress_of_a_stream_grows_with_its_batches_and_not_its_files(spark, tmp_path):
+    job = bronze_job(spark, tmp_path)
+    for files in (20, 50, 50):
+        deliver(job.target, **{f"{number}_pdf": b"content" for number in range(files)})
+        job.update()
+    records = Path(job.target.storage_path).glob(f"{BRONZE}/*/progress/sources/0/[0-9]*")
+    assert [record.read_text().count('"path"') for record in records] == [1, 1]
+    assert job.read(BRONZE).count() == 50
+
+
+def test_a_cluster_looks_up_a_batch_of_files_in_few_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("docledger.session.is_local", lambda _: False)
+    settings = bronze_job(spark, tmp_path).warehouse.spark.conf
+    assert settings.get("spark.sql.sources.parallelPartitionDiscovery.parallelism") == "64"
