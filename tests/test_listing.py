@@ -76,3 +76,15 @@ def test_a_cluster_looks_up_a_batch_of_files_in_few_tasks(spark, tmp_path, monke
     monkeypatch.setattr("docledger.session.is_local", lambda _: False)
     settings = bronze_job(spark, tmp_path).warehouse.spark.conf
     assert settings.get("spark.sql.sources.parallelPartitionDiscovery.parallelism") == "64"
+
+
+def test_a_full_refresh_lists_the_folder_as_it_is_now(spark, tmp_path):
+    job = bronze_job(spark, tmp_path)
+    deliver(job.target, a_pdf=b"old", gone_pdf=b"gone")
+    job.update()
+    Path(job.target.source_path, "gone.pdf").unlink()
+    deliver(job.target, a_pdf=b"new", b_pdf=b"added")
+    job.refresh_all()
+    job.update()
+    assert listed(job) == ["a.pdf", "b.pdf"]
+    assert in_order(job.read(BRONZE), "document_content") == [b"new", b"added"]
