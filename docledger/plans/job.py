@@ -41,6 +41,15 @@ _MANY_FILES = {
     "parquet.page.size.row.check.min": "1",
 }
 
+# These values hardly ever repeat, so Parquet would hash each into a dictionary for nothing.
+_WITHOUT_DICTIONARIES = {
+    f"parquet.enable.dictionary#{column}": "false"
+    for column in (
+        "source_file_path", "source_file_name", "document_content", "extracted_document",
+        "parsed_document.elements.list.element.text", "line_items.list.element.value",
+    )
+}
+
 # A bronze row is a whole file, so the usual 4096 rows at a time would not fit in memory.
 _WIDE_ROWS = {"spark.sql.parquet.columnarReaderBatchSize": "32"}
 
@@ -73,7 +82,7 @@ class DocumentJob:
         names = list(TABLES)
         available = names[max(map(names.index, self.given), default=-1) + 1 :]
         self.tables = _selected(available if tables is None else tables, available)
-        session = stream_session(spark, _MANY_FILES)
+        session = stream_session(spark, _MANY_FILES | _WITHOUT_DICTIONARIES)
         self.warehouse = Warehouse(session, target.database, target.storage_path)
 
     def update(self, through: str | None = None, only_if_new: bool = True) -> None:

@@ -10,6 +10,7 @@ from dataclasses import replace
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -153,6 +154,19 @@ def test_a_refresh_touches_only_its_tables_and_the_next_update_carries_it_on(spa
         job.refresh(["silver_docs"])
 
 
+def test_payloads_are_stored_without_a_dictionary(spark, target):
+    deliver(target, **{f"{number}_pdf": invoice_file("I-1") for number in range(40)})
+    DocumentJob(spark, target, tables=["silver_documents"]).update()
+    stored = max(Path(target.storage_path).glob("*/*/rows/*.parquet"), key=os.path.getsize)
+    group = pq.read_metadata(stored).row_group(0)
+    columns = map(group.column, range(group.num_columns))
+    has_dictionary = {column.path_in_schema: column.has_dictionary_page for column in columns}
+    assert has_dictionary["validation_status"]
+    assert not has_dictionary["extracted_document"]
+    assert not has_dictionary["line_items.list.element.value"]
+    assert not has_dictionary["parsed_document.elements.list.element.text"]
+
+
 def test_a_full_refresh_reads_overwritten_files_but_keeps_the_models_answers(spark, target):
     asked = spark.sparkContext.accumulator(0)
 
