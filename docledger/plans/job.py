@@ -41,6 +41,10 @@ _MANY_FILES = {
     "parquet.page.size.row.check.min": "1",
 }
 
+# Spark aims at one task per core, but whole files never pack that evenly. The few tasks left over
+# would each run as long again while all other cores wait.
+_TASKS_PER_CORE = 4
+
 # These values hardly ever repeat, so Parquet would hash each into a dictionary for nothing.
 _WITHOUT_DICTIONARIES = {
     f"parquet.enable.dictionary#{column}": "false"
@@ -185,8 +189,8 @@ class DocumentJob:
     def stream(self, table: str) -> DataFrame:
         """A stored append table as a stream, in a session that is tuned for streams."""
         warehouse = self.warehouse
-        if table == _FILES:
-            session = stream_session(warehouse.spark, _WIDE_ROWS)
+        if tuning := self._short_tasks(table) | (_WIDE_ROWS if table == _FILES else {}):
+            session = stream_session(warehouse.spark, tuning)
             warehouse = Warehouse(session, warehouse.database, warehouse.root)
         return warehouse.stream(table, self.settings.bytes_per_batch)
 
@@ -201,6 +205,12 @@ class DocumentJob:
             {name: self.warehouse.quality(name) for name in names},
         )
 
+    def _short_tasks(self, table: str) -> dict[str, str]:
+        """No more than one per file, since cutting up a small file only adds tasks without rows."""
+        cores = self.spark.sparkContext.defaultParallelism
+        tasks = min(len(self.warehouse.read(table).inputFiles()), _TASKS_PER_CORE * cores)
+        return {"spark.sql.files.minPartitionNum": str(tasks)} if tasks > cores else {}
+
     def _lease(self) -> RunLease:
         return RunLease(
             self.warehouse.files,

@@ -4,6 +4,7 @@ import os
 import posixpath
 import uuid
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyarrow import fs
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 
 from docledger.sources.filesystem import FileSystem, task_file_system
 
+_REMEMBERED_FOLDERS = 10_000
+
 
 def unpack_files(files: DataFrame, folder: str) -> None:
     """Write each row of ``files`` to its ``path`` under ``folder``, over any file of that name.
@@ -26,9 +29,18 @@ def unpack_files(files: DataFrame, folder: str) -> None:
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         target, root = task_file_system(location)
+        make_folder = lru_cache(_REMEMBERED_FOLDERS)(target.create_dir)
+        # A file is written under a hidden name first, so that a running job never ingests half.
+        hidden = f".{uuid.uuid4().hex}"
         for batch in batches:
-            for file in batch.to_pylist():
-                _write_file(target, f"{root}/{file['path']}", file["content"], file["micros"])
+            for name, content, micros in zip(*batch.to_pydict().values()):
+                path = f"{root}/{name}"
+                parent = posixpath.dirname(path)
+                make_folder(parent)
+                if isinstance(target, fs.LocalFileSystem):
+                    _write_mounted(f"{parent}/{hidden}", path, content, micros)
+                else:
+                    _write_remote(target, f"{parent}/{hidden}", path, content)
         return iter(())
 
     inside = files.where(~F.col("path").rlike(r"(^|/)\.\.(/|$)"))
@@ -36,13 +48,14 @@ def unpack_files(files: DataFrame, folder: str) -> None:
     rows.mapInArrow(write, "path string").write.format("noop").mode("append").save()
 
 
-def _write_file(target: fs.FileSystem, path: str, content: bytes, micros: int) -> None:
-    """Write under a hidden name first, so that a running job never ingests half a file."""
-    parent = posixpath.dirname(path)
-    unfinished = f"{parent}/.{uuid.uuid4().hex}"
-    target.create_dir(parent)
+def _write_mounted(unfinished: str, path: str, content: bytes, micros: int) -> None:
+    with open(unfinished.encode(), "wb") as file:
+        file.write(content)
+    os.utime(file.name, ns=(micros * 1000, micros * 1000))
+    os.replace(file.name, path.encode())
+
+
+def _write_remote(target: fs.FileSystem, unfinished: str, path: str, content: bytes) -> None:
     with target.open_output_stream(unfinished, compression=None) as stream:
         stream.write(content)
-    if isinstance(target, fs.LocalFileSystem):
-        os.utime(unfinished, ns=(micros * 1000, micros * 1000))
     target.move(unfinished, path)

@@ -347,3 +347,12 @@ def test_another_file_format_feeds_a_stream_that_others_can_read(spark, target,
     maintain_vendor_spend(job.stream("silver_documents"), f"{tmp_path}/live")
     assert job.read("silver_documents").count() == 1
     assert ChangeTable.open(spark, f"{tmp_path}/live/result").read().first().total_spend == 100
+
+
+def test_a_delivery_of_several_batches_is_processed_in_several_tasks_per_core(spark, target):
+    cores = spark.sparkContext.defaultParallelism
+    deliver(target, **{f"{number}_pdf": invoice_file(f"I-{number}") for number in range(3 * cores)})
+    job = DocumentJob(spark, target, Settings(files_per_batch=cores), tables=HEADER_TABLES)
+    job.update()
+    for name in HEADER_TABLES:
+        assert len(job.read(name).inputFiles()) == job.read(name).count() == 3 * cores

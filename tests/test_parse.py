@@ -3,6 +3,7 @@
 import hashlib
 
 import pytest
+from pyarrow import fs
 from pyspark.errors import PythonException
 
 from docledger.decoders.scans import needs_recognition
@@ -42,6 +43,29 @@ def test_only_visible_supported_files_are_ingested_from_a_folder(spark, tmp_path
     assert not (tmp_path / "up.pdf").exists()
 
 
+@pytest.mark.parametrize("is_mounted", [True, False])
+def test_unpacking_makes_each_folder_once_and_overwrites(spark, tmp_path, monkeypatch, is_mounted):
+    made, root = spark.sparkContext.accumulator(0), str(tmp_path)
+
+    def counting_storage(_):
+        class Counting(fs.LocalFileSystem if is_mounted else fs.SubTreeFileSystem):
+            def create_dir(self, path):
+                made.add(1)
+                super().create_dir(path)
+
+        return Counting() if is_mounted else Counting("/", fs.LocalFileSystem()), root
+
+    monkeypatch.setattr("docledger.sources.archive.task_file_system", counting_storage)
+    paths = [f"{folder}{number}.pdf" for number in range(5) for folder in ("", "a/é/")]
+    contents = {path: path.encode() for path in paths}
+    (tmp_path / "0.pdf").write_bytes(b"an older and longer file")
+    unpack_files(files(spark, contents).coalesce(1), root)
+
+    found = [file for file in tmp_path.rglob("*") if file.is_file()]
+    assert {str(file.relative_to(root)): file.read_bytes() for file in found} == contents
+    assert made.value == 2
+
+
 def test_every_format_gives_the_same_elements(spark):
     first, second = ["  Invoice ", "", "Qty | Item"], ["Total: 1"]
     contents = {
