@@ -21,6 +21,7 @@ _DATE_STYLES = {
     f"[0-9]{{1,2}} [A-Za-z]{{4,9}} {_YEAR}": "d MMMM yyyy",
 }
 
+_PLAIN_NUMBER = r"\A[0-9]++(?:\.[0-9]{1,2})?\z"
 _DIGIT_SPAN = r"\A[^0-9]*+([0-9](?:[0-9., ']*[0-9])?+)[^0-9]*+\z"
 _GROUPING_MARK = r"[.,](?=[0-9]*+[.,]|[0-9]{3}\z)"
 
@@ -41,10 +42,11 @@ def printed_number(text: Column) -> Column:
     The last dot or comma is the decimal mark, unless exactly three digits follow it. A minus sign
     or an opening parenthesis anywhere makes the number negative.
     """
-    span = F.translate(F.regexp_extract(text, _DIGIT_SPAN, 1), " '", "")
-    digits = F.translate(F.regexp_replace(span, _GROUPING_MARK, ""), ",", ".")
+    span = F.replace(F.replace(F.regexp_extract(text, _DIGIT_SPAN, 1), F.lit(" ")), F.lit("'"))
+    digits = F.replace(F.regexp_replace(span, _GROUPING_MARK, ""), F.lit(","), F.lit("."))
     sign = F.when(text.contains("-") | text.contains("("), "-").otherwise("")
-    return F.when(text.rlike(_DIGIT_SPAN), F.concat(sign, digits).try_cast(MEASURE))
+    plain = F.when(text.rlike(_PLAIN_NUMBER), text)
+    return plain.when(text.rlike(_DIGIT_SPAN), F.concat(sign, digits)).try_cast(MEASURE)
 
 
 def printed_integer(text: Column) -> Column:

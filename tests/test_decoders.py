@@ -5,6 +5,7 @@ import subprocess
 import sys
 import tracemalloc
 import zipfile
+from unittest import mock
 
 import pytest
 from hypothesis import given, settings
@@ -51,6 +52,33 @@ def test_pdf_strings_in_all_notations():
     assert decode_pdf(pdf_of_drawings(drawing)) == [["a (nested) A\t€", "Kerned", "Hi", "oneline"]]
 
 
+def test_only_a_whole_operator_shows_the_plain_strings_before_it():
+    drawing = b"(a) (b) Tj T* (c) Tjx () Tj (d)Tj T*x (e) TjT* (f) % note\n Tj"
+    assert decode_pdf(pdf_of_drawings(drawing)) == [["ab", "", "d", "f"]]
+
+
+@pytest.mark.parametrize(
+    ("decode", "build", "most"), [(decode_pdf, pdf, 2), (decode_docx, docx, 20)]
+)
+def test_a_plain_line_takes_few_python_calls(decode, build, most):
+    lines, events = [f"Total: {number}" for number in range(1_000)], []
+    content = build(lines)
+    assert decode(content) == [lines]
+    sys.setprofile(lambda frame, event, argument: events.append(event))
+    try:
+        decode(content)
+    finally:
+        sys.setprofile(None)
+    assert events.count("call") < most * len(lines)
+
+
+@patiently
+@given(LINES, st.integers(1, 200))
+def test_office_parts_may_be_read_in_pieces_of_any_size(lines, size):
+    with mock.patch("docledger.decoders.office._BYTES_AT_ONCE", size):
+        assert decode_docx(docx(lines)) == decode_pptx(pptx(lines)) == [lines]
+
+
 def test_a_wrong_stream_length_is_forgiven():
     content = pdf(["text"], compressed=True).replace(b"/Length ", b"/Length 9")
     assert decode_pdf(content) == [["text"]]

@@ -40,6 +40,13 @@ def test_numbers(spark):
     assert evaluate(spark, printed_number, others) == [None] * len(others)
 
 
+def test_a_bare_number_reads_like_the_same_with_a_currency(spark):
+    texts = ["7", "007", "7.", "7.5", "7.50", "7.500", "7.5000", "7\n", "9" * 14 + ".99", "9" * 15]
+    bare = evaluate(spark, printed_number, texts)
+    assert bare == [7, 7, 7, 7.5, 7.5, 7500, 7.5, 7, Decimal(texts[-2]), None]
+    assert bare == evaluate(spark, printed_number, [f"{text} EUR" for text in texts])
+
+
 def test_amounts_survive_being_printed_in_any_style(spark):
     draw = random.Random(1)
     amounts = [Decimal(draw.randrange(-(10**size), 10**size)) / 100 for size in range(1, 16)] * 4
