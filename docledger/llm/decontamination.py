@@ -60,8 +60,8 @@ class Settings:
     words and by their IDF. It must reach ``min_overlap``, or ``min_overlap_with_answer`` if the
     answer stands nearby. Items of under ``min_item_words`` words prove nothing and never match. A
     block of the benchmark holds ``block_chars`` characters plus one item, and costs two passes over
-    the corpus and five over its term counts. The space is fitted on all passages; ``fit_passages``
-    only says how many of them are worth a task.
+    the corpus, three over its term counts and four over its rare terms. The space is fitted on all
+    passages; ``fit_passages`` only says how many of them are worth a task.
 
     Whatever the cosine, a subsequence counts if it spans at most twice as many words as the item's
     passage has. A few words that lie further apart often match by chance, so they count only in a

@@ -2,9 +2,13 @@
 
 A passage is 64 words and a new one begins every 32, so any 32 consecutive words lie within one.
 Terms are numbered from 1 by their place in a vocabulary; 0 stands for padding and for other words.
+
+Each pass of the fit multiplies by ``A.T @ A``, where the weighted rows of ``A`` are unit-length
+TF-IDF passages. That matrix can be too large to hold, but its columns of common terms are not, and
+they take most of the work. They are summed once, so a pass multiplies only the rare terms anew.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,13 +26,18 @@ STRIDE = 32
 # Larger vocabularies share columns, which bounds every matrix that is broadcast or collected.
 MAX_COLUMNS = 1 << 15
 
+# As many columns count as common as fit in a table of this size. It changes only the speed.
+_COMMON_CELLS = 1 << 23
+
 _OVERSAMPLING = 10
 _POWER_PASSES = 3
 _FIT_TASKS_PER_CORE = 2
-_COLUMNS_PER_STRIP = 256
+_CELLS_PER_STRIP = 1 << 15
 _ROWS_IN_CACHE = 32
 _ROWS_PER_TILE = 64
 _BLOCK = {"sizes": np.uint8, "terms": np.int32, "counts": np.uint8}
+_VECTORS = {"sizes": np.uint8, "columns": np.int32, "values": np.float32}
+_STRIPS = "first long, strip binary"
 
 
 @dataclass(frozen=True)
@@ -111,13 +120,17 @@ def fit_latent_space(
         )
         # Every task sends a whole partial product, so their number must not grow with the corpus.
         most_tasks = _FIT_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
-        matrix = weighted.coalesce(min(1 + (n_passages + n_focus) // fit_passages, most_tasks))
+        n_tasks = min(1 + (n_passages + n_focus) // fit_passages, most_tasks)
+        matrix = weighted.coalesce(n_tasks)
+        is_common = _common_columns(frequencies)
+        pairs = _store_pairs(matrix, idf, is_common, f"{folder}/pairs").coalesce(n_tasks)
+        rare = _store_rare(matrix, idf, is_common, f"{folder}/rare").coalesce(n_tasks)
 
-        shape = min(len(idf), MAX_COLUMNS), rank + _OVERSAMPLING
+        shape = len(is_common), rank + _OVERSAMPLING
         image = np.random.default_rng(0).standard_normal(shape, np.float32)
         for _ in range(_POWER_PASSES + 1):
             frame = np.linalg.qr(image).Q
-            image = _gram_product(matrix, idf, frame)
+            image = _gram_product(rare, frame) + _pair_product(pairs, is_common, frame)
     finally:
         FileSystem(spark, folder).remove_folder(folder)
     energies, rotation = np.linalg.eigh(frame.T @ image)
@@ -131,24 +144,33 @@ def _store_counts(texts: DataFrame, vocabulary: pa.Array, path: str) -> DataFram
     A block has the number of distinct terms of each passage, those ``terms`` and their ``counts``.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
         for batch in bounded(batches):
             terms = np.sort(Passages.of(batch["text"], vocabulary).whole())
             is_first = np.diff(terms, prepend=np.int32(0)) > 0
             is_last = (np.diff(terms, append=np.int32(0)) != 0) & (terms > 0)
             counts = np.flatnonzero(is_last) - np.flatnonzero(is_first) + 1
-            block = zip([is_first.sum(axis=1), terms[is_first], counts], _BLOCK.values())
-            packed = [[values.astype(kind).tobytes()] for values, kind in block]
-            yield pa.record_batch(packed, list(_BLOCK))
+            yield [is_first.sum(axis=1), terms[is_first], counts]
+
+    return _store_blocks(texts.select("text"), count, _BLOCK, path)
+
+
+def _store_blocks(rows: DataFrame, blocks_of: Callable, layout: dict, path: str) -> DataFrame:
+    """Store each list of arrays that ``blocks_of`` makes of a task's batches as one row."""
 
-    columns = ", ".join(f"{name} binary" for name in _BLOCK)
-    texts.select("text").mapInArrow(count, columns).write.parquet(path)
-    return texts.sparkSession.read.schema(columns).parquet(path)
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks_of(batches):
+            packed = [[part.astype(kind).tobytes()] for part, kind in zip(block, layout.values())]
+            yield pa.record_batch(packed, list(layout))
 
+    columns = ", ".join(f"{name} binary" for name in layout)
+    rows.mapInArrow(pack, columns).write.parquet(path)
+    return rows.sparkSession.read.schema(columns).parquet(path)
 
-def _blocks(batch: pa.RecordBatch) -> Iterator[list[np.ndarray]]:
+
+def _blocks(batch: pa.RecordBatch, layout: dict) -> Iterator[list[np.ndarray]]:
     for row in range(len(batch)):
-        yield [np.frombuffer(batch[name][row].as_py(), kind) for name, kind in _BLOCK.items()]
+        yield [np.frombuffer(batch[name][row].as_py(), kind) for name, kind in layout.items()]
 
 
 def _passage_frequencies(matrix: DataFrame, size: int) -> tuple[int, np.ndarray]:
@@ -157,7 +179,7 @@ def _passage_frequencies(matrix: DataFrame, size: int) -> tuple[int, np.ndarray]
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(size, np.int64)
         for batch in batches:
-            for sizes, terms, _ in _blocks(batch):
+            for sizes, terms, _ in _blocks(batch, _BLOCK):
                 counts += np.bincount(terms, minlength=size)
                 counts[0] += len(sizes)
         yield pa.record_batch([np.flatnonzero(counts), counts[counts > 0]], ["term", "count"])
@@ -169,42 +191,131 @@ def _passage_frequencies(matrix: DataFrame, size: int) -> tuple[int, np.ndarray]
     return int(frequencies[0]), frequencies
 
 
-def _gram_product(matrix: DataFrame, idf: np.ndarray, frame: np.ndarray) -> np.ndarray:
-    """``A.T @ A @ frame``, where the weighted rows of ``A`` are unit-length TF-IDF passages.
+def _common_columns(frequencies: np.ndarray) -> np.ndarray:
+    """For each column, whether it is one of those that the most passages use."""
+    uses = np.bincount(np.arange(len(frequencies)) % MAX_COLUMNS, frequencies)
+    is_common = np.zeros(len(uses), bool)
+    is_common[np.argsort(-uses, kind="stable")[: _COMMON_CELLS // len(uses)]] = True
+    return is_common
 
-    Each task multiplies its own rows. The partial products are added up in strips of columns.
-    """
 
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _unit_tf_idf(
+    batches: Iterator[pa.RecordBatch], idf: np.ndarray, width: int
+) -> Iterator[list[np.ndarray]]:
+    """Blocks of ``A``: the size of each row, and the row, column and value of each entry."""
+    for batch in batches:
+        for block, weight in zip(_blocks(batch, _BLOCK), batch["weight"].to_pylist()):
+            sizes, terms, counts = block
+            rows, values = np.repeat(np.arange(len(sizes)), sizes), idf.take(terms) * counts
+            scales = weight**0.5 / np.maximum(np.sqrt(np.bincount(rows, values**2)), 1e-12)
+            yield [sizes, rows, (terms % width).astype(np.intp), values * scales[rows]]
+
+
+def _store_pairs(matrix: DataFrame, idf: np.ndarray, is_common: np.ndarray, path: str) -> DataFrame:
+    """For each column and each common one, the sum of their products within passages, as strips.
+
+    A pair of entries counts in one order only, and a square by half. So this table and its
+    transpose add up to ``A.T @ A``, but for the products of two rare columns.
+    """
+    shape, places = (len(is_common), int(is_common.sum())), (is_common.cumsum() - 1) * is_common
+
+    def add(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        # A cell can get millions of small products, which single precision would round away.
+        table = np.zeros(shape)
+        for sizes, rows, columns, values in _unit_tf_idf(batches, idf, len(is_common)):
+            # With common entries first, the earlier of two is rare only if both are.
+            order = np.argsort(2 * rows - is_common[columns], kind="stable")
+            starts = offsets_of(sizes)[np.argsort(sizes, kind="stable")[::-1]]
+            earlier = np.empty((sizes.max(initial=0), len(sizes)), np.intp)
+            factors = np.empty(earlier.shape)
+            for n in range(len(earlier)):
+                longer = slice(np.count_nonzero(sizes > n))
+                entries = order[starts[longer] + n]
+                column, value = columns[entries], values[entries]
+                earlier[n, longer], factors[n, longer] = places[column], value * is_common[column]
+                cells = column * shape[1] + earlier[: n + 1, longer]
+                products = value * factors[: n + 1, longer]
+                products[n] /= 2
+                np.add.at(table.ravel(), cells.ravel(), products.ravel())
+        return table
+
+    _sum_over_tasks(matrix, add).write.parquet(path)
+    return matrix.sparkSession.read.schema(_STRIPS).parquet(path)
+
+
+def _store_rare(matrix: DataFrame, idf: np.ndarray, is_common: np.ndarray, path: str) -> DataFrame:
+    """Every row of ``A``, with only the ``columns`` that are not common and their ``values``."""
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+        for sizes, rows, columns, values in _unit_tf_idf(batches, idf, len(is_common)):
+            rare = np.flatnonzero(~is_common[columns])
+            yield [np.bincount(rows[rare], minlength=len(sizes)), columns[rare], values[rare]]
+
+    return _store_blocks(matrix, thin, _VECTORS, path)
+
+
+def _gram_product(matrix: DataFrame, frame: np.ndarray) -> np.ndarray:
+    """``matrix.T @ matrix @ frame``, for stored vectors. Each task multiplies its own rows."""
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         product = np.zeros(frame.shape, np.float32)
         for batch in batches:
-            for block, weight in zip(_blocks(batch), batch["weight"].to_pylist()):
-                for columns, tile in _unit_tf_idf(*block, idf, len(frame)):
-                    product[columns] += tile.T @ (tile @ frame.take(columns, axis=0) * weight)
-        firsts = range(0, len(frame), _COLUMNS_PER_STRIP)
-        strips = [product[first : first + _COLUMNS_PER_STRIP].tobytes() for first in firsts]
-        yield pa.record_batch([list(firsts), strips], ["first", "strip"])
+            for sizes, *entries in _blocks(batch, _VECTORS):
+                for columns, tile in _tiles(sizes[sizes > 0], *entries, len(frame)):
+                    product[columns] += tile.T @ (tile @ frame.take(columns, axis=0))
+        return product
+
+    return _collect_strips(_sum_over_tasks(matrix, multiply), frame.shape)
+
+
+def _pair_product(pairs: DataFrame, is_common: np.ndarray, frame: np.ndarray) -> np.ndarray:
+    """The stored table of ``pairs`` plus its transpose, times ``frame``."""
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        common = frame[is_common]
+        product, mirrored = np.zeros_like(frame), np.zeros_like(common)
+        for batch in batches:
+            for first, strip in zip(batch["first"].to_pylist(), batch["strip"]):
+                table = np.frombuffer(strip.as_buffer(), np.float32).reshape(-1, len(common))
+                rows = slice(first, first + len(table))
+                product[rows] += table @ common
+                mirrored += table.T @ frame[rows]
+        product[is_common] += mirrored
+        return product
+
+    return _collect_strips(_sum_over_tasks(pairs, multiply), frame.shape)
+
+
+def _sum_over_tasks(rows: DataFrame, matrix_of: Callable) -> DataFrame:
+    """The sum of what ``matrix_of`` makes of each task's batches, as strips of whole rows."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        matrix = matrix_of(batches)
+        step = max(1, _CELLS_PER_STRIP // matrix.shape[1])
+        for first in range(0, len(matrix), step):
+            strip = matrix[first : first + step].astype(np.float32)
+            yield pa.record_batch([[first], [strip.tobytes()]], ["first", "strip"])
 
     def add(parts: pa.Table) -> pa.Table:
         total = sum(np.frombuffer(strip.as_buffer(), np.float32) for strip in parts["strip"])
         return pa.table([parts["first"][:1], [total.tobytes()]], parts.column_names)
 
-    columns = "first long, strip binary"
-    strips = matrix.mapInArrow(multiply, columns).groupBy("first").applyInArrow(add, columns)
-    product = np.zeros(frame.shape, np.float32)
+    return rows.mapInArrow(cut, _STRIPS).groupBy("first").applyInArrow(add, _STRIPS)
+
+
+def _collect_strips(strips: DataFrame, shape: tuple[int, int]) -> np.ndarray:
+    matrix = np.zeros(shape, np.float32)
     for first, strip in strips.collect():
-        values = np.frombuffer(strip, np.float32).reshape(-1, frame.shape[1])
-        product[first : first + _COLUMNS_PER_STRIP] = values
-    return product
+        values = np.frombuffer(strip, np.float32).reshape(-1, shape[1])
+        matrix[first : first + len(values)] = values
+    return matrix
 
 
-def _unit_tf_idf(
-    sizes: np.ndarray, terms: np.ndarray, counts: np.ndarray, idf: np.ndarray, width: int
+def _tiles(
+    sizes: np.ndarray, columns: np.ndarray, values: np.ndarray, width: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The vectors of a few passages at a time: the columns that they use, and a dense tile."""
     rows, bounds = np.repeat(np.arange(len(sizes)), sizes), offsets_of(sizes)
-    columns, values = (terms % width).astype(np.intp), idf[terms] * counts
-    values /= np.maximum(np.sqrt(np.bincount(rows, values**2)), 1e-12)[rows]
     places = np.zeros(width, np.intp)
     for first in range(0, len(sizes), _ROWS_PER_TILE):
         some = slice(bounds[first], bounds[min(first + _ROWS_PER_TILE, len(sizes))])

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from docledger.llm import queries
+from docledger.llm import latent_space, queries
 from docledger.llm.batches import split_terms
 from docledger.llm.decontamination import (
     Settings,
@@ -75,6 +75,52 @@ def test_every_text_shapes_the_space_however_the_fit_is_divided(spark):
     assert np.allclose(np.linalg.norm(passages @ directions, axis=1), 1, atol=1e-4)
 
 
+def test_common_terms_are_not_multiplied_again_in_each_pass(spark, monkeypatch):
+    multiply, n_bytes = latent_space._gram_product, []
+
+    def record(matrix, *arguments):
+        n_bytes.append(matrix.toArrow().nbytes)
+        return multiply(matrix, *arguments)
+
+    monkeypatch.setattr(latent_space, "_gram_product", record)
+    texts = [prose(seed, 64) for seed in range(300)]
+    vocabulary = split_terms(pa.array(texts)).values.unique()
+    corpus, focus = documents(spark, enumerate(texts)), documents(spark, [(0, texts[0])])
+    fit_latent_space(corpus, focus, vocabulary, rank=20, fit_passages=1_000)
+    n_terms = sum(len(set(row)) for row in Passages.of(pa.array(texts), vocabulary).whole())
+    assert len(n_bytes) == 4 and max(n_bytes) < n_terms
+
+
+@pytest.mark.parametrize(
+    ("common_cells", "max_columns"), [(9_000, 9_999), (200_000, 9_999), (10**7, 9_999), (999, 64)]
+)
+def test_the_fit_equals_dense_passes_whichever_terms_are_common(
+    spark, monkeypatch, common_cells, max_columns
+):
+    monkeypatch.setattr(latent_space, "_COMMON_CELLS", common_cells)
+    monkeypatch.setattr(latent_space, "MAX_COLUMNS", max_columns)
+    items = [prose(seed, 40) for seed in range(30)]
+    texts = [prose(seed, 3 * seed) for seed in range(80)] + ["unknown words", "?!", *items[:2] * 9]
+    vocabulary = split_terms(pa.array(items)).values.unique()
+    corpus, focus = (documents(spark, enumerate(some)) for some in (texts, items))
+    space = fit_latent_space(corpus, focus, vocabulary, rank=20, fit_passages=100)
+
+    width = min(len(space.idf), max_columns)
+    gram = np.zeros((width, width))
+    for some in texts, items:
+        terms = Passages.of(pa.array(some), vocabulary).whole()
+        matrix = np.array([np.bincount(row, minlength=len(space.idf)) for row in terms]) * space.idf
+        matrix = latent_space.unit_rows(matrix) @ np.eye(width)[np.arange(len(space.idf)) % width]
+        gram += matrix.T @ matrix / len(matrix)
+    image = np.random.default_rng(0).standard_normal((width, 30), np.float32)
+    for _ in range(4):
+        frame = np.linalg.qr(image).Q
+        image = gram @ frame
+    energies, rotation = np.linalg.eigh(frame.T @ image)
+    basis = frame @ rotation[:, -20:] / np.sqrt(np.maximum(energies[-20:], 1 / len(items)))
+    assert np.allclose(space.basis @ space.basis.T, basis @ basis.T, atol=1e-3)
+
+
 def test_recall_against_verifying_every_pair(spark):
     items = [prose(5000 + n, 15 + n % 60) for n in range(300)]
     rows = [(n, hidden(n, reworded(item, 4 + n % 9))) for n, item in enumerate(items[:150])]
