@@ -12,14 +12,15 @@ from docledger.schema import BUSINESS_TYPES, INVOICE, PURCHASE_ORDER, RECEIPT
 from docledger.sources.scratch import checkpoint
 
 
-def replacement_chains(documents: DataFrame) -> DataFrame:
+def replacement_chains(documents: DataFrame, *, deduplicated: bool = False) -> DataFrame:
     """Each invoice number with the original that it replaces, directly or through corrections.
 
     ``depth`` counts the steps back. Numbers that lead into a loop have no original.
     """
     keys = ["vendor_key", "invoice_key"]
+    documents = documents.withColumn("replaces_key", replaced_invoice_key())
     numbered = (
-        valid_originals(documents.withColumn("replaces_key", replaced_invoice_key()), INVOICE)
+        valid_originals(documents, INVOICE, deduplicated=deduplicated)
         .select("*", vendor_key(), invoice_key())
         .where((F.col("vendor_key") != "") & (F.col("invoice_key") != ""))
     )

@@ -18,7 +18,9 @@ from docledger.sources.scratch import scratch_table
 _PARTIES = ("vendor_key", "currency", "buyer_key", "po_number")
 
 
-def match_credit_notes(documents: DataFrame, tolerance: Decimal = DEFAULT_TOLERANCE) -> DataFrame:
+def match_credit_notes(
+    documents: DataFrame, tolerance: Decimal = DEFAULT_TOLERANCE, *, deduplicated: bool = False
+) -> DataFrame:
     """Each valid invoice and credit note, with what is left once the notes are set off.
 
     A note reverses the latest invoice up to its own date that has its vendor, currency, buyer and
@@ -29,7 +31,7 @@ def match_credit_notes(documents: DataFrame, tolerance: Decimal = DEFAULT_TOLERA
         F.col("total_variance") <= tolerance
     )
     ledger = scratch_table(
-        of_type(first_copies(documents), INVOICE)
+        of_type(documents if deduplicated else first_copies(documents), INVOICE)
         .where(is_valid() | is_credit)
         .select(
             "document_id", vendor_key(), "currency", buyer_key(), order_key(), "document_date",
@@ -50,7 +52,7 @@ def match_credit_notes(documents: DataFrame, tolerance: Decimal = DEFAULT_TOLERA
 def _reversals(ledger: DataFrame) -> DataFrame:
     """Lines of one sale are lined up by date, so a note finds its invoice without meeting all."""
     sale, is_credit = [*_PARTIES, "item", "price"], F.col("is_credit_note")
-    lines = scratch_table(
+    lines = (
         typed_lines(ledger.where(F.col("vendor_key") != ""))
         .select(
             *_PARTIES, item_key(), F.abs("unit_price").alias("price"),
@@ -58,7 +60,8 @@ def _reversals(ledger: DataFrame) -> DataFrame:
         )
         .dropna(subset=["item", "price", "day"])
     )
-    credited = lines.where(is_credit)
+    # Only the notes' lines are needed more than once.
+    credited = scratch_table(lines.where(is_credit))
     billed = (
         lookup(lines.where(~is_credit), credited.select(sale).distinct(), sale, "left_semi")
         .groupBy(*sale, "day", is_credit)

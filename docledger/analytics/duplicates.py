@@ -19,10 +19,10 @@ def with_invoice_keys(invoices: DataFrame) -> DataFrame:
     return keyed.where((F.col("vendor_key") != "") & (F.col("number_key") != ""))
 
 
-def duplicate_invoices(documents: DataFrame) -> DataFrame:
+def duplicate_invoices(documents: DataFrame, *, deduplicated: bool = False) -> DataFrame:
     """Each invoice whose number the vendor had already sent in another file, with that original."""
     invoices = checkpoint(
-        with_invoice_keys(valid_originals(documents, INVOICE)).select(
+        with_invoice_keys(valid_originals(documents, INVOICE, deduplicated=deduplicated)).select(
             *INVOICE_KEYS, "ingested_at", "document_id", "total_amount", "currency"
         )
     )

@@ -3,7 +3,7 @@
 from datetime import date
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docledger.analytics.orders import billed_invoices, order_ledger, running_billing
@@ -34,8 +34,10 @@ _DISCOUNT_TERMS = (
 )
 
 
-def payment_terms_check(documents: DataFrame) -> DataFrame:
-    """The due date that each invoice's terms imply, beside the one that it states."""
+def payment_terms_check(
+    documents: DataFrame, *extra: Column | str, deduplicated: bool = False
+) -> DataFrame:
+    """The due date that each invoice's terms imply, the one that it states, and ``extra``."""
     terms = F.col("payment_terms")
     stated_days = non_blank(F.regexp_extract(terms, "(?i)net *([0-9]{1,3})(?![0-9])", 1))
     net_days = F.coalesce(stated_days.cast("int"), F.when(terms.rlike("(?i)due on receipt"), 0))
@@ -48,18 +50,21 @@ def payment_terms_check(documents: DataFrame) -> DataFrame:
         "DUE_TOO_EARLY": days_off < 0,
         "DUE_TOO_LATE": days_off > 0,
     }
-    invoices = valid_originals(documents, INVOICE).withColumn("net_days", net_days)
-    return invoices.select(
+    invoices = valid_originals(documents, INVOICE, deduplicated=deduplicated)
+    return invoices.withColumn("net_days", net_days).select(
         "document_id", "payment_terms", "due_date", "net_days",
         expected.alias("expected_due_date"),
         days_off.alias("days_off"),
         first_outcome(statuses, "CONSISTENT").alias("terms_status"),
+        *extra,
     )
 
 
-def three_way_match(documents: DataFrame, tolerance: Decimal = DEFAULT_TOLERANCE) -> DataFrame:
+def three_way_match(
+    documents: DataFrame, tolerance: Decimal = DEFAULT_TOLERANCE, *, deduplicated: bool = False
+) -> DataFrame:
     """Each invoice against what is left of its order, and against the receipts that quote it."""
-    ledger = _payment_ledger(documents, *BUSINESS_TYPES)
+    ledger = _payment_ledger(documents, *BUSINESS_TYPES, deduplicated=deduplicated)
     billing = running_billing(ledger).selectExpr(
         "invoice_document_id AS document_id", "order_document_id", "exceeds_order"
     )
@@ -167,8 +172,10 @@ def purchase_cycle_times(documents: DataFrame) -> DataFrame:
     )
 
 
-def _payment_ledger(documents: DataFrame, *document_types: str) -> DataFrame:
-    originals = valid_originals(documents, *document_types)
+def _payment_ledger(
+    documents: DataFrame, *document_types: str, deduplicated: bool = False
+) -> DataFrame:
+    originals = valid_originals(documents, *document_types, deduplicated=deduplicated)
     return order_ledger(originals, vendor_key(), invoice_key(), "due_date", "payment_terms")
 
 

@@ -15,9 +15,16 @@ def first_copies(documents: DataFrame) -> DataFrame:
     return first_per_key(documents, ["document_id"], ARRIVAL_ORDER)
 
 
-def valid_originals(documents: DataFrame, *document_types: str) -> DataFrame:
-    """The first copies that are valid and of the given types: the basis of most reports."""
-    return of_type(valid_documents(first_copies(documents)), *document_types)
+def valid_originals(
+    documents: DataFrame, *document_types: str, deduplicated: bool = False
+) -> DataFrame:
+    """The first copies that are valid and of the given types: the basis of most reports.
+
+    ``deduplicated`` says that ``documents`` are :func:`first_copies` already, so that several
+    reports can share that work. It means the same in every report that takes it.
+    """
+    originals = documents if deduplicated else first_copies(documents)
+    return of_type(valid_documents(originals), *document_types)
 
 
 def deduplicate_documents(documents: DataFrame) -> DataFrame:

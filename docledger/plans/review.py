@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docledger.analytics.payment_run import payment_decisions, proposed_payments
+from docledger.analytics.payment_run import payment_decisions
 from docledger.analytics.validation import rejected_documents
 from docledger.plans.target import Target
 from docledger.schema import DEFAULT_TOLERANCE
@@ -31,7 +31,10 @@ def publish_payment_run(
 ) -> DataFrame:
     """Replace the target's table of proposed payments, and return the decision on each invoice."""
     warehouse = Warehouse(documents.sparkSession, target.database, target.storage_path)
-    decisions = payment_decisions(documents, run_date, tolerance)
-    payments = proposed_payments(decisions).withColumn("run_date", F.lit(run_date))
-    warehouse.publish(PAYMENT_TABLE, payments, "What each buyer should pay each vendor", "gold")
-    return decisions
+    comment = "What each buyer should pay each vendor"
+
+    def publish(payments: DataFrame) -> DataFrame:
+        dated = payments.withColumn("run_date", F.lit(run_date))
+        return warehouse.publish(PAYMENT_TABLE, dated, comment, "gold")
+
+    return payment_decisions(documents, run_date, tolerance, publish)

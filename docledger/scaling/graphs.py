@@ -69,12 +69,13 @@ def follow_parents(links: DataFrame) -> DataFrame:
     while True:
         onward = walks.toDF("root", "next_root", "next_depth", "next_done")
         walking = walks.where("NOT done")
+        # Every hop uses the same columns of ``onward``, so all of them share one scan of it.
         for _ in range(_HOPS_PER_PASS):
             walking = lookup(walking, onward, ["root"]).selectExpr(
                 "node",
                 "coalesce(next_root, root) AS root",
                 "depth + coalesce(next_depth, 0) AS depth",
-                "coalesce(next_done, true) AS done",
+                "done OR coalesce(next_done, true) AS done",
             )
         walks = scratch_table(walks.where("done").union(walking))
         before, unfinished = unfinished, walks.where("NOT done").count()

@@ -49,3 +49,11 @@ def scratch_table(frame: DataFrame) -> DataFrame:
     path = f"{new_folder(spark)}/rows"
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def partitioned_scratch_table(frame: DataFrame, column: str) -> DataFrame:
+    """A :func:`scratch_table` with a folder per value of ``column``, which filters can skip."""
+    spark = frame.sparkSession
+    path = f"{new_folder(spark)}/rows"
+    frame.write.partitionBy(column).parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)

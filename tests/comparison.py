@@ -3,13 +3,16 @@
 import io
 import re
 from collections import Counter
+from collections.abc import Callable
 from contextlib import redirect_stdout
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 from pyspark.sql import DataFrame
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 
 def bag(frame: DataFrame) -> Counter:
@@ -53,6 +56,26 @@ def final_plan(frame: DataFrame) -> str:
     return _plan(frame).partition("\n+- == Initial Plan ==")[0]
 
 
+def all_plans(build: Callable[[], DataFrame]) -> str:
+    """The plans of all that ``build`` writes or checkpoints on the way, and that of its result."""
+    plans = []
+
+    def recorded(action: Callable) -> Callable:
+        def record(frame: DataFrame):
+            plans.append(_plan(frame))
+            return action(frame)
+
+        return record
+
+    with patch.multiple(
+        ClassicDataFrame,
+        write=property(recorded(ClassicDataFrame.write.fget)),
+        checkpoint=recorded(ClassicDataFrame.checkpoint),
+    ):
+        plans.append(_plan(build()))
+    return "".join(plans)
+
+
 def _plan(frame: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as text:
         frame.explain()
