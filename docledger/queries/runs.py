@@ -3,6 +3,8 @@
 import math
 from dataclasses import asdict
 from datetime import date
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +22,14 @@ from docledger.sources.scratch import scratch_table
 RETENTION_LIMIT = date(2023, 7, 1)
 
 _TOTALS = ("table_name", "quality", "row_count", "document_count", "amount_sum")
+_COUNTS = ("table_name", "row_count", "valid_count")
+
+
+class _Counted(NamedTuple):
+    """A row of counts per table, and the files that each table had when they were taken."""
+
+    rows: DataFrame
+    files: dict[str, set[str]]
 
 
 def update_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,20 +75,17 @@ def selective_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     target = inputs.scratch_target(spark)
     given = {"silver_extracted_documents": Dataset(data_dir, inputs.EXTRACTED)}
 
-    def counts(job: DocumentJob, phase: str) -> DataFrame:
-        totals = job.control_totals().withColumn("phase", F.lit(phase))
-        return scratch_table(totals.select("phase", "table_name", "row_count", "valid_count"))
-
     lenient = DocumentJob(spark, target, given=given)
     lenient.update()
-    before = counts(lenient, "before")
+    before = _count_tables(lenient, "before")
 
     stricter = DocumentJob(spark, target, Settings(tolerance=DEFAULT_TOLERANCE / 2), given=given)
     stricter.refresh(["silver_documents", "silver_document_lines"])
-    refreshed = counts(stricter, "refreshed")
+    refreshed = _count_tables(stricter, "refreshed", before)
 
     stricter.update()
-    return before.union(refreshed).union(counts(stricter, "updated"))
+    updated = _count_tables(stricter, "updated", refreshed)
+    return before.rows.union(refreshed.rows).union(updated.rows)
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,6 +134,17 @@ def update_environments(spark: SparkSession, data_dir: str) -> DataFrame:
     return run(inputs.FIRST_DELIVERY, "prod").union(run(inputs.SECOND_DELIVERY))
 
 
+def _count_tables(job: DocumentJob, phase: str, earlier: _Counted | None = None) -> _Counted:
+    """What storage holds now. Files are never rewritten, so the same files have the same counts."""
+    files = {name: set(job.read(name).inputFiles()) for name in job.tables}
+    unchanged = [name for name in files if earlier and files[name] == earlier.files[name]]
+    parts = [earlier.rows.where(F.col("table_name").isin(unchanged))] if unchanged else []
+    if changed := [name for name in files if name not in unchanged]:
+        parts.append(job.control_totals(changed))
+    counts = reduce(DataFrame.union, [part.select(*_COUNTS) for part in parts])
+    return _Counted(scratch_table(counts.select(F.lit(phase).alias("phase"), "*")), files)
+
+
 def _scratch_job(spark: SparkSession, data_dir: str) -> DocumentJob:
     settings = Settings(inputs.vocabulary(spark, data_dir))
     return DocumentJob(spark, inputs.scratch_target(spark), settings)
