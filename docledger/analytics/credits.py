propose_payment_run: stop rereading intermediate results

Symptom: 280,000 extractions led to 2,458,544 rows read, in 39 file scans and 87 stages.
Evidence: credit matching wrote all invoices twice and scanned each copy three times, the terms check scanned them again, and each pass over replacement chains was read back just to count it.
Fix: read the stored first copies in place, with credit notes in a folder of their own, store only the amounts that notes move, check terms on the netted rows, and count unfinished chains while writing them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1373 -> 1283 s, shuffle 6.26 -> 3.39 GB, spill 0.00 -> 0.00 GB, read 3.47 -> 1.91 GB, longest task 38 -> 36 s, peak JVM execution memory of a task 392 -> 306 MB; at 6 GB of input CPU 5616 -> 4329 s, shuffle 38.96 -> 24.01 GB, spill 0.00 -> 0.00 GB, read 21.35 -> 11.65 GB, longest task 66 -> 46 s, peak JVM execution memory of a task 774 -> 774 MB; with hot keys, at 1 GB of input CPU 2081 -> 1028 s, shuffle 6.26 -> 3.39 GB, spill 0.00 -> 0.00 GB, read 3.47 -> 1.91 GB, longest task 68 -> 30 s, peak JVM execution memory of a task 392 -> 306 MB.

@@ -2,7 +2,7 @@
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docledger.functions.keys import buyer_key, item_key, order_key, vendor_key
@@ -16,36 +16,66 @@ from docledger.schema import DEFAULT_TOLERANCE, INVOICE, MONEY_SUM
 from docledger.sources.scratch import scratch_table
 
 _PARTIES = ("vendor_key", "currency", "buyer_key", "po_number")
+_LEDGER_COLUMNS = ("document_id", "currency", "document_date", "total_amount", "line_items")
+
+
+def is_credit_note(tolerance: Decimal = DEFAULT_TOLERANCE) -> Column:
+    """Whether a document is an invoice that adds up to a negative total."""
+    is_negative = F.col("validation_status") == "INVALID_TOTAL_AMOUNT"
+    adds_up = F.col("total_variance") <= tolerance
+    return (F.col("document_type") == INVOICE) & is_negative & adds_up
 
 
 def match_credit_notes(
-    documents: DataFrame, tolerance: Decimal = DEFAULT_TOLERANCE, *, deduplicated: bool = False
+    documents: DataFrame,
+    tolerance: Decimal = DEFAULT_TOLERANCE,
+    *extra: str,
+    deduplicated: bool = False,
 ) -> DataFrame:
     """Each valid invoice and credit note, with what is left once the notes are set off.
 
     A note reverses the latest invoice up to its own date that has its vendor, currency, buyer and
     order and shares an item at the same price. Its total then moves to that invoice's
     ``net_amount``. A note without such an invoice still reduces ``vendor_net_spend``.
+
+    ``extra`` names further columns of ``documents`` to keep. Documents that are ``deduplicated``
+    are read where they are, several times, so they should be stored.
     """
-    is_credit = (F.col("validation_status") == "INVALID_TOTAL_AMOUNT") & (
-        F.col("total_variance") <= tolerance
-    )
-    ledger = scratch_table(
+    shown = ["document_id", "vendor_key", "currency", "is_credit_note", "total_amount", *extra]
+    ledger = (
         of_type(documents if deduplicated else first_copies(documents), INVOICE)
-        .where(is_valid() | is_credit)
+        .where(is_valid() | is_credit_note(tolerance))
         .select(
-            "document_id", vendor_key(), "currency", buyer_key(), order_key(), "document_date",
-            (~is_valid()).alias("is_credit_note"), "total_amount", "line_items",
+            vendor_key(), buyer_key(), order_key(), (~is_valid()).alias("is_credit_note"),
+            *dict.fromkeys([*_LEDGER_COLUMNS, *extra]),
         )
     )
-    shown = ["document_id", "vendor_key", "currency", "is_credit_note", "total_amount"]
-    matched = scratch_table(ledger.select(shown).join(_reversals(ledger), "document_id", "left"))
-    bearer = F.coalesce("reversed_document_id", "document_id").alias("document_id")
-    borne = matched.groupBy(bearer).agg(F.sum("total_amount").alias("net"))
+    if not deduplicated:
+        ledger = scratch_table(ledger)
+    transfers = scratch_table(_transfers(_reversals(ledger)))
     vendor = ["vendor_key", "currency"]
-    spent = matched.groupBy(*vendor).agg(F.sum("total_amount").alias("vendor_net_spend"))
-    return lookup(matched.join(borne, "document_id", "left"), spent, vendor).select(
-        *matched.columns, or_zero("net").cast(MONEY_SUM).alias("net_amount"), "vendor_net_spend"
+    spent = ledger.groupBy(*vendor).agg(F.sum("total_amount").alias("vendor_net_spend"))
+    # Amounts are borne by ids, so a document without one bears nothing.
+    own = F.when(F.isnotnull("document_id"), F.col("total_amount"))
+    net = (or_zero(own) + or_zero("moved")).cast(MONEY_SUM)
+    return (
+        lookup(ledger, spent, vendor)
+        .join(transfers, "document_id", "left")
+        .select(*shown, "reversed_document_id", net.alias("net_amount"), "vendor_net_spend")
+    )
+
+
+def _transfers(reversals: DataFrame) -> DataFrame:
+    """The amount ``moved`` away from each note that reverses an invoice, and to each of those."""
+    sides = F.expr(
+        "stack(2, document_id, reversed_document_id, -total_amount, "
+        "reversed_document_id, NULL, total_amount)"
+    )
+    return (
+        reversals.dropna(subset=["document_id", "reversed_document_id"])
+        .select(sides.alias("document_id", "reversed", "moved"))
+        .groupBy("document_id")
+        .agg(F.max("reversed").alias("reversed_document_id"), F.sum("moved").alias("moved"))
     )
 
 
@@ -56,7 +86,7 @@ def _reversals(ledger: DataFrame) -> DataFrame:
         typed_lines(ledger.where(F.col("vendor_key") != ""))
         .select(
             *_PARTIES, item_key(), F.abs("unit_price").alias("price"),
-            F.unix_date("document_date").alias("day"), "document_id", is_credit,
+            F.unix_date("document_date").alias("day"), "document_id", is_credit, "total_amount",
         )
         .dropna(subset=["item", "price", "day"])
     )
@@ -68,7 +98,8 @@ def _reversals(ledger: DataFrame) -> DataFrame:
         .agg(F.min("document_id").alias("document_id"))
     )
     latest = max_before(F.when(~is_credit, F.struct("day", "document_id")))
-    placed = accumulate(billed.unionByName(credited), sale, ["day", is_credit], latest=latest)
+    both = billed.unionByName(credited, allowMissingColumns=True)
+    placed = accumulate(both, sale, ["day", is_credit], latest=latest)
     best = F.min(F.struct(-F.col("latest.day"), "latest.document_id"))["document_id"]
     found = placed.where(is_credit & F.isnotnull("latest"))
-    return found.groupBy("document_id").agg(best.alias("reversed_document_id"))
+    return found.groupBy("document_id", "total_amount").agg(best.alias("reversed_document_id"))

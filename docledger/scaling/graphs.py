@@ -5,7 +5,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from docledger.scaling.joins import lookup
@@ -77,8 +77,9 @@ def follow_parents(links: DataFrame) -> DataFrame:
                 "depth + coalesce(next_depth, 0) AS depth",
                 "done OR coalesce(next_done, true) AS done",
             )
-        walks = scratch_table(walks.where("done").union(walking))
-        before, unfinished = unfinished, walks.where("NOT done").count()
+        written, left_over = Observation(), F.count_if(~F.col("done")).alias("unfinished")
+        walks = scratch_table(walks.where("done").union(walking).observe(written, left_over))
+        before, unfinished = unfinished, written.get["unfinished"]
         if unfinished in (0, before):
             break
     return walks.selectExpr(

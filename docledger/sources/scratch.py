@@ -51,9 +51,9 @@ def scratch_table(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def partitioned_scratch_table(frame: DataFrame, column: str) -> DataFrame:
-    """A :func:`scratch_table` with a folder per value of ``column``, which filters can skip."""
+def partitioned_scratch_table(frame: DataFrame, *columns: str) -> DataFrame:
+    """A :func:`scratch_table` with a folder per value of ``columns``, which filters can skip."""
     spark = frame.sparkSession
     path = f"{new_folder(spark)}/rows"
-    frame.write.partitionBy(column).parquet(path)
+    frame.write.partitionBy(*columns).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)

@@ -2,9 +2,12 @@
 
 import re
 from datetime import date, timedelta
+from unittest.mock import patch
 
 import pytest
 
+from docledger.analytics.case_files import replacement_chains
+from docledger.analytics.credits import match_credit_notes
 from docledger.plans.review import PAYMENT_TABLE, publish_payment_run
 from docledger.queries import inputs
 from tests.builders import NOON, document, item, silver
@@ -31,6 +34,45 @@ def test_first_copies_are_chosen_once_and_payments_are_added_up_once(spark):
     assert "bill_to_address" not in plans
 
 
+def test_invoices_are_not_copied_to_set_off_credit_notes(spark):
+    documents = silver(spark, due("a"), due("credit for a", total=-30))
+    target = inputs.scratch_target(spark)
+    plans = all_plans(lambda: publish_payment_run(documents, target, RUN_DATE))
+    scans = re.findall(r"FileScan parquet \[(.*?)\].*?PartitionFilters: \[(.*?)\]", plans)
+    assert not any("is_credit_note" in columns and "item#" not in columns for columns, _ in scans)
+    # Items are read to choose the first copies, then once for the notes and once for the invoices.
+    copies, notes, invoices = [folders for columns, folders in scans if "line_items" in columns]
+    assert not copies and re.search(r"NOT \(validation_status#\d+ = VALID", notes)
+    assert re.search(r"validation_status#\d+ = VALID", invoices)
+
+
+def test_chains_are_not_read_back_to_count_the_unfinished(spark):
+    rows = [due(f"i{step}", notes=f"replaces invoice i{step - 1}") for step in range(7)]
+    documents = silver(spark, *rows, due("loop", notes="replaces invoice loop"))
+    with patch.object(type(documents), "count", side_effect=AssertionError):
+        depths = {row.document_id: row.depth for row in replacement_chains(documents).collect()}
+    assert depths == {f"i{step}": step for step in range(7)} | {"loop": None}
+
+
+@pytest.mark.parametrize(
+    ("without_id", "expected"),
+    [
+        (None, ["a - 50 50", "b a 0 50", "c a 0 50", "d - -5 -5"]),
+        ("a", ["- - 0 50", "b - -30 50", "c - -20 50", "d - -5 -5"]),
+        ("b", ["- - 0 50", "a - 80 50", "c a 0 50", "d - -5 -5"]),
+    ],
+)
+def test_credits_move_only_between_documents_with_ids(spark, scattered, without_id, expected):
+    notes = [due("b", total=-30), due("c", total=-20), due("d", total=-5, seller_name=None)]
+    rows = [
+        row | {"document_id": None} if row["document_id"] == without_id else row
+        for row in (due("a"), *notes)
+    ]
+    netted = match_credit_notes(silver(spark, *rows, *rows, None))
+    columns = ["document_id", "reversed_document_id", "net_amount", "vendor_net_spend"]
+    assert as_lines(netted.select(columns)) == expected
+
+
 def test_copies_that_differ_repeated_rows_and_missing_values(spark, scattered):
     rows = [
         *[due("a"), due("a"), later_copy("a", total=999)],
