@@ -5,8 +5,12 @@ would be quadratic for a large vendor, so no pairs are formed. The date range is
 aligned blocks of days, and every order is filed under each block that holds its date. Within a
 block the orders and the ends of the amount ranges are sorted together; running counts then give
 the number of candidates, and the neighbours on either side give the nearest one.
+
+Blocks multiply rows, so invoices far from every order are dropped before they are covered, and only
+blocks that some invoice asks for are sorted.
 """
 
+import math
 from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
@@ -16,8 +20,8 @@ from docledger.analytics.orders import billing_per_order, current_orders, order_
 from docledger.functions.binding import constant
 from docledger.functions.keys import vendor_key
 from docledger.functions.measures import from_cents, quotient, to_cents
-from docledger.operators.copies import valid_originals
-from docledger.operators.gold import of_type
+from docledger.operators.copies import ARRIVAL_ORDER, valid_originals
+from docledger.operators.gold import is_valid, of_type
 from docledger.scaling.joins import lookup
 from docledger.scaling.running import accumulate, max_after, max_before, sum_before
 from docledger.schema import INVOICE, PURCHASE_ORDER
@@ -26,6 +30,12 @@ from docledger.sources.scratch import checkpoint
 _BLOCK = ["vendor_key", "currency", "block_days", "block_start"]
 _BLOCK_DAYS = [1, 4, 16, 64]
 
+# What matching reads of both invoices and orders.
+_SHARED_FIELDS = (
+    "document_type", "validation_status", "document_date",
+    "seller_name", "currency", "total_amount",
+)
+
 # At equal amounts, the order in which the entries of a block are sorted.
 _LOWEST, _ORDER, _EXACT, _HIGHEST = range(4)
 
@@ -41,19 +51,26 @@ def suggest_purchase_orders(
     """
     if not 0 <= max_percent < 50 or max_days < 0:
         raise ValueError("max_percent must be from 0 to 49, and max_days at least 0")
-    ledger = order_ledger(valid_originals(documents, INVOICE, PURCHASE_ORDER), vendor_key())
+    originals = valid_originals(_matched_fields(documents), INVOICE, PURCHASE_ORDER)
+    ledger = order_ledger(originals, vendor_key())
     orders = current_orders(ledger)
     unbilled = orders.join(billing_per_order(ledger), "po_number", "left").where("invoices IS NULL")
-    loose = lookup(of_type(ledger, INVOICE), orders.select("po_number"), ["po_number"], "left_anti")
+    offered = _distinct_orders(_comparable(unbilled))
+    near = _near_an_order(_comparable(of_type(ledger, INVOICE)), offered, max_days, max_percent)
+    # Every number has a current order, so revisions need not be ranked to know the numbers.
+    numbers = of_type(ledger, PURCHASE_ORDER).select("po_number").where(F.col("po_number") != "")
+    loose = lookup(near, numbers.distinct(), ["po_number"], "left_anti")
 
-    filed = _filed_orders(_comparable(unbilled))
-    probes = _probes(_comparable(loose), filed, max_days, max_percent)
+    filed = _filed_orders(offered)
+    # The sort samples its input before it reads it, which would run these two joins twice.
+    ranges = checkpoint(_promising_ranges(loose, filed, max_days, max_percent))
+    asked_for = checkpoint(lookup(filed, ranges.select(_BLOCK).distinct(), _BLOCK, "left_semi"))
 
     def if_order(closeness: Column) -> Column:
         return F.when(F.col("role") == _ORDER, F.struct(closeness.alias("closeness"), "order"))
 
     swept = accumulate(
-        filed.unionByName(probes, allowMissingColumns=True),
+        asked_for.unionByName(_probes(ranges), allowMissingColumns=True),
         _BLOCK,
         ["cents", "role", "invoice_document_id"],
         passed=sum_before("orders"),
@@ -63,6 +80,21 @@ def suggest_purchase_orders(
     return _best_candidates(swept.where(F.col("role") != _ORDER))
 
 
+def _matched_fields(documents: DataFrame) -> DataFrame:
+    """Any row may be a first copy, but it takes only what matching will read into that shuffle."""
+
+    def field(name: str, *document_types: str) -> Column:
+        is_read = is_valid() & F.col("document_type").isin(*document_types)
+        return F.when(is_read, F.col(name)).alias(name)
+
+    return documents.select(
+        "document_id", *ARRIVAL_ORDER,
+        field("purchase_order_number", INVOICE),
+        field("business_document_number", PURCHASE_ORDER),
+        *[field(name, INVOICE, PURCHASE_ORDER) for name in _SHARED_FIELDS],
+    )
+
+
 def _comparable(documents: DataFrame) -> DataFrame:
     return documents.dropna(subset=["vendor_key", "currency", "document_date"]).select(
         "document_id", "po_number", "vendor_key", "currency",
@@ -71,43 +103,84 @@ def _comparable(documents: DataFrame) -> DataFrame:
     )
 
 
-def _filed_orders(orders: DataFrame) -> DataFrame:
-    """Each order under its block of every length. Orders equal in day and amount become one row."""
+def _distinct_orders(orders: DataFrame) -> DataFrame:
+    """Orders equal in day and amount become one row."""
     alike = orders.groupBy("vendor_key", "currency", "day", "cents").agg(
         F.count("*").alias("orders"),
         F.min(F.struct("day", "cents", "po_number", "document_id")).alias("order"),
     )
+    return checkpoint(alike)
+
+
+def _near_an_order(
+    invoices: DataFrame, orders: DataFrame, max_days: int, max_percent: int
+) -> DataFrame:
+    """The invoices in a cell of a coarse grid of dates and amounts that some order reaches.
+
+    Periods and bands never decrease with days and amounts, so no invoice with a candidate is lost.
+    Each is as wide as an order's reach, so an order lies in only a few cells.
+    """
+
+    def period(day: Column) -> Column:
+        return F.floor(day / (max_days + 1))
+
+    def band(cents: Column) -> Column:
+        return F.floor(F.log1p(cents) / math.log((101 + max_percent) / (100 - max_percent)))
+
+    day, cents = F.col("day"), F.col("cents")
+    slack = quotient(cents.cast("decimal(19,0)") * max_percent, F.lit(100))
+    cell = ["vendor_key", "currency", "period", "band"]
+    reached = (
+        orders.withColumn("period", F.explode(F.sequence(period(day), period(day + max_days))))
+        .withColumn("band", F.explode(F.sequence(band(cents - slack), band(cents + slack))))
+        .select(cell)
+        .distinct()
+    )
+    placed = invoices.withColumns({"period": period(day), "band": band(cents)})
+    return lookup(placed, reached, cell, "left_semi").select(*invoices.columns)
+
+
+def _filed_orders(orders: DataFrame) -> DataFrame:
+    """Each order under its block of every length."""
     return (
-        checkpoint(alike)
-        .withColumn("block_days", F.explode(F.lit(_BLOCK_DAYS)))
+        orders.withColumn("block_days", F.explode(F.lit(_BLOCK_DAYS)))
         .withColumn("block_start", F.col("day") - F.pmod("day", "block_days"))
         .select(*_BLOCK, "cents", F.lit(_ORDER).alias("role"), "orders", "order")
     )
 
 
-def _probes(invoices: DataFrame, filed: DataFrame, max_days: int, max_percent: int) -> DataFrame:
-    """Three entries for each invoice in each of its blocks that could hold a candidate."""
+def _promising_ranges(
+    invoices: DataFrame, filed: DataFrame, max_days: int, max_percent: int
+) -> DataFrame:
+    """Each invoice with its range of amounts, in each of its blocks that could hold a candidate."""
     # Which blocks cover a range depends only on where its last day lies in the longest block.
     covers = constant(
         [list(_cover(day, max_days)) for day in range(max(_BLOCK_DAYS))],
         "array<array<struct<block_days int, days_back int>>>",
     )
-    hundredfold = F.col("cents").cast("decimal(19,0)") * 100
-    ranges = invoices.select(
+    covered = invoices.select(
         F.col("document_id").alias("invoice_document_id"),
         "vendor_key", "currency", "day", "cents",
-        quotient(hundredfold + 99 + max_percent, F.lit(100 + max_percent)).alias("lowest"),
-        quotient(hundredfold, F.lit(100 - max_percent)).alias("highest"),
         F.inline(F.get(covers, F.pmod("day", F.lit(max(_BLOCK_DAYS))))),
     ).withColumn("block_start", F.col("day") - F.col("days_back"))
     spans = filed.groupBy(*_BLOCK).agg(F.min("cents").alias("least"), F.max("cents").alias("most"))
-    promising = lookup(ranges, spans, _BLOCK, "inner").where("lowest <= most AND highest >= least")
+    hundredfold = F.col("cents").cast("decimal(19,0)") * 100
+    ranges = lookup(covered, spans, _BLOCK, "inner").select(
+        "*",
+        quotient(hundredfold + 99 + max_percent, F.lit(100 + max_percent)).alias("lowest"),
+        quotient(hundredfold, F.lit(100 - max_percent)).alias("highest"),
+    )
+    return ranges.where("lowest <= most AND highest >= least").drop("days_back", "least", "most")
+
+
+def _probes(ranges: DataFrame) -> DataFrame:
+    """Three entries for each range: its two ends and the invoice's own amount."""
     ends = {_LOWEST: "lowest", _EXACT: "cents", _HIGHEST: "highest"}
     entries = [
         F.struct(F.lit(role).alias("role"), F.col(amount).alias("cents"))
         for role, amount in ends.items()
     ]
-    return promising.select(
+    return ranges.select(
         *_BLOCK, "invoice_document_id", "day", "lowest", "highest", F.inline(F.array(*entries))
     )
 
